@@ -72,12 +72,12 @@ def block_evasion_suspects(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def account_clusters(spark: SparkSession, data: Data) -> DataFrame:
-    """Rings of accounts tied by identical texts, with how many users block any member.
+    """Rings of named accounts tied by identical texts, with how many users block any member.
 
     The senders of a text are each linked to the least of them, which ties them together with one link apiece.
     """
     logs = ChatLogs(spark, data)
-    uses = materialize(_telling_messages(logs).select("text", "sender").distinct())
+    uses = materialize(_telling_messages(logs).where(F.col("sender") != "").select("text", "sender").distinct())
     texts = uses.groupBy("text").agg(F.min("sender").alias("least_sender"), F.count("*").alias("senders"))
     links = lookup(uses, texts.where(F.col("senders") > 1), ["text"], "inner")
     members = connected_components(edges_between(links, "sender", "least_sender")).toDF("sender", "cluster_id")

@@ -19,7 +19,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("hushgate").config(map=dict(settings or {}))
     # Recording the Python call site of every column expression dominates the time it takes to build a plan.
     builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    return with_recommended_settings((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_recommended_settings(spark: SparkSession) -> SparkSession:
+    """Fill in the recommended settings that the session leaves unset, and return it."""
     for setting, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
