@@ -1,8 +1,8 @@
 """Running independent Spark actions side by side."""
 
-import contextvars
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,9 +11,14 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run the actions at once and return their results. A failure is raised only after all have ended.
 
-    The threads inherit the caller's job group, so cancelling the caller cancels them too.
+    The threads have the session active and inherit the caller's job group, so cancelling the caller cancels them too.
     """
+
+    def run(action: Callable[[], object]) -> object:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        inherit = inheritable_thread_target(spark)
-        running = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
+        # Wrapping anew for each action gives each thread its own copy of the job properties.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action) for action in actions]
     return [action.result() for action in running]

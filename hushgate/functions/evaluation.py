@@ -5,5 +5,9 @@ from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """The value as a generated column. A filter or join on a projected one would compute it all over again."""
-    return F.explode(F.array(value))
+    """The same value, which a later filter or join reads instead of computing it all over again.
+
+    The condition always holds, but Spark counts it as non-deterministic and so does not copy the expression into
+    the predicates that it pushes down. It still prunes the column where nothing reads it.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)

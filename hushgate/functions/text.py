@@ -24,8 +24,9 @@ def lower_case(text: Column) -> Column:
 
 def fold_case(text: Column) -> Column:
     """A spelling shared by all texts that differ only in case, also for letters with two lower-case forms."""
-    upper = F.upper(F.lower(F.collate(text, "UNICODE"))).cast("string")
-    return F.replace(upper, F.lit("\N{COMBINING DOT ABOVE}"))
+    # The step in between also keeps Spark from shortening upper(lower(x)) to upper(x), which is not the same.
+    undotted = F.replace(lower_case(text), F.lit("\N{COMBINING DOT ABOVE}"))
+    return F.upper(F.collate(undotted, "UNICODE")).cast("string")
 
 
 def wording(text: Column) -> Column:

@@ -29,5 +29,6 @@ def sender_segments(spark: SparkSession, data: Data) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=profiles.drop("sender").columns, outputCol="profile").transform(profiles)
     scaled = StandardScaler(inputCol="profile", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    model = KMeans(k=SEGMENTS, predictionCol="segment", maxIter=100, tol=0.005, seed=1).fit(scaled)
+    # The default solver fails when there are fewer distinct profiles than segments.
+    model = KMeans(k=SEGMENTS, predictionCol="segment", solver="row", maxIter=100, tol=0.005, seed=1).fit(scaled)
     return model.transform(scaled).select(*profiles.columns, "segment")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushgate.formats import ALL_FORMATS, BEFORE_ALL_SEQ, BLOCK, MESSAGE, WORD, RecordFormat
-from hushgate.operators.blocking import without_blocked_asof
-from hushgate.operators.candidates import AsOf
-from hushgate.operators.censoring import entry_turns
+from hushgate.operators.blocking import BlockHistory
+from hushgate.operators.censoring import with_turns
 from hushgate.operators.ingest import parse, rejects, stack, with_source
 from hushgate.operators.rules import current_list
+from hushgate.operators.timeline import ON_ARRIVAL
 from hushgate.operators.verdicts import judge
 from hushgate.sources.datasets import Data, read_table, spread
 
@@ -48,6 +48,10 @@ class ChatLogs:
         """The pairs that are blocked after the last event."""
         return current_list(self.parsed(BLOCK), BLOCK)
 
+    def block_history(self) -> BlockHistory:
+        """The blocks over time."""
+        return BlockHistory(self.parsed(BLOCK))
+
     def word_list(self) -> DataFrame:
         """The entries that are banned after the last event."""
         return current_list(self.parsed(WORD), WORD)
@@ -58,8 +62,8 @@ class ChatLogs:
 
     def mask_hits(self) -> DataFrame:
         """A row for each delivered message and `entry` that was masked in it, with the number of `replacements`."""
-        hits = entry_turns(self.texts(), self.parsed(WORD), AsOf()).where(F.col("replacements") > 0)
-        return without_blocked_asof(hits, self.parsed(BLOCK))
+        passed = self.block_history().passing(with_turns(self.texts(), self.parsed(WORD), ON_ARRIVAL))
+        return passed.select("*", F.inline("turns")).drop("turns").where(F.col("replacements") > 0)
 
     def split_points(self, parts: int, record: RecordFormat = MESSAGE) -> list[int]:
         """The seq values that cut a log's range into parts of equal length, rounded down."""

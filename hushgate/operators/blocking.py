@@ -1,11 +1,10 @@
 """Matching messages to blocks. A block is one-way: it stops what the blocked user sends to the blocker."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushgate.operators.joins import asof_join, lookup
+from hushgate.operators.joins import lookup
+from hushgate.operators.timeline import ON_ARRIVAL, AsOf, Timeline
 
 PAIR = ("receiver", "sender")
 
@@ -26,17 +25,21 @@ def with_blocked(messages: DataFrame, block_list: DataFrame) -> DataFrame:
     return lookup(messages, listed, PAIR).fillna({"blocked": False})
 
 
-def with_blocked_asof(
-    messages: DataFrame, block_events: DataFrame, at: str = "seq", scope: Sequence[str] = ()
-) -> DataFrame:
-    """Add `blocked` by the pair's last event at or before the message, and that event's seq as `rule_seq`.
+class BlockHistory:
+    """The block changelog, ready to judge messages by the blocks in force when each arrived."""
+
+    def __init__(self, events: DataFrame, asof: AsOf = ON_ARRIVAL, earlier: DataFrame | None = None):
+        """`earlier` holds the few events per pair that are carried over from earlier batches."""
+
+        def decisions(blocks: DataFrame) -> DataFrame:
+            return as_message_pairs(blocks).select(*PAIR, *asof.columns, "blocked", F.col("seq").alias("rule_seq"))
 
-    An event reaches only the messages that agree with it in the `scope` columns.
-    """
-    events = as_message_pairs(block_events).select(*PAIR, *scope, at, "blocked", F.col("seq").alias("rule_seq"))
-    return asof_join(messages, events, [*PAIR, *scope], at).fillna({"blocked": False})
+        self._timeline = Timeline(decisions(events), PAIR, asof, None if earlier is None else decisions(earlier))
 
+    def mark(self, messages: DataFrame) -> DataFrame:
+        """Add `blocked` by the pair's last event at or before the message, and that event's seq as `rule_seq`."""
+        return self._timeline.join(messages).fillna({"blocked": False})
 
-def without_blocked_asof(messages: DataFrame, block_events: DataFrame) -> DataFrame:
-    """The messages whose receiver did not block the sender when they arrived."""
-    return with_blocked_asof(messages, block_events).where(~F.col("blocked")).select(*messages.columns)
+    def passing(self, messages: DataFrame) -> DataFrame:
+        """The messages whose receiver did not block the sender when they arrived."""
+        return self.mark(messages).where(~F.col("blocked")).select(*messages.columns)

@@ -7,8 +7,6 @@ letters or digits is filed under its first symbol, or under the empty string, wh
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,26 +14,14 @@ from pyspark.sql import functions as F
 from hushgate import limits
 from hushgate.functions.masking import MASK
 from hushgate.functions.text import LETTER_OR_DIGIT, fold_case, is_blank, lower_case
-from hushgate.operators.joins import asof_join, lookup
+from hushgate.operators.joins import lookup
+from hushgate.operators.timeline import AsOf, Timeline
 
 _RUN = f"{LETTER_OR_DIGIT}+"
 _SYMBOL = rf"[^\s{MASK}]"
 _ANY_ANCHOR = rf"{_RUN}|{_SYMBOL}|\z"
 
 
-@dataclass(frozen=True)
-class AsOf:
-    """Which word events a row sees: those up to its own `at` that agree with it in the `scope` columns."""
-
-    at: str = "seq"
-    scope: Sequence[str] = ()
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns that rows and events both need."""
-        return [self.at, *self.scope]
-
-
 def with_candidates(
     rows: DataFrame, words: DataFrame, asof: AsOf | None = None, text: str = "text", unicode_case: bool = False
 ) -> DataFrame:
@@ -116,6 +102,6 @@ def _join_candidates(rows: DataFrame, text: Column, anchored: DataFrame, asof: A
     probes = keyed.select(*keys, F.explode(anchors).alias("_anchor"))
     found = lookup(probes, anchored.select("_anchor", "entry").distinct(), ["_anchor"], "inner")
     if asof:
-        found = asof_join(found, anchored.drop("_anchor"), ["entry", *asof.scope], asof.at).where("active")
+        found = Timeline(anchored.drop("_anchor"), ["entry"], asof).join(found).where("active")
     lists = found.groupBy(*keys).agg(F.sort_array(F.collect_set("entry")).alias("entries"))
     return lookup(keyed, lists, keys).select(*rows.columns, F.coalesce("entries", F.array()).alias("entries"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hushgate.functions.evaluation import computed_once
 from hushgate.functions.masking import mask, mask_repeatedly, replacement_counts
 from hushgate.functions.text import is_blank
-from hushgate.operators.candidates import AsOf, with_candidates
+from hushgate.operators.candidates import with_candidates
+from hushgate.operators.timeline import AsOf
 
 
 def with_masked(
@@ -33,12 +34,13 @@ def with_masked_by_own_list(
 
 def with_stable_mask(rows: DataFrame, word_list: DataFrame) -> DataFrame:
     """Mask `text` in place until nothing changes, and add the number of `passes` that changed it."""
-    stable = with_candidates(rows, word_list).withColumn("_stable", computed_once(mask_repeatedly(F.col("text"), F.col("entries"))))
-    return stable.withColumns({"text": F.col("_stable.text"), "passes": F.col("_stable.passes")}).drop("entries", "_stable")
+    outcome = computed_once(mask_repeatedly(F.col("text"), F.col("entries")))
+    stable = with_candidates(rows, word_list).select(*rows.columns, outcome.alias("_stable"))
+    return stable.withColumns({"text": F.col("_stable.text"), "passes": F.col("_stable.passes")}).drop("_stable")
 
 
-def entry_turns(rows: DataFrame, words: DataFrame, asof: AsOf | None = None) -> DataFrame:
-    """One row for each text and `entry` that might match it, with the `replacements` made on the entry's turn."""
+def with_turns(rows: DataFrame, words: DataFrame, asof: AsOf | None = None) -> DataFrame:
+    """Add `turns`: each `entry` that might match the text, with the `replacements` that it makes on its turn."""
     counts = replacement_counts(F.col("text"), F.col("entries"))
-    turns = F.zip_with("entries", counts, lambda entry, count: F.struct(entry.alias("entry"), count.alias("replacements")))
-    return with_candidates(rows, words, asof).select(*rows.columns, F.inline(turns))
+    turns = F.arrays_zip("entries", counts).cast("array<struct<entry: string, replacements: bigint>>")
+    return with_candidates(rows, words, asof).select(*rows.columns, computed_once(turns).alias("turns"))

@@ -1,13 +1,11 @@
-"""Lookups by key and by point in time that cope with hot keys."""
+"""Joins by key that cope with hot keys and huge tables."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushgate import limits
-from hushgate.operators.running import with_running
-from hushgate.sources.workspace import materialize
 
 
 def lookup(
@@ -35,53 +33,3 @@ def thin_out(table: DataFrame, wanted: DataFrame, wanted_rows: int) -> DataFrame
         return table
     key_hash = F.xxhash64(*wanted.columns)
     return table.join(F.broadcast(wanted.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), "left_semi")
-
-
-def asof_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str = "seq") -> DataFrame:
-    """Give each row the other columns of its key's last event at or before it, or nulls if there is none.
-
-    Both sides have the `keys` and the numeric column `at`. Events of one key that tie on `at` must be copies.
-
-    Each event holds until the next of its key, so this is an equi-join with a range condition, which Spark
-    broadcasts or splits as sizes demand. The condition is tested against every event of the key, so keys with a
-    long history are resolved beforehand by a sorted sweep.
-    """
-    payload = [name for name in events.columns if name not in (*keys, at)]
-    events = events.select(*keys, at, F.struct(*payload).alias("_event"))
-    busy = events.groupBy(F.xxhash64(*keys).alias("_busy")).count()
-    busy = busy.where(F.col("count") > limits.EVENTS_PER_RULE.of(rows.sparkSession)).drop("count")
-    in_range = (F.col(at) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
-    if busy.isEmpty():
-        joined = lookup(rows, _validity(events, keys, at), keys, condition=in_range)
-    else:
-        busy = materialize(busy)
-        probes, events = _with_instant(rows, busy, keys, at), _with_instant(events, busy, keys, at)
-        keys = [*keys, "_is_busy"]
-        quiet = _validity(events.where(~F.col("_is_busy")), [*keys, "_instant"], at)
-        swept = _sweep(probes.where("_is_busy"), events.where("_is_busy"), keys)
-        joined = lookup(probes, quiet.unionByName(swept), [*keys, "_instant"], condition=in_range)
-    return joined.select(*rows.columns, "_event.*")
-
-
-def _validity(events: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    following = F.lead(at).over(Window.partitionBy(*keys).orderBy(at))
-    return events.select(*keys, F.col(at).alias("_from"), following.alias("_to"), "_event")
-
-
-def _with_instant(rows: DataFrame, busy: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    """Add a join key that is the row's time if its key is busy, and the same for all rows of any other key."""
-    is_busy = F.col("_busy").isNotNull()
-    marked = rows.join(busy, F.xxhash64(*keys) == F.col("_busy"), "left")
-    return marked.withColumns({"_is_busy": is_busy, "_instant": F.when(is_busy, F.col(at)).otherwise(0)}).drop("_busy")
-
-
-def _sweep(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The event that holds at each distinct instant of the probes, in the form that `_validity` gives."""
-    instants = probes.select(*keys, "_instant").distinct()
-    timeline = events.select(*keys, "_instant", "_event").unionByName(instants, allowMissingColumns=True)
-    timeline = materialize(timeline.withColumn("_is_probe", F.col("_event").isNull()))
-    dated_event = F.when(~F.col("_is_probe"), F.struct("_instant", "_event"))
-    swept = with_running(timeline, keys, ["_instant", "_is_probe"], _latest=(F.max, dated_event))
-    return swept.where("_is_probe").select(
-        *keys, "_instant", F.col("_instant").alias("_from"), F.lit(None).alias("_to"), "_latest._event"
-    )

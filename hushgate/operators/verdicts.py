@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hushgate.operators.blocking import with_blocked, with_blocked_asof
-from hushgate.operators.candidates import AsOf
+from hushgate.concurrency import run_together
+from hushgate.operators.blocking import BlockHistory, with_blocked
 from hushgate.operators.censoring import with_masked
+from hushgate.operators.timeline import ON_ARRIVAL, AsOf
 
 BLOCKED, CENSORED, CLEAN = VERDICTS = ("blocked", "censored", "clean")
 
@@ -20,12 +21,17 @@ def judge(
     messages: DataFrame,
     block_events: DataFrame,
     word_events: DataFrame,
-    asof: AsOf = AsOf(),
+    asof: AsOf = ON_ARRIVAL,
     unicode_case: bool = False,
+    earlier_blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Add `verdict` and `text_after` (null if blocked) by the rules in force when each message arrived."""
-    masked = _with_change_flag(with_masked(messages, word_events, asof, unicode_case=unicode_case))
-    return _decide(with_blocked_asof(masked, block_events, asof.at, asof.scope), messages.columns)
+    masked, blocks = run_together(
+        messages.sparkSession,
+        lambda: with_masked(messages, word_events, asof, unicode_case=unicode_case),
+        lambda: BlockHistory(block_events, asof, earlier_blocks),
+    )
+    return _decide(blocks.mark(_with_change_flag(masked)), messages.columns)
 
 
 def judge_by_lists(

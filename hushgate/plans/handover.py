@@ -17,7 +17,7 @@ from hushgate.streaming.live import LiveModeration
 from hushgate.streaming.replay import Replay
 
 
-def backfill(job: LiveModeration, logs: ChatLogs, cut: int) -> None:
+def prepare_handover(job: LiveModeration, logs: ChatLogs, cut: int) -> None:
     """Moderate the logs up to the cut in one batch, and prepare a new live job to go on from there.
 
     The output, the rejects and both lists become the first batch of the job's own tables. The position is saved
@@ -40,13 +40,27 @@ def backfill(job: LiveModeration, logs: ChatLogs, cut: int) -> None:
     )
 
 
+def backfill(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    progress: str | None = None,
+    cut: int | None = None,
+    unicode_case: bool = False,
+) -> DataFrame:
+    """Moderate the logs up to the cut. Live moderation on topic folders with the same `output` goes on from there."""
+    logs, job = ChatLogs(spark, data), LiveModeration(spark, output, progress, unicode_case)
+    prepare_handover(job, logs, logs.cut(cut))
+    return job.result()
+
+
 def backfill_then_stream(
     spark: SparkSession, data: Data, output: str | None = None, cut: int | None = None
 ) -> DataFrame:
     """Moderate the logs in batch up to the cut and replay the rest live; return each record with its `phase`."""
     logs, job = ChatLogs(spark, data), LiveModeration(spark, output)
     cut = logs.cut(cut)
-    backfill(job, logs, cut)
+    prepare_handover(job, logs, cut)
     Replay(logs, job.formats, after_seq=cut).feed(job)
     phase = F.when(F.col("batch") == INITIAL_BATCH, "backfill").otherwise("live")
     return job.filtered.read_with_batch().withColumn("phase", phase).drop("batch")

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hushgate.concurrency import run_together
 from hushgate.formats import BLOCK, MESSAGE, MESSAGE_COLUMNS, WORD
 from hushgate.logs import ChatLogs
-from hushgate.operators.blocking import with_blocked_asof, without_blocked, without_blocked_asof
-from hushgate.operators.candidates import AsOf
+from hushgate.operators.blocking import without_blocked
 from hushgate.operators.censoring import with_masked, with_stable_mask
 from hushgate.operators.ingest import parse
 from hushgate.operators.outbox import to_filtered_records
+from hushgate.operators.timeline import ON_ARRIVAL
 from hushgate.operators.verdicts import delivered, judge, judge_by_lists
 from hushgate.sources.datasets import Data, OutputFolder
 
@@ -59,14 +59,14 @@ def filter_blocked(spark: SparkSession, data: Data) -> DataFrame:
 def mark_blocked_asof(spark: SparkSession, data: Data) -> DataFrame:
     """Flag each message by the block in force when it arrived, with the seq of the event that decided."""
     logs = ChatLogs(spark, data)
-    marked = with_blocked_asof(logs.parsed(MESSAGE), logs.parsed(BLOCK))
+    marked = logs.block_history().mark(logs.parsed(MESSAGE))
     return marked.select("seq", "message_id", "sender", "receiver", "blocked", "rule_seq")
 
 
 def drop_suppressed(spark: SparkSession, data: Data) -> DataFrame:
     """The messages that no block stopped when they arrived, before any masking."""
     logs = ChatLogs(spark, data)
-    return without_blocked_asof(logs.parsed(MESSAGE), logs.parsed(BLOCK)).select(*MESSAGE_COLUMNS)
+    return logs.block_history().passing(logs.parsed(MESSAGE)).select(*MESSAGE_COLUMNS)
 
 
 def censor(spark: SparkSession, data: Data, unicode_case: bool = False) -> DataFrame:
@@ -83,7 +83,7 @@ def censor_unicode_case(spark: SparkSession, data: Data) -> DataFrame:
 def censor_asof(spark: SparkSession, data: Data) -> DataFrame:
     """Every message with the words masked that were banned when it arrived."""
     logs = ChatLogs(spark, data)
-    return with_masked(logs.texts(), logs.parsed(WORD), AsOf(), into="text").select(*MESSAGE_COLUMNS)
+    return with_masked(logs.texts(), logs.parsed(WORD), ON_ARRIVAL, into="text").select(*MESSAGE_COLUMNS)
 
 
 def mask_until_stable(spark: SparkSession, data: Data) -> DataFrame:

@@ -8,9 +8,9 @@ from hushgate.logs import ChatLogs
 from hushgate.operators.blocking import PAIR
 from hushgate.operators.bloom import build_filter, with_filter_answer
 from hushgate.operators.ingest import stack, with_source
-from hushgate.operators.joins import asof_join
 from hushgate.operators.outbox import accepted_rows, rejected_rows
 from hushgate.operators.rules import latest_events, spans
+from hushgate.operators.timeline import Timeline
 from hushgate.sources.datasets import Data, OutputFolder, read_table, table_file
 from hushgate.sources.schemas import RECORD_COLUMNS
 from hushgate.sources.workspace import materialize
@@ -60,7 +60,7 @@ def compact_rule_logs(spark: SparkSession, data: Data, output: str | None = None
 def _spans_with_count(logs: ChatLogs, rules: RuleFormat, hits: DataFrame, name: str) -> DataFrame:
     """Each span with the number of `hits`, given by rule and seq, that fall into it."""
     history = materialize(spans(logs.parsed(rules), rules))
-    placed = asof_join(hits, history.withColumn("seq", F.col("from_seq")), rules.keys)
+    placed = Timeline(history.withColumn("seq", F.col("from_seq")), rules.keys).join(hits)
     inside = placed.where(F.col("from_seq").isNotNull() & (F.col("to_seq").isNull() | (F.col("seq") < F.col("to_seq"))))
     counted = history.join(inside.groupBy("from_seq").count(), "from_seq", "left")
     return counted.select(*history.columns, F.coalesce("count", F.lit(0)).alias(name))

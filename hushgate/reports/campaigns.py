@@ -9,7 +9,7 @@ from hushgate.formats import BLOCK, MESSAGE
 from hushgate.functions.evaluation import computed_once
 from hushgate.functions.text import digest, wording
 from hushgate.logs import ChatLogs
-from hushgate.operators.blocking import PAIR, as_message_pairs, with_blocked_asof, without_blocked_asof
+from hushgate.operators.blocking import PAIR, as_message_pairs
 from hushgate.operators.graphs import connected_components, edges_between
 from hushgate.operators.joins import lookup
 from hushgate.operators.similarity import similar_sets
@@ -36,7 +36,7 @@ def mass_mailings(spark: SparkSession, data: Data) -> DataFrame:
     long_enough = F.substring_index("wording", " ", MASS_MAILING_TOKENS - 1) != F.col("wording")
     worded = worded.where(long_enough).withColumn("hash", F.xxhash64("wording"))
     frequent = materialize(worded.groupBy("hash").count().where(F.col("count") >= MASS_MAILING_RECEIVERS))
-    marked = with_blocked_asof(lookup(worded, frequent, ["hash"], "left_semi"), logs.parsed(BLOCK))
+    marked = logs.block_history().mark(lookup(worded, frequent, ["hash"], "left_semi"))
     mailings = marked.groupBy("wording").agg(
         F.count("*").alias("messages"),
         F.count_distinct("sender").alias("senders"),
@@ -57,15 +57,15 @@ def _telling_messages(logs: ChatLogs) -> DataFrame:
 def block_evasion_suspects(spark: SparkSession, data: Data) -> DataFrame:
     """The accounts that got a blocked user's text through to the receiver who blocks that user."""
     logs = ChatLogs(spark, data)
-    events, messages = logs.parsed(BLOCK), _telling_messages(logs)
-    ever_blocked = as_message_pairs(events.where("blocked")).select(*PAIR).distinct()
+    blocks, messages = logs.block_history(), _telling_messages(logs)
+    ever_blocked = as_message_pairs(logs.parsed(BLOCK).where("blocked")).select(*PAIR).distinct()
     originals = lookup(messages, ever_blocked, PAIR, "left_semi").groupBy("receiver", "text", F.col("sender").alias("author"))
     originals = materialize(originals.agg(F.min("seq").alias("original_seq")))
 
     is_repeat = (F.col("sender") != F.col("author")) & (F.col("seq") > F.col("original_seq"))
-    repeats = lookup(without_blocked_asof(messages, events), originals, ["receiver", "text"], "inner", is_repeat)
+    repeats = lookup(blocks.passing(messages), originals, ["receiver", "text"], "inner", is_repeat)
     as_if_from_author = repeats.select("seq", "receiver", F.col("author").alias("sender"), F.col("sender").alias("suspect"))
-    evasions = with_blocked_asof(as_if_from_author, events).where("blocked")
+    evasions = blocks.mark(as_if_from_author).where("blocked")
     return evasions.groupBy(F.col("sender").alias("blocked_user"), "suspect").agg(
         F.count("*").alias("messages"), F.count_distinct("receiver").alias("receivers"), F.min("seq").alias("first_seq")
     )

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushgate.formats import ALL_FORMATS, BLOCK, MESSAGE, RecordFormat
+from hushgate.formats import ALL_FORMATS, MESSAGE, RecordFormat
 from hushgate.functions.lines import is_malformed
 from hushgate.functions.text import digest, is_blank
 from hushgate.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, micros_between
 from hushgate.logs import ChatLogs
-from hushgate.operators.blocking import PAIR, with_blocked_asof
+from hushgate.operators.blocking import PAIR
 from hushgate.operators.ingest import stack, with_source
 from hushgate.operators.ordering import PARTITION, with_partition_clock, with_replay_rank
 from hushgate.sources.datasets import Data
@@ -62,7 +62,7 @@ def repeated_message_ids(spark: SparkSession, data: Data) -> DataFrame:
     logs = ChatLogs(spark, data)
     with_id = logs.parsed(MESSAGE).where(F.col("message_id") != "")
     messages = with_id.select("seq", "message_id", *PAIR, digest(F.col("record_value")).alias("variant"))
-    per_id = with_blocked_asof(messages, logs.parsed(BLOCK)).groupBy("message_id").agg(
+    per_id = logs.block_history().mark(messages).groupBy("message_id").agg(
         F.count("*").alias("copies"),
         F.count_distinct("variant").alias("variants"),
         F.count_if(~F.col("blocked")).alias("delivered"),

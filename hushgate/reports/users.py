@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hushgate.formats import BLOCK, MESSAGE
 from hushgate.logs import ChatLogs
-from hushgate.operators.blocking import PAIR, as_message_pairs, with_blocked_asof
+from hushgate.operators.blocking import PAIR, as_message_pairs
 from hushgate.operators.joins import lookup
 from hushgate.operators.rules import open_spans, spans
 from hushgate.operators.running import top_rows, with_running
@@ -86,7 +86,7 @@ def block_evidence(spark: SparkSession, data: Data) -> DataFrame:
     logs = ChatLogs(spark, data)
     blocks = materialize(as_message_pairs(spans(logs.parsed(BLOCK), BLOCK)).select(*PAIR, F.col("from_seq").alias("seq")))
     of_blocked_pairs = lookup(logs.parsed(MESSAGE).select("seq", *PAIR, "text"), blocks.select(*PAIR).distinct(), PAIR, "left_semi")
-    received = with_blocked_asof(of_blocked_pairs, logs.parsed(BLOCK)).where(~F.col("blocked"))
+    received = logs.block_history().mark(of_blocked_pairs).where(~F.col("blocked"))
     recent = top_rows(received, [*PAIR, "rule_seq"], [F.desc("seq")], EVIDENCE_MESSAGES, "place")
     timeline = materialize(recent.select(*PAIR, "seq", "text").unionByName(blocks, allowMissingColumns=True))
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from hushgate.formats import BLOCK, WORD, RuleFormat
 from hushgate.logs import ChatLogs
-from hushgate.operators.candidates import AsOf
 from hushgate.operators.censoring import with_masked
 from hushgate.operators.ingest import with_entry
 from hushgate.operators.outbox import accepted_rows
 from hushgate.operators.rules import latest_events
+from hushgate.operators.timeline import AsOf
 from hushgate.operators.verdicts import judge, judge_by_lists
 from hushgate.sources.datasets import Data, read_table
 

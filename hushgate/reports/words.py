@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushgate.formats import BLOCK, MESSAGE
+from hushgate.formats import MESSAGE
 from hushgate.functions.evaluation import computed_once
 from hushgate.functions.masking import entry_pattern
 from hushgate.functions.text import TOKEN, skeleton, spellings, tokens
 from hushgate.logs import ChatLogs
-from hushgate.operators.blocking import with_blocked_asof
-from hushgate.operators.censoring import entry_turns, with_masked
+from hushgate.operators.censoring import with_masked, with_turns
 from hushgate.operators.joins import lookup
 from hushgate.operators.similarity import one_edit_apart
 from hushgate.sources.datasets import Data
@@ -36,7 +35,8 @@ def word_effectiveness(spark: SparkSession, data: Data) -> DataFrame:
     logs = ChatLogs(spark, data)
     replaced = F.col("replacements") > 0
     preempted = ~replaced & F.rlike("text", entry_pattern(F.col("entry")))
-    per_entry = entry_turns(logs.texts(), logs.word_list()).groupBy("entry").agg(
+    turns = with_turns(logs.texts(), logs.word_list()).select("sender", "text", F.inline("turns"))
+    per_entry = turns.groupBy("entry").agg(
         F.count_if(replaced).alias("messages"),
         F.sum("replacements").alias("replacements"),
         F.count_distinct(F.when(replaced, F.col("sender"))).alias("senders"),
@@ -85,7 +85,7 @@ def approx_frequent_tokens(spark: SparkSession, data: Data) -> DataFrame:
     Each task keeps one frequent-items sketch of fixed size, and the sketches are merged in two stages.
     """
     logs = ChatLogs(spark, data)
-    dropped = with_blocked_asof(logs.parsed(MESSAGE), logs.parsed(BLOCK)).where("blocked")
+    dropped = logs.block_history().mark(logs.parsed(MESSAGE)).where("blocked")
     occurrences = dropped.select(F.explode(tokens(F.col("text"))).alias("token"))
     merged_in_part = occurrences.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
         F.call_function("approx_top_k_accumulate", F.col("token"), F.lit(TRACKED_TOKENS)).alias("sketch"),

@@ -21,6 +21,8 @@ def table_file(table: str) -> str:
 
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """One of the input tables, with its declared schema."""
+    if isinstance(data, Mapping) and table not in data:
+        raise ValueError(f"The job reads the table {table}, but no place was given for it.")
     location = data[table] if isinstance(data, Mapping) else f"{data}/{table_file(table)}"
     if isinstance(location, DataFrame):
         return location

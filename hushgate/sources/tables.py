@@ -69,12 +69,16 @@ class KeyedTable:
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch. `narrow` may filter by key ahead of the shuffle."""
-        changes = self._generation(before).read_with_batch(before)
+        changes = self.changes(before)
         values = [name for name in changes.columns if name not in (*self.keys, "batch")]
         grouped = (narrow(changes) if narrow else changes).groupBy(*self.keys)
         newest = grouped.agg(*(F.max_by(name, "batch").alias(name) for name in values))
         return newest.where(~F.col("deleted")).drop("deleted")
 
+    def changes(self, before: int | None = None) -> DataFrame:
+        """The last snapshot and the changes since, each with its `batch` and whether it is `deleted`."""
+        return self._generation(before).read_with_batch(before)
+
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or update rows, at most one per key."""
         self.apply(batch_id, rows.withColumn("deleted", F.lit(False)))

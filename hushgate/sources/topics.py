@@ -42,23 +42,24 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class Broker:
-    """A Kafka cluster, reached through Spark's connector. `options` go to the connector as they are."""
+    """A Kafka cluster, reached through the Spark data source named by `connector`, which gets the `options`."""
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def subscribe(self, spark: SparkSession, topics: list[str], start: str) -> DataFrame:
         """The connector's stream of the topics. `start` matters only to a query without saved progress."""
-        return spark.readStream.format("kafka").options(**self._consumer_options(spark, topics, start)).load()
+        return spark.readStream.format(self.connector).options(**self._consumer_options(spark, topics, start)).load()
 
     def fetch(self, spark: SparkSession, topics: list[str]) -> DataFrame:
         """The connector's table of what the topics hold now."""
-        return spark.read.format("kafka").options(**self._consumer_options(spark, topics, "earliest")).load()
+        return spark.read.format(self.connector).options(**self._consumer_options(spark, topics, "earliest")).load()
 
     def send(self, topic: str, rows: DataFrame) -> None:
         """Send rows of `key` and `value`. A send that fails for good fails the job."""
         options = {"kafka.bootstrap.servers": self.servers, **PRODUCER_OPTIONS, **self.options, "topic": topic}
-        rows.write.format("kafka").options(**options).mode("append").save()
+        rows.write.format(self.connector).options(**options).mode("append").save()
 
     def _consumer_options(self, spark: SparkSession, topics: list[str], start: str) -> dict[str, str]:
         return {

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from hushgate.formats import MESSAGE, RecordFormat
 from hushgate.functions.lines import is_malformed, is_well_formed
 from hushgate.operators.ingest import parse, rejects, stack
-from hushgate.sources.datasets import spread
+
+# A task gets at least this many messages before it is worth shuffling them to other cores.
+_MESSAGES_WORTH_SPREADING = 5000
 
 
 def _is_from(record: RecordFormat) -> Column:
@@ -30,11 +32,19 @@ class Batch:
     records: DataFrame
     counts: dict[RecordFormat, int]
     malformed: int
+    most_messages_in_a_task: int
 
     def parsed(self, record: RecordFormat) -> DataFrame:
         """The batch's messages or rule events."""
         return parse_source(self.records, record)
 
+    def texts(self) -> DataFrame:
+        """The messages for work on their text: dealt out to all cores if they arrived in just a few tasks."""
+        cores = self.records.sparkSession.sparkContext.defaultParallelism
+        is_lopsided = self.most_messages_in_a_task > max(2 * self.message_count / cores, _MESSAGES_WORTH_SPREADING)
+        records = self.records.where(_is_from(MESSAGE))
+        return parse(records.repartition(cores) if is_lopsided else records, MESSAGE)
+
     def rejects(self) -> DataFrame:
         """The batch's malformed records."""
         return stack(rejects(self.records.where(_is_from(record)), record) for record in self.counts)
@@ -53,11 +63,14 @@ class Batch:
 def open_batch(records: DataFrame, batch_id: int, formats: Sequence[RecordFormat]) -> Iterator[Batch]:
     """Read a batch from its sources once, count it, and keep it cached for the length of the block."""
     line = F.col("record_value")
-    cached = spread(records).persist()
+    tallies = {record.source: _is_from(record) & is_well_formed(line, record) for record in formats}
+    tallies["malformed"] = F.coalesce(*(F.when(_is_from(record), is_malformed(line, record)) for record in formats))
+    cached = records.persist()
     try:
-        malformed = F.coalesce(*(F.when(_is_from(record), is_malformed(line, record)) for record in formats))
-        well_formed = (F.count_if(_is_from(record) & is_well_formed(line, record)) for record in formats)
-        *counts, bad = cached.agg(*well_formed, F.count_if(malformed)).first()
-        yield Batch(batch_id, cached, dict(zip(formats, counts)), bad)
+        per_task = cached.groupBy(F.spark_partition_id()).agg(
+            F.count_if(_is_from(MESSAGE)).alias("load"), *(F.count_if(kind).alias(name) for name, kind in tallies.items())
+        )
+        *counts, malformed, most = per_task.agg(*map(F.sum, tallies), F.max("load")).fillna(0).first()
+        yield Batch(batch_id, cached, dict(zip(formats, counts)), malformed, most)
     finally:
         cached.unpersist()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hushgate.concurrency import run_together
-from hushgate.formats import ALL_FORMATS, BLOCK, MESSAGE, RULE_FORMATS, WORD, RecordFormat
+from hushgate.formats import ALL_FORMATS, BLOCK, RULE_FORMATS, RecordFormat
 from hushgate.operators.verdicts import judge
 from hushgate.sources import files
 from hushgate.sources.datasets import OutputFolder
@@ -173,8 +173,9 @@ class RuleFollowingJob(LiveJob):
     def judge(self, batch: Batch, messages: DataFrame | None = None) -> DataFrame:
         """The verdicts on a batch's messages, or on some of them."""
         return judge(
-            batch.parsed(MESSAGE) if messages is None else messages,
-            self.rules.events_for(BLOCK, batch),
-            self.rules.events_for(WORD, batch),
+            batch.texts() if messages is None else messages,
+            batch.parsed(BLOCK),
+            self.rules.words_through(batch),
             unicode_case=self.unicode_case,
+            earlier_blocks=self.rules.blocks_before(batch),
         )

@@ -33,7 +33,7 @@ class DeliverOnce(MessageStage):
 
     def emit(self, batch: Batch) -> None:
         sightings = batch.records.where(F.col("source") == _FIRST_SIGHTING).select("seq", F.lit(True).alias("is_first"))
-        marked = batch.parsed(MESSAGE).join(sightings, "seq", "left")
+        marked = batch.texts().join(sightings, "seq", "left")
         originals = marked.where(F.col("is_first") | (F.col("message_id") == ""))
         self.messages.write(batch.id, delivered(self.judge(batch, originals)))
 

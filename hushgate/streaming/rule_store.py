@@ -1,12 +1,11 @@
 """The block list and the word list as tables that carry the rules from one batch to the next."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushgate.formats import BEFORE_ALL_SEQ, BLOCK, MESSAGE, RuleFormat
+from hushgate.formats import BEFORE_ALL_SEQ, BLOCK, MESSAGE, WORD, RuleFormat
 from hushgate.operators.blocking import PAIR
 from hushgate.operators.joins import thin_out
 from hushgate.operators.rules import latest_events
@@ -38,12 +37,18 @@ class RuleStore:
         """Let the last event of each rule in a batch insert, renew or delete it."""
         self.table(rules).apply(batch_id, latest_events(events, rules).withColumn("deleted", ~F.col(rules.flag)))
 
-    def events_for(self, rules: RuleFormat, batch: Batch) -> DataFrame:
-        """The changelog to judge a batch by: the stored rules, dated before everything, then its own events."""
-        narrow = None
-        if rules == BLOCK:
-            pairs = batch.parsed(MESSAGE).select(*PAIR).toDF(*BLOCK.keys)
-            narrow = partial(thin_out, wanted=pairs, wanted_rows=batch.message_count)
-        stored = self.table(rules).read(batch.id, narrow)
-        carried = stored.select(*rules.keys, F.lit(BEFORE_ALL_SEQ).alias("seq"), F.lit(True).alias(rules.flag))
-        return carried.unionByName(batch.parsed(rules).select(*carried.columns))
+    def blocks_before(self, batch: Batch) -> DataFrame:
+        """The stored blocks that may concern a batch's messages, as block events."""
+        pairs = batch.parsed(MESSAGE).select(*PAIR).toDF(*BLOCK.keys)
+        return thin_out(self._as_events(BLOCK, batch), pairs, batch.message_count)
+
+    def words_through(self, batch: Batch) -> DataFrame:
+        """The stored word list as word events, followed by the batch's own."""
+        stored = self._as_events(WORD, batch)
+        return stored.unionByName(batch.parsed(WORD).select(*stored.columns))
+
+    def _as_events(self, rules: RuleFormat, batch: Batch) -> DataFrame:
+        """The table's changes in their order, but dated before any record: a late message meets the current list."""
+        seq = F.col("batch") - INITIAL_BATCH + BEFORE_ALL_SEQ
+        changes = self.table(rules).changes(batch.id)
+        return changes.select(*rules.keys, seq.alias("seq"), (~F.col("deleted")).alias(rules.flag))

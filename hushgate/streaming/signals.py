@@ -1,6 +1,7 @@
 """Live signs of abuse that follow from the time of sending alone, kept in Spark's own stream state."""
 
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,11 @@ class EventTimeJob(LiveJob):
 
     def watermarked(self, stream: DataFrame, time: str) -> DataFrame:
         """The stream with the job's lateness limit on a column, if it has one."""
-        return stream.withWatermark(time, self.max_lateness) if self.max_lateness else stream
+        if not self.max_lateness:
+            return stream
+        # Spark infers for some batches, but not for all, that the time is never null, and then rejects its own state.
+        never_null = F.coalesce(time, F.lit(datetime.fromtimestamp(0, UTC)))
+        return stream.withColumn(time, never_null).withWatermark(time, self.max_lateness)
 
 
 class SenderBursts(EventTimeJob):

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hushgate.formats import BLOCK, MESSAGE, RULE_FORMATS, WORD
-from hushgate.operators.blocking import without_blocked_asof
-from hushgate.operators.candidates import AsOf
+from hushgate.operators.blocking import BlockHistory
 from hushgate.operators.censoring import with_masked
 from hushgate.operators.ingest import stack, with_source
 from hushgate.operators.rules import rule_key
+from hushgate.operators.timeline import ON_ARRIVAL
 from hushgate.sources.datasets import Data
 from hushgate.sources.schemas import MESSAGE_SCHEMA
 from hushgate.sources.tables import BatchTable
@@ -34,7 +34,8 @@ class LiveBlockFilter(MessageStage):
     formats = (MESSAGE, BLOCK)
 
     def emit(self, batch: Batch) -> None:
-        self.messages.write(batch.id, without_blocked_asof(batch.parsed(MESSAGE), self.rules.events_for(BLOCK, batch)))
+        blocks = BlockHistory(batch.parsed(BLOCK), earlier=self.rules.blocks_before(batch))
+        self.messages.write(batch.id, blocks.passing(batch.parsed(MESSAGE)))
 
 
 class LiveCensor(MessageStage):
@@ -43,8 +44,8 @@ class LiveCensor(MessageStage):
     formats = (MESSAGE, WORD)
 
     def emit(self, batch: Batch) -> None:
-        words = self.rules.events_for(WORD, batch)
-        masked = with_masked(batch.parsed(MESSAGE), words, AsOf(), into="text", unicode_case=self.unicode_case)
+        words = self.rules.words_through(batch)
+        masked = with_masked(batch.texts(), words, ON_ARRIVAL, into="text", unicode_case=self.unicode_case)
         self.messages.write(batch.id, masked)
 
 

@@ -17,6 +17,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            # Spark would otherwise work out plans over small test rows before its optimizer has had a go at them.
+            "spark.sql.execution.arrow.localRelationThreshold": "0",
             "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
