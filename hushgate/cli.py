@@ -52,7 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    live_commands = commands.add_parser("live", help="Run a job on live topics.").add_subparsers(required=True, metavar="JOB")
+    live = commands.add_parser("live", help="Run a job on live topics.")
+    live_commands = live.add_subparsers(required=True, metavar="JOB")
     for name, job in LIVE_JOBS.items():
         command = _add_command(live_commands, name, job)
         command.set_defaults(run=_run_live, job=job)
@@ -88,7 +89,9 @@ def _data(arguments: argparse.Namespace) -> Data:
     paths = {table: getattr(arguments, table) for table in TABLE_SCHEMAS if getattr(arguments, table)}
     if not arguments.data:
         return paths
-    return {table: f"{arguments.data}/{table_file(table)}" for table in TABLE_SCHEMAS} | paths if paths else arguments.data
+    if not paths:
+        return arguments.data
+    return {table: f"{arguments.data}/{table_file(table)}" for table in TABLE_SCHEMAS} | paths
 
 
 def _run_stored(spark: SparkSession, arguments: argparse.Namespace) -> None:

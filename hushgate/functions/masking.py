@@ -42,9 +42,9 @@ def entry_pattern(entry: Column, unicode_case: bool = False) -> Column:
     Only ASCII letters match across case unless `unicode_case` is set.
     """
     literal = F.regexp_replace(entry, r"\p{Punct}", r"\\$0")
-    # Looking ahead for the literal keeps the costlier boundary test off all other positions.
-    ahead = F.concat(F.lit("(?iu)(?=" if unicode_case else "(?i)(?="), literal, F.lit(")"))
-    return F.concat(ahead, _opening_boundary(entry), literal, _closing_boundary(entry))
+    # The opening boundary is costly, so it is tested last, looking back from where the rest has matched.
+    opening = F.concat(F.lit("(?<="), _opening_boundary(entry), literal, F.lit(")"))
+    return F.concat(F.lit("(?iu)" if unicode_case else "(?i)"), literal, _closing_boundary(entry), opening)
 
 
 def _mask_entry(text: Column, entry: Column, unicode_case: bool = False) -> Column:

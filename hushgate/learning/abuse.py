@@ -1,7 +1,5 @@
 """What abusive text looks like, learned from moderators' labels."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +12,9 @@ from hushgate.logs import ChatLogs
 from hushgate.sources.datasets import Data, OutputFolder
 from hushgate.sources.workspace import materialize
 
-# Tokens are hashed, so the model's size does not grow with the vocabulary.
-HASHED_FEATURES = 2**18
+# Tokens are hashed into room that follows the number of examples, up to a fixed size for the model.
+FEATURES_PER_EXAMPLE = 16
+MOST_FEATURES = 2**18
 
 
 def _with_tokens(messages: DataFrame) -> DataFrame:
@@ -24,12 +23,13 @@ def _with_tokens(messages: DataFrame) -> DataFrame:
 
 def train_abuse_model(labelled: DataFrame, path: str) -> None:
     """Learn a logistic regression on the tokens of `text` from rows with a boolean `label`, and save it."""
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="present", numFeatures=HASHED_FEATURES, binary=True),
+    examples = materialize(_with_tokens(labelled).select("tokens", "label"))
+    features = min(FEATURES_PER_EXAMPLE * 2 ** examples.count().bit_length(), MOST_FEATURES)
+    encoders = [
+        HashingTF(inputCol="tokens", outputCol="present", numFeatures=features, binary=True),
         Normalizer(inputCol="present", outputCol="features"),
-        LogisticRegression(regParam=0.0003, standardization=False, maxIter=30),
     ]
-    train(Pipeline(stages=stages), _with_tokens(labelled), [F.array().cast("array<string>").alias("tokens")], path)
+    train(encoders, examples, [F.array().cast("array<string>").alias("tokens")], path)
 
 
 def with_abuse_score(messages: DataFrame, path: str) -> DataFrame:
@@ -51,10 +51,12 @@ def abuse_classifier(spark: SparkSession, data: Data, output: str | None = None,
 def suggest_banned_words(spark: SparkSession, data: Data, count: int = 100) -> DataFrame:
     """The unlisted words that best tell abusive from fine messages, weighted by their smoothed log-likelihood ratio."""
     logs = ChatLogs(spark, data)
-    labelled = materialize(_with_tokens(logs.parsed(MESSAGE).join(read_labels(spark, data), "seq")).select("tokens", "label"))
+    labelled = logs.parsed(MESSAGE).join(read_labels(spark, data), "seq")
+    labelled = materialize(_with_tokens(labelled).select("tokens", "label"))
     per_label = (F.count_if("label").alias("abusive_messages"), F.count_if(~F.col("label")).alias("fine_messages"))
     all_abusive, all_fine = labelled.agg(*per_label).first()
     counts = labelled.select(F.explode("tokens").alias("token"), "label").groupBy("token").agg(*per_label)
+
     unlisted = counts.join(logs.word_list(), F.col("token") == F.col("entry"), "left_anti")
     odds = (F.col("abusive_messages") + 1) / (F.col("fine_messages") + 1)
     best = unlisted.where(F.col("abusive_messages") >= 2).orderBy(odds.desc(), "token").limit(count)

@@ -9,5 +9,6 @@ from hushgate.sources.datasets import Data, read_table
 def read_labels(spark: SparkSession, data: Data) -> DataFrame:
     """The `label` of each message `seq`: the majority of its votes. Equal rows count once, and a tie gives none."""
     votes = read_table(spark, data, "message_reviews").dropna(subset="abusive").distinct()
-    leads = votes.groupBy(F.col("message_seq").alias("seq")).agg(F.sum(F.when(F.col("abusive"), 1).otherwise(-1)).alias("lead"))
+    lead = F.count_if("abusive") - F.count_if(~F.col("abusive"))
+    leads = votes.groupBy(F.col("message_seq").alias("seq")).agg(lead.alias("lead"))
     return leads.where(F.col("lead") != 0).select("seq", (F.col("lead") > 0).alias("label"))

@@ -1,7 +1,5 @@
 """How likely a first message is to end in a block."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +75,12 @@ def _with_outcome(contacts: DataFrame, block_events: DataFrame, name: str) -> Da
     return contacts.join(last_blocks, list(PAIR), "left").withColumn(name, blocked_later).drop("last_block")
 
 
+def _train(examples: DataFrame, path: str) -> None:
+    names = list(_features())
+    encoder = VectorAssembler(inputCols=names, outputCol="features")
+    train([encoder], materialize(examples), [F.lit(0.0).alias(name) for name in names], path)
+
+
 def block_risk(spark: SparkSession, data: Data, output: str | None = None, cut: int | None = None) -> DataFrame:
     """Learn from records up to the cut which first contacts get blocked, and score the later contacts.
 
@@ -85,12 +89,9 @@ def block_risk(spark: SparkSession, data: Data, output: str | None = None, cut:
     logs, folder = ChatLogs(spark, data), OutputFolder(spark, output)
     events, is_past = logs.parsed(BLOCK), F.col("seq") <= logs.cut(cut)
     contacts = materialize(first_contacts(logs.judged(), events))
-    names = list(_features())
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), LogisticRegression(regParam=0.001, maxIter=30)])
-    examples = _with_outcome(contacts.where(is_past), events.where(is_past), "label")
-    train(pipeline, examples, [F.lit(0.0).alias(name) for name in names], folder.table("model"))
-
-    scored = _with_outcome(with_probability(contacts.where(~is_past), folder.table("model"), "risk"), events, "later_blocked")
+    _train(_with_outcome(contacts.where(is_past), events.where(is_past), "label"), folder.table("model"))
+    scored = with_probability(contacts.where(~is_past), folder.table("model"), "risk")
+    scored = _with_outcome(scored, events, "later_blocked")
     risks = folder.write("risks", scored.select("seq", "sender", "receiver", "later_blocked", "risk"))
     report_quality(folder, risks, "later_blocked", "risk")
     return risks

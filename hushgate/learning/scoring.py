@@ -2,25 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hushgate.sources import files
 from hushgate.sources.datasets import OutputFolder
-from hushgate.sources.workspace import materialize
 
+# The pull of the weights towards zero is shared among the examples, so it fades as they grow in number.
+WEIGHT_PENALTY = 0.5
+ITERATIONS = 30
 
-def train(pipeline: Pipeline, examples: DataFrame, neutral: Sequence[Column], path: str) -> None:
-    """Fit the pipeline and save the model.
+
+def train(encoders: Sequence[Transformer], examples: DataFrame, neutral: Sequence[Column], path: str) -> None:
+    """Fit a logistic regression to the `features` that the encoders make, and save it together with them.
 
     One example of each label with the `neutral` inputs acts as a prior, so there is a model even while all real
-    examples have the same label or there are none yet.
+    examples have the same label or there are none yet. The examples are read twice, so store costly ones first.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).select(*neutral, (F.col("id") == 1).alias("label"))
-    rows = examples.select(*prior.columns).unionByName(prior).withColumn("label", F.col("label").cast("double"))
-    pipeline.fit(materialize(rows)).write().overwrite().save(path)
+    rows = examples.select(*prior.columns).unionByName(prior)
+    regression = LogisticRegression(regParam=WEIGHT_PENALTY / rows.count(), standardization=False, maxIter=ITERATIONS)
+    model = Pipeline(stages=[*encoders, regression]).fit(rows.withColumn("label", F.col("label").cast("double")))
+    model.save(files.vacated(rows.sparkSession, path))
 
 
 def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:
@@ -34,5 +41,9 @@ def report_quality(folder: OutputFolder, scored: DataFrame, label: str, score: s
     known = scored.dropna(subset=label).select(F.col(label).cast("double").alias("label"), score)
     positives, negatives = known.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     area = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(known) if positives and negatives else None
-    figures = {"positives": F.lit(positives).cast("bigint"), "negatives": F.lit(negatives).cast("bigint")}
-    folder.report("quality", folder.spark.range(1).withColumns({**figures, "roc_auc": F.lit(area).cast("double")}).drop("id"))
+    figures = folder.spark.range(1).select(
+        F.lit(positives).cast("bigint").alias("positives"),
+        F.lit(negatives).cast("bigint").alias("negatives"),
+        F.lit(area).cast("double").alias("roc_auc"),
+    )
+    folder.report("quality", figures)

@@ -21,8 +21,8 @@ class Limit:
 INLINE_WORD_ROWS = Limit("spark.hushgate.inlineWordRows", 20_000)
 INLINE_ENTRY_BYTES = Limit("spark.hushgate.inlineEntryBytes", 512)
 
-# A rule with more events than this is looked up by a sorted sweep instead of a range condition.
-EVENTS_PER_RULE = Limit("spark.hushgate.eventsPerRule", 256)
+# Events of one rule that an as-of lookup compares with a row; a longer history is cut into pages.
+EVENTS_PER_PAGE = Limit("spark.hushgate.eventsPerPage", 256)
 
 # Rows of one key that a task may sort; a longer history is cut into slices.
 ROWS_PER_SLICE = Limit("spark.hushgate.rowsPerSlice", 250_000)

@@ -25,8 +25,13 @@ def _with_address(rows: DataFrame, keys: Sequence[str], pages: int) -> DataFrame
 
     one = F.lit(1).cast("bigint")
     bits = (F.call_function("shiftleft", one, draw(n, _WORD_BITS).cast("int")) for n in range(_BITS_SET_PER_KEY))
-    address = {"page": draw(-1, pages), "_word": draw(-2, _PAGE_WORDS).cast("int"), "_bits": reduce(Column.bitwiseOR, bits)}
-    return rows.withColumn("_hash", F.xxhash64(*keys)).withColumns(address)
+    return rows.withColumn("_hash", F.xxhash64(*keys)).withColumns(
+        {
+            "page": draw(-1, pages),
+            "_word": draw(-2, _PAGE_WORDS).cast("int"),
+            "_bits": reduce(Column.bitwiseOR, bits),
+        }
+    )
 
 
 def build_filter(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
@@ -34,7 +39,8 @@ def build_filter(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     pages = max(1, math.ceil(size * _BITS_PER_KEY / (_PAGE_WORDS * _WORD_BITS)))
     words = _with_address(rows, keys, pages).groupBy("page", "_word").agg(F.bit_or("_bits").alias("_bits"))
     sparse = words.groupBy("page").agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("used"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(_PAGE_WORDS - 1)), lambda word: F.coalesce(F.col("used")[word], F.lit(0)))
+    all_words = F.sequence(F.lit(0), F.lit(_PAGE_WORDS - 1))
+    dense = F.transform(all_words, lambda word: F.coalesce(F.col("used")[word], F.lit(0)))
     return sparse.select("page", dense.alias("words"), F.lit(pages).cast("bigint").alias("pages"))
 
 

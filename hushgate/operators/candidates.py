@@ -7,6 +7,7 @@ letters or digits is filed under its first symbol, or under the empty string, wh
 """
 
 import json
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -31,29 +32,43 @@ def with_candidates(
     A list of checked size travels with the plan and costs no shuffle; a larger one is joined.
     """
     normalize = fold_case if unicode_case else lower_case
-    entry = normalize(F.col("entry"))
-    runs = F.regexp_extract_all(entry, F.lit(_RUN), 0)
-    longest_run = F.array_max(F.transform(runs, lambda run: F.struct(F.length(run), run.alias("run"))))["run"]
     anchored = words.where(~is_blank(F.col("entry"))).select(
         "entry",
-        F.coalesce(longest_run, F.regexp_extract(entry, _SYMBOL, 0)).alias("_anchor"),
+        _anchor(normalize(F.col("entry"))).alias("_anchor"),
         *([*asof.columns, "active"] if asof else []),
     )
-    normalized = normalize(F.col(text))
+    normalized = rows.withColumn("_normalized", normalize(F.col(text)))
     small_list = _fetch_if_small(anchored)
     if small_list is None:
-        return _join_candidates(rows, normalized, anchored, asof)
-    return rows.withColumn("entries", _inline_candidates(normalized, small_list, dict(anchored.dtypes), asof))
+        found = _join_candidates(normalized, anchored, asof)
+    else:
+        found = normalized.withColumn("entries", _inline_candidates(small_list, dict(anchored.dtypes), asof))
+
+    # Of the phrases that share an anchor, most are not in the text. One with an asterisk may be there after masking.
+    present = F.filter("entries", lambda entry: entry.contains(MASK) | F.col("_normalized").contains(normalize(entry)))
+    return found.select(*rows.columns, F.coalesce(F.sort_array(present), F.array()).alias("entries"))
+
+
+def _anchor(entry: Column) -> Column:
+    runs = F.regexp_extract_all(entry, F.lit(_RUN), 0)
+    longest_run = F.array_max(F.transform(runs, lambda run: F.struct(F.length(run), run.alias("run"))))["run"]
+    return F.coalesce(longest_run, F.regexp_extract(entry, _SYMBOL, 0))
 
 
 def _fetch_if_small(anchored: DataFrame) -> list[Row] | None:
-    """All rows of the list, or None if there are too many or one is too long. What is fetched is bounded."""
+    """All rows of the list, or None if it has too many, too long an entry, or too long a history of one entry.
+
+    The first two limits also bound what is fetched to find out.
+    """
     spark = anchored.sparkSession
     most = limits.INLINE_WORD_ROWS.of(spark)
     is_short = F.octet_length("entry") <= limits.INLINE_ENTRY_BYTES.of(spark)
-    word = F.struct("*", F.hash("_anchor").alias("_hash"), F.col("_anchor").rlike(_RUN).alias("_is_run"))
-    words = [row[0] for row in anchored.select(F.when(is_short, word)).take(most + 1)]
-    return words if len(words) <= most and None not in words else None
+    fetched = F.struct("*", F.hash("_anchor").alias("_hash"), F.col("_anchor").rlike(_RUN).alias("_is_run"))
+    words = [row[0] for row in anchored.select(F.when(is_short, fetched)).take(most + 1)]
+    if len(words) > most or None in words:
+        return None
+    longest_history = max(Counter(word["entry"] for word in words).values(), default=0)
+    return words if longest_history <= limits.EVENTS_PER_PAGE.of(spark) else None
 
 
 def _hash_table(words: list[Row], slots: int, event_types: dict[str, str]) -> Column:
@@ -70,18 +85,18 @@ def _hash_table(words: list[Row], slots: int, event_types: dict[str, str]) -> Co
     return F.from_json(F.lit(json.dumps(table)), f"array<map<string, array<struct<entry: string{events}>>>>")
 
 
-def _inline_candidates(text: Column, words: list[Row], types: dict[str, str], asof: AsOf | None) -> Column:
-    nothing = F.array().cast("array<string>")
+def _inline_candidates(words: list[Row], types: dict[str, str], asof: AsOf | None) -> Column:
     if not words:
-        return nothing
-    slots = len({word["_anchor"] for word in words})
+        return F.array().cast("array<string>")
+    slots = 2 ** len({word["_anchor"] for word in words}).bit_length()
     table = _hash_table(words, slots, {name: types[name] for name in (*asof.columns, "active")} if asof else {})
-    anchors = F.regexp_extract_all(text, F.lit(_RUN if all(word["_is_run"] for word in words) else _ANY_ANCHOR), 0)
-    filed = F.transform(anchors, lambda anchor: F.get(table, F.pmod(F.hash(anchor), F.lit(slots)))[anchor])
+    kinds_in_use = _RUN if all(word["_is_run"] for word in words) else _ANY_ANCHOR
+    anchors = F.regexp_extract_all("_normalized", F.lit(kinds_in_use), 0)
+    filed = F.transform(anchors, lambda anchor: F.get(table, F.hash(anchor).bitwiseAND(slots - 1))[anchor])
     found = F.flatten(F.array_compact(filed))
     if asof:
         found = F.filter(found, lambda word: _is_in_force(word["events"], asof))
-    return F.coalesce(F.sort_array(F.array_distinct(found["entry"])), nothing)
+    return F.array_distinct(found["entry"])
 
 
 def _is_in_force(events: Column, asof: AsOf) -> Column:
@@ -94,14 +109,13 @@ def _is_in_force(events: Column, asof: AsOf) -> Column:
     return F.array_max(F.filter(events, is_visible))["active"]
 
 
-def _join_candidates(rows: DataFrame, text: Column, anchored: DataFrame, asof: AsOf | None) -> DataFrame:
+def _join_candidates(rows: DataFrame, anchored: DataFrame, asof: AsOf | None) -> DataFrame:
     # Rows that collide in the hash share their candidates, which does no harm: spare entries match nothing.
     keys = ["_text_hash", *(asof.columns if asof else [])]
-    keyed = rows.withColumn("_text_hash", F.xxhash64(text))
-    anchors = F.array_distinct(F.regexp_extract_all(text, F.lit(_ANY_ANCHOR), 0))
+    keyed = rows.withColumn("_text_hash", F.xxhash64("_normalized"))
+    anchors = F.array_distinct(F.regexp_extract_all("_normalized", F.lit(_ANY_ANCHOR), 0))
     probes = keyed.select(*keys, F.explode(anchors).alias("_anchor"))
     found = lookup(probes, anchored.select("_anchor", "entry").distinct(), ["_anchor"], "inner")
     if asof:
         found = Timeline(anchored.drop("_anchor"), ["entry"], asof).join(found).where("active")
-    lists = found.groupBy(*keys).agg(F.sort_array(F.collect_set("entry")).alias("entries"))
-    return lookup(keyed, lists, keys).select(*rows.columns, F.coalesce("entries", F.array()).alias("entries"))
+    return lookup(keyed, found.groupBy(*keys).agg(F.collect_set("entry").alias("entries")), keys)

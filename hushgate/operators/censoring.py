@@ -20,8 +20,8 @@ def with_masked(
     unicode_case: bool = False,
 ) -> DataFrame:
     """Put the masked text in the column `into`. `words` is a word list or, with `asof`, a log of word events."""
-    masked = mask(F.col(text), F.col("entries"), unicode_case)
-    return with_candidates(rows, words, asof, text, unicode_case).withColumn(into, computed_once(masked)).drop("entries")
+    masked = computed_once(mask(F.col(text), F.col("entries"), unicode_case))
+    return with_candidates(rows, words, asof, text, unicode_case).withColumn(into, masked).drop("entries")
 
 
 def with_masked_by_own_list(

@@ -3,6 +3,7 @@
 Each iteration is joins and aggregations, and ends in a written table, so a lost executor costs one iteration at most.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,8 @@ from hushgate import limits
 from hushgate.operators.joins import lookup
 from hushgate.sources.workspace import IterationTable, materialize
 
+_ITERATIONS_BETWEEN_SHORTCUTS = 12
+
 
 def edges_between(rows: DataFrame, start: str, end: str) -> DataFrame:
     """An edge for each row whose two columns name different nodes."""
@@ -63,7 +66,8 @@ def _messenger(edges: DataFrame) -> Iterator[Callable[[DataFrame, Column], DataF
     The edges are shuffled once, into adjacency lists of bounded length. A hub has many lists in many partitions.
     """
     list_count = F.ceil(F.col("degree") / limits.NEIGHBOURS_PER_LIST.of(edges.sparkSession))
-    dealt = lookup(edges, _degrees(edges), ["node"], "inner").withColumn("list", F.pmod(F.xxhash64("neighbour"), list_count))
+    with_degree = lookup(edges, _degrees(edges), ["node"], "inner")
+    dealt = with_degree.withColumn("list", F.pmod(F.xxhash64("neighbour"), list_count))
     lists = dealt.groupBy("node", "list").agg(F.collect_list("neighbour").alias("neighbours")).persist()
 
     def send(nodes: DataFrame, value: Column) -> DataFrame:
@@ -106,10 +110,32 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     # Neighbours are counted per value first, so a hub's window has few rows.
     at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("value")))
     with _messenger(edges) as send:
-        previous_total = None
-        while state.totals["total"] != previous_total:
+        for iteration in itertools.count(1):
             previous_total = state.totals["total"]
             counts = send(state.rows, F.col("core")).groupBy("node", "value").count()
             supported = counts.withColumn("core", F.least("value", at_least)).groupBy("node")
             state.replace(supported.agg(F.sum("count").alias("degree"), F.max("core").alias("core")))
-    return state.rows
+            if state.totals["total"] == previous_total:
+                return state.rows
+            if iteration % _ITERATIONS_BETWEEN_SHORTCUTS == 0:
+                state.replace(_lower_whole_chains(edges, state.rows))
+
+
+def _lower_whole_chains(edges: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Lower at once the estimates that would otherwise fall one hop per iteration, as along a long chain.
+
+    A node at k with exactly k neighbours at k or more falls as soon as one of them does. So a connected set of such
+    nodes falls as a whole if any of them already lacks support.
+    """
+    theirs = estimates.select(F.col("node").alias("neighbour"), F.col("core").alias("their_core"))
+    valued = lookup(lookup(edges, estimates, ["node"], "inner"), theirs, ["neighbour"], "inner")
+    support = F.count_if(F.col("their_core") >= F.col("core")).alias("support")
+    brittle = materialize(valued.groupBy("node", "core").agg(support).where(F.col("support") <= F.col("core")))
+
+    from_brittle = lookup(edges, brittle, ["node"], "inner")
+    links = lookup(from_brittle, brittle.withColumnRenamed("node", "neighbour"), ["neighbour", "core"], "left_semi")
+    chains = connected_components(links)
+    doomed = chains.join(brittle.where(F.col("support") < F.col("core")), "node").select("component").distinct()
+    falling = lookup(chains, doomed, ["component"], "left_semi").select("node", F.lit(1).alias("fall"))
+    lowered = F.col("core") - F.coalesce("fall", F.lit(0))
+    return estimates.join(falling, "node", "left").select("node", "degree", lowered.alias("core"))

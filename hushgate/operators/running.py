@@ -22,10 +22,11 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     The first `order` column must be a non-null number. A large table is cut at its quantiles, and each slice of a
     key gets a window of its own that opens with one row summing up the key's earlier slices.
     """
+    aggregates = {name: combine(name) for name, (combine, _) in totals.items()}
 
     def accumulate(table: DataFrame, within: Sequence[str], along: Sequence[str]) -> DataFrame:
         earlier = Window.partitionBy(*within).orderBy(*along).rowsBetween(Window.unboundedPreceding, -1)
-        return table.withColumns({name: combine(name).over(earlier) for name, (combine, _) in totals.items()})
+        return table.withColumns({name: aggregate.over(earlier) for name, aggregate in aggregates.items()})
 
     values = rows.withColumns({name: value for name, (_, value) in totals.items()})
     cuts = _slice_cuts(rows, order[0])
@@ -33,7 +34,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
         return accumulate(values, keys, order)
 
     sliced = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[0], outputCol="_slice").transform(values)
-    per_slice = sliced.groupBy(*keys, "_slice").agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
+    per_slice = sliced.groupBy(*keys, "_slice").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     # Opening rows have no place in the order, so they sort first and are easy to take out again.
     opened = sliced.unionByName(accumulate(per_slice, keys, ["_slice"]), allowMissingColumns=True)
     return accumulate(opened, [*keys, "_slice"], order).where(F.col(order[0]).isNotNull()).drop("_slice")
@@ -56,7 +57,8 @@ def with_row_number(rows: DataFrame, name: str, *order: Column | str) -> DataFra
     # One row per sorted partition: ids are consecutive within each, so a shift turns them into row numbers.
     ranges = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
     shifts = ranges.select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("last_id")).alias("_shift"))
-    return ranged.join(shifts, "_range").select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    shifted = ranged.join(F.broadcast(shifts), "_range")
+    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:

@@ -26,8 +26,9 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     """
     sizes = memberships.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     sets = materialize(lookup(memberships, sizes, ["owner"], "inner"))
-    members_of_small = lookup(_candidates(sets, threshold), sets.select(F.col("owner").alias("small"), "member"), ["small"], "inner")
-    in_both = lookup(members_of_small, sets.select(F.col("owner").alias("large"), "member"), ["large", "member"], "left_semi")
+    small_sets, large_sets = (sets.select(F.col("owner").alias(role), "member") for role in ("small", "large"))
+    members_of_small = lookup(_candidates(sets, threshold), small_sets, ["small"], "inner")
+    in_both = lookup(members_of_small, large_sets, ["large", "member"], "left_semi")
     overlaps = in_both.groupBy("small", "large", "both_sizes").agg(F.count("*").alias("shared"))
     in_either = F.col("both_sizes") - F.col("shared")
     return overlaps.where(_reaches(F.col("shared"), threshold, in_either)).select(

@@ -32,8 +32,8 @@ class Timeline:
     """A changelog, ready for as-of lookups. Events of one key that tie in time must be copies.
 
     Each event holds until the next of its key, so a lookup is an equi-join with a range condition, which Spark
-    broadcasts or splits as sizes demand. That condition is tested against every event of the key. Keys with a long
-    history are therefore found up front and resolved by a sorted sweep instead.
+    broadcasts or splits as sizes demand. That condition is tested against every event of the key, so a long history
+    is cut into pages. The starts of the pages are a much shorter timeline, which tells each row the page to join.
     """
 
     def __init__(
@@ -41,41 +41,33 @@ class Timeline:
     ):
         """`earlier` holds further events of which no key has more than a few, so that they need not be counted."""
         self._keys, self._at = [*keys, *asof.scope], asof.at
-        payload = F.struct(*events.drop(*keys, *asof.columns).columns).alias("_event")
-        self._events = (events if earlier is None else events.unionByName(earlier)).select(*keys, *asof.columns, payload)
-        counts = events.groupBy(F.xxhash64(*self._keys).alias("_busy_key")).count()
-        busy = counts.where(F.col("count") > limits.EVENTS_PER_RULE.of(events.sparkSession)).drop("count")
-        self._busy = None if busy.isEmpty() else materialize(busy)
+        self._page_size = max(limits.EVENTS_PER_PAGE.of(events.sparkSession), 2)
+        counts = events.groupBy(F.xxhash64(*self._keys).alias("_key_hash")).count()
+        busy_keys = counts.where(F.col("count") > self._page_size).drop("count")
+        if earlier is not None:
+            events = events.unionByName(earlier)
+        payload = F.struct(*events.drop(*self._keys, self._at).columns)
+        self._events = events.select(*self._keys, self._at, payload.alias("_event"))
+        self._page_starts = None
+        if not busy_keys.isEmpty():
+            self._split_into_pages(materialize(busy_keys))
 
     def join(self, rows: DataFrame) -> DataFrame:
         """Give each row the other columns of its key's last event at or before it, or nulls if there is none."""
-        if self._busy is None:
-            probes, keys, ranges = rows, self._keys, self._validity(self._events)
-        else:
-            probes, keys, events = self._with_instant(rows), [*self._keys, "_instant"], self._with_instant(self._events)
-            quiet = self._validity(events.where(~F.col("_is_busy"))).withColumn("_instant", F.lit(0))
-            ranges = quiet.unionByName(self._sweep(probes.where("_is_busy"), events.where("_is_busy")))
-        at = F.col(self._at)
+        probes, keys, at = rows, self._keys, F.col(self._at)
+        if self._page_starts:
+            probes, keys = self._page_starts.join(rows).fillna({"_page": 0}), [*keys, "_page"]
+        following = F.lead(at).over(Window.partitionBy(*keys).orderBy(at))
+        ranges = self._events.select(*keys, at.alias("_from"), following.alias("_to"), "_event")
         in_range = (at >= F.col("_from")) & (F.col("_to").isNull() | (at < F.col("_to")))
         return lookup(probes, ranges, keys, condition=in_range).select(*rows.columns, "_event.*")
 
-    def _validity(self, events: DataFrame) -> DataFrame:
-        following = F.lead(self._at).over(Window.partitionBy(*self._keys).orderBy(self._at))
-        return events.select(*self._keys, F.col(self._at).alias("_from"), following.alias("_to"), "_event")
-
-    def _with_instant(self, rows: DataFrame) -> DataFrame:
-        """Add a join key that is the row's time if its key is busy, and the same for all rows of any other key."""
-        is_busy = F.col("_busy_key").isNotNull()
-        marked = rows.join(self._busy, F.xxhash64(*self._keys) == F.col("_busy_key"), "left")
-        return marked.withColumns({"_is_busy": is_busy, "_instant": F.when(is_busy, F.col(self._at)).otherwise(0)})
-
-    def _sweep(self, probes: DataFrame, events: DataFrame) -> DataFrame:
-        """The event that holds at each distinct instant of the probes, in the form that `_validity` gives."""
-        instants = probes.select(*self._keys, "_instant").distinct()
-        merged = events.select(*self._keys, "_instant", "_event").unionByName(instants, allowMissingColumns=True)
-        merged = materialize(merged.withColumn("_is_probe", F.col("_event").isNull()))
-        dated_event = F.when(~F.col("_is_probe"), F.struct("_instant", "_event"))
-        swept = with_running(merged, self._keys, ["_instant", "_is_probe"], _latest=(F.max, dated_event))
-        return swept.where("_is_probe").select(
-            *self._keys, "_instant", F.col("_instant").alias("_from"), F.lit(None).alias("_to"), "_latest._event"
-        )
+    def _split_into_pages(self, busy_keys: DataFrame) -> None:
+        is_busy = F.xxhash64(*self._keys) == F.col("_key_hash")
+        quiet, busy = (self._events.join(busy_keys, is_busy, how) for how in ("left_anti", "left_semi"))
+        numbered = with_running(busy.distinct(), self._keys, [self._at], _before=(F.sum, F.lit(1)))
+        page = F.floor(F.coalesce("_before", F.lit(0)) / self._page_size)
+        paged = materialize(numbered.withColumn("_page", page).drop("_before"))
+        starts = materialize(paged.groupBy(*self._keys, "_page").agg(F.min(self._at).alias(self._at)))
+        self._events = paged.unionByName(quiet.withColumn("_page", F.lit(0)))
+        self._page_starts = Timeline(starts, self._keys, AsOf(self._at))

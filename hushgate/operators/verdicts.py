@@ -4,7 +4,7 @@ Text is masked before the block list is joined. The costly step then runs on the
 than behind a shuffle by pair, and a report that needs only verdicts shuffles no text at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,25 +31,23 @@ def judge(
         lambda: with_masked(messages, word_events, asof, unicode_case=unicode_case),
         lambda: BlockHistory(block_events, asof, earlier_blocks),
     )
-    return _decide(blocks.mark(_with_change_flag(masked)), messages.columns)
+    return decide(masked, blocks.mark)
 
 
 def judge_by_lists(
     messages: DataFrame, block_list: DataFrame, word_list: DataFrame, unicode_case: bool = False
 ) -> DataFrame:
     """Add `verdict` and `text_after` by two fixed lists."""
-    masked = _with_change_flag(with_masked(messages, word_list, unicode_case=unicode_case))
-    return _decide(with_blocked(masked, block_list), messages.columns)
+    masked = with_masked(messages, word_list, unicode_case=unicode_case)
+    return decide(masked, lambda rows: with_blocked(rows, block_list))
 
 
-def _with_change_flag(masked: DataFrame) -> DataFrame:
-    return masked.withColumn("_changed", F.col("masked") != F.col("text"))
-
-
-def _decide(marked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    blocked = F.col("blocked")
-    verdict = F.when(blocked, BLOCKED).when(F.col("_changed"), CENSORED).otherwise(CLEAN)
-    return marked.select(*columns, verdict.alias("verdict"), F.when(~blocked, F.col("masked")).alias("text_after"))
+def decide(masked: DataFrame, mark_blocked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Turn the `masked` text of messages into `verdict` and `text_after`, given a step that adds `blocked`."""
+    marked = mark_blocked(masked.withColumn("_changed", F.col("masked") != F.col("text")))
+    verdict = F.when(F.col("blocked"), BLOCKED).when(F.col("_changed"), CENSORED).otherwise(CLEAN)
+    text_after = F.when(~F.col("blocked"), F.col("masked"))
+    return marked.select(*masked.drop("masked").columns, verdict.alias("verdict"), text_after.alias("text_after"))
 
 
 def delivered(judged: DataFrame) -> DataFrame:

@@ -59,12 +59,13 @@ def block_evasion_suspects(spark: SparkSession, data: Data) -> DataFrame:
     logs = ChatLogs(spark, data)
     blocks, messages = logs.block_history(), _telling_messages(logs)
     ever_blocked = as_message_pairs(logs.parsed(BLOCK).where("blocked")).select(*PAIR).distinct()
-    originals = lookup(messages, ever_blocked, PAIR, "left_semi").groupBy("receiver", "text", F.col("sender").alias("author"))
-    originals = materialize(originals.agg(F.min("seq").alias("original_seq")))
+    by_blocked_users = lookup(messages, ever_blocked, PAIR, "left_semi").withColumnRenamed("sender", "author")
+    first_sent = F.min("seq").alias("original_seq")
+    originals = materialize(by_blocked_users.groupBy("receiver", "text", "author").agg(first_sent))
 
     is_repeat = (F.col("sender") != F.col("author")) & (F.col("seq") > F.col("original_seq"))
     repeats = lookup(blocks.passing(messages), originals, ["receiver", "text"], "inner", is_repeat)
-    as_if_from_author = repeats.select("seq", "receiver", F.col("author").alias("sender"), F.col("sender").alias("suspect"))
+    as_if_from_author = repeats.withColumnRenamed("sender", "suspect").withColumnRenamed("author", "sender")
     evasions = blocks.mark(as_if_from_author).where("blocked")
     return evasions.groupBy(F.col("sender").alias("blocked_user"), "suspect").agg(
         F.count("*").alias("messages"), F.count_distinct("receiver").alias("receivers"), F.min("seq").alias("first_seq")
@@ -81,15 +82,17 @@ def account_clusters(spark: SparkSession, data: Data) -> DataFrame:
     texts = uses.groupBy("text").agg(F.min("sender").alias("least_sender"), F.count("*").alias("senders"))
     links = lookup(uses, texts.where(F.col("senders") > 1), ["text"], "inner")
     members = connected_components(edges_between(links, "sender", "least_sender")).toDF("sender", "cluster_id")
+
     blocks = lookup(logs.block_list().withColumnRenamed("blocked_user", "sender"), members, ["sender"], "inner")
-    clusters = members.groupBy("cluster_id").agg(F.count("*").alias("members")).join(
-        blocks.groupBy("cluster_id").agg(F.count_distinct("blocker").alias("blockers")), "cluster_id", "left"
-    )
-    return lookup(members, clusters.fillna({"blockers": 0}), ["cluster_id"], "inner")
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("members"))
+    blockers = blocks.groupBy("cluster_id").agg(F.count_distinct("blocker").alias("blockers"))
+    clusters = sizes.join(blockers, "cluster_id", "left").fillna({"blockers": 0})
+    return lookup(members, clusters, ["cluster_id"], "inner")
 
 
 def approx_similar_blocked_users(spark: SparkSession, data: Data) -> DataFrame:
     """The couples of accounts that share at least half of their blockers. No couple is missed."""
     blocks = ChatLogs(spark, data).block_list().where(F.col("blocker") != F.col("blocked_user"))
-    couples = similar_sets(blocks.select("blocked_user", "blocker").toDF("owner", "member"), MIN_BLOCKER_SIMILARITY, MIN_BLOCKERS)
+    blockers_of = blocks.select(F.col("blocked_user").alias("owner"), F.col("blocker").alias("member"))
+    couples = similar_sets(blockers_of, MIN_BLOCKER_SIMILARITY, MIN_BLOCKERS)
     return couples.toDF("user_a", "user_b", "shared_blockers", "similarity")

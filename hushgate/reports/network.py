@@ -15,17 +15,17 @@ REPUTATION_ITERATIONS = 20
 REPUTATION_DAMPING = 0.85
 
 
-def _between_named_users(edges: DataFrame) -> DataFrame:
-    return edges.where((F.col("node") != "") & (F.col("neighbour") != ""))
+def _edges_between_named(rows: DataFrame, start: str, end: str) -> DataFrame:
+    return edges_between(rows.where((F.col(start) != "") & (F.col(end) != "")), start, end)
 
 
 def conflict_groups(spark: SparkSession, data: Data) -> DataFrame:
     """The separate groups of users that today's blocks tie together, with each group's members and blocks."""
-    edges = materialize(_between_named_users(edges_between(ChatLogs(spark, data).block_list(), "blocker", "blocked_user")))
+    edges = materialize(_edges_between_named(ChatLogs(spark, data).block_list(), "blocker", "blocked_user"))
     users = connected_components(edges)
     groups = users.join(edges.groupBy("node").count(), "node", "left").groupBy("component")
     sizes = groups.agg(F.count("*").alias("members"), F.sum("count").alias("blocks"))
-    return lookup(users, sizes, ["component"], "inner").withColumnsRenamed({"node": "user_name", "component": "group_id"})
+    return lookup(users, sizes, ["component"], "inner").toDF("user_name", "group_id", "members", "blocks")
 
 
 def user_reputation(spark: SparkSession, data: Data) -> DataFrame:
@@ -34,12 +34,13 @@ def user_reputation(spark: SparkSession, data: Data) -> DataFrame:
     pairs = materialize(logs.judged().groupBy(*PAIR).agg(F.bool_or(has_verdict(CLEAN)).alias("any_clean")))
     users = pairs.select(F.explode(F.array(*PAIR)).alias("node")).distinct()
     blocks = edges_between(logs.block_list(), "blocker", "blocked_user")
-    endorsements = edges_between(pairs.where("any_clean"), "sender", "receiver").join(blocks, blocks.columns, "left_anti")
+    clean_contacts = edges_between(pairs.where("any_clean"), "sender", "receiver")
+    endorsements = clean_contacts.join(blocks, blocks.columns, "left_anti")
     return page_rank(users, endorsements, REPUTATION_ITERATIONS, REPUTATION_DAMPING).toDF("user_name", "score")
 
 
 def censored_exchange_cores(spark: SparkSession, data: Data) -> DataFrame:
     """How deep each user sits in a circle that trades censored messages. A lone sender with many victims scores 1."""
     censored = ChatLogs(spark, data).judged().where(has_verdict(CENSORED))
-    cores = core_numbers(_between_named_users(edges_between(censored, "sender", "receiver")))
-    return cores.select(F.col("node").alias("user_name"), F.col("degree").alias("neighbours"), F.col("core").cast("int"))
+    cores = core_numbers(_edges_between_named(censored, "sender", "receiver"))
+    return cores.select("node", "degree", F.col("core").cast("int")).toDF("user_name", "neighbours", "core")

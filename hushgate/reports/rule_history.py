@@ -35,7 +35,8 @@ def rule_changes_daily(spark: SparkSession, data: Data) -> DataFrame:
     def daily(events: DataFrame, rules: RuleFormat) -> DataFrame:
         was_listed = F.col("was_listed")
         is_listed = F.col(rules.flag) & F.col(rules.keys[0]).isNotNull()
-        return with_prior_state(events, rules).groupBy(utc_day(F.col("sent_at")).alias("sent_day")).agg(
+        by_day = with_prior_state(events, rules).groupBy(utc_day(F.col("sent_at")).alias("sent_day"))
+        return by_day.agg(
             F.count_if(is_listed & ~was_listed).alias("added"),
             F.count_if(was_listed & ~is_listed).alias("removed"),
             F.count_if(is_listed == was_listed).alias("ineffective"),
@@ -50,7 +51,9 @@ def unknown_actions(spark: SparkSession, data: Data) -> DataFrame:
 
     def unknown(events: DataFrame, rules: RuleFormat) -> DataFrame:
         odd = with_prior_state(events, rules).where(~F.col(rules.flag) & ~has_action(rules.remove_action))
-        return odd.select("seq", event_rule_key(rules), F.col("action").alias("raw_action"), F.col("was_listed").alias("lifted"))
+        return odd.select(
+            "seq", event_rule_key(rules), F.col("action").alias("raw_action"), F.col("was_listed").alias("lifted")
+        )
 
     return _for_both_lists(ChatLogs(spark, data), unknown)
 
@@ -60,7 +63,8 @@ def approx_rule_lifetimes(spark: SparkSession, data: Data) -> DataFrame:
 
     def lifetimes(events: DataFrame, rules: RuleFormat) -> DataFrame:
         seconds = F.floor(micros_between(F.col("from_sent_at"), F.col("to_sent_at")) / MICROS_PER_SECOND)
-        return spans(events, rules, "sent_at").dropna(subset="to_seq").select(F.greatest(seconds, F.lit(0)).alias("seconds"))
+        ended = spans(events, rules, "sent_at").dropna(subset="to_seq")
+        return ended.select(F.greatest(seconds, F.lit(0)).alias("seconds"))
 
     per_source = _for_both_lists(ChatLogs(spark, data), lifetimes).groupBy("source").agg(
         F.count("*").alias("spans"),

@@ -1,5 +1,6 @@
 WITH RECURSIVE pairs AS (
-    SELECT blocker, blocked_user FROM final_blocks WHERE blocker <> blocked_user AND blocker <> '' AND blocked_user <> ''
+    SELECT blocker, blocked_user FROM final_blocks
+    WHERE blocker <> blocked_user AND blocker <> '' AND blocked_user <> ''
 ), links AS (
     SELECT blocker AS user_name, blocked_user AS other FROM pairs UNION ALL SELECT blocked_user, blocker FROM pairs
 ), reached AS (

@@ -3,7 +3,8 @@ WITH strings AS (
     UNION ALL
     SELECT NULL, entry FROM final_words WHERE regexp_full_match(entry, '\pL+')
 ), skeletons AS (
-    SELECT seq, string, list_filter(letters, lambda letter, place: place = 1 OR letter <> letters[place - 1]) AS skeleton
+    SELECT seq, string,
+           list_filter(letters, lambda letter, place: place = 1 OR letter <> letters[place - 1]) AS skeleton
     FROM (SELECT *, regexp_extract_all(translate(lower(string), '01345', 'oieas'), '\pL') AS letters FROM strings)
 )
 SELECT listed.string AS entry, used.string AS spelling, count(DISTINCT used.seq) AS messages

@@ -19,9 +19,10 @@ def daily_verdicts(spark: SparkSession, data: Data) -> DataFrame:
     day = utc_day(F.col("sent_at")).alias("day")
     flagged_sender = F.when(is_flagged(), F.col("sender")).alias("flagged_sender")
     per_sender = ChatLogs(spark, data).judged().groupBy(day, flagged_sender).agg(*verdict_counts(*VERDICTS))
-    in_day_and_total = per_sender.withColumn("report_day", F.explode(F.array(F.col("day").cast("string"), F.lit(TOTAL_ROW))))
+    day_and_total = F.explode(F.array(F.col("day").cast("string"), F.lit(TOTAL_ROW)))
     # The total row is there even when no message is.
-    rows = in_day_and_total.unionByName(spark.range(1).select(F.lit(TOTAL_ROW).alias("report_day")), allowMissingColumns=True)
+    empty_total = spark.range(1).select(F.lit(TOTAL_ROW).alias("report_day"))
+    rows = per_sender.withColumn("report_day", day_and_total).unionByName(empty_total, allowMissingColumns=True)
     return rows.groupBy("report_day").agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("messages", *VERDICTS)),
         F.count_distinct("flagged_sender").alias("flagged_senders"),

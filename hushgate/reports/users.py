@@ -33,7 +33,8 @@ def _of_others(blocks: DataFrame) -> DataFrame:
 def sender_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """One line per sender: how much they send, how much of it is stopped, and how many others block them now."""
     logs = ChatLogs(spark, data)
-    senders = _pair_counts(logs).groupBy("sender").agg(
+    pairs = _pair_counts(logs)
+    senders = pairs.groupBy("sender").agg(
         *_sums("messages"),
         F.count("*").alias("receivers"),
         *_sums(BLOCKED, CENSORED),
@@ -46,7 +47,8 @@ def sender_scorecard(spark: SparkSession, data: Data) -> DataFrame:
 def receiver_exposure(spark: SparkSession, data: Data) -> DataFrame:
     """One line per receiver of flagged messages, with their worst sender and whether they block that sender now."""
     logs = ChatLogs(spark, data)
-    receivers = _pair_counts(logs).groupBy("receiver").agg(
+    pairs = _pair_counts(logs)
+    receivers = pairs.groupBy("receiver").agg(
         *_sums("messages", BLOCKED, CENSORED),
         F.count_if(F.col("flagged") > 0).alias("flagged_senders"),
         F.min_by("sender", F.struct(-F.col("flagged"), "sender")).alias("worst_sender"),
@@ -60,7 +62,9 @@ def top_blocked_users(spark: SparkSession, data: Data, count: int = 100) -> Data
     """The users whom the most others block now, ranked, with how many ever did."""
     pairs = _of_others(ChatLogs(spark, data).parsed(BLOCK)).groupBy(*BLOCK.keys)
     states = pairs.agg(F.max_by("blocked", "seq").alias("now"), F.bool_or("blocked").alias("ever"))
-    users = states.groupBy("blocked_user").agg(F.count_if("now").alias("blockers"), F.count_if("ever").alias("ever_blockers"))
+    users = states.groupBy("blocked_user").agg(
+        F.count_if("now").alias("blockers"), F.count_if("ever").alias("ever_blockers")
+    )
     order = (F.desc("blockers"), "blocked_user")
     top = users.where(F.col("blockers") > 0).orderBy(*order).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
@@ -77,24 +81,30 @@ def mutual_blocks(spark: SparkSession, data: Data) -> DataFrame:
     return couples.where(F.col("directions") == 2).drop("directions")
 
 
+def _possible_evidence(logs: ChatLogs, blocks: DataFrame) -> DataFrame:
+    """The last three delivered messages between any two events of a pair. No others can be evidence."""
+    messages = lookup(logs.parsed(MESSAGE), blocks.select(*PAIR).distinct(), PAIR, "left_semi")
+    received = logs.block_history().mark(messages).where(~F.col("blocked"))
+    recent = top_rows(received, [*PAIR, "rule_seq"], [F.desc("seq")], EVIDENCE_MESSAGES, "place")
+    return recent.select(*PAIR, "seq", "text")
+
+
 def block_evidence(spark: SparkSession, data: Data) -> DataFrame:
     """For each new block, the last three messages that the blocker had received from that user.
 
-    Only the last three messages between two events of a pair can be evidence, so the rest are shed early. Those
-    left are numbered within their pair, and a block fetches the three numbers before its own place.
+    Messages are numbered within their pair, and a block fetches the three numbers before its own place.
     """
     logs = ChatLogs(spark, data)
-    blocks = materialize(as_message_pairs(spans(logs.parsed(BLOCK), BLOCK)).select(*PAIR, F.col("from_seq").alias("seq")))
-    of_blocked_pairs = lookup(logs.parsed(MESSAGE).select("seq", *PAIR, "text"), blocks.select(*PAIR).distinct(), PAIR, "left_semi")
-    received = logs.block_history().mark(of_blocked_pairs).where(~F.col("blocked"))
-    recent = top_rows(received, [*PAIR, "rule_seq"], [F.desc("seq")], EVIDENCE_MESSAGES, "place")
-    timeline = materialize(recent.select(*PAIR, "seq", "text").unionByName(blocks, allowMissingColumns=True))
+    block_spans = as_message_pairs(spans(logs.parsed(BLOCK), BLOCK))
+    blocks = materialize(block_spans.select(*PAIR, F.col("from_seq").alias("seq")))
+    both = materialize(_possible_evidence(logs, blocks).unionByName(blocks, allowMissingColumns=True))
 
     is_message = F.col("text").isNotNull()
-    counted = with_running(timeline, PAIR, ["seq"], number=(F.sum, is_message.cast("int"))).fillna({"number": 0})
+    counted = with_running(both, PAIR, ["seq"], number=(F.sum, is_message.cast("int"))).fillna({"number": 0})
     messages = counted.where(is_message).select(*PAIR, "number", F.col("seq").alias("message_seq"), "text")
     recency = F.explode(F.sequence(F.lit(1), F.lit(EVIDENCE_MESSAGES))).alias("recency")
     wanted = counted.where(~is_message).select(F.col("seq").alias("block_seq"), *PAIR, "number", recency)
+
     evidence = wanted.withColumn("number", F.col("number") - F.col("recency")).join(messages, [*PAIR, "number"])
     named = evidence.withColumnsRenamed(dict(zip(PAIR, BLOCK.keys)))
     return named.select("block_seq", *BLOCK.keys, "recency", "message_seq", "text")

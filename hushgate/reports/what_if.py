@@ -1,56 +1,74 @@
 """Messages that would fare differently under other rules. Both outcomes are worked out in one pass."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushgate.formats import BLOCK, WORD, RuleFormat
 from hushgate.logs import ChatLogs
+from hushgate.operators.blocking import BlockHistory, with_blocked
 from hushgate.operators.censoring import with_masked
 from hushgate.operators.ingest import with_entry
 from hushgate.operators.outbox import accepted_rows
 from hushgate.operators.rules import latest_events
 from hushgate.operators.timeline import AsOf
-from hushgate.operators.verdicts import judge, judge_by_lists
+from hushgate.operators.verdicts import decide, judge
 from hushgate.sources.datasets import Data, read_table
 
+Step = Callable[[DataFrame], DataFrame]
 
-def _as_it_happened(logs: ChatLogs) -> DataFrame:
-    return logs.judged().withColumnsRenamed({"verdict": "real_verdict", "text_after": "real_text"})
 
+def _differences(logs: ChatLogs, label: str, mask: Step, mark_blocked: Step) -> DataFrame:
+    """The messages that other steps would judge differently: seq, label, then both verdicts and both texts.
 
-def _differences(judged_again: DataFrame, label: str, verdicts: tuple[str, str], texts: tuple[str, str]) -> DataFrame:
-    """The messages whose two outcomes differ. Each pair of names is for the real outcome, then the other."""
-    same = (F.col("real_verdict") == F.col("verdict")) & F.col("real_text").eqNullSafe(F.col("text_after"))
-    different = judged_again.where(~same).select("seq", label, "real_verdict", "verdict", "real_text", "text_after")
-    return different.toDF("seq", label, *verdicts, *texts)
+    The real outcome comes first. Both maskings are done before either join can shuffle a hot pair together.
+    """
+    other = mask(logs.texts()).withColumnRenamed("masked", "other_masked")
+    real = judge(other, logs.parsed(BLOCK), logs.parsed(WORD)).withColumnsRenamed(
+        {"verdict": "real_verdict", "text_after": "real_text", "other_masked": "masked"}
+    )
+    different = decide(real, mark_blocked).where(~F.col("real_text").eqNullSafe(F.col("text_after")))
+    return different.select("seq", label, "real_verdict", "verdict", "real_text", "text_after")
 
 
 def rejudge_changes(spark: SparkSession, data: Data) -> DataFrame:
     """The past messages that today's lists would treat differently."""
     logs = ChatLogs(spark, data)
-    today = judge_by_lists(_as_it_happened(logs), logs.block_list(), logs.word_list())
-    return _differences(today, "message_id", ("verdict_then", "verdict_now"), ("text_then", "text_now"))
+    return _differences(
+        logs,
+        "message_id",
+        lambda messages: with_masked(messages, logs.word_list()),
+        lambda messages: with_blocked(messages, logs.block_list()),
+    ).toDF("seq", "message_id", "verdict_then", "verdict_now", "text_then", "text_now")
 
 
 def late_verdict_changes(spark: SparkSession, data: Data) -> DataFrame:
     """The messages that would have fared differently if every record had arrived the moment it was sent."""
     logs = ChatLogs(spark, data)
-    sent = F.unix_micros("sent_at").alias("sent")
+    sent, on_sending = F.unix_micros("sent_at").alias("sent"), AsOf(at="sent")
 
     def in_sending_order(rules: RuleFormat) -> DataFrame:
         at_same_instant = logs.parsed(rules).groupBy(*rules.keys, sent)
         return at_same_instant.agg(F.max("seq").alias("seq"), F.max_by(rules.flag, "seq").alias(rules.flag))
 
-    messages = _as_it_happened(logs).select("*", sent)
-    timely = judge(messages, in_sending_order(BLOCK), in_sending_order(WORD), AsOf(at="sent"))
-    return _differences(timely, "message_id", ("verdict", "timely_verdict"), ("text", "timely_text"))
+    return _differences(
+        logs,
+        "message_id",
+        lambda messages: with_masked(messages.select("*", sent), in_sending_order(WORD), on_sending),
+        BlockHistory(in_sending_order(BLOCK), on_sending).mark,
+    ).toDF("seq", "message_id", "verdict", "timely_verdict", "text", "timely_text")
 
 
 def partition_state_misses(spark: SparkSession, data: Data) -> DataFrame:
     """The messages that a service with separate lists per topic partition would judge differently."""
-    logs = ChatLogs(spark, data)
-    local = judge(_as_it_happened(logs), logs.parsed(BLOCK), logs.parsed(WORD), AsOf(scope=["topic_partition"]))
-    return _differences(local, "topic_partition", ("verdict", "local_verdict"), ("text", "local_text"))
+    logs, per_partition = ChatLogs(spark, data), AsOf(scope=["topic_partition"])
+    return _differences(
+        logs,
+        "topic_partition",
+        lambda messages: with_masked(messages, logs.parsed(WORD), per_partition),
+        BlockHistory(logs.parsed(BLOCK), per_partition).mark,
+    ).toDF("seq", "topic_partition", "verdict", "local_verdict", "text", "local_text")
 
 
 def proposed_words_impact(spark: SparkSession, data: Data) -> DataFrame:

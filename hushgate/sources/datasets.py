@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hushgate.sources import files
 from hushgate.sources.schemas import TABLE_SCHEMAS
 from hushgate.sources.workspace import new_folder
 
@@ -48,7 +49,7 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows in place of an earlier run's, and return them as read back."""
-        rows.write.mode("overwrite").parquet(self.table(name))
+        rows.write.parquet(files.vacated(self.spark, self.table(name)))
         return self.spark.read.schema(rows.schema).parquet(self.table(name))
 
     def report(self, name: str, figures: DataFrame) -> None:

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hushgate.sources import files
 from hushgate.sources.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 
 
@@ -17,7 +18,7 @@ class Dump(NamedTuple):
 
 def write_dump(log: DataFrame, path: str) -> None:
     """Dump a log to a folder, in place of an earlier dump."""
-    log.select(*RECORD_COLUMNS).write.json(path, mode="overwrite", ignoreNullFields=False)
+    log.select(*RECORD_COLUMNS).write.json(files.vacated(log.sparkSession, path), ignoreNullFields=False)
 
 
 def read_dump(spark: SparkSession, path: str) -> Dump:

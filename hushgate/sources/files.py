@@ -2,9 +2,13 @@
 
 import json
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# Spark's readers skip folders whose name starts with an underscore.
+SUPERSEDED_FOLDER = "_superseded"
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as an object of it."""
@@ -24,6 +28,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def vacated(spark: SparkSession, path: str) -> str:
+    """The path, free to be written. What was there is kept in a `_superseded` folder beside it."""
+    system, location = resolve(spark, path)
+    if system.exists(location):
+        parent, _, name = system.makeQualified(location).toString().rpartition("/")
+        _, kept = resolve(spark, f"{parent}/{SUPERSEDED_FOLDER}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        system.mkdirs(kept.getParent())
+        if not system.rename(location, kept):
+            raise OSError(f"Could not move {path} out of the way.")
+    return path
+
+
 def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]:
     """The numbers of a folder's `<label>=<number>` children, ascending; none if the folder is missing."""
     system, location = resolve(spark, folder)

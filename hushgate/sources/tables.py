@@ -33,8 +33,9 @@ class BatchTable:
     def write(self, batch_id: int, rows: DataFrame, replace: bool = False) -> None:
         """Add a batch. One that is already there is left alone unless it is to be replaced."""
         if replace or not self.has(batch_id):
-            writer = rows.select(*StructType.fromDDL(self.schema).names).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch_id))
+            writer = rows.select(*StructType.fromDDL(self.schema).names).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(files.vacated(self.spark, self._folder(batch_id)))
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -45,7 +46,7 @@ class BatchTable:
         schema = f"{self.schema}, batch bigint"
         folders = [self._folder(number) for number in self.batch_ids(before)]
         if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+            return self.spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _folder(self, batch_id: int) -> str:

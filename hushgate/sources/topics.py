@@ -98,7 +98,7 @@ class BrokerTopic:
         """
         keyless = F.when(F.col("record_key").isNull(), F.col("seq"))
         ordered = records.repartition("record_key", keyless).sortWithinPartitions("seq")
-        self.broker.send(self.name, ordered.select(F.col("record_key").alias("key"), F.col("record_value").alias("value")))
+        self.broker.send(self.name, ordered.select("record_key", "record_value").toDF("key", "value"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """What the topic holds now."""

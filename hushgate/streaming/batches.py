@@ -68,7 +68,8 @@ def open_batch(records: DataFrame, batch_id: int, formats: Sequence[RecordFormat
     cached = records.persist()
     try:
         per_task = cached.groupBy(F.spark_partition_id()).agg(
-            F.count_if(_is_from(MESSAGE)).alias("load"), *(F.count_if(kind).alias(name) for name, kind in tallies.items())
+            F.count_if(_is_from(MESSAGE)).alias("load"),
+            *(F.count_if(kind).alias(name) for name, kind in tallies.items()),
         )
         *counts, malformed, most = per_task.agg(*map(F.sum, tallies), F.max("load")).fillna(0).first()
         yield Batch(batch_id, cached, dict(zip(formats, counts)), malformed, most)

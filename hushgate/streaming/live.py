@@ -77,8 +77,9 @@ class LiveModeration(RuleFollowingJob):
         try:
             super().wait_for(query, seconds)
         except StreamingQueryException as failure:
-            if self._halt:
-                raise self._halt from failure
+            halt, self._halt = self._halt, None
+            if halt:
+                raise halt from failure
             raise
 
     def result(self) -> DataFrame:

@@ -44,7 +44,7 @@ class RepeatOffenders(RuleFollowingJob):
         )
         runs = materialize(_run_heads(fresh.unionByName(carried)))
         completed = runs.where(F.col("is_new") & (F.size("seqs") == ALERT_LENGTH))
-        alerts = completed.select("sender", F.array_min("seqs").alias("first_seq"), F.array_max("seqs").alias("alert_seq"))
+        alerts = completed.withColumns({"first_seq": F.array_min("seqs"), "alert_seq": F.array_max("seqs")})
         run_together(
             self.spark,
             lambda: self.alerts.write(batch.id, alerts),
@@ -68,7 +68,8 @@ def _open_run_changes(runs: DataFrame, fresh: DataFrame) -> DataFrame:
     empty_runs = fresh.where(~F.col("flagged")).select(
         "sender", F.col("seq").alias("last_clean"), F.array().cast("array<bigint>").alias("seqs"), "is_new"
     )
-    last = runs.unionByName(empty_runs).groupBy("sender").agg(F.max(F.struct("last_clean", "seqs", "is_new")).alias("run"))
+    last_run = F.max(F.struct("last_clean", "seqs", "is_new")).alias("run")
+    last = runs.unionByName(empty_runs).groupBy("sender").agg(last_run)
     return last.where("run.is_new").select("sender", "run.seqs", (F.size("run.seqs") == 0).alias("deleted"))
 
 

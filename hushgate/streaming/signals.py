@@ -69,9 +69,9 @@ class SenderBursts(EventTimeJob):
     def writer(self, records: DataFrame, source: Input) -> DataStreamWriter:
         step = F.timestamp_seconds(period_number(F.col("sent_at"), BURST_STEP_SECONDS) * BURST_STEP_SECONDS)
         contacts = parse_source(records, MESSAGE).select("sender", "receiver", step.alias("step"))
-        messages = self._in_windows(contacts).select("sender", "window", F.lit(True).alias("is_message"))
-        first_contacts = self._in_windows(_distinct_within_tasks(contacts)).dropDuplicates(["sender", "window", "receiver"])
-        both = messages.unionByName(first_contacts.select("sender", "window", F.lit(False).alias("is_message")))
+        sightings = self._in_windows(_distinct_within_tasks(contacts)).dropDuplicates(["sender", "window", "receiver"])
+        messages = self._in_windows(contacts).withColumn("is_message", F.lit(True))
+        both = messages.unionByName(sightings.withColumn("is_message", F.lit(False)))
         counts = both.groupBy("sender", "window").agg(
             F.count_if("is_message").alias("messages"), F.count_if(~F.col("is_message")).alias("receivers")
         )
@@ -117,12 +117,17 @@ class BlockReactions(EventTimeJob):
             "text",
         )
         cells = F.sequence((hour - 1) * REACTION_SALTS, (hour + 1) * REACTION_SALTS - 1)
-        blocks = parse_source(records, BLOCK).where("blocked").select(
-            *BLOCK.keys, F.explode(cells).alias("cell"), F.col("seq").alias("block_seq"), F.col("sent_at").alias("block_at")
+        adding_events = parse_source(records, BLOCK).where("blocked")
+        blocks = adding_events.select(
+            *BLOCK.keys,
+            F.explode(cells).alias("cell"),
+            F.col("seq").alias("block_seq"),
+            F.col("sent_at").alias("block_at"),
         )
+        blocks, messages = self.watermarked(blocks, "block_at"), self.watermarked(messages, "message_at")
         in_hour_before = F.col("message_at").between(F.col("block_at") - F.expr("INTERVAL 1 HOUR"), F.col("block_at"))
-        joined = self.watermarked(blocks, "block_at").join(self.watermarked(messages, "message_at"), [*BLOCK.keys, "cell"])
-        reactions = joined.where(in_hour_before).select("block_seq", "message_seq", *BLOCK.keys, "text")
+        joined = blocks.join(messages, [*BLOCK.keys, "cell"]).where(in_hour_before)
+        reactions = joined.select("block_seq", "message_seq", *BLOCK.keys, "text")
         return reactions.writeStream.format("parquet").option("path", self.output.table("reactions"))
 
     def result(self) -> DataFrame:

@@ -6,20 +6,25 @@ from pathlib import Path
 
 from tests.support.tables import EPOCH, write_tables
 
-USERS = ["", "ann", "Ann", " ann", "é", "é", "яна", "😀", "ｚ", "spam", *(f"user{n}" for n in range(12))]
+USERS = ["", "ann", "Ann", " ann", "é", "e\u0301", "яна", "😀", "ｚ", "spam", *(f"user{n}" for n in range(12))]
 HOT_PAIR = ("ann", "яна")
 WORDS = [
     *("spam", "SPAM", "spam ", "bad", "bad word", "word", "b", "x * y", "a * c", "* *", "***", "loser", "idiot"),
-    *("c++", "a.b", "a\\Eb", "a$1", "#tag", "_", "snake_case", "a😀b", "🔥", " - ", " ", "", " ", " "),
-    *("спам", "СПАМ", "café", "café", "la", "𐐨𐐩", "ゆき"),
+    *("c++", "a.b", "a\\Eb", "a$1", "#tag", "_", "snake_case", "a😀b", "🔥", " - ", "\u00a0", "", " ", "\u2003"),
+    *("спам", "СПАМ", "café", "cafe\u0301", "la", "𐐨𐐩", "ゆき"),
 ]
 FILLERS = [
     *("a b c", "x b y", "a", "x", "Spam", "CAFÉ", "éla", "𐐀𐐁", "l0.o.5er", "IDI0T!", "losers", "idot", "lsoer", "7"),
-    *("Bad Word", "́", "❤️", "*", "|", '"', "\\"),
+    *("Bad Word", "\u0301", "❤\ufe0f", "*", "|", '"', "\\"),
 ]
-GLUE = [" ", " ", " ", " ", "", "", ", ", "\n", "\r\n", "\t", "-", " "]
-CIRCULARS = ["Win a brand new phone today", "WIN a brand-new phone, today!", "exactly twenty chars", "nineteen characters"]
-BLANKS = [None, "", " ", "\t\n", " "]
+GLUE = [" ", " ", " ", " ", "", "", ", ", "\n", "\r\n", "\t", "-", "\u2003"]
+CIRCULARS = [
+    "Win a brand new phone today",
+    "WIN a brand-new phone, today!",
+    "exactly twenty chars",
+    "nineteen characters",
+]
+BLANKS = [None, "", " ", "\t\n", "\u2003"]
 
 
 class _Generator:
@@ -68,7 +73,7 @@ class _Generator:
         if self.sometimes(0.03):
             value = self.pick(BLANKS)
         elif may_break and self.sometimes(0.02):
-            value = self.pick([" ", "broken", "one|pipe" if source != "word" else "none"])
+            value = self.pick(["\u00a0", "broken", "one|pipe" if source != "word" else "none"])
         # Times fall on and just beside the edges of windows, and some are far behind or ahead.
         minutes = step // 60 * 30 + (self.pick([-3000, -60, -35, -5, 5, 90]) if self.sometimes(0.2) else 0)
         sent_at = EPOCH + timedelta(minutes=minutes, microseconds=self.pick([-1, 0, 0, 0, 1]))

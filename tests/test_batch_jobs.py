@@ -25,16 +25,20 @@ from tests.support.walkthrough import FILTERED, RECORDS
 
 def test_a_rerun_replaces_output_and_rejects(spark, tmp_path):
     output = f"{tmp_path}/output"
-    write_filtered(spark, write_logs(tmp_path / "old", [(1, "message", None, "m|a|b|old"), (2, "word", None, "old")]), output)
+    old_records = [(1, "message", None, "m|a|b|old"), (2, "word", None, "old")]
+    write_filtered(spark, write_logs(tmp_path / "old", old_records), output)
     filtered = write_filtered(spark, write_logs(tmp_path / "new", [*RECORDS, (13, "block", None, "b|a")]), output)
     assert sorted(tuples(filtered)) == FILTERED
     assert tuples(spark.read.parquet(f"{output}/rejects").select("source", "seq")) == [("block", 13)]
+    (kept,) = Path(output, "_superseded").glob("filtered-*")
+    assert tuples(pq.read_table(kept)) == [(1, None, "m|a|b|old")]
 
 
 def test_ingestion_accounts_for_every_record(spark, awkward_data, tmp_path):
     typed = ingest_messages(spark, awkward_data, str(tmp_path))
     taken = typed.select("seq").union(spark.read.parquet(f"{tmp_path}/message_rejects").select("seq"))
-    assert sorted(tuples(taken)) == sorted(ask("SELECT seq FROM records WHERE source = 'message' AND NOT is_blank", awkward_data))
+    not_blank = ask("SELECT seq FROM records WHERE source = 'message' AND NOT is_blank", awkward_data)
+    assert sorted(tuples(taken)) == sorted(not_blank)
 
 
 def test_the_audit_reports_its_totals(spark, tmp_path):
@@ -77,7 +81,8 @@ def test_compacted_logs_restore_the_lists_and_compact_no_further(spark, awkward_
 
 def test_a_merge_can_be_repeated_and_interrupted(spark, tmp_path):
     log = write_logs(tmp_path / "log", [(1, "block", None, "a|b|BLOCK"), (2, "block", None, "a|c|BLOCK")])
-    changes = write_tables(tmp_path / "changes", block_outbox=[(1, "a", "b", False), (2, "a", "d", True), (3, None, "e", True)])
+    outbox = [(1, "a", "b", False), (2, "a", "d", True), (3, None, "e", True)]
+    changes = write_tables(tmp_path / "changes", block_outbox=outbox)
     data = {BLOCK.log: read_table(spark, log, BLOCK.log), BLOCK.outbox: read_table(spark, changes, BLOCK.outbox)}
     output = f"{tmp_path}/output"
     for _ in range(2):
@@ -86,8 +91,9 @@ def test_a_merge_can_be_repeated_and_interrupted(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{output}/rejected_changes").select("seq", "reason")) == [(3, "blocker is null")]
 
     fails_when_merged = F.when(F.col("blocker").isNull(), F.col("seq")).otherwise(F.raise_error("interrupted"))
+    data[BLOCK.outbox] = data[BLOCK.outbox].withColumn("seq", fails_when_merged)
     with pytest.raises(PySparkException, match="interrupted"):
-        block_list_merge(spark, data | {BLOCK.outbox: data[BLOCK.outbox].withColumn("seq", fails_when_merged)}, output, 1)
+        block_list_merge(spark, data, output, batch_id=1)
     stored = RuleStore(spark, f"{output}/lists").table(BLOCK).read()
     assert sorted(tuples(stored.select(*BLOCK.keys))) == [("a", "c"), ("a", "d")]
 

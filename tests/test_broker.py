@@ -9,7 +9,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from hushgate.formats import BLOCK, FILTERED_TOPIC, MESSAGE, WORD
 from hushgate.plans.publishing import publish_block_events
@@ -119,5 +125,6 @@ def test_sends_are_durable_and_keep_the_order_of_each_key(spark, tmp_path):
 
 def test_a_failed_send_fails_the_job(spark, tmp_path):
     data = write_tables(tmp_path, block_outbox=[(1, "bo", "ann", True)])
+    unreachable = Broker("unreachable.invalid", connector=CONNECTOR)
     with pytest.raises(PySparkException, match="unreachable"):
-        publish_block_events(connected(spark, tmp_path), data, broker=Broker("unreachable.invalid", connector=CONNECTOR))
+        publish_block_events(connected(spark, tmp_path), data, broker=unreachable)

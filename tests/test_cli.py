@@ -38,4 +38,5 @@ def test_a_live_job_delivers_to_a_topic(spark, tmp_path):
     for record, topic in FolderInput.under(f"{tmp_path}/topics").topics.items():
         topic.append(logs.raw(record))
     main(["live", "moderate", f"--topics={tmp_path}/topics", f"--output={tmp_path}/output", "--publish-to", "--once"])
-    assert sorted(tuples(spark.read.parquet(f"{tmp_path}/topics/filtered_messages").select(*RECORD_COLUMNS))) == FILTERED
+    filtered = spark.read.parquet(f"{tmp_path}/topics/filtered_messages")
+    assert sorted(tuples(filtered.select(*RECORD_COLUMNS))) == FILTERED

@@ -1,5 +1,7 @@
 """Estimates must stay within their stated error of the exact answer."""
 
+import itertools
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -39,7 +41,7 @@ def test_lifetimes_are_within_one_percent_of_their_rank(spark, data):
         )
     )
     estimates = sorted(tuples(approx_rule_lifetimes(spark, data)))
-    assert [row[:2] for row in estimates] == [(source, pct) for source in sorted(lifetimes) for pct in LIFETIME_PERCENTILES]
+    assert [row[:2] for row in estimates] == sorted(itertools.product(lifetimes, LIFETIME_PERCENTILES))
     for source, pct, spans, seconds in estimates:
         assert spans == len(lifetimes[source])
         places = [place for place, value in enumerate(lifetimes[source], start=1) if value == seconds]
@@ -47,7 +49,7 @@ def test_lifetimes_are_within_one_percent_of_their_rank(spark, data):
 
 
 def test_frequent_tokens_are_all_found_and_rare_ones_left_out(spark, data):
-    exact = dict(ask("SELECT token, count(*) FROM (SELECT unnest($tokens) AS token FROM marked WHERE dropped) GROUP BY 1", data))
+    exact = Counter(token for (token,) in ask("SELECT unnest($tokens) FROM marked WHERE dropped", data))
     margin = sum(exact.values()) / 1000
     estimates = dict(tuples(approx_frequent_tokens(spark, data)))
     assert {token for token, count in exact.items() if count >= 2 * margin} <= estimates.keys()
@@ -62,4 +64,5 @@ def test_the_block_filter_is_small_and_never_clears_a_block(spark, data, tmp_pat
     suspected = {row[:2] for row in answers if row[2]}
     assert pairs & blocked <= suspected
     assert len(suspected - blocked) <= 0.02 * len(pairs - blocked) + 5
-    assert sum(file.stat().st_size for file in Path(tmp_path, "output/block_filter").iterdir()) <= 4 * len(blocked) + 4096
+    stored_bytes = sum(file.stat().st_size for file in Path(tmp_path, "output/block_filter").iterdir())
+    assert stored_bytes <= 4 * len(blocked) + 4096

@@ -52,10 +52,18 @@ def test_core_numbers_match_peeling(either_spark):
     assert set(tuples(core_numbers(frame(either_spark, EDGES, edges)))) == peel(edges)
 
 
+def test_core_numbers_settle_along_long_chains(spark):
+    ring, tail, left, right = ([f"{shape}{number}" for number in range(2000)] for shape in "abcd")
+    ladder = [*itertools.pairwise(left), *itertools.pairwise(right), *zip(left, right)]
+    edges = [*itertools.pairwise([*ring, ring[0], *tail]), *ladder]
+    assert set(tuples(core_numbers(frame(spark, EDGES, edges)))) == peel(edges)
+
+
 @pytest.mark.parametrize("scenario", ["sample", "awkward", "empty"])
 def test_censored_exchange_cores_match_peeling(spark, sample_data, awkward_data, tmp_path, scenario):
     data = {"sample": sample_data("sf0.001"), "awkward": awkward_data, "empty": write_tables(tmp_path)}[scenario]
-    exchanges = "SELECT sender, receiver FROM judged WHERE verdict = 'censored' AND sender NOT IN ('', receiver) AND receiver <> ''"
+    exchanges = """SELECT sender, receiver FROM judged
+                   WHERE verdict = 'censored' AND receiver <> '' AND sender NOT IN ('', receiver)"""
     assert set(tuples(censored_exchange_cores(spark, data))) == peel(ask(exchanges, data))
 
 
@@ -76,7 +84,8 @@ def test_one_edit_apart_matches_trying_every_edit(spark):
 
     def edits(word):
         cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
-        return {head + new + rest for head, tail in cuts for new in ["", *alphabet] for rest in (tail, tail[1:])} - {word}
+        edited = {head + new + rest for head, tail in cuts for new in ["", *alphabet] for rest in (tail, tail[1:])}
+        return edited - {word}
 
     found = one_edit_apart(frame(spark, "word string", zip(words)), frame(spark, "target string", zip(targets)))
     assert sorted(tuples(found)) == sorted((target, word) for target in targets for word in edits(target) & set(words))

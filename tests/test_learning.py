@@ -43,7 +43,8 @@ def test_abuse_scores_rank_held_out_labels(spark, sample_data, tmp_path):
 
 def test_later_labels_do_not_reach_the_abuse_model(spark, awkward_data):
     votes = read_table(spark, awkward_data, "message_reviews")
-    flipped = votes.withColumn("abusive", F.col("abusive") != (F.col("message_seq") > ChatLogs(spark, awkward_data).cut()))
+    is_later = F.col("message_seq") > ChatLogs(spark, awkward_data).cut()
+    flipped = votes.withColumn("abusive", F.col("abusive") != is_later)
     other_data = {"message_log": f"{awkward_data}/message_log.parquet", "message_reviews": flipped}
     first, second = (dict(tuples(abuse_classifier(spark, data).drop("label"))) for data in (awkward_data, other_data))
     assert second == pytest.approx(first, abs=1e-6)
@@ -105,7 +106,8 @@ def test_suggested_blocks_come_true_more_often_than_popular_ones(spark, sample_d
     open_to = {blocker: [u for u in popular if u != blocker and (blocker, u) not in already] for blocker in blockers}
     suggested = {(blocker, user) for blocker, _, user in tuples(recommend_blocks(spark, data))}
     assert len(suggested) == 5 * len(blockers) and not suggested & already
-    assert len(suggested & final) > sum((blocker, user) in final for blocker in blockers for user in open_to[blocker][:5])
+    most_popular = {(blocker, user) for blocker in blockers for user in open_to[blocker][:5]}
+    assert len(suggested & final) > len(most_popular & final)
 
 
 def test_every_blocker_gets_as_many_suggestions_as_there_can_be(spark):
@@ -114,7 +116,8 @@ def test_every_blocker_gets_as_many_suggestions_as_there_can_be(spark):
     lists["loner"] = {"stranger"}
     blocks = [(blocker, user, pick.randrange(10**9)) for blocker in lists for user in lists[blocker]]
     suggested = defaultdict(dict)
-    for blocker, place, user in tuples(suggest_blocks(frame(spark, "blocker string, blocked_user string, last_seq bigint", blocks))):
+    block_list = frame(spark, "blocker string, blocked_user string, last_seq bigint", blocks)
+    for blocker, place, user in tuples(suggest_blocks(block_list)):
         suggested[blocker][user] = place
     for blocker, blocked in lists.items():
         candidates = {*users, "stranger"} - blocked - {blocker}

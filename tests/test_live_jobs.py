@@ -80,10 +80,12 @@ def test_rules_survive_a_restart_and_meet_late_messages(chat):
 @pytest.mark.parametrize("kind", [LiveModeration, DeliverOnce, VerdictWindows, RepeatOffenders])
 def test_a_repeated_batch_changes_nothing(chat, kind):
     def stored(job):
-        return [bag(job.result()), bag(job.rejects.read()), *(bag(job.rules.table(rules).read()) for rules in RULE_FORMATS)]
+        lists = (job.rules.table(rules).read() for rules in RULE_FORMATS)
+        return [bag(table) for table in (job.result(), job.rejects.read(), *lists)]
 
     chat.run(kind, *RECORDS[:8])
-    before = stored(chat.run(kind, message(9, sender="alice", receiver="bob"), (10, "word", None, "broken"), *RECORDS[10:]))
+    chat.send(message(9, sender="alice", receiver="bob"), (10, "word", None, "broken"), *RECORDS[10:])
+    before = stored(chat.run(kind))
     chat.forget_commit(1)
     assert all(before) and stored(chat.run(kind)) == before
     assert Path(chat.output, "progress/query/commits/1").exists()
@@ -101,7 +103,8 @@ def test_a_crash_after_the_lists_changed_does_not_backdate_them(chat, monkeypatc
 
 def test_the_latest_position_is_fixed_by_the_first_start(spark, tmp_path):
     chat = Chat(spark, tmp_path, start=Start.LATEST, file_format="json")
-    chat.run(LiveModeration, (1, "block", None, "bo|ann|BLOCK"), message(2, sender="cy"), (3, "message", None, "broken"))
+    chat.send((1, "block", None, "bo|ann|BLOCK"), message(2, sender="cy"), (3, "message", None, "broken"))
+    chat.run(LiveModeration)
     job = chat.run(LiveModeration, message(4), (5, "word", None, "broken"))
     assert seqs(job) == [4]
     assert tuples(job.rejects.read().select("seq")) == [(5,)]

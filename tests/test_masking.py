@@ -61,8 +61,8 @@ def random_case(seed, alphabet):
     return texts, sorted({piece.lower() for piece in pieces} | {"* *"})
 
 
-def column(spark, name, values):
-    return frame(spark, f"{name} string", [(value,) for value in values])
+def tables(spark, texts, entries):
+    return frame(spark, "text string", zip(texts)), frame(spark, "entry string", zip(entries))
 
 
 def test_known_cases(spark):
@@ -78,7 +78,7 @@ def test_own_lists_agree_with_the_slow_version(spark, rows):
 @pytest.mark.parametrize(("alphabet", "unicode_case"), [(ALPHABET, False), (ALPHABET, True), (CASED_ALPHABET, True)])
 def test_narrowing_the_list_loses_no_match(either_spark, alphabet, unicode_case):
     texts, entries = random_case(1, alphabet)
-    masked = with_masked(column(either_spark, "text", texts), column(either_spark, "entry", entries), unicode_case=unicode_case)
+    masked = with_masked(*tables(either_spark, texts, entries), unicode_case=unicode_case)
     expected = {text: sequential.mask(text, entries, unicode_case) for text in texts}
     assert sum(before != after for before, after in expected.items()) > 100
     assert dict(tuples(masked)) == expected
@@ -93,13 +93,13 @@ def test_replacements_are_counted_on_each_turn(spark):
             text, count = sequential.take_turn(text, entry)
             if count:
                 expected.add((original, entry, count))
-    turns = with_turns(column(spark, "text", texts), column(spark, "entry", entries)).select("text", F.inline("turns"))
+    turns = with_turns(*tables(spark, texts, entries)).select("text", F.inline("turns"))
     assert set(tuples(turns.where("replacements > 0"))) == expected
 
 
 def test_passes_repeat_for_as_long_as_they_change_the_text(spark):
     entries = ["z", *(f"{letter} {'*' * stars} {letter}" for letter, stars in zip("dcba", (1, 5, 9, 13)))]
-    stable = with_stable_mask(column(spark, "text", ["a b c d z d c b a", "z", "", "clean"]), column(spark, "entry", entries))
+    stable = with_stable_mask(*tables(spark, ["a b c d z d c b a", "z", "", "clean"], entries))
     assert tuples(stable) == [("*" * 17, 5), ("*", 1), ("", 0), ("clean", 0)]
 
 
@@ -114,7 +114,7 @@ def test_a_ban_holds_from_its_own_seq_until_it_is_lifted(either_spark):
 def test_long_texts_and_entries_are_masked_to_the_end(spark):
     long_entry = "x" * (limits.INLINE_ENTRY_BYTES.default + 1)
     filler = f"w_{ACUTE}" + f"a{ACUTE}_" * 50_000 + " ok" * 50_000
-    masked = with_masked(column(spark, "text", [f"{filler} {long_entry} spam"]), column(spark, "entry", [long_entry, "spam"]))
+    masked = with_masked(*tables(spark, [f"{filler} {long_entry} spam"], [long_entry, "spam"]))
     assert masked.first()["masked"] == f"{filler} {'*' * len(long_entry)} ****"
     assert masked.select(F.size(tokens(F.col("masked")))).first()[0] == 50_002
 
@@ -124,7 +124,7 @@ def test_lower_case_ignores_the_locale(spark):
     usual = locale.getDefault()
     locale.setDefault(locale.forLanguageTag("tr-TR"))
     try:
-        lowered = column(spark, "text", ["IDIOT É"]).select(lower_case(F.col("text"))).first()[0]
+        lowered = frame(spark, "text string", [("IDIOT É",)]).select(lower_case(F.col("text"))).first()[0]
     finally:
         locale.setDefault(usual)
     assert lowered == "idiot é"

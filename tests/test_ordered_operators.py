@@ -23,8 +23,8 @@ def rows():
 
 
 def test_running_totals_cover_exactly_the_earlier_rows(either_spark, rows):
-    amount = F.col("amount")
-    totals = with_running(frame(either_spark, SCHEMA, rows), ["key"], ["seq"], total=(F.sum, amount), top=(F.max, amount))
+    table, amount = frame(either_spark, SCHEMA, rows), F.col("amount")
+    totals = with_running(table, ["key"], ["seq"], total=(F.sum, amount), top=(F.max, amount))
     expected = []
     for row in rows:
         earlier = [amount for key, seq, amount in rows if key == row[0] and seq < row[1]]
@@ -39,7 +39,8 @@ def test_rows_are_numbered_across_partitions(spark, rows):
 
 
 def test_a_lookup_finds_the_last_event_at_or_before_the_row(either_spark, rows):
-    probes = [(key, seq) for key, seq, _ in rows] + [(key, seq) for key in ("hot", "key1", "new") for seq in range(-501, 501, 7)]
+    probes = [(key, seq) for key, seq, _ in rows]
+    probes += [(key, seq) for key in ("hot", "key1", "new") for seq in range(-501, 501, 7)]
     events = frame(either_spark, SCHEMA, rows + rows[:40])
     found = Timeline(events, ["key"]).join(frame(either_spark, "key string, seq bigint", probes * 2))
 

@@ -56,9 +56,10 @@ def test_scans_read_only_what_is_needed(spark, sample_data, capsys):
 def test_a_pair_with_a_third_of_the_messages_is_split_over_tasks(spark, capsys, as_of):
     session = session_with(spark, NO_BROADCAST | SMALL_SKEW_THRESHOLD)
     user = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    messages = session.range(90_000).select(F.xxhash64("id").alias("seq"), user.alias("receiver"), F.lit("ann").alias("sender"))
+    messages = session.range(90_000).select(F.xxhash64("id"), user, F.lit("ann")).toDF("seq", "receiver", "sender")
     events = session.range(100).select("id", user, F.lit("ann"), F.col("id") > 3).toDF("seq", *BLOCK.keys, "blocked")
-    passing = BlockHistory(events).passing(messages) if as_of else without_blocked(messages, current_list(events, BLOCK))
+    block_list = current_list(events, BLOCK)
+    passing = BlockHistory(events).passing(messages) if as_of else without_blocked(messages, block_list)
     passing.collect()
     assert "skew=true" in plan_of(passing, capsys)
 

@@ -30,7 +30,7 @@ def records(spark, lines):
         (
             BLOCK,
             ("blocked",),
-            {"b|a|block": (True,), "b|a|BLOCK ": (False,), "b|a|BLOCK\n": (False,), "b|a|BLOCK|x": (False,), "||": (False,)},
+            {"b|a|block": (True,)} | dict.fromkeys(["b|a|BLOCK ", "b|a|BLOCK\n", "b|a|BLOCK|x", "||"], (False,)),
         ),
         (
             WORD,
