@@ -58,6 +58,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         live.stream_from_latest,
         stages.stream_filter_blocked,
         stages.stream_censor,
+        stages.stream_message_audit,
         stages.stream_rule_tables,
         resends.stream_deliver_once,
         archive.archive_topics,
@@ -111,6 +112,7 @@ LIVE_JOBS: dict[str, type[LiveJob]] = {
     "deliver_once": resends.DeliverOnce,
     "filter_blocked": stages.LiveBlockFilter,
     "censor": stages.LiveCensor,
+    "audit": stages.LiveAudit,
     "rule_tables": stages.LiveRuleTables,
     "archive": archive.TopicArchive,
     "verdict_windows": dashboards.VerdictWindows,

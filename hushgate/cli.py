@@ -27,7 +27,7 @@ OPTIONS = {
     "runs": {"type": int, "help": "how many runs share the logs"},
     "count": {"type": int, "help": "how many to list"},
     "max_lateness": {"metavar": "INTERVAL", "help": "ignore records later than this, such as '7 days', to free state"},
-    "broker": {"type": Broker, "metavar": "SERVERS", "help": "publish to these Kafka servers, not to folders"},
+    "broker": {"metavar": "SERVERS", "help": "publish to these Kafka servers, not to folders"},
     "strict": {"action": "store_true", "help": "halt at the first malformed record"},
     "unicode_case": {"action": "store_true", "help": "match letters of all scripts across case, not only ASCII"},
 }
@@ -46,56 +46,79 @@ def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     return command
 
 
+def _add_stored_command(commands, name: str, job: Callable) -> None:
+    command = _add_command(commands, name, job)
+    command.set_defaults(run=_run_stored, job=job)
+    command.add_argument("--data", metavar="FOLDER", help="a folder that holds the input tables")
+    command.add_argument("--servers", help="read the three logs from these Kafka servers")
+    for table in TABLE_SCHEMAS:
+        command.add_argument(_flag(table), metavar="PATH", help="read this table from elsewhere")
+    command.add_argument("--save", metavar="PATH", help="store the result as a new table instead of previewing it")
+
+
+def _add_live_command(commands, name: str, job: Callable) -> None:
+    command = _add_command(commands, name, job)
+    command.set_defaults(run=_run_live, job=job)
+    where = command.add_mutually_exclusive_group(required=True)
+    where.add_argument("--topics", metavar="FOLDER", help="a folder with one subfolder per topic")
+    where.add_argument("--servers", help="the Kafka servers that hold the topics")
+    command.add_argument("--format", default="parquet", help="the file format of topic folders")
+    for record in ALL_FORMATS:
+        command.add_argument(f"--{record.source}-topic", default=record.topic, metavar="NAME", help="(%(default)s)")
+    if "topic" in inspect.signature(job).parameters:
+        command.add_argument(
+            "--publish-to", nargs="?", const=FILTERED_TOPIC, metavar="NAME", help="deliver to a topic (%(const)s)"
+        )
+    command.add_argument("--start", choices=list(Start), default=Start.EARLIEST, help="where a first start begins")
+    command.add_argument("--interval", default="1 second", help="the time between batches (%(default)s)")
+    command.add_argument("--once", action="store_true", help="take what the topics hold, then stop")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job."""
     parser = argparse.ArgumentParser(prog="hushgate", description="Chat moderation on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--connector-option",
+        action="append",
+        default=[],
+        type=lambda text: text.split("=", 1),
+        metavar="NAME=VALUE",
+        help="an option for Spark's Kafka connector, such as maxOffsetsPerTrigger; may be repeated",
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-
     live = commands.add_parser("live", help="Run a job on live topics.")
     live_commands = live.add_subparsers(required=True, metavar="JOB")
     for name, job in LIVE_JOBS.items():
-        command = _add_command(live_commands, name, job)
-        command.set_defaults(run=_run_live, job=job)
-        where = command.add_mutually_exclusive_group(required=True)
-        where.add_argument("--topics", metavar="FOLDER", help="a folder with one subfolder per topic")
-        where.add_argument("--servers", help="the Kafka servers that hold the topics")
-        command.add_argument("--format", default="parquet", help="the file format of topic folders")
-        for record in ALL_FORMATS:
-            command.add_argument(f"--{record.source}-topic", default=record.topic, metavar="NAME")
-        if "topic" in inspect.signature(job).parameters:
-            command.add_argument(
-                "--publish-to", nargs="?", const=FILTERED_TOPIC, metavar="NAME", help="deliver to a topic, not a table"
-            )
-        command.add_argument("--start", choices=list(Start), default=Start.EARLIEST, help="where a first start begins")
-        command.add_argument("--interval", default="1 second", help="the time between batches")
-        command.add_argument("--once", action="store_true", help="take what the topics hold, then stop")
-
+        _add_live_command(live_commands, name, job)
     for name, job in JOBS.items():
-        command = _add_command(commands, name, job)
-        command.set_defaults(run=_run_stored, job=job)
-        command.add_argument("--data", metavar="FOLDER", help="a folder that holds the input tables")
-        for table in TABLE_SCHEMAS:
-            command.add_argument(_flag(table), metavar="PATH", help="read this table from elsewhere")
-        command.add_argument("--save", metavar="PATH", help="store the result as a new table instead of previewing it")
+        _add_stored_command(commands, name, job)
     return parser
 
 
+def _broker(arguments: argparse.Namespace, servers: str) -> Broker:
+    return Broker(servers, dict(arguments.connector_option))
+
+
 def _job_options(arguments: argparse.Namespace) -> dict:
-    return {name: value for name, value in vars(arguments).items() if name in OPTIONS}
+    options = {name: value for name, value in vars(arguments).items() if name in OPTIONS}
+    if "broker" in options:
+        options["broker"] = _broker(arguments, arguments.broker)
+    if getattr(arguments, "publish_to", None):
+        options["topic"] = _topic(arguments, arguments.publish_to)
+    return options
 
 
-def _data(arguments: argparse.Namespace) -> Data:
-    paths = {table: getattr(arguments, table) for table in TABLE_SCHEMAS if getattr(arguments, table)}
-    if not arguments.data:
-        return paths
-    if not paths:
-        return arguments.data
-    return {table: f"{arguments.data}/{table_file(table)}" for table in TABLE_SCHEMAS} | paths
+def _data(spark: SparkSession, arguments: argparse.Namespace) -> Data:
+    elsewhere = dict(BrokerInput(_broker(arguments, arguments.servers)).logs(spark)) if arguments.servers else {}
+    elsewhere |= {table: getattr(arguments, table) for table in TABLE_SCHEMAS if getattr(arguments, table)}
+    if arguments.data and elsewhere:
+        return {table: f"{arguments.data}/{table_file(table)}" for table in TABLE_SCHEMAS} | elsewhere
+    return arguments.data or elsewhere
 
 
 def _run_stored(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = arguments.job(spark, _data(arguments), **_job_options(arguments))
+    result = arguments.job(spark, _data(spark, arguments), **_job_options(arguments))
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -104,22 +127,19 @@ def _run_stored(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _topic(arguments: argparse.Namespace, name: str) -> BrokerTopic | FolderTopic:
     if arguments.servers:
-        return BrokerTopic(Broker(arguments.servers), name)
+        return BrokerTopic(_broker(arguments, arguments.servers), name)
     return FolderTopic(f"{arguments.topics}/{name}", arguments.format)
 
 
 def _input(arguments: argparse.Namespace) -> Input:
     names = {record: getattr(arguments, f"{record.source}_topic") for record in ALL_FORMATS}
     if arguments.servers:
-        return BrokerInput(Broker(arguments.servers), Start(arguments.start), names)
+        return BrokerInput(_broker(arguments, arguments.servers), Start(arguments.start), names)
     return FolderInput({record: _topic(arguments, name) for record, name in names.items()}, Start(arguments.start))
 
 
 def _run_live(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options = _job_options(arguments)
-    if getattr(arguments, "publish_to", None):
-        options["topic"] = _topic(arguments, arguments.publish_to)
-    job = arguments.job(spark, **options)
+    job = arguments.job(spark, **_job_options(arguments))
     if arguments.once:
         job.catch_up(_input(arguments))
         return

@@ -8,6 +8,7 @@ def computed_once(value: Column) -> Column:
     """The same value, which a later filter or join reads instead of computing it all over again.
 
     The condition always holds, but Spark counts it as non-deterministic and so does not copy the expression into
-    the predicates that it pushes down. It still prunes the column where nothing reads it.
+    the predicates that it pushes down. It still prunes the column where nothing reads it, but it moves no filter
+    below it, so filter first.
     """
     return F.when(F.spark_partition_id() >= 0, value)

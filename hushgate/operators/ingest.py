@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hushgate.formats import SEPARATOR, WORD, RecordFormat, RuleFormat
+from hushgate.formats import ALL_FORMATS, SEPARATOR, WORD, RecordFormat, RuleFormat
 from hushgate.functions.lines import field_count, is_malformed, is_well_formed, split_fields
 from hushgate.functions.text import is_blank, lower_case
 
@@ -21,6 +21,11 @@ def with_source(rows: DataFrame, record: RecordFormat) -> DataFrame:
     return rows.select(F.lit(record.source).alias("source"), "*")
 
 
+def split_by_source(records: DataFrame) -> dict[str, DataFrame]:
+    """Records of all three sources as separate logs, by table name."""
+    return {record.log: records.where(F.col("source") == record.source).drop("source") for record in ALL_FORMATS}
+
+
 def without_blanks(records: DataFrame) -> DataFrame:
     """Skip the records whose value is null, empty or all white space."""
     return records.where(~is_blank(F.col("record_value")))

@@ -29,3 +29,8 @@ def with_replay_rank(records: DataFrame) -> DataFrame:
     """
     timed = with_partition_clock(records).withColumn("order_time", F.greatest("clock", "sent_at")).drop("clock")
     return with_row_number(timed, "replay_rank", "order_time", source_precedence(), "topic_partition", "seq")
+
+
+def with_shared_seq(records: DataFrame, after: int = 0) -> DataFrame:
+    """Replace `seq` by one that is comparable across all topics and partitions, counting on from `after`."""
+    return with_replay_rank(records).withColumn("seq", F.col("replay_rank") + after).select(*records.columns)

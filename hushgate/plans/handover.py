@@ -61,6 +61,7 @@ def backfill_then_stream(
     logs, job = ChatLogs(spark, data), LiveModeration(spark, output)
     cut = logs.cut(cut)
     prepare_handover(job, logs, cut)
-    Replay(logs, job.formats, after_seq=cut).feed(job)
+    with Replay(logs, job.formats, after_seq=cut) as topics:
+        topics.feed(job)
     phase = F.when(F.col("batch") == INITIAL_BATCH, "backfill").otherwise("live")
     return job.filtered.read_with_batch().withColumn("phase", phase).drop("batch")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hushgate.concurrency import run_together
-from hushgate.formats import BLOCK, MESSAGE, WORD, RecordFormat
+from hushgate.formats import BLOCK, MESSAGE, WORD, RecordFormat, RuleFormat
 from hushgate.operators.outbox import accepted_rows, rejected_rows, to_records
 from hushgate.sources.datasets import Data, OutputFolder, read_table
 from hushgate.sources.schemas import RECORD_COLUMNS
@@ -16,10 +16,14 @@ from hushgate.streaming.live import LiveModeration
 
 def publish(rows: DataFrame, record: RecordFormat, topic: Topic, folder: OutputFolder) -> None:
     """Publish typed rows as keyed lines. Rows that would not parse back go to `<source>_rejected` with a reason."""
+    records = to_records(accepted_rows(rows, record), record)
+    if isinstance(record, RuleFormat):
+        # The last event of a rule decides, so even a reader that ignores seq must find them in order.
+        records = records.orderBy("seq")
     run_together(
         rows.sparkSession,
         lambda: folder.write(f"{record.source}_rejected", rejected_rows(rows, record)),
-        lambda: topic.publish(to_records(accepted_rows(rows, record), record)),
+        lambda: topic.publish(records),
     )
 
 

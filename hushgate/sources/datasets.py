@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hushgate.sources import files
 from hushgate.sources.schemas import TABLE_SCHEMAS
-from hushgate.sources.workspace import new_folder
+from hushgate.sources.workspace import ScratchFolder
 
 logger = logging.getLogger(__name__)
 
@@ -37,11 +37,11 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 class OutputFolder:
-    """The folder that takes a job's tables; a new one in the shared work folder if no path is given."""
+    """The folder that takes a job's tables. Without a path it is scratch space, which lasts until Spark exits."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = path or new_folder(spark, "output")
+        self.path = path or ScratchFolder(spark).path
 
     def table(self, name: str) -> str:
         """The path of one of the job's tables."""

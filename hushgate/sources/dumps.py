@@ -1,10 +1,11 @@
-"""Topic dumps as JSON Lines: one object per record, with its seq, key and value."""
+"""Topic dumps: JSON Lines with the seq, key and value of each record, or plain text with just the values."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hushgate.operators.running import with_row_number
 from hushgate.sources import files
 from hushgate.sources.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 
@@ -29,3 +30,15 @@ def read_dump(spark: SparkSession, path: str) -> Dump:
     )
     is_record = F.col("unreadable").isNull() & F.col("seq").isNotNull()
     return Dump(lines.where(is_record).select(*RECORD_COLUMNS), lines.where(~is_record).select("file", "line"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Load text files with one value per line as keyless records, numbered by file name and line.
+
+    Such numbers cannot be compared across topics, so the records suit only jobs that use the final lists.
+    """
+    lines = spark.read.text(path).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place")
+    )
+    numbered = with_row_number(lines, "seq", "file_path", "file_block_start", "place")
+    return numbered.select("seq", F.lit(None).cast("string").alias("record_key"), F.col("value").alias("record_value"))

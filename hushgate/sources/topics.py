@@ -25,9 +25,9 @@ class FolderTopic:
         log.write.format(self.file_format).mode("append").save(self.path)
 
     def publish(self, records: DataFrame) -> None:
-        """Add keyed records, stamped with the time of sending. The files hold them in seq order."""
+        """Add keyed records, stamped with the time of sending."""
         stamps = {"topic_partition": F.lit(0), "sent_at": F.current_timestamp()}
-        self.append(records.select(*RECORD_COLUMNS).withColumns(stamps).orderBy("seq"))
+        self.append(records.select(*RECORD_COLUMNS).withColumns(stamps))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """What the topic holds now."""

@@ -28,17 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/hushgate-{label}-{uuid.uuid4().hex}"
-
-
 class ScratchFolder:
     """A new folder in the shared folder, removed on request, with its `scratch_scope`, or when Spark exits."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.path = new_folder(spark, "scratch")
+        self.path = f"{shared_folder(spark)}/hushgate-{uuid.uuid4().hex}"
         self._system, self._location = files.resolve(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hushgate.formats import ALL_FORMATS
 from hushgate.functions.times import utc_day
+from hushgate.operators.ingest import split_by_source
+from hushgate.operators.ordering import with_shared_seq
 from hushgate.sources.datasets import Data
 from hushgate.sources.schemas import LOG_SCHEMA
 from hushgate.streaming.inputs import Input
@@ -24,13 +25,10 @@ class TopicArchive(LiveJob):
         archive = self.spark.read.schema(f"{LOG_SCHEMA}, source string, sent_day date").parquet(self._path)
         return archive.select("source", *archive.drop("source").columns)
 
-    def logs(self) -> Data:
-        """The archive as input for batch jobs and replays."""
-        archive = self.result()
-        return {
-            record.log: archive.where(F.col("source") == record.source).drop("source", "sent_day")
-            for record in ALL_FORMATS
-        }
+    def logs(self, from_broker: bool = False) -> Data:
+        """The archive as input for batch jobs. One of a broker holds offsets, which are merged into a shared seq."""
+        records = self.result().drop("sent_day")
+        return split_by_source(with_shared_seq(records) if from_broker else records)
 
     @property
     def _path(self) -> str:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushgate.formats import ALL_FORMATS, RecordFormat
-from hushgate.operators.ingest import stack, with_source
-from hushgate.operators.ordering import with_replay_rank
+from hushgate.operators.ingest import split_by_source, stack, with_source
+from hushgate.operators.ordering import with_shared_seq
 from hushgate.sources import files
+from hushgate.sources.datasets import Data
 from hushgate.sources.topics import Broker, FolderTopic, from_broker_rows
 from hushgate.sources.workspace import materialize
 
@@ -85,15 +86,24 @@ class BrokerInput:
 
     def stream(self, spark: SparkSession, formats: Sequence[RecordFormat], progress: str) -> DataFrame:
         """The records of one subscription to all topics. The connector saves the start position itself."""
-        topics = [self.names.get(record, record.topic) for record in formats]
-        sources = F.map_from_arrays(F.lit(topics), F.lit([record.source for record in formats]))
-        records = from_broker_rows(self.broker.subscribe(spark, topics, Start(self.start).value))
-        return records.select(sources[F.col("topic")].alias("source"), "*").drop("topic")
+        sources = self._sources(formats)
+        return _with_sources(self.broker.subscribe(spark, list(sources), Start(self.start).value), sources)
 
     def sequence(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Replace the offsets of a batch by a `seq` that merges its partitions by time, after all earlier batches."""
-        ranked = with_replay_rank(materialize(records))
-        return ranked.withColumn("seq", F.col("replay_rank") + batch_id * _SEQS_PER_BATCH).select(*records.columns)
+        return with_shared_seq(materialize(records), batch_id * _SEQS_PER_BATCH)
+
+    def logs(self, spark: SparkSession) -> Data:
+        """What the topics hold now, merged by time, as input for batch jobs."""
+        sources = self._sources(ALL_FORMATS)
+        return split_by_source(self.sequence(_with_sources(self.broker.fetch(spark, list(sources)), sources), 0))
+
+    def _sources(self, formats: Sequence[RecordFormat]) -> dict[str, str]:
+        return {self.names.get(record, record.topic): record.source for record in formats}
+
+
+def _with_sources(broker_rows: DataFrame, source_by_topic: dict[str, str]) -> DataFrame:
+    return from_broker_rows(broker_rows).replace(source_by_topic, subset="topic").withColumnRenamed("topic", "source")
 
 
 Input = FolderInput | BrokerInput

@@ -1,5 +1,6 @@
 """What all live jobs share: folders, starting and stopping, and judging batches by the stored rules."""
 
+import logging
 import threading
 import uuid
 from abc import ABC, abstractmethod
@@ -19,9 +20,11 @@ from hushgate.sources.schemas import REJECT_SCHEMA
 from hushgate.sources.tables import BatchTable
 from hushgate.sources.workspace import ScratchFolder, scratch_scope
 from hushgate.streaming.batches import Batch, open_batch
-from hushgate.streaming.inputs import Input
+from hushgate.streaming.inputs import BrokerInput, Input
 from hushgate.streaming.rule_store import RuleStore
 
+logger = logging.getLogger(__name__)
+
 # Stream state lives on the executors' disks rather than their heaps, unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,6 +58,9 @@ class LiveJob(ABC):
 
     formats: Sequence[RecordFormat] = ALL_FORMATS
 
+    # Whether the job keeps seq in stream state, where the offsets of a broker's partitions would not do.
+    needs_shared_seq = False
+
     def __init__(self, spark: SparkSession, output: str | None = None, progress: str | None = None):
         self.spark = spark
         self.output = OutputFolder(spark, output)
@@ -70,6 +76,8 @@ class LiveJob(ABC):
 
     def start(self, source: Input, interval: str | None = "1 second") -> StreamingQuery:
         """Start or resume the job. Without an interval it stops once it has taken what the topics hold."""
+        if self.needs_shared_seq and isinstance(source, BrokerInput):
+            raise ValueError(f"{type(self).__name__} needs topic folders, whose records arrive with a shared seq.")
         self._claim_output()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(source.stream(self.spark, self.formats, self.progress), source).trigger(**trigger)
@@ -156,6 +164,8 @@ class RuleFollowingJob(LiveJob):
         """Take one batch of records in full."""
         with scratch_scope(), open_batch(records, batch_id, self.formats) as batch:
             self.handle(batch)
+        taken = {record.source: count for record, count in batch.counts.items()}
+        logger.info("Batch %d took %s and set %d malformed records aside.", batch_id, taken, batch.malformed)
 
     def handle(self, batch: Batch) -> None:
         """Do the writes that a batch calls for. None reads what another writes, so they run side by side."""

@@ -107,10 +107,10 @@ def moderate_strict(spark: SparkSession, data: Data, output: str | None = None)
 def stream_resume(spark: SparkSession, data: Data, output: str | None = None, cut: int | None = None) -> DataFrame:
     """Replay the logs up to the cut, then let a new job take over from nothing but what the first one saved."""
     logs, first = ChatLogs(spark, data), LiveModeration(spark, output)
-    topics = Replay(logs, first.formats)
-    topics.feed(first, logs.cut(cut))
-    second = LiveModeration(spark, first.output.path, first.progress)
-    topics.feed(second)
+    with Replay(logs, first.formats) as topics:
+        topics.feed(first, logs.cut(cut))
+        second = LiveModeration(spark, first.output.path, first.progress)
+        topics.feed(second)
     return second.result()
 
 
@@ -119,8 +119,8 @@ def stream_from_latest(
 ) -> DataFrame:
     """Start live moderation at the end of topics that hold the logs up to the cut, then replay the rest."""
     logs, job = ChatLogs(spark, data), LiveModeration(spark, output)
-    topics = Replay(logs, job.formats, start=Start.LATEST)
-    topics.publish(logs.cut(cut))
-    job.catch_up(topics.input)
-    topics.feed(job)
+    with Replay(logs, job.formats, start=Start.LATEST) as topics:
+        topics.publish(logs.cut(cut))
+        job.catch_up(topics.input)
+        topics.feed(job)
     return job.result()

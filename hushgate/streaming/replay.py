@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ DEFAULT_BATCHES = 3
 
 
 class Replay:
-    """Copies stored logs to scratch topic folders in seq order, one range of seq at a time, with no row changed."""
+    """Copies stored logs to scratch topic folders in seq order, one range of seq at a time, with no row changed.
+
+    Use it in a `with` block, at whose end the copies are removed.
+    """
 
     def __init__(
         self,
@@ -29,12 +33,19 @@ class Replay:
         after_seq: int | None = None,
         start: Start = Start.EARLIEST,
     ):
-        self.input = FolderInput.under(ScratchFolder(logs.spark).path, start)
+        self._copies = ScratchFolder(logs.spark)
+        self.input = FolderInput.under(self._copies.path, start)
         self._logs = logs
         self._formats = formats
         self._range_ends = logs.split_points(batches, formats[0])
         self._position = after_seq
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._copies.remove()
+
     def publish(self, up_to_seq: int) -> None:
         """Make the records up to a seq available in the topics."""
         run_together(self._logs.spark, *(partial(self._copy, record, up_to_seq) for record in self._formats))
@@ -54,5 +65,6 @@ class Replay:
 
 def replay(job: LiveJob, data: Data, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Run a new live job over the whole stored logs and return its result."""
-    Replay(ChatLogs(job.spark, data), job.formats, batches).feed(job)
+    with Replay(ChatLogs(job.spark, data), job.formats, batches) as topics:
+        topics.feed(job)
     return job.result()

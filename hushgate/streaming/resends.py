@@ -9,7 +9,7 @@ from hushgate.functions.text import digest
 from hushgate.operators.verdicts import delivered
 from hushgate.sources.datasets import Data
 from hushgate.streaming.batches import Batch, parse_source
-from hushgate.streaming.inputs import FolderInput, Input
+from hushgate.streaming.inputs import Input
 from hushgate.streaming.replay import replay
 from hushgate.streaming.stages import MessageStage
 
@@ -23,9 +23,9 @@ class DeliverOnce(MessageStage):
     copy in a batch, and it merges a flood of copies before they are shuffled.
     """
 
+    needs_shared_seq = True
+
     def writer(self, records: DataFrame, source: Input) -> DataStreamWriter:
-        if not isinstance(source, FolderInput):
-            raise ValueError("Telling a first message from its copies takes records that arrive with a shared seq.")
         with_id = parse_source(records, MESSAGE).where(F.col("message_id") != "")
         earliest = with_id.groupBy(digest(F.col("record_value"))).agg(F.min("seq").alias("seq"))
         sightings = earliest.select(F.lit(_FIRST_SIGHTING).alias("source"), "seq")

@@ -104,6 +104,7 @@ class BlockReactions(EventTimeJob):
     """
 
     formats = (MESSAGE, BLOCK)
+    needs_shared_seq = True
     _schema = "block_seq bigint, message_seq bigint, blocker string, blocked_user string, text string"
 
     def writer(self, records: DataFrame, source: Input) -> DataStreamWriter:

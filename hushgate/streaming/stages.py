@@ -1,4 +1,4 @@
-"""Live jobs that do one part of moderation: blocking, masking, or keeping the lists."""
+"""Live jobs that do one part of moderation: blocking, masking, auditing, or keeping the lists."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +19,12 @@ from hushgate.streaming.replay import replay
 class MessageStage(RuleFollowingJob):
     """A live job that appends typed messages to the table `messages`."""
 
+    schema = MESSAGE_SCHEMA
+
     @property
     def messages(self) -> BatchTable:
         """The job's output."""
-        return BatchTable(self.spark, self.output.table("messages"), MESSAGE_SCHEMA)
+        return BatchTable(self.spark, self.output.table("messages"), self.schema)
 
     def result(self) -> DataFrame:
         return self.messages.read()
@@ -49,6 +51,18 @@ class LiveCensor(MessageStage):
         self.messages.write(batch.id, masked)
 
 
+class LiveAudit(MessageStage):
+    """Records the verdict on every message as it is made, with the text before and after."""
+
+    schema = (
+        "seq bigint, message_id string, sender string, receiver string, "
+        "verdict string, text_before string, text_after string"
+    )
+
+    def emit(self, batch: Batch) -> None:
+        self.messages.write(batch.id, self.judge(batch).withColumnRenamed("text", "text_before"))
+
+
 class LiveRuleTables(RuleFollowingJob):
     """Keeps the two tables under `lists` up to date for other jobs and people to query."""
 
@@ -74,6 +88,11 @@ def stream_censor(spark: SparkSession, data: Data, output: str | None = None) ->
     return replay(LiveCensor(spark, output), data)
 
 
+def stream_message_audit(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Replay the logs into the live audit table."""
+    return replay(LiveAudit(spark, output), data)
+
+
 def stream_rule_tables(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Replay both rule logs into the stored lists, and return the lists."""
     return replay(LiveRuleTables(spark, output), data)

@@ -18,10 +18,13 @@ from pyspark.sql.datasource import (
 )
 
 from hushgate.formats import BLOCK, FILTERED_TOPIC, MESSAGE, WORD
+from hushgate.plans.moderation import write_filtered
 from hushgate.plans.publishing import publish_block_events
 from hushgate.sources.topics import Broker, BrokerTopic
+from hushgate.streaming.archive import TopicArchive
 from hushgate.streaming.inputs import BrokerInput, Start
 from hushgate.streaming.live import LiveModeration
+from hushgate.streaming.resends import DeliverOnce
 from tests.support.comparing import tuples
 from tests.support.sessions import session_with
 from tests.support.tables import EPOCH, write_tables
@@ -56,9 +59,13 @@ def connector(folder: Path, arriving: list[tuple]):
             return WriterCommitMessage()
 
     class Contents(DataSourceReader):
+        def __init__(self, topics):
+            self.topics = topics
+
         def read(self, partition):
-            for offset, (topic, key, value) in enumerate(map(json.loads, (folder / "sent").read_text().splitlines())):
-                yield None if key is None else key.encode(), value.encode(), topic, 0, offset, None
+            sent = enumerate(map(json.loads, (folder / "sent").read_text().splitlines()))
+            rows = [(key.encode(), value.encode(), topic, 0, offset, None) for offset, (topic, key, value) in sent]
+            return (row for row in arriving + rows if row[2] in self.topics)
 
     class Connector(DataSource):
         @classmethod
@@ -77,8 +84,9 @@ def connector(folder: Path, arriving: list[tuple]):
             return Producer(dict(self.options))
 
         def reader(self, schema):
-            return Contents()
+            return Contents(self.options["subscribe"].split(","))
 
+    (folder / "sent").touch()
     return Connector
 
 
@@ -92,24 +100,44 @@ def arrival(topic, partition, offset, second, value):
     return b"bo", value, topic, partition, offset, EPOCH + timedelta(seconds=second)
 
 
+ARRIVING = [
+    arrival(BLOCK.topic, 1, 70, 10, b"bo|ann|BLOCK"),
+    arrival(BLOCK.topic, 1, 71, 30, b"bo|ann|BLOCK"),
+    # This producer's clock ran backwards, but the offset still puts its unblock last.
+    arrival(BLOCK.topic, 1, 72, 5, b"bo|ann|UNBLOCK"),
+    arrival(WORD.topic, 2, 900, 30, b"spam|ADD"),
+    arrival("chat", 0, 0, 9, b"m1|ann|bo|spam before the block"),
+    arrival("chat", 0, 1, 20, b"m2|ann|bo|spam during the block"),
+    arrival("chat", 2, 0, 30, b"m3|ann|bo|spam after it \xff"),
+    arrival("chat", 2, 1, 31, None),
+]
+DELIVERED = [
+    ("bo", "m1|ann|bo|spam before the block"),
+    ("bo", "m3|ann|bo|**** after it \N{REPLACEMENT CHARACTER}"),
+]
+
+
+def keys_and_values(records):
+    return [row[1:] for row in sorted(tuples(records))]
+
+
+def test_batch_jobs_read_the_topics_directly_or_from_their_archive(spark, tmp_path):
+    session, topics = connected(spark, tmp_path, ARRIVING), BrokerInput(BROKER, names={MESSAGE: "chat"})
+    archive = TopicArchive(session)
+    archive.catch_up(topics)
+    for logs in (topics.logs(session), archive.logs(from_broker=True)):
+        assert keys_and_values(write_filtered(session, logs)) == DELIVERED
+
+
+def test_a_job_that_needs_a_shared_seq_refuses_a_broker(spark):
+    with pytest.raises(ValueError, match="shared seq"):
+        DeliverOnce(spark).catch_up(BrokerInput(BROKER))
+
+
 def test_topics_without_a_shared_order_are_merged_by_time(spark, tmp_path):
-    arriving = [
-        arrival(BLOCK.topic, 1, 70, 10, b"bo|ann|BLOCK"),
-        arrival(BLOCK.topic, 1, 71, 30, b"bo|ann|BLOCK"),
-        # This producer's clock ran backwards, but the offset still puts its unblock last.
-        arrival(BLOCK.topic, 1, 72, 5, b"bo|ann|UNBLOCK"),
-        arrival(WORD.topic, 2, 900, 30, b"spam|ADD"),
-        arrival("chat", 0, 0, 9, b"m1|ann|bo|spam before the block"),
-        arrival("chat", 0, 1, 20, b"m2|ann|bo|spam during the block"),
-        arrival("chat", 2, 0, 30, b"m3|ann|bo|spam after it \xff"),
-        arrival("chat", 2, 1, 31, None),
-    ]
-    job = LiveModeration(connected(spark, tmp_path, arriving), topic=BrokerTopic(BROKER, FILTERED_TOPIC))
+    job = LiveModeration(connected(spark, tmp_path, ARRIVING), topic=BrokerTopic(BROKER, FILTERED_TOPIC))
     job.catch_up(BrokerInput(BROKER, Start.LATEST, {MESSAGE: "chat"}))
-    assert [row[1:] for row in sorted(tuples(job.result()))] == [
-        ("bo", "m1|ann|bo|spam before the block"),
-        ("bo", "m3|ann|bo|**** after it \N{REPLACEMENT CHARACTER}"),
-    ]
+    assert keys_and_values(job.result()) == DELIVERED
     consumer = json.loads((tmp_path / "consumer").read_text())
     assert (consumer["subscribe"], consumer["startingoffsets"]) == ("chat,blocked_users,banned_words", "latest")
 

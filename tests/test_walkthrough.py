@@ -2,11 +2,13 @@
 
 import pytest
 
+from hushgate.formats import ALL_FORMATS
 from hushgate.plans.moderation import moderate, write_filtered
 from hushgate.plans.publishing import publish_and_moderate
+from hushgate.sources.dumps import read_lines
 from hushgate.streaming.inputs import FolderInput
 from hushgate.streaming.live import moderate_stream
-from tests.support.comparing import tuples
+from tests.support.comparing import bag, tuples
 from tests.support.tables import write_logs, write_tables
 from tests.support.walkthrough import FILTERED, RECORDS
 
@@ -27,6 +29,13 @@ def test_the_final_lists_judge_differently(spark, tmp_path):
     ]
 
 
+def test_plain_text_dumps_give_the_same_final_lists(spark, tmp_path):
+    for record in ALL_FORMATS:
+        (tmp_path / record.topic).write_text("\n".join(row[-1] for row in RECORDS if row[1] == record.source))
+    dumps = {record.log: read_lines(spark, f"{tmp_path}/{record.topic}") for record in ALL_FORMATS}
+    assert bag(moderate(spark, dumps).drop("seq")) == bag(moderate(spark, write_logs(tmp_path, RECORDS)).drop("seq"))
+
+
 def test_published_rows_arrive_as_the_expected_lines(spark, tmp_path):
     opening = RECORDS[:8]
     data = write_tables(
