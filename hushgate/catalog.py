@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hushgate.learning import abuse, recommendations, risk, segments, word_meanings
 from hushgate.plans import audit, handover, incremental, ingestion, moderation, publishing, rule_tables
 from hushgate.reports import campaigns, network, rule_history, topics, traffic, users, what_if, words
-from hushgate.streaming import archive, dashboards, live, offenders, resends, signals, stages
+from hushgate.streaming import archive, dashboards, keyed_blocks, live, offenders, resends, signals, stages
 from hushgate.streaming.jobs import LiveJob
 
 # Jobs on stored tables. Each takes a session and the input data, and returns a DataFrame.
@@ -111,6 +111,7 @@ LIVE_JOBS: dict[str, type[LiveJob]] = {
     "moderate": live.LiveModeration,
     "deliver_once": resends.DeliverOnce,
     "filter_blocked": stages.LiveBlockFilter,
+    "filter_blocked_keyed": keyed_blocks.KeyedBlockFilter,
     "censor": stages.LiveCensor,
     "audit": stages.LiveAudit,
     "rule_tables": stages.LiveRuleTables,

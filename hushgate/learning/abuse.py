@@ -60,4 +60,6 @@ def suggest_banned_words(spark: SparkSession, data: Data, count: int = 100) -> D
     unlisted = counts.join(logs.word_list(), F.col("token") == F.col("entry"), "left_anti")
     odds = (F.col("abusive_messages") + 1) / (F.col("fine_messages") + 1)
     best = unlisted.where(F.col("abusive_messages") >= 2).orderBy(odds.desc(), "token").limit(count)
-    return best.withColumn("weight", F.ln(odds * ((all_fine + 2) / (all_abusive + 2))))
+    share_of_abusive = (F.col("abusive_messages") + 1) / (all_abusive + 2)
+    share_of_fine = (F.col("fine_messages") + 1) / (all_fine + 2)
+    return best.withColumn("weight", F.ln(share_of_abusive / share_of_fine))

@@ -56,9 +56,9 @@ class ChatLogs:
         """The entries that are banned after the last event."""
         return current_list(self.parsed(WORD), WORD)
 
-    def judged(self) -> DataFrame:
+    def judged(self, unicode_case: bool = False) -> DataFrame:
         """Every message with its `verdict` and `text_after`, by the rules in force when it arrived."""
-        return judge(self.texts(), self.parsed(BLOCK), self.parsed(WORD))
+        return judge(self.texts(), self.parsed(BLOCK), self.parsed(WORD), unicode_case=unicode_case)
 
     def mask_hits(self) -> DataFrame:
         """A row for each delivered message and `entry` that was masked in it, with the number of `replacements`."""

@@ -18,6 +18,9 @@ from hushgate.functions.text import LETTER_OR_DIGIT, fold_case, is_blank, lower_
 from hushgate.operators.joins import lookup
 from hushgate.operators.timeline import AsOf, Timeline
 
+# The column that `with_candidates` adds.
+CANDIDATES = "_candidates"
+
 _RUN = f"{LETTER_OR_DIGIT}+"
 _SYMBOL = rf"[^\s{MASK}]"
 _ANY_ANCHOR = rf"{_RUN}|{_SYMBOL}|\z"
@@ -26,7 +29,7 @@ _ANY_ANCHOR = rf"{_RUN}|{_SYMBOL}|\z"
 def with_candidates(
     rows: DataFrame, words: DataFrame, asof: AsOf | None = None, text: str = "text", unicode_case: bool = False
 ) -> DataFrame:
-    """Add `entries`: a sorted array of banned entries that includes all those that can match the row's text.
+    """Add a sorted array of banned entries that includes all those that can match the row's text.
 
     `words` is a fixed list with a lower-cased `entry` column or, with `asof`, a changelog that also has `active`.
     A list of checked size travels with the plan and costs no shuffle; a larger one is joined.
@@ -42,11 +45,11 @@ def with_candidates(
     if small_list is None:
         found = _join_candidates(normalized, anchored, asof)
     else:
-        found = normalized.withColumn("entries", _inline_candidates(small_list, dict(anchored.dtypes), asof))
+        found = normalized.withColumn(CANDIDATES, _inline_candidates(small_list, dict(anchored.dtypes), asof))
 
     # Of the phrases that share an anchor, most are not in the text. One with an asterisk may be there after masking.
-    present = F.filter("entries", lambda entry: entry.contains(MASK) | F.col("_normalized").contains(normalize(entry)))
-    return found.select(*rows.columns, F.coalesce(F.sort_array(present), F.array()).alias("entries"))
+    present = F.filter(CANDIDATES, lambda entry: entry.contains(MASK) | F.col("_normalized").contains(normalize(entry)))
+    return found.select(*rows.columns, F.coalesce(F.sort_array(present), F.array()).alias(CANDIDATES))
 
 
 def _anchor(entry: Column) -> Column:
@@ -92,8 +95,12 @@ def _inline_candidates(words: list[Row], types: dict[str, str], asof: AsOf | Non
     table = _hash_table(words, slots, {name: types[name] for name in (*asof.columns, "active")} if asof else {})
     kinds_in_use = _RUN if all(word["_is_run"] for word in words) else _ANY_ANCHOR
     anchors = F.regexp_extract_all("_normalized", F.lit(kinds_in_use), 0)
-    filed = F.transform(anchors, lambda anchor: F.get(table, F.hash(anchor).bitwiseAND(slots - 1))[anchor])
-    found = F.flatten(F.array_compact(filed))
+
+    def filed_under(anchor: Column) -> Column:
+        return F.get(table, F.hash(anchor).bitwiseAND(slots - 1))[anchor]
+
+    known = F.array_distinct(F.filter(anchors, lambda anchor: filed_under(anchor).isNotNull()))
+    found = F.flatten(F.transform(known, filed_under))
     if asof:
         found = F.filter(found, lambda word: _is_in_force(word["events"], asof))
     return F.array_distinct(found["entry"])
@@ -118,4 +125,4 @@ def _join_candidates(rows: DataFrame, anchored: DataFrame, asof: AsOf | None) ->
     found = lookup(probes, anchored.select("_anchor", "entry").distinct(), ["_anchor"], "inner")
     if asof:
         found = Timeline(anchored.drop("_anchor"), ["entry"], asof).join(found).where("active")
-    return lookup(keyed, found.groupBy(*keys).agg(F.collect_set("entry").alias("entries")), keys)
+    return lookup(keyed, found.groupBy(*keys).agg(F.collect_set("entry").alias(CANDIDATES)), keys)

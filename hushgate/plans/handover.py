@@ -9,10 +9,10 @@ from hushgate.concurrency import run_together
 from hushgate.formats import ALL_FORMATS, BLOCK, WORD
 from hushgate.logs import ChatLogs
 from hushgate.operators.outbox import to_filtered_records
-from hushgate.operators.verdicts import delivered, judge
+from hushgate.operators.verdicts import delivered
 from hushgate.sources.datasets import Data
 from hushgate.sources.tables import INITIAL_BATCH
-from hushgate.streaming.inputs import save_start_position, saved_start_position
+from hushgate.streaming.inputs import StartPosition
 from hushgate.streaming.live import LiveModeration
 from hushgate.streaming.replay import Replay
 
@@ -20,24 +20,19 @@ from hushgate.streaming.replay import Replay
 def prepare_handover(job: LiveModeration, logs: ChatLogs, cut: int) -> None:
     """Moderate the logs up to the cut in one batch, and prepare a new live job to go on from there.
 
-    The output, the rejects and both lists become the first batch of the job's own tables. The position is saved
-    first, so an interrupted backfill can be run again, but only with the same cut.
+    The output, the rejects and both lists become the first batch of the job's own tables. An interrupted backfill
+    can be run again with the same cut, and the live job refuses to start until it has been.
     """
-    position = {record.source: cut for record in ALL_FORMATS}
-    saved = saved_start_position(job.spark, job.progress)
-    if saved is None:
-        save_start_position(job.spark, job.progress, position)
-    elif saved != position:
-        raise ValueError(f"The job in {job.progress} starts after {saved}, not after seq {cut}.")
-    history = replace(logs, up_to_seq=cut)
-    judged = judge(history.texts(), history.parsed(BLOCK), history.parsed(WORD), unicode_case=job.unicode_case)
-    run_together(
-        job.spark,
-        lambda: job.filtered.write(INITIAL_BATCH, to_filtered_records(delivered(judged))),
-        lambda: job.rejects.write(INITIAL_BATCH, history.rejects()),
-        lambda: job.rules.start_from(BLOCK, history.block_list()),
-        lambda: job.rules.start_from(WORD, history.word_list()),
-    )
+    with StartPosition(job.spark, job.progress).after_backfill({record.source: cut for record in ALL_FORMATS}):
+        history = replace(logs, up_to_seq=cut)
+        filtered = to_filtered_records(delivered(history.judged(job.unicode_case)))
+        run_together(
+            job.spark,
+            lambda: job.filtered.write(INITIAL_BATCH, filtered),
+            lambda: job.rejects.write(INITIAL_BATCH, history.rejects()),
+            lambda: job.rules.start_from(BLOCK, history.block_list()),
+            lambda: job.rules.start_from(WORD, history.word_list()),
+        )
 
 
 def backfill(

@@ -22,6 +22,7 @@ class IncrementalModeration:
         self.spark = spark
         self.step = LiveModeration(spark, output)
         self._ledger = f"{self.step.progress}/runs"
+        self.step.output.reserve(self._ledger, type(self).__name__)
 
     def run(self, data: Data, up_to_seq: int | None = None) -> None:
         """Moderate the records after the last run, up to a seq or else to the end of the logs.

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hushgate.concurrency import run_together
-from hushgate.formats import BLOCK, MESSAGE, MESSAGE_COLUMNS, WORD
+from hushgate.formats import MESSAGE, MESSAGE_COLUMNS, WORD
 from hushgate.logs import ChatLogs
 from hushgate.operators.blocking import without_blocked
 from hushgate.operators.censoring import with_masked, with_stable_mask
 from hushgate.operators.ingest import parse
 from hushgate.operators.outbox import to_filtered_records
 from hushgate.operators.timeline import ON_ARRIVAL
-from hushgate.operators.verdicts import delivered, judge, judge_by_lists
+from hushgate.operators.verdicts import delivered, judge_by_lists
 from hushgate.sources.datasets import Data, OutputFolder
 
 
@@ -33,7 +33,7 @@ def write_filtered(
     `rejects`. A rerun replaces both.
     """
     logs = ChatLogs(spark, data)
-    return _deliver(logs, judge(logs.texts(), logs.parsed(BLOCK), logs.parsed(WORD), unicode_case=unicode_case), output)
+    return _deliver(logs, logs.judged(unicode_case), output)
 
 
 def moderate_history(

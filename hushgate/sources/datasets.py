@@ -1,7 +1,8 @@
 """Reading a job's input tables and writing its result tables."""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,17 @@ class OutputFolder:
         rows.write.parquet(files.vacated(self.spark, self.table(name)))
         return self.spark.read.schema(rows.schema).parquet(self.table(name))
 
+    def reserve(self, progress: str, job: str, inputs: Sequence[str] = ()) -> None:
+        """Tie the folder for good to one job that writes in batches, to its inputs, and to the progress it saves.
+
+        Any other writer would number its batches anew, or take the same records for new ones.
+        """
+        saved = files.first_note(self.spark, f"{progress}/identity.json", {"id": uuid.uuid4().hex})
+        writer = {"job": job, "inputs": list(inputs), "progress": saved["id"]}
+        owner = files.first_note(self.spark, self.table("_written_by.json"), writer)
+        if owner != writer:
+            raise ValueError(f"{self.path} is reserved for {owner}, so {writer} needs an output of its own.")
+
     def report(self, name: str, figures: DataFrame) -> None:
         """Store one row of figures about the run as a table, and log it."""
         logger.info("%s: %s", name, self.write(name, figures).first().asDict())

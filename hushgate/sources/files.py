@@ -72,3 +72,11 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def first_note(spark: SparkSession, path: str, note: dict) -> dict:
+    """Write the note unless there is one already, and return the one that stands."""
+    standing = read_note(spark, path)
+    if standing is None:
+        write_note(spark, path, note)
+    return note if standing is None else standing

@@ -11,7 +11,7 @@ from hushgate.formats import MESSAGE, RecordFormat
 from hushgate.functions.lines import is_malformed, is_well_formed
 from hushgate.operators.ingest import parse, rejects, stack
 
-# A task gets at least this many messages before it is worth shuffling them to other cores.
+# Masking fewer messages than this in one task is quicker than shuffling them to other cores.
 _MESSAGES_WORTH_SPREADING = 5000
 
 

@@ -3,7 +3,8 @@
 One query reads all topics. Separate queries for rules and messages would race each other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from enum import StrEnum
 
@@ -32,14 +33,37 @@ class Start(StrEnum):
     LATEST = "latest"
 
 
-def saved_start_position(spark: SparkSession, progress: str) -> dict[str, int] | None:
-    """For each source, the last seq that the job ignores; None if no position was saved."""
-    return files.read_note(spark, f"{progress}/start.json")
-
-
-def save_start_position(spark: SparkSession, progress: str, position: dict[str, int]) -> None:
-    """Make a job that has never run ignore each source's records up to a seq."""
-    files.write_note(spark, f"{progress}/start.json", position)
+@dataclass(frozen=True)
+class StartPosition:
+    """For each source, the last seq that a job ignores. It is saved once, with the job's progress."""
+
+    spark: SparkSession
+    progress: str
+
+    def saved(self) -> dict[str, int] | None:
+        """The position, or None if the job has none yet."""
+        position = files.read_note(self.spark, f"{self.progress}/start.json")
+        if position is None and files.exists(self.spark, f"{self.progress}/backfill.json"):
+            raise ValueError(f"The backfill for {self.progress} has not finished. Run it again first.")
+        return position
+
+    def save(self, position: dict[str, int]) -> None:
+        """Fix the position. Only the same one may be saved again."""
+        self._insist("start.json", position)
+
+    @contextmanager
+    def after_backfill(self, position: dict[str, int]) -> Iterator[None]:
+        """Keep the job from starting until the block has dealt with all records up to the position."""
+        if files.exists(self.spark, f"{self.progress}/start.json"):
+            self.save(position)
+        self._insist("backfill.json", position)
+        yield
+        self.save(position)
+
+    def _insist(self, name: str, position: dict[str, int]) -> None:
+        standing = files.first_note(self.spark, f"{self.progress}/{name}", position)
+        if standing != position:
+            raise ValueError(f"The job in {self.progress} starts after {standing}, not after {position}.")
 
 
 @dataclass(frozen=True)
@@ -54,12 +78,16 @@ class FolderInput:
         """The three topics as subfolders of one folder, under their usual names."""
         return cls({record: FolderTopic(f"{folder}/{record.topic}", file_format) for record in ALL_FORMATS}, start)
 
+    def topic_names(self, formats: Sequence[RecordFormat]) -> list[str]:
+        """The folders that hold these records."""
+        return [self.topics[record].path for record in formats]
+
     def stream(self, spark: SparkSession, formats: Sequence[RecordFormat], progress: str) -> DataFrame:
         """The records after the job's start position, which its first start fixes."""
-        position = saved_start_position(spark, progress)
+        position = StartPosition(spark, progress).saved()
         if position is None:
             position = self._current_end(spark, formats) if Start(self.start) == Start.LATEST else {}
-            save_start_position(spark, progress, position)
+            StartPosition(spark, progress).save(position)
 
         def subscribe(record: RecordFormat) -> DataFrame:
             records = with_source(self.topics[record].stream(spark), record)
@@ -84,8 +112,14 @@ class BrokerInput:
     start: Start = Start.EARLIEST
     names: Mapping[RecordFormat, str] = field(default_factory=dict)
 
+    def topic_names(self, formats: Sequence[RecordFormat]) -> list[str]:
+        """The topics that hold these records."""
+        return list(self._sources(formats))
+
     def stream(self, spark: SparkSession, formats: Sequence[RecordFormat], progress: str) -> DataFrame:
         """The records of one subscription to all topics. The connector saves the start position itself."""
+        if StartPosition(spark, progress).saved():
+            raise ValueError("After a backfill a job must read topic folders: a broker's records have no seq.")
         sources = self._sources(formats)
         return _with_sources(self.broker.subscribe(spark, list(sources), Start(self.start).value), sources)
 

@@ -2,7 +2,6 @@
 
 import logging
 import threading
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -12,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hushgate.concurrency import run_together
-from hushgate.formats import ALL_FORMATS, BLOCK, RULE_FORMATS, RecordFormat
+from hushgate.formats import ALL_FORMATS, BLOCK, RULE_FORMATS, RecordFormat, RuleFormat
 from hushgate.operators.verdicts import judge
-from hushgate.sources import files
 from hushgate.sources.datasets import OutputFolder
 from hushgate.sources.schemas import REJECT_SCHEMA
 from hushgate.sources.tables import BatchTable
@@ -78,11 +76,12 @@ class LiveJob(ABC):
         """Start or resume the job. Without an interval it stops once it has taken what the topics hold."""
         if self.needs_shared_seq and isinstance(source, BrokerInput):
             raise ValueError(f"{type(self).__name__} needs topic folders, whose records arrive with a shared seq.")
-        self._claim_output()
+        checkpoint = f"{self.progress}/query"
+        self.output.reserve(checkpoint, type(self).__name__, source.topic_names(self.formats))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(source.stream(self.spark, self.formats, self.progress), source).trigger(**trigger)
         with _state_settings(self.spark):
-            return writer.option("checkpointLocation", f"{self.progress}/query").start()
+            return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, source: Input) -> None:
         """Take everything that has arrived since the last run, then stop."""
@@ -116,17 +115,6 @@ class LiveJob(ABC):
 
         return stream.writeStream.outputMode("update").foreachBatch(store_and_handle)
 
-    def _claim_output(self) -> None:
-        """Tie the output to the saved progress. With other progress, batch ids would clash with those written."""
-        identity = f"{self.progress}/job.json"
-        if not files.exists(self.spark, identity):
-            files.write_note(self.spark, identity, {"id": uuid.uuid4().hex})
-        own, claim = files.read_note(self.spark, identity), self.output.table("_written_by.json")
-        if not files.exists(self.spark, claim):
-            files.write_note(self.spark, claim, own)
-        elif files.read_note(self.spark, claim) != own:
-            raise ValueError(f"{self.output.path} was written by a job with other saved progress than {self.progress}.")
-
 
 def _last_batch_id(query: StreamingQuery) -> int | None:
     progress = query.lastProgress
@@ -141,6 +129,8 @@ class RuleFollowingJob(LiveJob):
     after a crash changes nothing. There is no watermark: a late record is never dropped.
     """
 
+    stored_lists: Sequence[RuleFormat] = RULE_FORMATS
+
     def __init__(
         self, spark: SparkSession, output: str | None = None, progress: str | None = None, unicode_case: bool = False
     ):
@@ -171,7 +161,7 @@ class RuleFollowingJob(LiveJob):
         """Do the writes that a batch calls for. None reads what another writes, so they run side by side."""
         writes = [
             partial(self.rules.apply, rules, batch.id, batch.parsed(rules))
-            for rules in RULE_FORMATS
+            for rules in self.stored_lists
             if batch.counts.get(rules)
         ]
         if batch.malformed:

@@ -1,0 +1,66 @@
+"""A live block filter whose cost per batch does not depend on the size of the block list."""
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from hushgate.formats import BEFORE_ALL_SEQ, BLOCK, MESSAGE
+from hushgate.operators.blocking import PAIR, BlockHistory
+from hushgate.operators.ingest import parse
+from hushgate.operators.outbox import to_records
+from hushgate.streaming.batches import Batch, parse_source
+from hushgate.streaming.combining import combine_within_tasks
+from hushgate.streaming.inputs import Input
+from hushgate.streaming.stages import MessageStage
+
+_STANDING_BLOCK = "standing_block"
+
+
+class KeyedBlockFilter(MessageStage):
+    """Drops blocked messages, with the block list in Spark's keyed stream state instead of a table.
+
+    A lookup in the state costs about as much as scanning 2,000 stored pairs, so this pays when the list is that many
+    times larger than a batch. Only the batch's pairs go through the state. Its messages are then joined to the
+    blocks that were found, so the messages of a busy pair do not queue up at the task that holds its key.
+    """
+
+    formats = (MESSAGE, BLOCK)
+    stored_lists = ()
+    needs_shared_seq = True
+
+    def writer(self, records: DataFrame, source: Input) -> DataStreamWriter:
+        messages = parse_source(records, MESSAGE).select(*PAIR, "seq").toDF(*BLOCK.keys, "seq")
+        events = parse_source(records, BLOCK).select(*BLOCK.keys, "seq", "blocked")
+        both = events.unionByName(messages, allowMissingColumns=True)
+        mentions = combine_within_tasks(both, [*BLOCK.keys, "blocked"])
+        standing = _blocked_before_batch(mentions).withColumns({"seq": F.lit(BEFORE_ALL_SEQ), "blocked": F.lit(True)})
+        as_records = to_records(standing, BLOCK).withColumn("source", F.lit(_STANDING_BLOCK))
+        return self.on_updates(records.unionByName(as_records, allowMissingColumns=True), self.process)
+
+    def emit(self, batch: Batch) -> None:
+        standing = parse(batch.records.where(F.col("source") == _STANDING_BLOCK), BLOCK)
+        blocks = BlockHistory(batch.parsed(BLOCK), earlier=standing)
+        self.messages.write(batch.id, blocks.passing(batch.parsed(MESSAGE)))
+
+
+def _blocked_before_batch(mentions: DataFrame) -> DataFrame:
+    """The mentioned pairs that were blocked when the batch began. Only blocked pairs have state."""
+
+    def advance(pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        was_blocked = state.exists
+        rows = (row for chunk in chunks for row in zip(chunk["seq"], chunk["blocked"]))
+        _, is_blocked = max((row for row in rows if pd.notna(row[1])), default=(None, was_blocked))
+        if is_blocked and not was_blocked:
+            state.update((True,))
+        elif was_blocked and not is_blocked:
+            state.remove()
+        if was_blocked:
+            yield pd.DataFrame([pair], columns=["blocker", "blocked_user"])
+
+    return mentions.groupBy(*BLOCK.keys).applyInPandasWithState(
+        advance, "blocker string, blocked_user string", "blocked boolean", "update", GroupStateTimeout.NoTimeout
+    )

@@ -59,8 +59,7 @@ class LiveModeration(RuleFollowingJob):
             super().handle(batch)
             return
         culprit = batch.rejects().orderBy("seq", source_precedence()).first()
-        if not files.exists(self.spark, self._halt_note(batch)):
-            files.write_note(self.spark, self._halt_note(batch), culprit.asDict())
+        files.first_note(self.spark, self._halt_note(batch), culprit.asDict())
         self.emit(batch.before(culprit["seq"]))
         self._halt = MalformedRecordError(culprit["source"], culprit["seq"], culprit["record_value"])
         raise self._halt

@@ -17,8 +17,8 @@ from hushgate.streaming.batches import Batch
 class RuleStore:
     """A folder with the tables `block_list` and `word_list`. Rules never expire.
 
-    Tables suit this better than keyed stream state: every task needs the whole word list, and the messages of one
-    busy pair must not all queue up at the task that holds its key.
+    Unlike keyed stream state, tables can give every task the whole word list, can be filled by a backfill, and can
+    be queried by others.
     """
 
     spark: SparkSession

@@ -1,9 +1,7 @@
 """Live signs of abuse that follow from the time of sending alone, kept in Spark's own stream state."""
 
-from collections.abc import Iterator
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,6 +11,7 @@ from hushgate.functions.times import HOUR_SECONDS, period_number
 from hushgate.sources.datasets import Data
 from hushgate.sources.tables import KeyedTable
 from hushgate.streaming.batches import parse_source
+from hushgate.streaming.combining import combine_within_tasks
 from hushgate.streaming.inputs import Input
 from hushgate.streaming.jobs import LiveJob
 from hushgate.streaming.replay import replay
@@ -69,7 +68,8 @@ class SenderBursts(EventTimeJob):
     def writer(self, records: DataFrame, source: Input) -> DataStreamWriter:
         step = F.timestamp_seconds(period_number(F.col("sent_at"), BURST_STEP_SECONDS) * BURST_STEP_SECONDS)
         contacts = parse_source(records, MESSAGE).select("sender", "receiver", step.alias("step"))
-        sightings = self._in_windows(_distinct_within_tasks(contacts)).dropDuplicates(["sender", "window", "receiver"])
+        combined = combine_within_tasks(contacts, contacts.columns)
+        sightings = self._in_windows(combined).dropDuplicates(["sender", "window", "receiver"])
         messages = self._in_windows(contacts).withColumn("is_message", F.lit(True))
         both = messages.unionByName(sightings.withColumn("is_message", F.lit(False)))
         counts = both.groupBy("sender", "window").agg(
@@ -86,16 +86,6 @@ class SenderBursts(EventTimeJob):
         return self.watermarked(contacts, "step").select("sender", "receiver", window)
 
 
-def _distinct_within_tasks(stream: DataFrame) -> DataFrame:
-    """Thin out equal rows ahead of `dropDuplicates`, which on a stream would send all copies to one task."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
-
-
 class BlockReactions(EventTimeJob):
     """Appends to `reactions` each block with every message that the blocker got from that user in the hour before.
 

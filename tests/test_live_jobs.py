@@ -8,17 +8,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hushgate.formats import ALL_FORMATS, RULE_FORMATS
-from hushgate.plans.moderation import write_filtered
+from hushgate.plans.handover import backfill
+from hushgate.plans.incremental import IncrementalModeration
+from hushgate.plans.moderation import drop_suppressed, write_filtered
 from hushgate.sources.schemas import LOG_SCHEMA
 from hushgate.streaming.archive import TopicArchive
 from hushgate.streaming.dashboards import ConversationSessions, VerdictWindows
 from hushgate.streaming.inputs import FolderInput, Start
+from hushgate.streaming.keyed_blocks import KeyedBlockFilter
 from hushgate.streaming.live import LiveModeration, MalformedRecordError
 from hushgate.streaming.offenders import RepeatOffenders
+from hushgate.streaming.replay import replay
 from hushgate.streaming.resends import DeliverOnce
+from hushgate.streaming.rule_store import RuleStore
 from hushgate.streaming.signals import BlockReactions, SenderBursts
 from tests.support.comparing import bag, tuples
-from tests.support.tables import EPOCH, frame
+from tests.support.tables import EPOCH, frame, write_logs
 from tests.support.walkthrough import FILTERED, RECORDS
 
 MINUTE, DAY = 60, 86_400
@@ -65,6 +70,10 @@ def message(seq, text="hi", sender="ann", receiver="bo", second=None):
     return seq, "message", receiver, f"m{seq}|{sender}|{receiver}|{text}", seq if second is None else second
 
 
+def crash(*_):
+    raise OSError("crashed")
+
+
 def seqs(job):
     return sorted(row["seq"] for row in job.result().collect())
 
@@ -91,10 +100,19 @@ def test_a_repeated_batch_changes_nothing(chat, kind):
     assert Path(chat.output, "progress/query/commits/1").exists()
 
 
-def test_a_crash_after_the_lists_changed_does_not_backdate_them(chat, monkeypatch):
-    def crash(*_):
-        raise OSError("crashed")
+def test_keyed_state_drops_the_same_messages_as_a_batch_job(spark, awkward_data):
+    assert bag(replay(KeyedBlockFilter(spark), awkward_data, batches=4)) == bag(drop_suppressed(spark, awkward_data))
+
 
+def test_keyed_state_is_rolled_back_for_a_repeated_batch(chat):
+    chat.run(KeyedBlockFilter, (1, "block", None, "bo|ann|BLOCK"))
+    chat.run(KeyedBlockFilter, message(2), (3, "block", None, "bo|ann|UNBLOCK"), message(4))
+    chat.forget_commit(1)
+    Path(chat.output, "messages/batch=1/_SUCCESS").unlink()
+    assert seqs(chat.run(KeyedBlockFilter, message(5))) == [4, 5]
+
+
+def test_a_crash_after_the_lists_changed_does_not_backdate_them(chat, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
         patch.setattr(LiveModeration, "emit", crash)
         chat.run(LiveModeration, message(1), (2, "block", None, "bo|ann|BLOCK"), message(3))
@@ -138,10 +156,27 @@ def test_a_running_job_takes_up_new_rules_and_finishes_its_batch_when_stopped(ch
     assert Path(chat.output, "progress/query/commits/1").exists() and not chat.spark.streams.active
 
 
-def test_an_output_refuses_a_job_with_other_progress(chat, tmp_path):
+def test_an_output_takes_only_one_job_with_one_input_and_one_progress(spark, chat, tmp_path):
     chat.run(LiveModeration)
-    with pytest.raises(ValueError, match="other saved progress"):
-        chat.run(LiveModeration, progress=f"{tmp_path}/elsewhere")
+    for intruder in (
+        lambda: chat.run(LiveModeration, progress=f"{tmp_path}/elsewhere"),
+        lambda: chat.run(VerdictWindows),
+        lambda: LiveModeration(spark, chat.output).catch_up(FolderInput.under(f"{tmp_path}/other_topics")),
+        lambda: IncrementalModeration(spark, chat.output),
+    ):
+        with pytest.raises(ValueError, match="reserved"):
+            intruder()
+
+
+def test_the_live_job_waits_for_an_interrupted_backfill_and_skips_its_records(spark, chat, tmp_path, monkeypatch):
+    data = write_logs(tmp_path / "data", RECORDS)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crashed"):
+        patch.setattr(RuleStore, "start_from", crash)
+        backfill(spark, data, chat.output, cut=7)
+    with pytest.raises(ValueError, match="has not finished"):
+        chat.run(LiveModeration, *RECORDS)
+    backfill(spark, data, chat.output, cut=7)
+    assert sorted(tuples(chat.run(LiveModeration).result())) == FILTERED
 
 
 def test_the_archive_can_be_moderated_later(chat):
