@@ -11,18 +11,23 @@ class Limit:
 
     setting: str
     default: int
+    least: int = 1
 
     def of(self, spark: SparkSession) -> int:
         """The value in effect for this session."""
-        return int(spark.conf.get(self.setting, str(self.default)))
+        value = int(spark.conf.get(self.setting, str(self.default)))
+        if value < self.least:
+            raise ValueError(f"{self.setting} must be at least {self.least}, not {value}.")
+        return value
 
 
 # A word list within both bounds is shipped to every task; a larger one is joined.
 INLINE_WORD_ROWS = Limit("spark.hushgate.inlineWordRows", 20_000)
 INLINE_ENTRY_BYTES = Limit("spark.hushgate.inlineEntryBytes", 512)
 
-# Events of one rule that an as-of lookup compares with a row; a longer history is cut into pages.
-EVENTS_PER_PAGE = Limit("spark.hushgate.eventsPerPage", 256)
+# Events of one rule that an as-of lookup compares with a row, and the pages that a longer history is cut into.
+EVENTS_PER_RULE = Limit("spark.hushgate.eventsPerRule", 256)
+EVENTS_PER_PAGE = Limit("spark.hushgate.eventsPerPage", 40, least=2)
 
 # Rows of one key that a task may sort; a longer history is cut into slices.
 ROWS_PER_SLICE = Limit("spark.hushgate.rowsPerSlice", 250_000)
@@ -31,4 +36,4 @@ ROWS_PER_SLICE = Limit("spark.hushgate.rowsPerSlice", 250_000)
 NEIGHBOURS_PER_LIST = Limit("spark.hushgate.neighboursPerList", 10_000)
 
 # Eight-byte key hashes that may be broadcast to thin out the other side of a join.
-BROADCAST_KEYS = Limit("spark.hushgate.broadcastKeys", 2_000_000)
+BROADCAST_KEYS = Limit("spark.hushgate.broadcastKeys", 2_000_000, least=0)

@@ -71,7 +71,7 @@ def _fetch_if_small(anchored: DataFrame) -> list[Row] | None:
     if len(words) > most or None in words:
         return None
     longest_history = max(Counter(word["entry"] for word in words).values(), default=0)
-    return words if longest_history <= limits.EVENTS_PER_PAGE.of(spark) else None
+    return words if longest_history <= limits.EVENTS_PER_RULE.of(spark) else None
 
 
 def _hash_table(words: list[Row], slots: int, event_types: dict[str, str]) -> Column:

@@ -41,9 +41,8 @@ class Timeline:
     ):
         """`earlier` holds further events of which no key has more than a few, so that they need not be counted."""
         self._keys, self._at = [*keys, *asof.scope], asof.at
-        self._page_size = max(limits.EVENTS_PER_PAGE.of(events.sparkSession), 2)
         counts = events.groupBy(F.xxhash64(*self._keys).alias("_key_hash")).count()
-        busy_keys = counts.where(F.col("count") > self._page_size).drop("count")
+        busy_keys = counts.where(F.col("count") > limits.EVENTS_PER_RULE.of(events.sparkSession)).drop("count")
         if earlier is not None:
             events = events.unionByName(earlier)
         payload = F.struct(*events.drop(*self._keys, self._at).columns)
@@ -66,7 +65,7 @@ class Timeline:
         is_busy = F.xxhash64(*self._keys) == F.col("_key_hash")
         quiet, busy = (self._events.join(busy_keys, is_busy, how) for how in ("left_anti", "left_semi"))
         numbered = with_running(busy.distinct(), self._keys, [self._at], _before=(F.sum, F.lit(1)))
-        page = F.floor(F.coalesce("_before", F.lit(0)) / self._page_size)
+        page = F.floor(F.coalesce("_before", F.lit(0)) / limits.EVENTS_PER_PAGE.of(busy.sparkSession))
         paged = materialize(numbered.withColumn("_page", page).drop("_before"))
         starts = materialize(paged.groupBy(*self._keys, "_page").agg(F.min(self._at).alias(self._at)))
         self._events = paged.unionByName(quiet.withColumn("_page", F.lit(0)))

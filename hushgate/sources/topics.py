@@ -12,6 +12,9 @@ from hushgate.sources.schemas import LOG_SCHEMA, RECORD_COLUMNS
 # A send waits for all replicas and is retried three times. Idempotence keeps a retry from overtaking.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.enable.idempotence": "true"}
 
+# Small row groups let several tasks read one file, so that a batch of a few files still uses all cores.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -22,7 +25,7 @@ class FolderTopic:
 
     def append(self, log: DataFrame) -> None:
         """Add rows of a log as they are."""
-        log.write.format(self.file_format).mode("append").save(self.path)
+        log.write.option("parquet.block.size", _ROW_GROUP_BYTES).save(self.path, self.file_format, "append")
 
     def publish(self, records: DataFrame) -> None:
         """Add keyed records, stamped with the time of sending."""

@@ -7,6 +7,7 @@ from hushgate.session import with_recommended_settings
 
 LARGE_SCALE_PLANS = {
     limits.INLINE_WORD_ROWS.setting: "1",
+    limits.EVENTS_PER_RULE.setting: "8",
     limits.EVENTS_PER_PAGE.setting: "8",
     limits.ROWS_PER_SLICE.setting: "10",
     limits.NEIGHBOURS_PER_LIST.setting: "2",
