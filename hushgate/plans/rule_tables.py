@@ -27,16 +27,17 @@ def word_list(spark: SparkSession, data: Data, output: str | None = None) -> Dat
     return OutputFolder(spark, output).write("word_list", ChatLogs(spark, data).word_list())
 
 
-def block_list_merge(spark: SparkSession, data: Data, output: str | None = None, batch_id: int = 0) -> DataFrame:
+def block_list_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge the block outbox into the stored block list, and tell for each pair whether it came, went or stayed.
 
-    The first run starts the list from the block log. Give each new outbox a higher `batch_id`; a batch that was
-    merged before changes nothing. Rows that cannot be published go to the table `rejected_changes`.
+    The first run starts the list from the block log. Merging the same outbox again leaves the list as it is, and
+    so does an interrupted merge. Rows that cannot be published go to the table `rejected_changes`.
     """
     folder = OutputFolder(spark, output)
     store, changes = RuleStore(spark, folder.table("lists")), read_table(spark, data, BLOCK.outbox)
     store.start_from(BLOCK, ChatLogs(spark, data).block_list())
-    folder.write(f"rejected_changes/batch={batch_id}", rejected_rows(changes, BLOCK))
+    folder.write("rejected_changes", rejected_rows(changes, BLOCK))
+    batch_id = store.table(BLOCK).next_batch_id()
     store.apply(BLOCK, batch_id, accepted_rows(changes, BLOCK))
 
     before = store.table(BLOCK).read(batch_id).withColumnRenamed("last_seq", "before")

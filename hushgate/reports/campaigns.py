@@ -13,6 +13,7 @@ from hushgate.operators.blocking import PAIR, as_message_pairs
 from hushgate.operators.graphs import connected_components, edges_between
 from hushgate.operators.joins import lookup
 from hushgate.operators.similarity import similar_sets
+from hushgate.operators.timeline import Timeline
 from hushgate.sources.datasets import Data
 from hushgate.sources.workspace import materialize
 
@@ -25,6 +26,8 @@ TELLING_TEXT_LENGTH = 20
 MIN_BLOCKERS = 3
 MIN_BLOCKER_SIMILARITY = Fraction(1, 2)
 
+_SAME_TEXT = ("receiver", "text")
+
 
 def mass_mailings(spark: SparkSession, data: Data) -> DataFrame:
     """The wordings that went to ten or more receivers, whatever their case and punctuation.
@@ -54,21 +57,49 @@ def _telling_messages(logs: ChatLogs) -> DataFrame:
     return long_enough.select("seq", *PAIR, digest(F.col("text")).alias("text"))
 
 
+def _originals(messages: DataFrame, block_events: DataFrame) -> DataFrame:
+    """When each `author` first sent each text to a receiver who has ever blocked them."""
+    ever_blocked = block_events.where("blocked").select(*PAIR).distinct()
+    by_blocked_users = lookup(messages, ever_blocked, PAIR, "left_semi").withColumnRenamed("sender", "author")
+    return by_blocked_users.groupBy(*_SAME_TEXT, "author").agg(F.min("seq").alias("original_seq"))
+
+
+def _echoes(messages: DataFrame, originals: DataFrame) -> DataFrame:
+    """The messages whose text the receiver also got as an original from someone else."""
+    authors = originals.groupBy(*_SAME_TEXT).agg(F.min("author").alias("least"), F.max("author").alias("greatest"))
+    has_other_author = (F.col("sender") != F.col("least")) | (F.col("sender") != F.col("greatest"))
+    return lookup(messages, authors, _SAME_TEXT, "left_semi", has_other_author)
+
+
+def _merge_copies(messages: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row, with the least seq, for the `copies` of a message that have none of the receiver's `changes` between."""
+    phases = Timeline(changes.withColumn("phase", F.col("seq")), ["receiver"])
+    alike = phases.join(messages).groupBy(*PAIR, "text", "phase")
+    return alike.agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
+
+
 def block_evasion_suspects(spark: SparkSession, data: Data) -> DataFrame:
-    """The accounts that got a blocked user's text through to the receiver who blocks that user."""
+    """The accounts that got a blocked user's text through to the receiver who blocks that user.
+
+    Copies of a message fare alike until the receiver's next block event or original, so they are merged before they
+    meet the originals. A flood of copies then costs no more than a single message.
+    """
     logs = ChatLogs(spark, data)
-    blocks, messages = logs.block_history(), _telling_messages(logs)
-    ever_blocked = as_message_pairs(logs.parsed(BLOCK).where("blocked")).select(*PAIR).distinct()
-    by_blocked_users = lookup(messages, ever_blocked, PAIR, "left_semi").withColumnRenamed("sender", "author")
-    first_sent = F.min("seq").alias("original_seq")
-    originals = materialize(by_blocked_users.groupBy("receiver", "text", "author").agg(first_sent))
+    blocks, events, messages = logs.block_history(), as_message_pairs(logs.parsed(BLOCK)), _telling_messages(logs)
+    originals = materialize(_originals(messages, events))
+    echoes = materialize(_echoes(messages, originals))
+    originals = lookup(originals, echoes.select(*_SAME_TEXT).distinct(), _SAME_TEXT, "left_semi")
+    changes = events.select("receiver", "seq").union(originals.select("receiver", "original_seq"))
+    delivered = blocks.passing(_merge_copies(echoes, changes))
 
     is_repeat = (F.col("sender") != F.col("author")) & (F.col("seq") > F.col("original_seq"))
-    repeats = lookup(blocks.passing(messages), originals, ["receiver", "text"], "inner", is_repeat)
+    repeats = lookup(delivered, originals, _SAME_TEXT, "inner", is_repeat)
     as_if_from_author = repeats.withColumnRenamed("sender", "suspect").withColumnRenamed("author", "sender")
     evasions = blocks.mark(as_if_from_author).where("blocked")
     return evasions.groupBy(F.col("sender").alias("blocked_user"), "suspect").agg(
-        F.count("*").alias("messages"), F.count_distinct("receiver").alias("receivers"), F.min("seq").alias("first_seq")
+        F.sum("copies").alias("messages"),
+        F.count_distinct("receiver").alias("receivers"),
+        F.min("seq").alias("first_seq"),
     )
 
 

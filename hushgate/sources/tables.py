@@ -80,6 +80,10 @@ class KeyedTable:
         """The last snapshot and the changes since, each with its `batch` and whether it is `deleted`."""
         return self._generation(before).read_with_batch(before)
 
+    def next_batch_id(self) -> int:
+        """The id that follows the last complete batch."""
+        return max(self._generation(None).batch_ids(), default=INITIAL_BATCH) + 1
+
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or update rows, at most one per key."""
         self.apply(batch_id, rows.withColumn("deleted", F.lit(False)))

@@ -85,15 +85,15 @@ def test_a_merge_can_be_repeated_and_interrupted(spark, tmp_path):
     changes = write_tables(tmp_path / "changes", block_outbox=outbox)
     data = {BLOCK.log: read_table(spark, log, BLOCK.log), BLOCK.outbox: read_table(spark, changes, BLOCK.outbox)}
     output = f"{tmp_path}/output"
-    for _ in range(2):
-        outcomes = sorted(tuples(block_list_merge(spark, data, output)))
-        assert outcomes == [("a", "b", "deleted"), ("a", "c", "kept"), ("a", "d", "inserted")]
+    first, second = (sorted(tuples(block_list_merge(spark, data, output))) for _ in range(2))
+    assert first == [("a", "b", "deleted"), ("a", "c", "kept"), ("a", "d", "inserted")]
+    assert second == [("a", "c", "kept"), ("a", "d", "kept")]
     assert tuples(spark.read.parquet(f"{output}/rejected_changes").select("seq", "reason")) == [(3, "blocker is null")]
 
     fails_when_merged = F.when(F.col("blocker").isNull(), F.col("seq")).otherwise(F.raise_error("interrupted"))
     data[BLOCK.outbox] = data[BLOCK.outbox].withColumn("seq", fails_when_merged)
     with pytest.raises(PySparkException, match="interrupted"):
-        block_list_merge(spark, data, output, batch_id=1)
+        block_list_merge(spark, data, output)
     stored = RuleStore(spark, f"{output}/lists").table(BLOCK).read()
     assert sorted(tuples(stored.select(*BLOCK.keys))) == [("a", "c"), ("a", "d")]
 
