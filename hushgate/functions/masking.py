@@ -74,8 +74,9 @@ def replacement_counts(text: Column, entries: Column) -> Column:
 def mask_repeatedly(text: Column, entries: Column) -> Column:
     """Repeat `mask` until a pass changes nothing; a struct of the final `text` and the `passes` that changed it.
 
-    Masking never creates a boundary, so only entries that hold an asterisk can match after the first pass. Each
-    pass that counts turns at least one character into an asterisk, so the text's length bounds their number.
+    Masking never creates a boundary, so only entries that hold an asterisk can match after the first pass. A fold
+    cannot stop early, so passes come in series of 1, 2, 4, ..., and a series starts only if the text still changes.
+    Each change adds an asterisk, so no text has room for more changes than all series have passes.
     """
 
     def result(current: Column, passes: Column) -> Column:
@@ -86,5 +87,10 @@ def mask_repeatedly(text: Column, entries: Column) -> Column:
         counted = F.transform(masked, lambda new: result(new, state["passes"] + (new != state["text"]).cast("int")))
         return F.when(state["passes"] == number, counted[0]).otherwise(state)
 
-    further_passes = F.when(F.exists(entries, lambda entry: entry.contains(MASK)), F.length(text)).otherwise(0)
-    return F.aggregate(F.sequence(F.lit(0), further_passes), result(text, F.lit(0)), one_pass)
+    def one_series(state: Column, first: Column) -> Column:
+        series = F.aggregate(F.sequence(first, 2 * first), state, one_pass)
+        return F.when(state["passes"] == first, series).otherwise(state)
+
+    may_repeat = F.exists(entries, lambda entry: entry.contains(MASK))
+    series_starts = F.when(may_repeat, F.lit([2**power - 1 for power in range(31)])).otherwise(F.lit([0]))
+    return F.aggregate(series_starts, result(text, F.lit(0)), one_series)

@@ -82,7 +82,7 @@ def block_evasion_suspects(spark: SparkSession, data: Data) -> DataFrame:
     """The accounts that got a blocked user's text through to the receiver who blocks that user.
 
     Copies of a message fare alike until the receiver's next block event or original, so they are merged before they
-    meet the originals. A flood of copies then costs no more than a single message.
+    meet the originals.
     """
     logs = ChatLogs(spark, data)
     blocks, events, messages = logs.block_history(), as_message_pairs(logs.parsed(BLOCK)), _telling_messages(logs)

@@ -12,9 +12,10 @@ from hushgate.learning.abuse import abuse_classifier
 from hushgate.learning.recommendations import recommend_blocks, suggest_blocks
 from hushgate.learning.risk import block_risk, first_contacts
 from hushgate.learning.segments import sender_segments
-from hushgate.learning.word_meanings import related_words
+from hushgate.learning.word_meanings import MIN_USES, nearest_unlisted, related_words, word_vectors
 from hushgate.logs import ChatLogs
 from hushgate.sources.datasets import read_table
+from hushgate.sources.workspace import materialize
 from tests.support.comparing import ask, bag, tuples
 from tests.support.tables import frame, write_logs, write_tables
 
@@ -141,6 +142,17 @@ def test_a_word_used_like_a_banned_one_comes_first(spark, tmp_path):
     assert dict(tuples(nearest.select("entry", "token"))) == {"dimwit": "numpty", "pills": "tablets"}
 
 
+def test_related_words_recover_banned_words_that_were_held_out(spark, sample_data):
+    logs = ChatLogs(spark, sample_data("sf0.01"))
+    shown, held_out = (logs.word_list().where(F.pmod(F.hash("entry"), F.lit(2)) == half) for half in (0, 1))
+    hidden = {row["entry"] for row in held_out.collect()}
+    vectors = materialize(word_vectors(logs.texts()))
+    vocabulary = {word for (word,) in tuples(vectors.where(F.col("uses") >= MIN_USES).select("word"))}
+    suggested = [row["token"] for row in nearest_unlisted(vectors, shown, 5).collect()]
+    by_chance = len(suggested) * len(vocabulary & hidden) / len(vocabulary)
+    assert sum(token in hidden for token in suggested) > 2 * by_chance
+
+
 @pytest.mark.parametrize("job", [abuse_classifier, block_risk, sender_segments, recommend_blocks, related_words])
 def test_empty_logs_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).isEmpty()

@@ -103,6 +103,11 @@ def test_passes_repeat_for_as_long_as_they_change_the_text(spark):
     assert tuples(stable) == [("*" * 17, 5), ("*", 1), ("", 0), ("clean", 0)]
 
 
+def test_repeated_passes_cope_with_a_very_long_text(spark):
+    filler = "ok " * 700_000
+    assert tuples(with_stable_mask(*tables(spark, [f"{filler}a z a"], ["z", "a * a"]))) == [(f"{filler}*****", 2)]
+
+
 def test_a_ban_holds_from_its_own_seq_until_it_is_lifted(either_spark):
     events = [(2, "spam", True), (4, "spam", False), (6, "spam", True)]
     words = frame(either_spark, "seq bigint, entry string, active boolean", events)
