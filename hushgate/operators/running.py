@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hushgate import limits
+from hushgate.session import shuffle_partitions
 from hushgate.sources.workspace import materialize
 
 # An aggregate that can combine its own results (sum, min or max), and the value that it runs over.
@@ -42,7 +43,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
 
 def _slice_cuts(rows: DataFrame, column: str) -> list[float]:
     spark = rows.sparkSession
-    most = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     slices = min(math.ceil(rows.count() / limits.ROWS_PER_SLICE.of(spark)), most)
     if slices < 2:
         return []

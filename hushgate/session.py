@@ -1,9 +1,13 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # The jobs give the same results without these settings. A value set by the cluster or the caller wins.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +17,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# Stream state lives on the executors' disks rather than their heaps, unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit."""
@@ -24,7 +37,35 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def with_recommended_settings(spark: SparkSession) -> SparkSession:
     """Fill in the recommended settings that the session leaves unset, and return it."""
-    for setting, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    _fill_in(spark, RECOMMENDED_SETTINGS)
     return spark
+
+
+@contextmanager
+def stream_state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings for stream state for as long as it takes a starting query to copy them."""
+    # Every partition has its own state store and none is ever merged, so Spark's default of 200 swamps one machine.
+    partitions = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    filled = _fill_in(spark, STATE_SETTINGS | partitions)
+    try:
+        yield
+    finally:
+        for setting in filled:
+            spark.conf.unset(setting)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [setting for setting in settings if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, settings[setting])
+    return unset

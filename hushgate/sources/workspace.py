@@ -1,6 +1,5 @@
 """Intermediate tables in the shared folder named by `spark.checkpoint.dir`, where they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from hushgate.session import is_local
 from hushgate.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hushgate-"))
     return context.getCheckpointDir()

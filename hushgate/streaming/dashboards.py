@@ -77,7 +77,10 @@ def _half_hours(judged: DataFrame) -> DataFrame:
 
 
 def _session_changes(stretches: DataFrame) -> DataFrame:
-    """An upsert for each session with new messages, and a delete for each stored one that it swallowed."""
+    """An upsert for each session with new messages, and a delete for each stored one that it swallowed.
+
+    A session's first stretch stands for it. On a tie the stored one goes first, so no key is both kept and deleted.
+    """
     earlier = Window.partitionBy(*_USERS).orderBy("started_at", "is_new").rowsBetween(Window.unboundedPreceding, -1)
     silence = micros_between(F.max("ended_at").over(earlier), F.col("started_at"))
     marked = stretches.withColumn("opens", F.coalesce(silence > SESSION_GAP_SECONDS * MICROS_PER_SECOND, F.lit(True)))

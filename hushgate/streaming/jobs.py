@@ -3,8 +3,7 @@
 import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hushgate.concurrency import run_together
 from hushgate.formats import ALL_FORMATS, BLOCK, RULE_FORMATS, RecordFormat, RuleFormat
 from hushgate.operators.verdicts import judge
+from hushgate.session import stream_state_settings
 from hushgate.sources.datasets import OutputFolder
 from hushgate.sources.schemas import REJECT_SCHEMA
 from hushgate.sources.tables import BatchTable
@@ -23,31 +23,9 @@ from hushgate.streaming.rule_store import RuleStore
 
 logger = logging.getLogger(__name__)
 
-# Stream state lives on the executors' disks rather than their heaps, unless the session says otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _POLL_SECONDS = 0.1
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings for as long as it takes a starting query to copy them."""
-    unset = [setting for setting in STATE_SETTINGS if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, STATE_SETTINGS[setting])
-    try:
-        yield
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)
-
-
 class LiveJob(ABC):
     """A streaming query over the topics in `formats`.
 
@@ -80,7 +58,7 @@ class LiveJob(ABC):
         self.output.reserve(checkpoint, type(self).__name__, source.topic_names(self.formats))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(source.stream(self.spark, self.formats, self.progress), source).trigger(**trigger)
-        with _state_settings(self.spark):
+        with stream_state_settings(self.spark):
             return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, source: Input) -> None:
