@@ -63,12 +63,13 @@ def _degrees(edges: DataFrame) -> DataFrame:
 def _messenger(edges: DataFrame) -> Iterator[Callable[[DataFrame, Column], DataFrame]]:
     """A function that sends a value from nodes, given with their `degree`, to all their neighbours.
 
-    The edges are shuffled once, into adjacency lists of bounded length. A hub has many lists in many partitions.
+    The edges stay in place between calls, as adjacency lists of bounded length. A hub's lists lie in many partitions.
     """
     list_count = F.ceil(F.col("degree") / limits.NEIGHBOURS_PER_LIST.of(edges.sparkSession))
     with_degree = lookup(edges, _degrees(edges), ["node"], "inner")
     dealt = with_degree.withColumn("list", F.pmod(F.xxhash64("neighbour"), list_count))
-    lists = dealt.groupBy("node", "list").agg(F.collect_list("neighbour").alias("neighbours")).persist()
+    lists = dealt.groupBy("node", "list").agg(F.collect_list("neighbour").alias("neighbours"))
+    lists = lists.sortWithinPartitions("node", "list").persist()
 
     def send(nodes: DataFrame, value: Column) -> DataFrame:
         own_lists = F.explode(F.sequence(F.lit(0), list_count - 1)).alias("list")
