@@ -39,6 +39,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def to_list(strings: pa.Array) -> list:
+    """Strings or bytes as Python objects, many times faster than `to_pylist` makes them."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def lists_by_owner(owners: np.ndarray, values: pa.Array | np.ndarray, owner_count: int) -> pa.ListArray:
     """One list of values for each owner. `owners` must be ascending."""
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=owner_count)).astype(np.int32), values)

@@ -4,12 +4,14 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hushgate.llm.arrays import offsets_of, ranges
+from hushgate.llm.arrays import offsets_of, ranges, to_list
 
 # Bytes that start a character which is certainly no white space. 0xC2 and 0xE1 to 0xE3 can start a Unicode space.
 _STARTS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_ENDS_WORD = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _WORDS_PER_CALL = 256
 
 
@@ -26,7 +28,7 @@ def read_tokenizer(path: str) -> str:
 
 
 class WordwiseTokenizer:
-    """Byte-level BPE never merges across the space before a word, so texts can be cut there and put together again."""
+    """Byte-level BPE never merges across the edges of a word, so texts can be cut there and put together again."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -51,22 +53,25 @@ class WordwiseTokenizer:
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, end to end, and where those of each word start."""
-        parts, word_bytes = [], []
+        parts, spelled = [], words.cast(pa.large_string())
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL].to_pylist()]
+            some = to_list(spelled[start : start + _WORDS_PER_CALL])
             (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
             parts.append(np.array(encoding.ids, "<u4"))
-            word_bytes += [len(word.encode()) for word in some]
         ids = np.concatenate(parts)
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(np.array(word_bytes)))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(words).to_numpy()))
 
 
 def _cut_before_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The texts in parts that start at the space before a word, and the first part of each text."""
+    """The texts cut at the space before a word and the stop after one, and the first part of each text."""
+    texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
     content = np.frombuffer(b"".join(texts), np.uint8)
     text_starts = offsets_of(np.array([len(text) for text in texts]))
     opens = np.zeros(len(content) + 1, bool)
-    opens[: max(len(content) - 1, 0)] = (content[:-1] == ord(" ")) & _STARTS_WORD[content[1:]]
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    stops = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+    opens[spaces[_STARTS_WORD[content[spaces + 1]]]] = True
+    opens[stops[_ENDS_WORD[content[stops - 1]]]] = True
     opens[text_starts] = True
     # An empty last part keeps the list from being empty.
     cuts = np.append(np.flatnonzero(opens), len(content))
