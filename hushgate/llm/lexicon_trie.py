@@ -1,7 +1,7 @@
 """Looking up many words at once in a lexicon, allowing for misspellings.
 
 Each word's Levenshtein automaton is intersected with the trie of the lexicon, so only the branches that can still
-match are walked. See Schulz and Mihov, "Fast String Correction with Levenshtein Automata" (2002).
+match are walked. See Mihov and Schulz, "Fast Approximate Search in Large Dictionaries" (2004).
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,30 @@ _END = 0
 
 
 class LexiconTrie:
-    """The distinct terms of a lexicon, as a table of transitions by node and letter."""
+    """The distinct terms of a lexicon, spelled forwards in one trie and backwards in another.
+
+    An edit near the root opens every branch. But one half of a word holds at most half of the edits, so each walk
+    allows no more than that in the half that it reads first.
+    """
+
+    def __init__(self, terms: Sequence[str]):
+        self._forward, self._backward = _Trie(terms), _Trie([term[::-1] for term in terms])
+
+    def matches(self, words: Sequence[str], max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word, the term and the distance of each pair within `max_edits` edits, ordered by word and term.
+
+        An edit inserts, deletes or replaces a character, or swaps two neighbours.
+        """
+        codes = np.frombuffer(" ".join(words).encode("utf-32-le"), "<u4")
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        backward = self._backward.walk(codes[::-1], lengths[::-1], max_edits)
+        backward[:, 0] = len(words) - 1 - backward[:, 0]
+        pairs = np.unique(np.concatenate((self._forward.walk(codes, lengths, max_edits), backward)), axis=0)
+        return tuple(pairs[starts_run(pairs[:, 0]) | starts_run(pairs[:, 1])].T)
+
+
+class _Trie:
+    """Terms as a table of transitions by node and letter."""
 
     def __init__(self, terms: Sequence[str]):
         self._alphabet = np.array(sorted({ord(character) for term in terms for character in term}), np.uint32)
@@ -35,32 +58,33 @@ class LexiconTrie:
         self._term_at = np.full(len(self._next), -1)
         self._term_at[term_nodes] = np.arange(len(terms))
 
-    def matches(self, words: Sequence[str], max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The word, the term and the distance of each pair within `max_edits` edits, ordered by word and term.
+    def walk(self, codes: np.ndarray, lengths: np.ndarray, max_edits: int) -> np.ndarray:
+        """Rows of word, term and edits, for words that are given as code points with one more between each two.
 
-        An edit inserts, deletes or replaces a character, or swaps two neighbours. A state of the intersection is a
-        place in a word, a node of the trie and the edits used so far. All states with as many edits move together.
+        A state of the intersection is a place in a word, a node of the trie and the edits used so far. All states
+        with as many edits move together.
         """
-        letters, starts = self._letters(words)
-        places, nodes, found = starts[:-1], np.full(len(words), _ROOT, np.int32), []
+        starts = offsets_of(lengths + 1)
+        letters = self._letters(codes, starts)
+        middles = np.repeat(starts[:-1] + (lengths - 1) // 2, lengths + 1)
+        places, nodes, found = starts[:-1], np.full(len(lengths), _ROOT, np.int32), []
         for edits in range(max_edits + 1):
             places, nodes = self._follow(letters, places, nodes)
             accepted = np.flatnonzero((letters[places] == _END) & (self._term_at[nodes] >= 0))
             owners = np.searchsorted(starts, places[accepted], side="right") - 1
             found.append(np.column_stack((owners, self._term_at[nodes[accepted]], np.full(len(accepted), edits))))
             if edits < max_edits:
-                places, nodes = self._edit(letters, places, nodes)
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return tuple(pairs[starts_run(pairs[:, 0]) | starts_run(pairs[:, 1])].T)
+                allowed = np.flatnonzero((places >= middles[places]) | (edits < max_edits // 2))
+                places, nodes = self._edit(letters, places[allowed], nodes[allowed])
+        return np.concatenate(found)
 
-    def _letters(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The words in the trie's alphabet, each followed by an end, and where they start."""
-        codes = np.frombuffer(" ".join([*words, " "]).encode("utf-32-le"), "<u4")
-        table = np.full(max(codes.max(), self._alphabet.max(initial=0)) + 1, len(self._alphabet) + 1, np.int32)
+    def _letters(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The words in the trie's alphabet, each followed by an end."""
+        table = np.full(max(codes.max(initial=0), self._alphabet.max(initial=0)) + 1, len(self._alphabet) + 1, np.int32)
         table[self._alphabet] = np.arange(len(self._alphabet)) + _END + 1
-        letters, starts = table[codes], offsets_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        letters = np.append(table[codes], np.int32(_END))
         letters[starts[1:] - 1] = _END
-        return letters, starts
+        return letters
 
     def _step(self, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
         return self._next.take(nodes.astype(np.int64) * self._next.shape[1] + letters)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushgate.llm.arrays import lists_by_owner, starts_run, structs
+from hushgate.llm.arrays import lists_by_owner, starts_run, structs, to_list
 from hushgate.llm.frames import labelled_sample, map_texts, text_chunks, with_fields
 from hushgate.llm.lexicon_trie import LexiconTrie
 from hushgate.llm.words import ALPHANUMERIC, Words
@@ -31,7 +31,7 @@ QUOTATION_MARKS = '"“”„«»'
 _PER_EDIT, _QUOTED, _REPORTED, _ADDRESSED = 0.8, 0.2, 0.3, 1.5
 _SHORTEST_MISSPELLABLE = 5
 _LEAST_PRECISION = 0.6
-_WORDS_PER_WALK = 2048
+_WORDS_PER_WALK = 8192
 _CHUNK_BYTES = 8 << 20
 
 # The kinds of hit are seed terms, learned terms, and misspelled learned terms. Each kind gives two features: its
@@ -57,7 +57,7 @@ class Lexicon:
         words = _words(texts)
         numbers, vocabulary = words.numbered()
         spellings = _spellings(vocabulary)
-        terms, edits = self._best_terms(spellings.to_pylist())
+        terms, edits = self._best_terms(to_list(spellings))
         hits = np.flatnonzero((terms >= 0)[numbers])
         terms, edits, owners = terms[numbers[hits]], edits[numbers[hits]], words.owners[hits]
         context = self._context(words, numbers, spellings, hits)
@@ -112,7 +112,7 @@ def _words(texts: list[bytes]) -> Words:
 
 def _spellings(vocabulary: pa.Array) -> pa.Array:
     """The words lower-cased in every script. Bytes that are no UTF-8 become replacement characters."""
-    joined = b" ".join([b"", *vocabulary.to_pylist()])
+    joined = b" ".join([b"", *to_list(vocabulary)])
     return pa.array(joined.decode(errors="replace").lower().split(" ")[1:], pa.string())
 
 
@@ -194,7 +194,7 @@ def _terms_and_harmless_words(counts: DataFrame, max_terms: int, max_harmless: i
     terms = telling.orderBy(~is_seed, F.desc("weight"), "word").limit(len(SEED_TERMS) + max_terms)
     harmless = counts.where("clean > toxic").orderBy(F.desc("clean"), "word").limit(max_harmless).select("word")
     weights = dict.fromkeys(SEED_TERMS, 4 / 5) | dict(terms.select("word", "weight").collect())
-    return weights, harmless.toArrow()["word"].to_pylist()
+    return weights, to_list(harmless.toArrow()["word"])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
