@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hushgate.llm.arrays import find, lists_by_owner, offsets_of, scramble, structs
 from hushgate.llm.frames import map_texts, text_chunks
-from hushgate.llm.log_bilinear import LogBilinear, Trainer
+from hushgate.llm.log_bilinear import LogBilinear, Probabilities, Trainer
 from hushgate.llm.words import NON_SPACE, Words
 from hushgate.sources.workspace import materialize
 
@@ -26,7 +26,6 @@ from hushgate.sources.workspace import materialize
 END_TOKEN = 0
 
 _ENDINGS = 128
-_SCORING_BYTES = 4 << 20
 _PARTIAL_SCORES = "n_tokens bigint, n_known bigint, log_counts double, log_rest double, rare array<bigint>"
 
 
@@ -145,8 +144,8 @@ def score_texts(documents: DataFrame, model: LanguageModel, broadcast_tokens: in
     """
     common = F.col("count") >= model.total / broadcast_tokens
     table = model.counts.where(common).select("token", "count").toArrow().sort_by("token")
-    scorer = _Scorer(model.network, model.shortlist, model.masses, *(column.to_numpy() for column in table.columns))
-    scored = documents.select("doc_id", map_texts("text", scorer.score, _PARTIAL_SCORES, _SCORING_BYTES).alias("part"))
+    scorer = _Scorer(model, table["token"].to_numpy(), table["count"].to_numpy())
+    scored = documents.select("doc_id", map_texts("text", scorer.score, _PARTIAL_SCORES).alias("part"))
     partial = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "part.*"))
 
     rare = partial.select("row", F.explode("rare").alias("token")).join(model.counts.where(~common), "token")
@@ -161,22 +160,20 @@ def score_texts(documents: DataFrame, model: LanguageModel, broadcast_tokens: in
     )
 
 
-@dataclass(frozen=True)
 class _Scorer:
     """The part of a model that fits a task."""
 
-    network: LogBilinear
-    shortlist: np.ndarray
-    masses: np.ndarray
-    common_tokens: np.ndarray
-    common_counts: np.ndarray
+    def __init__(self, model: LanguageModel, common_tokens: np.ndarray, common_counts: np.ndarray):
+        self._probabilities, self._context = Probabilities(model.network), model.network.context
+        self._shortlist, self._log_masses = model.shortlist, np.log10(model.masses)
+        self._common_tokens, self._common_counts = common_tokens, np.append(common_counts, 0)
 
     def score(self, texts: list[bytes]) -> pa.Array:
         """All of each text's score but the terms log10(count + 1) of its rare tokens, and those tokens."""
         tokens = Tokens(texts)
-        contexts, symbols = tokens.examples(self.shortlist, self.network.context)
-        log_rest = self.network.log_probabilities(contexts, symbols) / math.log(10) - np.log10(self.masses)[symbols]
-        counts = np.append(self.common_counts, 0)[find(self.common_tokens, tokens.distinct)]
+        contexts, symbols = tokens.examples(self._shortlist, self._context)
+        log_rest = self._probabilities.logarithms(contexts, symbols) / math.log(10) - self._log_masses[symbols]
+        counts = self._common_counts[find(self._common_tokens, tokens.distinct)]
         rare = np.flatnonzero((counts == 0)[tokens.indices])
         starts = offsets_of(tokens.counts)[:-1]
         owners = np.repeat(np.arange(len(texts)), tokens.counts)[rare]

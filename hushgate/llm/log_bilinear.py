@@ -4,13 +4,17 @@ The symbols before a place predict a vector, and a symbol's score is the product
 bias. See Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models" (2012).
 """
 
+from functools import cached_property
+
 import numpy as np
+import pyarrow as pa
 
 _STEP_TOKENS = 2048
 # So many tokens share one draw of noise, which turns its scores into matrix products.
 _TOKENS_PER_DRAW = 32
 _NOISE_SAMPLES = 8
-_CONTEXTS_PER_PRODUCT = 256
+_CONTEXTS_PER_PRODUCT = 128
+_REMEMBERED_CONTEXTS = 1 << 20
 
 
 class LogBilinear:
@@ -20,14 +24,13 @@ class LogBilinear:
         """Start close to the unigram model with the given positive `shares`, which are also the noise."""
         self.shares, self.context, self.dimensions = shares, context, dimensions
         self._shapes = [(len(shares), dimensions), (context * dimensions, dimensions), (len(shares), dimensions + 1)]
-        size = sum(rows * columns for rows, columns in self._shapes)
-        self.weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
+        self._edges = np.cumsum([0, *(rows * columns for rows, columns in self._shapes)]).tolist()
+        self.weights = np.random.default_rng(seed).normal(0, 0.1, self._edges[-1]).astype(np.float32)
         self.parts(self.weights)[-1][:, -1] = 0
 
     def parts(self, flat: np.ndarray) -> list[np.ndarray]:
         """The vectors of symbols as context, the matrices of the places, and the vectors and biases of targets."""
-        ends = np.cumsum([rows * columns for rows, columns in self._shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), self._shapes, strict=True)]
+        return [flat[start:end].reshape(shape) for start, end, shape in zip(self._edges, self._edges[1:], self._shapes)]
 
     def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For rows of symbols: their vectors side by side, and the vector that they predict, with a 1 for the bias."""
@@ -37,21 +40,42 @@ class LogBilinear:
         predicted[:, :-1] = embedded @ places
         return embedded, predicted
 
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability, normalised over all symbols once for each context."""
-        outputs, log_shares = self.parts(self.weights)[-1], np.log(self.shares)
-        sides = (len(self.shares),) * self.context
-        codes, context_of = np.unique(np.ravel_multi_index(contexts.T, sides), return_inverse=True)
-        _, predicted = self.predict(np.column_stack(np.unravel_index(codes, sides)))
-        shares, log_totals = self.shares.astype(np.float32), np.empty(len(codes))
-        for start in range(0, len(codes), _CONTEXTS_PER_PRODUCT):
-            rows = slice(start, start + _CONTEXTS_PER_PRODUCT)
-            scores = outputs @ predicted[rows].T
-            peaks = scores.max(axis=0)
-            scores -= peaks
-            log_totals[rows] = peaks + np.log(shares @ np.exp(scores, out=scores))
+
+class Probabilities:
+    """The exactly normalised probabilities of a trained model. It remembers the normalisers of recent contexts."""
+
+    def __init__(self, model: LogBilinear):
+        self._model = model
+
+    @cached_property
+    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.full(_REMEMBERED_CONTEXTS, -1), np.zeros(_REMEMBERED_CONTEXTS)
+
+    def logarithms(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each target's probability after its row of `contexts`."""
+        model, (known_codes, known_totals) = self._model, self._memory
+        sides = (len(model.shares),) * model.context
+        encoded = pa.array(np.ravel_multi_index(contexts.T, sides)).dictionary_encode()
+        codes, context_of = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        _, predicted = model.predict(np.column_stack(np.unravel_index(codes, sides)))
+
+        slots = codes % _REMEMBERED_CONTEXTS
+        log_totals, new = known_totals[slots], np.flatnonzero(known_codes[slots] != codes)
+        for start in range(0, len(new), _CONTEXTS_PER_PRODUCT):
+            some = new[start : start + _CONTEXTS_PER_PRODUCT]
+            log_totals[some] = self._log_totals(predicted[some])
+        _, stored = np.unique(slots[new], return_index=True)
+        known_codes[slots[new[stored]]], known_totals[slots[new[stored]]] = codes[new[stored]], log_totals[new[stored]]
+
+        outputs = model.parts(model.weights)[-1]
         scores = np.einsum("td,td->t", predicted.take(context_of, axis=0), outputs.take(targets, axis=0))
-        return scores + log_shares[targets] - log_totals[context_of]
+        return scores + np.log(model.shares)[targets] - log_totals[context_of]
+
+    def _log_totals(self, predicted: np.ndarray) -> np.ndarray:
+        scores = self._model.parts(self._model.weights)[-1] @ predicted.T
+        peaks = scores.max(axis=0)
+        scores -= peaks
+        return peaks + np.log(self._model.shares.astype(np.float32) @ np.exp(scores, out=scores))
 
 
 class Trainer:
