@@ -2,22 +2,25 @@
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hushgate.operators.joins import lookup, thin_out
+from hushgate.sources.workspace import scratch_scope
 
 # Texts are worked on in chunks of about this size, which bounds a task's arrays and keeps them in the CPU's cache.
 CHUNK_BYTES = 1 << 20
 
 _ROWS_PER_BATCH = 10_000
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
@@ -45,7 +48,7 @@ def map_texts(
     return F.arrow_udf(over_chunks, result_type).asNondeterministic()(text)
 
 
-def map_groups(rows: DataFrame, key: str, order: str, compute: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, key: str, order: str, compute: Callable[..., Iterable], schema: str) -> DataFrame:
     """The rows that `compute` makes of each group, from its key and one tuple for each other column.
 
     For very many small groups this is much faster than `applyInArrow`. Every group must fit in memory.
@@ -68,6 +71,21 @@ def map_groups(rows: DataFrame, key: str, order: str, compute: Callable[..., Ite
     return key_first.repartition(key).sortWithinPartitions(key, order).mapInArrow(over_groups, schema)
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """A block of steps that each end in a scratch table, which lasts until the block ends.
+
+    Once a table is written, nothing needs the shuffles that led to it. So Spark frees them then and there.
+    """
+    setting = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope():
+            yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, setting)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -6,20 +6,24 @@ Similarity Joins with Bitwise Operations" (2020). None of them loses a match.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hushgate.llm.frames import document_key, exact_share, unused_name
+from hushgate.llm.frames import document_key, exact_share, intermediate_tables, unused_name
 from hushgate.operators.joins import lookup, thin_out
-from hushgate.sources.workspace import IterationTable, ScratchFolder, materialize, scratch_scope
+from hushgate.sources.workspace import IterationTable, ScratchFolder, materialize
 
 # A token is a word's hash under a byte that grows with the word's frequency, so sorting puts rare words first.
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
 _SLOTS_PER_PAGE = 256
 
+# A set with more words than this would fill a bitmap of 64 bits, and gets one of 128.
+_WORDS_PER_NARROW_BITMAP = 56
+
 # Partners per token that a line is first compared with, and the factor by which that grows while it has no match.
 _FIRST_PARTNERS, _MORE_PARTNERS = 16, 64
 
@@ -43,7 +47,7 @@ def remove_similar_lines(
     share = exact_share(threshold)
     texts = documents.select(document_key().alias("document"), "text")
     result = ScratchFolder(documents.sparkSession)
-    with scratch_scope():
+    with intermediate_tables(documents.sparkSession):
         sets = materialize(_distinct_sets(texts, _frequency_levels(texts, frequency_bits), share))
         matched = _matched_sets(texts, sets, _screened_postings(sets, share, hot_token_lines), share)
         survivors = sets.join(matched, "set_id", "left_anti").select("origin.*")
@@ -72,16 +76,22 @@ def _frequency_levels(texts: DataFrame, bits: int) -> bytes:
 
 
 def _distinct_sets(texts: DataFrame, levels: bytes, share: Fraction) -> DataFrame:
-    """One row for each set of words: where it first occurs, its size, its bitmap and its rarest tokens."""
+    """One row for each set of words: where it first occurs, its size, its rarest tokens and its bitmap.
+
+    Each word flips one bit of the `bitmap`. Large sets also have the bitmap of a fixed `half` of all words.
+    """
 
     def token(word_hash: Column) -> Column:
         slot = word_hash.bitwiseAND(len(levels) - 1).cast("int")
         level = F.ascii(F.substring(F.lit(levels), slot + 1, 1).cast("string")).cast("long")
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
-    def flip_bit(bitmap: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-        return bitmap.bitwiseXOR(bit)
+    def bitmap(bit_of: Callable[[Column], Column]) -> Column:
+        def flip(bits: Column, token: Column) -> Column:
+            place = token.bitwiseAND(63).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token).cast("long"), place))
+
+        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
@@ -93,43 +103,46 @@ def _distinct_sets(texts: DataFrame, levels: bytes, share: Fraction) -> DataFram
     sets = tokenized.groupBy(
         F.xxhash64("tokens").alias("digest"),
         size.alias("size"),
-        F.aggregate("tokens", F.lit(0).cast("long"), flip_bit).alias("bitmap"),
+        bitmap(lambda _: F.lit(1)).alias("bitmap"),
+        F.when(size > _WORDS_PER_NARROW_BITMAP, bitmap(lambda token: F.getbit(token, F.lit(6)))).alias("half"),
         F.slice("tokens", 1, (may_miss + 1).cast("int")).alias("prefix"),
     ).agg(F.min("origin").alias("origin"))
     return sets.drop("digest").withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _other(rows: DataFrame) -> DataFrame:
-    """The rows as the other side of a join on `token`."""
-    return rows.withColumnsRenamed({column: f"other_{column}" for column in rows.columns if column != "token"})
+def _both(column: str) -> tuple[Column, Column]:
+    """A column on the two sides of a join, which are named `own` and `other`."""
+    return F.col(f"own.{column}"), F.col(f"other.{column}")
 
 
-def _enough(overlap: Column, share: Fraction) -> Column:
+def _enough(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
     """Whether two sets with so many words in common are similar."""
-    return overlap * (share.numerator + share.denominator) >= (F.col("size") + F.col("other_size")) * share.numerator
+    return overlap * (share.numerator + share.denominator) >= both_sizes * share.numerator
 
 
-def _may_match(share: Fraction) -> Column:
-    """The filters that two similar sets pass at the rarest token that they share."""
-    sizes = F.col("size"), F.col("other_size")
-    by_length = F.least(*sizes) * share.denominator >= F.greatest(*sizes) * share.numerator
-    by_position = _enough(F.least("remaining", "other_remaining"), share)
-    differing = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap")))
-    by_bitmap = _enough(F.shiftright(sizes[0] + sizes[1] - differing, 1), share)
-    return by_bitmap & by_length & by_position
+def _filtered_join(own: DataFrame, other: DataFrame, share: Fraction, condition: Column, how: str) -> DataFrame:
+    """Join postings on their token, with the filters that two similar sets pass at the rarest one that they share."""
+    size, other_size = _both("size")
+    by_length = F.least(size, other_size) * share.denominator >= F.greatest(size, other_size) * share.numerator
+    by_position = _enough(F.least(*_both("remaining")), size + other_size, share)
+    whole, half = (F.zeroifnull(Column.bitwiseXOR(*_both(bitmap))) for bitmap in ("bitmap", "half"))
+    differing = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
+    by_bitmap = _enough(F.shiftright(size + other_size - differing, 1), size + other_size, share)
+    same_token = F.col("own.token") == F.col("other.token")
+    return own.alias("own").join(other.alias("other"), [same_token, by_length, by_position, by_bitmap, condition], how)
 
 
 def _screened_postings(sets: DataFrame, share: Fraction, hot_token_lines: int) -> DataFrame:
     """The prefix tokens at which a set may match another. Hot tokens are passed on without that test."""
     postings = sets.select("*", F.posexplode("prefix").alias("position", "token")).select(
-        "token", "set_id", "size", "bitmap", (F.col("size") - F.col("position")).alias("remaining")
+        "token", "set_id", "size", "bitmap", "half", (F.col("size") - F.col("position")).alias("remaining")
     )
     hot_level = int(math.log2(hot_token_lines) * _LEVELS_PER_DOUBLING)
     frequent = postings.where(F.col("token") >= hot_level << _HASH_BITS)
     hot = materialize(frequent.groupBy("token").count().where(F.col("count") > hot_token_lines).select("token"))
     usual = lookup(postings, hot, ["token"], "left_anti")
-    differs = F.col("set_id") != F.col("other_set_id")
-    screened = lookup(usual, _other(usual), ["token"], "left_semi", _may_match(share) & differs)
+    # Both sides are the same, so Spark shuffles the postings only once.
+    screened = _filtered_join(usual, usual, share, F.col("own.set_id") != F.col("other.set_id"), "left_semi")
     return screened.unionByName(lookup(frequent, hot, ["token"], "left_semi"))
 
 
@@ -150,9 +163,8 @@ def _matched_sets(texts: DataFrame, sets: DataFrame, postings: DataFrame, share:
     first, last = 0, 0
     while first <= partners.totals["last_turn"]:
         unsettled = postings.join(matched, "set_id", "left_anti")
-        due = _other(partners.rows.where(F.col("turn").between(first, last)))
-        earlier = F.col("other_origin") < F.col("origin")
-        candidates = lookup(unsettled, due, ["token"], "inner", _may_match(share) & earlier)
+        due = partners.rows.where(F.col("turn").between(first, last))
+        candidates = _filtered_join(unsettled, due, share, F.col("other.origin") < F.col("own.origin"), "inner")
         matched = matched.unionByName(materialize(_verified(candidates, words, share)))
         first, last = last + 1, max(last * _MORE_PARTNERS, _FIRST_PARTNERS)
     return matched
@@ -169,10 +181,12 @@ def _words_of_sets(texts: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, words: DataFrame, share: Fraction) -> DataFrame:
-    pairs = candidates.select("set_id", "size", "other_set_id", "other_size").distinct()
-    compared = lookup(lookup(pairs, words, ["set_id"], "inner"), _other(words), ["other_set_id"], "inner")
+    pairs = candidates.select(*_both("set_id")).toDF("set_id", "other_id").distinct()
+    with_own = lookup(pairs, words, ["set_id"], "inner")
+    compared = lookup(with_own, words.toDF("other_id", "other_words"), ["other_id"], "inner")
     overlap = F.size(F.array_intersect("words", "other_words")).cast("long")
-    return compared.where(_enough(overlap, share)).select("set_id").distinct()
+    similar = _enough(overlap, F.size("words").cast("long") + F.size("other_words"), share)
+    return compared.where(similar).select("set_id").distinct()
 
 
 def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
