@@ -53,7 +53,8 @@ class IsolationForest:
         lengths, not_isolated = np.zeros(node.shape), np.ones(node.shape)
         for _ in range(self._height):
             lengths += not_isolated * self._steps[trees, node]
-            values, low, high = points[rows, self._feature[trees, node]], self._low[trees, node], self._high[trees, node]
+            values = points[rows, self._feature[trees, node]]
+            low, high = self._low[trees, node], self._high[trees, node]
             gap = np.abs(values - np.clip(values, low, high))
             not_isolated *= 1 - gap / (high - low + gap)
             node = 2 * node + (values > self._split[trees, node])

@@ -37,7 +37,8 @@ class Tokens:
         encoded = pa.array(np.insert(words.hashes.view(np.int64), words.offsets[1:], END_TOKEN)).dictionary_encode()
         self.indices, self.distinct = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
         self.counts = words.counts + 1
-        last_bytes = words.bytes[np.maximum(words.ends - 2, words.starts)] * np.uint16(256) + words.bytes[words.ends - 1]
+        last_but_one = words.bytes[np.maximum(words.ends - 2, words.starts)]
+        last_bytes = last_but_one * np.uint16(256) + words.bytes[words.ends - 1]
         endings = np.empty(len(self.distinct), np.uint64)
         endings[self.indices] = np.insert(last_bytes, words.offsets[1:], 0)
         self.endings = (scramble(endings) % _ENDINGS).astype(np.int32)

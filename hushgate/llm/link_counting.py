@@ -54,7 +54,8 @@ def _similar(common: Column | np.ndarray, both_sizes: Column | np.ndarray, share
 
 def _meetings(placed: DataFrame) -> DataFrame:
     """A copy of each set for every pair of tiles that it takes part in. Two tiles of the core never meet."""
-    core, core_tiles, fringe_tiles, lot = F.col("core"), F.col("core_tiles"), F.col("fringe_tiles"), F.xxhash64("set_id")
+    core, core_tiles, fringe_tiles = map(F.col, ("core", "core_tiles", "fringe_tiles"))
+    lot = F.xxhash64("set_id")
     dealt = placed.where(fringe_tiles > 0).select(
         "*",
         F.when(core, fringe_tiles + F.pmod(lot, core_tiles)).otherwise(F.pmod(lot, fringe_tiles)).alias("tile"),

@@ -60,7 +60,7 @@ def fit_quality_model(
     points = np.array([row.features for row in examples]).reshape(len(examples), -1 if examples else 0)
     forest = IsolationForest(points, trees, points_per_tree, seed)
 
-    scored = with_label(documents, labels, lambda rows: _scored(rows, forest).select("doc_id", "base_failed", "anomaly"))
+    scored = with_label(documents, labels, lambda rows: _scored(rows, forest).drop("text"))
     steps = scored.where("not base_failed").groupBy(F.ceil(F.col("anomaly") * _THRESHOLD_STEPS).alias("step"), "label")
     counts = np.zeros((2, _THRESHOLD_STEPS + 1))
     for step, label, count in steps.count().collect():

@@ -205,7 +205,8 @@ def _logistic_weights(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The most probable weights under a unit normal prior, by Newton steps that are halved until they help."""
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * (points @ weights)).sum() + ((weights - _PRIOR_WEIGHTS) ** 2).sum() / 2
+        surprise = np.logaddexp(0, (1 - 2 * labels) * (points @ weights))
+        return surprise.sum() + ((weights - _PRIOR_WEIGHTS) ** 2).sum() / 2
 
     weights, step = _PRIOR_WEIGHTS, np.inf
     while np.abs(step).max() > 1e-6:
