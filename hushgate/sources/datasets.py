@@ -12,6 +12,8 @@ from hushgate.sources.workspace import ScratchFolder
 
 logger = logging.getLogger(__name__)
 
+_MOST_LOGGED_ROWS = 10
+
 # A folder that holds `<table>.parquet`, or a Parquet path or DataFrame for each table by name.
 Data = str | Mapping[str, str | DataFrame]
 
@@ -49,8 +51,9 @@ class OutputFolder:
         return f"{self.path}/{name}"
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store the rows in place of an earlier run's, and return them as read back."""
-        rows.write.parquet(files.vacated(self.spark, self.table(name)))
+        """Store the rows, and return them as read back. An earlier run's stay in place until all are written."""
+        with files.replacement(self.spark, self.table(name)) as draft:
+            rows.write.parquet(draft)
         return self.spark.read.schema(rows.schema).parquet(self.table(name))
 
     def reserve(self, progress: str, job: str, inputs: Sequence[str] = ()) -> None:
@@ -65,5 +68,6 @@ class OutputFolder:
             raise ValueError(f"{self.path} is reserved for {owner}, so {writer} needs an output of its own.")
 
     def report(self, name: str, figures: DataFrame) -> None:
-        """Store one row of figures about the run as a table, and log it."""
-        logger.info("%s: %s", name, self.write(name, figures).first().asDict())
+        """Store a few rows of figures about the run as a table, and log them."""
+        for row in self.write(name, figures).take(_MOST_LOGGED_ROWS):
+            logger.info("%s: %s", name, row.asDict())

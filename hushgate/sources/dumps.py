@@ -19,7 +19,8 @@ class Dump(NamedTuple):
 
 def write_dump(log: DataFrame, path: str) -> None:
     """Dump a log to a folder, in place of an earlier dump."""
-    log.select(*RECORD_COLUMNS).write.json(files.vacated(log.sparkSession, path), ignoreNullFields=False)
+    with files.replacement(log.sparkSession, path) as draft:
+        log.select(*RECORD_COLUMNS).write.json(draft, ignoreNullFields=False)
 
 
 def read_dump(spark: SparkSession, path: str) -> Dump:

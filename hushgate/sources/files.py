@@ -1,13 +1,17 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 # Spark's readers skip folders whose name starts with an underscore.
 SUPERSEDED_FOLDER = "_superseded"
+DRAFTS_FOLDER = "_drafts"
 
 
 def resolve(spark: SparkSession, path: str):
@@ -40,13 +44,31 @@ def vacated(spark: SparkSession, path: str) -> str:
     return path
 
 
+@contextmanager
+def replacement(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path to write to, which takes the place of `path` only if the block succeeds.
+
+    Until then, what is at `path` stays readable, also by the job that replaces it.
+    """
+    system, location = resolve(spark, path)
+    parent, _, name = system.makeQualified(location).toString().rpartition("/")
+    draft = f"{parent}/{DRAFTS_FOLDER}/{name}-{uuid.uuid4().hex}"
+    yield draft
+    vacated(spark, path)
+    if not system.rename(resolve(spark, draft)[1], location):
+        raise OSError(f"Could not move {draft} to {path}.")
+
+
 def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]:
     """The numbers of a folder's `<label>=<number>` children, ascending; none if the folder is missing."""
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName().partition("=") for status in system.listStatus(location))
-    return sorted(int(number) for name, _, number in names if name == label)
+    # The listing crosses over from the JVM as one string, not child by child.
+    apache = spark.sparkContext._jvm.org.apache
+    children = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = apache.commons.lang3.ArrayUtils.toString(children)
+    return sorted(map(int, re.findall(rf"/{label}=(-?\d+)[,}}]", listing)))
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
