@@ -12,19 +12,17 @@ from hushgate.logs import ChatLogs
 from hushgate.sources.datasets import Data, OutputFolder
 from hushgate.sources.workspace import materialize
 
-# Tokens are hashed into room that follows the number of examples, up to a fixed size for the model.
-FEATURES_PER_EXAMPLE = 16
-MOST_FEATURES = 2**18
+# Tokens are hashed into this many features, however few or many examples there are.
+FEATURES = 2**18
 
 
 def _with_tokens(messages: DataFrame) -> DataFrame:
     return messages.withColumn("tokens", F.array_distinct(tokens(F.col("text"))))
 
 
-def train_abuse_model(labelled: DataFrame, path: str) -> None:
+def train_abuse_model(labelled: DataFrame, path: str, features: int = FEATURES) -> None:
     """Learn a logistic regression on the tokens of `text` from rows with a boolean `label`, and save it."""
     examples = materialize(_with_tokens(labelled).select("tokens", "label"))
-    features = min(FEATURES_PER_EXAMPLE * 2 ** examples.count().bit_length(), MOST_FEATURES)
     encoders = [
         HashingTF(inputCol="tokens", outputCol="present", numFeatures=features, binary=True),
         Normalizer(inputCol="present", outputCol="features"),

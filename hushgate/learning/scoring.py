@@ -1,5 +1,6 @@
 """Training, saving and applying a model that gives the probability of a boolean `label`."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -12,9 +13,20 @@ from pyspark.sql import functions as F
 from hushgate.sources import files
 from hushgate.sources.datasets import OutputFolder
 
+logger = logging.getLogger(__name__)
+
 # The pull of the weights towards zero is shared among the examples, so it fades as they grow in number.
 WEIGHT_PENALTY = 0.5
-ITERATIONS = 30
+MOST_ITERATIONS = 100
+TOLERANCE = 1e-4
+
+
+def log_convergence(fit: str, iterations: int) -> None:
+    """Say whether a fit settled, or only ran out of iterations."""
+    if iterations < MOST_ITERATIONS:
+        logger.info("%s converged after %d iterations.", fit, iterations)
+    else:
+        logger.warning("%s had not converged after %d iterations.", fit, iterations)
 
 
 def train(encoders: Sequence[Transformer], examples: DataFrame, neutral: Sequence[Column], path: str) -> None:
@@ -25,9 +37,13 @@ def train(encoders: Sequence[Transformer], examples: DataFrame, neutral: Sequenc
     """
     prior = examples.sparkSession.range(2, numPartitions=1).select(*neutral, (F.col("id") == 1).alias("label"))
     rows = examples.select(*prior.columns).unionByName(prior)
-    regression = LogisticRegression(regParam=WEIGHT_PENALTY / rows.count(), standardization=False, maxIter=ITERATIONS)
+    regression = LogisticRegression(
+        regParam=WEIGHT_PENALTY / rows.count(), standardization=False, maxIter=MOST_ITERATIONS, tol=TOLERANCE
+    )
     model = Pipeline(stages=[*encoders, regression]).fit(rows.withColumn("label", F.col("label").cast("double")))
-    model.save(files.vacated(rows.sparkSession, path))
+    log_convergence("The logistic regression", model.stages[-1].summary.totalIterations)
+    with files.replacement(rows.sparkSession, path) as draft:
+        model.save(draft)
 
 
 def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hushgate.learning.scoring import MOST_ITERATIONS, log_convergence
 from hushgate.logs import ChatLogs
 from hushgate.operators.verdicts import BLOCKED, CENSORED, has_verdict
 from hushgate.sources.datasets import Data
@@ -30,5 +31,7 @@ def sender_segments(spark: SparkSession, data: Data) -> DataFrame:
     vectors = VectorAssembler(inputCols=profiles.drop("sender").columns, outputCol="profile").transform(profiles)
     scaled = StandardScaler(inputCol="profile", outputCol="features", withMean=True).fit(vectors).transform(vectors)
     # The default solver fails when there are fewer distinct profiles than segments.
-    model = KMeans(k=SEGMENTS, predictionCol="segment", solver="row", maxIter=100, tol=0.005, seed=1).fit(scaled)
+    clustering = KMeans(k=SEGMENTS, predictionCol="segment", solver="row", maxIter=MOST_ITERATIONS, tol=0.005, seed=1)
+    model = clustering.fit(scaled)
+    log_convergence("The clustering", model.summary.numIter)
     return model.transform(scaled).select(*profiles.columns, "segment")
