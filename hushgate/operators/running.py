@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hushgate import limits
 from hushgate.session import shuffle_partitions
-from hushgate.sources.workspace import materialize
+from hushgate.sources.workspace import IterationTable, materialize
 
 # An aggregate that can combine its own results (sum, min or max), and the value that it runs over.
 Running = tuple[Callable[[str], Column], Column]
@@ -20,8 +20,8 @@ _SLICES_PER_PARTITION = 4
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Running) -> DataFrame:
     """Add aggregates over the earlier rows of each row's key. They leave out the row itself and start as null.
 
-    The first `order` column must be a non-null number. A large table is cut at its quantiles, and each slice of a
-    key gets a window of its own that opens with one row summing up the key's earlier slices.
+    The first `order` column must be a non-null number. The rows of keys with too many for one task are cut at its
+    quantiles, and each slice of a key gets a window of its own that opens with one row summing up its earlier slices.
     """
     aggregates = {name: combine(name) for name, (combine, _) in totals.items()}
 
@@ -30,23 +30,26 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
         return table.withColumns({name: aggregate.over(earlier) for name, aggregate in aggregates.items()})
 
     values = rows.withColumns({name: value for name, (_, value) in totals.items()})
-    cuts = _slice_cuts(rows, order[0])
-    if not cuts:
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.count("*").alias("_rows"))
+    busy_keys = counts.where(F.col("_rows") > limits.ROWS_PER_SLICE.of(rows.sparkSession))
+    if busy_keys.isEmpty():
         return accumulate(values, keys, order)
 
-    sliced = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[0], outputCol="_slice").transform(values)
+    stored, is_busy = IterationTable(busy_keys, count=F.sum("_rows")), F.xxhash64(*keys) == F.col("_key_hash")
+    quiet, busy = (values.join(stored.rows, is_busy, how) for how in ("left_anti", "left_semi"))
+    cuts = _slice_cuts(busy, order[0], stored.totals["count"])
+    sliced = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[0], outputCol="_slice").transform(busy)
     per_slice = sliced.groupBy(*keys, "_slice").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     # Opening rows have no place in the order, so they sort first and are easy to take out again.
     opened = sliced.unionByName(accumulate(per_slice, keys, ["_slice"]), allowMissingColumns=True)
-    return accumulate(opened, [*keys, "_slice"], order).where(F.col(order[0]).isNotNull()).drop("_slice")
+    summed = accumulate(opened, [*keys, "_slice"], order).where(F.col(order[0]).isNotNull()).drop("_slice")
+    return accumulate(quiet, keys, order).unionByName(summed)
 
 
-def _slice_cuts(rows: DataFrame, column: str) -> list[float]:
+def _slice_cuts(rows: DataFrame, column: str, row_count: int) -> list[float]:
     spark = rows.sparkSession
     most = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    slices = min(math.ceil(rows.count() / limits.ROWS_PER_SLICE.of(spark)), most)
-    if slices < 2:
-        return []
+    slices = min(math.ceil(row_count / limits.ROWS_PER_SLICE.of(spark)), most)
     return sorted(set(rows.approxQuantile(column, [cut / slices for cut in range(1, slices)], 0.25 / slices)))
 
 
