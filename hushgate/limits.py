@@ -21,7 +21,7 @@ class Limit:
         return value
 
 
-# A word list within both bounds is shipped to every task; a larger one is joined.
+# A word list of so many rows is shipped to every task, but for its longer entries. The rest is joined.
 INLINE_WORD_ROWS = Limit("spark.hushgate.inlineWordRows", 20_000)
 INLINE_ENTRY_BYTES = Limit("spark.hushgate.inlineEntryBytes", 512)
 
@@ -37,3 +37,12 @@ NEIGHBOURS_PER_LIST = Limit("spark.hushgate.neighboursPerList", 10_000)
 
 # Eight-byte key hashes that may be broadcast to thin out the other side of a join.
 BROADCAST_KEYS = Limit("spark.hushgate.broadcastKeys", 2_000_000, least=0)
+
+# Pairs from which it pays to keep messages without a block out of the join, and the most whose Bloom filter, at two
+# bytes a pair, may be broadcast for that.
+BYPASS_FROM_PAIRS = Limit("spark.hushgate.bypassFromPairs", 200_000, least=0)
+BROADCAST_FILTER_KEYS = Limit("spark.hushgate.broadcastFilterKeys", 100_000_000, least=0)
+
+# Slots that a batch may ask a stored table for; with more, it scans the table. And the size of what a scan can skip.
+SLOTS_PER_SCAN = Limit("spark.hushgate.slotsPerScan", 5_000, least=0)
+ROW_GROUP_BYTES = Limit("spark.hushgate.rowGroupBytes", 512 * 1024)

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hushgate import limits
+from hushgate.operators.bloom import build_filter, with_filter_answer
 from hushgate.operators.joins import lookup
 from hushgate.operators.timeline import ON_ARRIVAL, AsOf, Timeline
+from hushgate.sources.workspace import materialize
 
 PAIR = ("receiver", "sender")
 
@@ -25,16 +28,27 @@ def with_blocked(messages: DataFrame, block_list: DataFrame) -> DataFrame:
     return lookup(messages, listed, PAIR).fillna({"blocked": False})
 
 
-class BlockHistory:
-    """The block changelog, ready to judge messages by the blocks in force when each arrived."""
+def split_by_concern(messages: DataFrame, blocks: DataFrame, pair_count: int) -> tuple[DataFrame, DataFrame | None]:
+    """The messages whose pair may be among the `pair_count` pairs of `blocks`, and the others, which need no join.
+
+    A broadcast Bloom filter tells them apart, at the price of a second scan. All are in the first part if the pairs
+    are so few that Spark will broadcast them anyway, or too many for such a filter.
+    """
+    spark = messages.sparkSession
+    if not limits.BYPASS_FROM_PAIRS.of(spark) < pair_count <= limits.BROADCAST_FILTER_KEYS.of(spark):
+        return messages, None
+    summary = materialize(build_filter(as_message_pairs(blocks), PAIR, pair_count))
+    asked = with_filter_answer(messages, F.broadcast(summary), PAIR, "_concerned")
+    return asked.where("_concerned").drop("_concerned"), asked.where("NOT _concerned").drop("_concerned")
 
-    def __init__(self, events: DataFrame, asof: AsOf = ON_ARRIVAL, earlier: DataFrame | None = None):
-        """`earlier` holds the few events per pair that are carried over from earlier batches."""
 
-        def decisions(blocks: DataFrame) -> DataFrame:
-            return as_message_pairs(blocks).select(*PAIR, *asof.columns, "blocked", F.col("seq").alias("rule_seq"))
+class BlockHistory:
+    """The block changelog, ready to judge messages by the blocks in force when each arrived."""
 
-        self._timeline = Timeline(decisions(events), PAIR, asof, None if earlier is None else decisions(earlier))
+    def __init__(self, events: DataFrame, asof: AsOf = ON_ARRIVAL):
+        decisions = as_message_pairs(events).select(*PAIR, *asof.columns, "blocked", F.col("seq").alias("rule_seq"))
+        self._timeline = Timeline(decisions, PAIR, asof)
+        self.pair_count = self._timeline.key_count
 
     def mark(self, messages: DataFrame) -> DataFrame:
         """Add `blocked` by the pair's last event at or before the message, and that event's seq as `rule_seq`."""

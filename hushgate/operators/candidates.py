@@ -17,6 +17,7 @@ from hushgate.functions.masking import MASK
 from hushgate.functions.text import LETTER_OR_DIGIT, fold_case, is_blank, lower_case
 from hushgate.operators.joins import lookup
 from hushgate.operators.timeline import AsOf, Timeline
+from hushgate.sources.workspace import materialize
 
 # The column that `with_candidates` adds.
 CANDIDATES = "_candidates"
@@ -26,30 +27,49 @@ _SYMBOL = rf"[^\s{MASK}]"
 _ANY_ANCHOR = rf"{_RUN}|{_SYMBOL}|\z"
 
 
-def with_candidates(
-    rows: DataFrame, words: DataFrame, asof: AsOf | None = None, text: str = "text", unicode_case: bool = False
-) -> DataFrame:
-    """Add a sorted array of banned entries that includes all those that can match the row's text.
+class WordIndex:
+    """A fixed list with a lower-cased `entry` column or, with `asof`, a changelog that also has `active`.
 
-    `words` is a fixed list with a lower-cased `entry` column or, with `asof`, a changelog that also has `active`.
-    A list of checked size travels with the plan and costs no shuffle; a larger one is joined.
+    A list of checked size travels with the plan and costs no shuffle. Entries that are very long or change very often
+    are joined apart from the others, and a list that is too large even without them is joined as a whole.
     """
-    normalize = fold_case if unicode_case else lower_case
-    anchored = words.where(~is_blank(F.col("entry"))).select(
-        "entry",
-        _anchor(normalize(F.col("entry"))).alias("_anchor"),
-        *([*asof.columns, "active"] if asof else []),
-    )
-    normalized = rows.withColumn("_normalized", normalize(F.col(text)))
-    small_list = _fetch_if_small(anchored)
-    if small_list is None:
-        found = _join_candidates(normalized, anchored, asof)
-    else:
-        found = normalized.withColumn(CANDIDATES, _inline_candidates(small_list, dict(anchored.dtypes), asof))
-
-    # Of the phrases that share an anchor, most are not in the text. One with an asterisk may be there after masking.
-    present = F.filter(CANDIDATES, lambda entry: entry.contains(MASK) | F.col("_normalized").contains(normalize(entry)))
-    return found.select(*rows.columns, F.coalesce(F.sort_array(present), F.array()).alias(CANDIDATES))
+
+    def __init__(self, words: DataFrame, asof: AsOf | None = None, unicode_case: bool = False):
+        self.unicode_case, self._asof = unicode_case, asof
+        self._normalize = fold_case if unicode_case else lower_case
+        anchored = words.where(~is_blank(F.col("entry"))).select(
+            "entry",
+            _anchor(self._normalize(F.col("entry"))).alias("_anchor"),
+            *([*asof.columns, "active"] if asof else []),
+        )
+        inline, self._joined = _inline_and_joined(anchored)
+        self._inline = _inline_candidates(inline, dict(anchored.dtypes), asof)
+
+    def with_candidates(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """Add a sorted array of banned entries that includes all those that can match the row's text."""
+        normalized, found, known = self._normalize(F.col(text)), self._inline, rows
+        if self._joined is not None:
+            known = _join_candidates(rows, F.col(text), normalized, self._joined, self._asof)
+            found = F.concat(found, F.coalesce(CANDIDATES, F.array()))
+
+        def may_be_there(entry: Column) -> Column:
+            # Most phrases that share an anchor are not in the text. One with an asterisk may be there after masking.
+            return entry.contains(MASK) | F.col("_normalized").contains(self._normalize(entry))
+
+        present = F.coalesce(F.sort_array(F.filter(found, may_be_there)), F.array())
+        return known.withColumn("_normalized", normalized).select(*rows.columns, present.alias(CANDIDATES))
+
+
+def _inline_and_joined(anchored: DataFrame) -> tuple[list[Row], DataFrame | None]:
+    """The rows of the list that can travel with the plan, and the others if there are any."""
+    if (whole := _fetch_if_small(anchored)) is not None:
+        return whole, None
+    spark = anchored.sparkSession
+    is_long = F.octet_length("entry") > limits.INLINE_ENTRY_BYTES.of(spark)
+    is_busy = F.col("count") > limits.EVENTS_PER_RULE.of(spark)
+    outliers = anchored.groupBy("entry").count().where(is_long | is_busy)
+    ordinary = _fetch_if_small(lookup(anchored, outliers, ["entry"], "left_anti"))
+    return ([], anchored) if ordinary is None else (ordinary, lookup(anchored, outliers, ["entry"], "left_semi"))
 
 
 def _anchor(entry: Column) -> Column:
@@ -67,7 +87,7 @@ def _fetch_if_small(anchored: DataFrame) -> list[Row] | None:
     most = limits.INLINE_WORD_ROWS.of(spark)
     is_short = F.octet_length("entry") <= limits.INLINE_ENTRY_BYTES.of(spark)
     fetched = F.struct("*", F.hash("_anchor").alias("_hash"), F.col("_anchor").rlike(_RUN).alias("_is_run"))
-    words = [row[0] for row in anchored.select(F.when(is_short, fetched)).take(most + 1)]
+    words = [row[0] for row in anchored.select(F.when(is_short, fetched)).limit(most + 1).coalesce(1).collect()]
     if len(words) > most or None in words:
         return None
     longest_history = max(Counter(word["entry"] for word in words).values(), default=0)
@@ -116,13 +136,16 @@ def _is_in_force(events: Column, asof: AsOf) -> Column:
     return F.array_max(F.filter(events, is_visible))["active"]
 
 
-def _join_candidates(rows: DataFrame, anchored: DataFrame, asof: AsOf | None) -> DataFrame:
+def _join_candidates(
+    rows: DataFrame, text: Column, normalized: Column, anchored: DataFrame, asof: AsOf | None
+) -> DataFrame:
+    """Both sides that are looked up are stored first, so that Spark broadcasts them where they turn out small."""
     # Rows that collide in the hash share their candidates, which does no harm: spare entries match nothing.
     keys = ["_text_hash", *(asof.columns if asof else [])]
-    keyed = rows.withColumn("_text_hash", F.xxhash64("_normalized"))
-    anchors = F.array_distinct(F.regexp_extract_all("_normalized", F.lit(_ANY_ANCHOR), 0))
+    keyed = rows.withColumn("_text_hash", F.xxhash64(text))
+    anchors = F.array_distinct(F.regexp_extract_all(normalized, F.lit(_ANY_ANCHOR), 0))
     probes = keyed.select(*keys, F.explode(anchors).alias("_anchor"))
-    found = lookup(probes, anchored.select("_anchor", "entry").distinct(), ["_anchor"], "inner")
+    found = lookup(probes, materialize(anchored.select("_anchor", "entry").distinct()), ["_anchor"], "inner")
     if asof:
         found = Timeline(anchored.drop("_anchor"), ["entry"], asof).join(found).where("active")
-    return lookup(keyed, found.groupBy(*keys).agg(F.collect_set("entry").alias(CANDIDATES)), keys)
+    return lookup(keyed, materialize(found.groupBy(*keys).agg(F.collect_set("entry").alias(CANDIDATES))), keys)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hushgate.functions.evaluation import computed_once
 from hushgate.functions.masking import mask, mask_repeatedly, replacement_counts
 from hushgate.functions.text import is_blank
-from hushgate.operators.candidates import CANDIDATES, with_candidates
+from hushgate.operators.candidates import CANDIDATES, WordIndex
 from hushgate.operators.timeline import AsOf
 
 
@@ -20,8 +20,13 @@ def with_masked(
     unicode_case: bool = False,
 ) -> DataFrame:
     """Put the masked text in the column `into`. `words` is a word list or, with `asof`, a log of word events."""
-    masked = computed_once(mask(F.col(text), F.col(CANDIDATES), unicode_case))
-    return with_candidates(rows, words, asof, text, unicode_case).withColumn(into, masked).drop(CANDIDATES)
+    return masked_by_index(rows, WordIndex(words, asof, unicode_case), text=text, into=into)
+
+
+def masked_by_index(rows: DataFrame, words: WordIndex, *, text: str = "text", into: str = "masked") -> DataFrame:
+    """The same as `with_masked`, for a list that serves several tables."""
+    masked = computed_once(mask(F.col(text), F.col(CANDIDATES), words.unicode_case))
+    return words.with_candidates(rows, text).withColumn(into, masked).drop(CANDIDATES)
 
 
 def with_masked_by_own_list(
@@ -35,7 +40,7 @@ def with_masked_by_own_list(
 def with_stable_mask(rows: DataFrame, word_list: DataFrame) -> DataFrame:
     """Mask `text` in place until nothing changes, and add the number of `passes` that changed it."""
     outcome = computed_once(mask_repeatedly(F.col("text"), F.col(CANDIDATES)))
-    stable = with_candidates(rows, word_list).select(*rows.columns, outcome.alias("_stable"))
+    stable = WordIndex(word_list).with_candidates(rows).select(*rows.columns, outcome.alias("_stable"))
     return stable.withColumns({"text": F.col("_stable.text"), "passes": F.col("_stable.passes")}).drop("_stable")
 
 
@@ -43,4 +48,4 @@ def with_turns(rows: DataFrame, words: DataFrame, asof: AsOf | None = None) -> D
     """Add `turns`: each `entry` that might match the text, with the `replacements` that it makes on its turn."""
     counts = replacement_counts(F.col("text"), F.col(CANDIDATES))
     turns = F.arrays_zip(CANDIDATES, counts).cast("array<struct<entry: string, replacements: bigint>>")
-    return with_candidates(rows, words, asof).select(*rows.columns, computed_once(turns).alias("turns"))
+    return WordIndex(words, asof).with_candidates(rows).select(*rows.columns, computed_once(turns).alias("turns"))

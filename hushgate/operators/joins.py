@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushgate import limits
+from hushgate.sources.workspace import materialize
 
 
 def lookup(
@@ -27,9 +28,13 @@ def lookup(
 def thin_out(table: DataFrame, wanted: DataFrame, wanted_rows: int) -> DataFrame:
     """Shed rows of a large table that agree with no `wanted` row, without shuffling it. Spare rows may remain.
 
-    `wanted_rows` is an upper bound on the size of `wanted`. If that is too much to broadcast, nothing is shed.
+    `wanted_rows` is an upper bound on the size of `wanted`. If that is too much to broadcast, its distinct rows are
+    counted, and if those are still too many, nothing is shed.
     """
-    if wanted_rows > limits.BROADCAST_KEYS.of(table.sparkSession):
-        return table
-    key_hash = F.xxhash64(*wanted.columns)
-    return table.join(F.broadcast(wanted.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), "left_semi")
+    most, key_hash = limits.BROADCAST_KEYS.of(table.sparkSession), F.xxhash64(*wanted.columns)
+    hashes = wanted.select(key_hash.alias("_wanted"))
+    if wanted_rows > most:
+        hashes = materialize(hashes.distinct())
+        if hashes.count() > most:
+            return table
+    return table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")

@@ -36,20 +36,16 @@ class Timeline:
     is cut into pages. The starts of the pages are a much shorter timeline, which tells each row the page to join.
     """
 
-    def __init__(
-        self, events: DataFrame, keys: Sequence[str], asof: AsOf = ON_ARRIVAL, earlier: DataFrame | None = None
-    ):
-        """`earlier` holds further events of which no key has more than a few, so that they need not be counted."""
+    def __init__(self, events: DataFrame, keys: Sequence[str], asof: AsOf = ON_ARRIVAL):
         self._keys, self._at = [*keys, *asof.scope], asof.at
         counts = events.groupBy(F.xxhash64(*self._keys).alias("_key_hash")).count()
-        busy_keys = counts.where(F.col("count") > limits.EVENTS_PER_RULE.of(events.sparkSession)).drop("count")
-        if earlier is not None:
-            events = events.unionByName(earlier)
+        is_busy = F.col("count") > limits.EVENTS_PER_RULE.of(events.sparkSession)
+        self.key_count, busy_count = counts.agg(F.count("*"), F.count_if(is_busy)).first()
         payload = F.struct(*events.drop(*self._keys, self._at).columns)
         self._events = events.select(*self._keys, self._at, payload.alias("_event"))
         self._page_starts = None
-        if not busy_keys.isEmpty():
-            self._split_into_pages(materialize(busy_keys))
+        if busy_count:
+            self._split_into_pages(materialize(counts.where(is_busy).drop("count")))
 
     def join(self, rows: DataFrame) -> DataFrame:
         """Give each row the other columns of its key's last event at or before it, or nulls if there is none."""

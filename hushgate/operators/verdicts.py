@@ -1,17 +1,20 @@
 """The decision on each message: blocked, censored or clean.
 
 Text is masked before the block list is joined. The costly step then runs on the evenly sized input splits rather
-than behind a shuffle by pair, and a report that needs only verdicts shuffles no text at all.
+than behind a shuffle by pair, and a report that needs only verdicts shuffles no text at all. With a large
+block list, the messages of pairs that are not on it bypass the join.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushgate.concurrency import run_together
-from hushgate.operators.blocking import BlockHistory, with_blocked
-from hushgate.operators.censoring import with_masked
+from hushgate.operators.blocking import BlockHistory, split_by_concern, with_blocked
+from hushgate.operators.candidates import WordIndex
+from hushgate.operators.censoring import masked_by_index
 from hushgate.operators.timeline import ON_ARRIVAL, AsOf
 
 BLOCKED, CENSORED, CLEAN = VERDICTS = ("blocked", "censored", "clean")
@@ -23,23 +26,32 @@ def judge(
     word_events: DataFrame,
     asof: AsOf = ON_ARRIVAL,
     unicode_case: bool = False,
-    earlier_blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Add `verdict` and `text_after` (null if blocked) by the rules in force when each message arrived."""
-    masked, blocks = run_together(
+    words, blocks = run_together(
         messages.sparkSession,
-        lambda: with_masked(messages, word_events, asof, unicode_case=unicode_case),
-        lambda: BlockHistory(block_events, asof, earlier_blocks),
+        lambda: WordIndex(word_events, asof, unicode_case),
+        lambda: BlockHistory(block_events, asof),
     )
-    return decide(masked, blocks.mark)
+    return _judge_parts(*split_by_concern(messages, block_events, blocks.pair_count), words, blocks.mark)
 
 
 def judge_by_lists(
     messages: DataFrame, block_list: DataFrame, word_list: DataFrame, unicode_case: bool = False
 ) -> DataFrame:
     """Add `verdict` and `text_after` by two fixed lists."""
-    masked = with_masked(messages, word_list, unicode_case=unicode_case)
-    return decide(masked, lambda rows: with_blocked(rows, block_list))
+    spark, mark_blocked = messages.sparkSession, partial(with_blocked, block_list=block_list)
+    words, pair_count = run_together(spark, lambda: WordIndex(word_list, None, unicode_case), block_list.count)
+    return _judge_parts(*split_by_concern(messages, block_list, pair_count), words, mark_blocked)
+
+
+def _judge_parts(
+    concerned: DataFrame, others: DataFrame | None, words: WordIndex, mark_blocked: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    judged = decide(masked_by_index(concerned, words), mark_blocked)
+    if others is None:
+        return judged
+    return judged.union(decide(masked_by_index(others, words), lambda rows: rows.withColumn("blocked", F.lit(False))))
 
 
 def decide(masked: DataFrame, mark_blocked: Callable[[DataFrame], DataFrame]) -> DataFrame:

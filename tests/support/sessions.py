@@ -12,6 +12,7 @@ LARGE_SCALE_PLANS = {
     limits.ROWS_PER_SLICE.setting: "10",
     limits.NEIGHBOURS_PER_LIST.setting: "2",
     limits.BROADCAST_KEYS.setting: "0",
+    limits.BYPASS_FROM_PAIRS.setting: "50",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
