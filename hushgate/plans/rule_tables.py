@@ -37,7 +37,7 @@ def block_list_merge(spark: SparkSession, data: Data, output: str | None = None)
     store, changes = RuleStore(spark, folder.table("lists")), read_table(spark, data, BLOCK.outbox)
     store.start_from(BLOCK, ChatLogs(spark, data).block_list())
     folder.write("rejected_changes", rejected_rows(changes, BLOCK))
-    batch_id = store.table(BLOCK).next_batch_id()
+    batch_id = store.table(BLOCK).changes.next_batch_id()
     store.apply(BLOCK, batch_id, accepted_rows(changes, BLOCK))
 
     before = store.table(BLOCK).read(batch_id).withColumnRenamed("last_seq", "before")

@@ -1,21 +1,45 @@
 """Parquet tables that grow batch by batch and are safe against repeated and interrupted writes."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hushgate import limits
+from hushgate.operators.joins import thin_out
 from hushgate.sources import files
 
 # The batch that holds what a table starts with. Regular batches count from 0.
 INITIAL_BATCH = -1
 
+BATCHES_PER_GROUP = 1000
+
+_SLOT_BITS = 20
+_TOP_LEVEL = 4
+
+
+def hash_slot(*keys: Column | str) -> Column:
+    """A slot for rows that are looked up by these keys."""
+    return F.shiftrightunsigned(F.hash(*keys), 32 - _SLOT_BITS)
+
+
+def slots_of(rows: DataFrame, slot: Column) -> list[int] | None:
+    """The distinct slots of the rows, or None if there are too many for a scan to gain by them."""
+    most = limits.SLOTS_PER_SCAN.of(rows.sparkSession)
+    slots = [row[0] for row in rows.select(slot).distinct().take(most + 1)]
+    return slots if len(slots) <= most else None
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table with one `batch=<id>` folder per batch. A folder counts once it has its `_SUCCESS` file."""
+    """An append-only table with a folder `group=<n>/batch=<id>` per batch, which counts once it has a `_SUCCESS` file.
+
+    Batches come with rising ids, and one that failed is repeated before the next. So only the newest folder can be
+    incomplete, and readers check no other.
+    """
 
     spark: SparkSession
     path: str
@@ -23,88 +47,159 @@ class BatchTable:
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch was written in full."""
-        return files.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
-
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The complete batches, all or those before a given one."""
-        numbers = files.numbered_children(self.spark, self.path, "batch")
-        return [number for number in numbers if (before is None or number < before) and self.has(number)]
-
-    def write(self, batch_id: int, rows: DataFrame, replace: bool = False) -> None:
+        return files.exists(self.spark, f"{self.folder(batch_id)}/_SUCCESS")
+
+    def batch_ids(self, after: int | None = None, before: int | None = None, most: int | None = None) -> list[int]:
+        """The complete batches between two others, ascending: all of them, or the newest `most`."""
+        found = []
+        for group in reversed(files.numbered_children(self.spark, self.path, "group")):
+            if (after is not None and group < after // BATCHES_PER_GROUP) or (most and len(found) > most):
+                break
+            numbers = files.numbered_children(self.spark, f"{self.path}/group={group}", "batch")
+            found[:0] = [n for n in numbers if (after is None or n > after) and (before is None or n < before)]
+        complete = found if not found or self.has(found[-1]) else found[:-1]
+        return complete[-most:] if most else complete
+
+    def write(self, batch_id: int, rows: DataFrame, replace: bool = False, **options) -> None:
         """Add a batch. One that is already there is left alone unless it is to be replaced."""
-        if replace or not self.has(batch_id):
-            writer = rows.select(*StructType.fromDDL(self.schema).names).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(files.vacated(self.spark, self._folder(batch_id)))
-
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self.read_with_batch().drop("batch")
-
-    def read_with_batch(self, before: int | None = None) -> DataFrame:
-        """The rows of the complete batches, all or those before a given one, each with its `batch`."""
+        writer = rows.select(*StructType.fromDDL(self.schema).names).write.options(**options)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if not self.has(batch_id):
+            writer.parquet(files.vacated(self.spark, self.folder(batch_id)))
+        elif replace:
+            with files.replacement(self.spark, self.folder(batch_id)) as draft:
+                writer.parquet(draft)
+
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all complete ones."""
+        return self.read_with_batch(batch_ids).drop("batch")
+
+    def read_with_batch(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all complete ones, each with its `batch`."""
         schema = f"{self.schema}, batch bigint"
-        folders = [self._folder(number) for number in self.batch_ids(before)]
-        if not folders:
+        known = self.batch_ids(most=1) if batch_ids is None else batch_ids
+        if not known:
             return self.spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(f"{schema}, group bigint").option("basePath", self.path)
+        folders = [self.path] if batch_ids is None else map(self.folder, known)
+        return reader.parquet(*folders).where(F.col("batch") <= max(known)).drop("group")
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+    def folder(self, batch_id: int) -> str:
+        """Where a batch lies."""
+        return f"{self.path}/group={batch_id // BATCHES_PER_GROUP}/batch={batch_id}"
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key that takes batches of upserts and deletes.
+class SlottedTable:
+    """A growing table of which a reader can fetch a few slots, at a cost that follows those and not the table.
 
-    A batch writes only its changes, and a reader keeps the newest row of each key. Every so often the table starts
-    a new `generation=<first batch>` folder with a snapshot, so that reads stay short. No file that a reader or a
-    repeated batch may need is ever changed.
+    Files are sorted by `slot`, so that Parquet skips the row groups without a wanted one. Each batch is a run in
+    `level=0`, and every `runs_per_level` runs are merged into one of the next level. So a row is rewritten only a few
+    times, and reads open few files. A run of the top level, such as the initial batch, is the whole table. No file
+    that a reader or a repeated batch may need is ever changed.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    keys: Sequence[str]
-    batches_per_generation: int = 20
-
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch. `narrow` may filter by key ahead of the shuffle."""
-        changes = self.changes(before)
-        values = [name for name in changes.columns if name not in (*self.keys, "batch")]
-        grouped = (narrow(changes) if narrow else changes).groupBy(*self.keys)
-        newest = grouped.agg(*(F.max_by(name, "batch").alias(name) for name in values))
-        return newest.where(~F.col("deleted")).drop("deleted")
+    slot: Column | None = field(default=None, kw_only=True)
+    runs_per_level: int = field(default=12, kw_only=True)
 
-    def changes(self, before: int | None = None) -> DataFrame:
-        """The last snapshot and the changes since, each with its `batch` and whether it is `deleted`."""
-        return self._generation(before).read_with_batch(before)
+    def rows(self, before: int | None = None, slots: Collection[int] | None = None) -> DataFrame:
+        """The rows of all batches or those before one, in all slots or the given ones, with their run's `batch`."""
+        rows = self._read_runs(self._runs(before))
+        if slots is not None:
+            # One parsed list is built far more quickly than a column for each value.
+            rows = rows.where(f"slot IN ({', '.join(map(str, slots)) or 'NULL'})")
+        return rows.drop("slot")
 
     def next_batch_id(self) -> int:
         """The id that follows the last complete batch."""
-        return max(self._generation(None).batch_ids(), default=INITIAL_BATCH) + 1
+        return max((runs[-1] for runs in self._runs(None).values()), default=INITIAL_BATCH) + 1
+
+    def append(
+        self, batch_id: int, rows: DataFrame, shrink: Callable[[DataFrame, bool], DataFrame] | None = None
+    ) -> None:
+        """Add a batch, unless it is there. New ones must come with rising ids.
+
+        `shrink` may drop what is no longer needed from rows that are merged, and is told if they are the whole table.
+        """
+        self._write_run(_TOP_LEVEL if batch_id == INITIAL_BATCH else 0, batch_id, rows)
+        for level in range(_TOP_LEVEL):
+            runs = self._runs(batch_id + 1)
+            if len(runs.get(level, ())) >= self.runs_per_level:
+                is_whole = level + 1 == _TOP_LEVEL
+                merged = self._read_runs(runs if is_whole else {level: runs[level]})
+                self._write_run(level + 1, batch_id, shrink(merged, is_whole) if shrink else merged)
+            elif level in runs:
+                return
+
+    def _runs(self, before: int | None) -> dict[int, list[int]]:
+        """By level, the runs that together hold each batch once. A run is named after its last batch."""
+        runs, covered = {}, None
+        for level in reversed(files.numbered_children(self.spark, self.path, "level")):
+            if found := self._level(level).batch_ids(covered, before, most=1 if level == _TOP_LEVEL else None):
+                runs[level], covered = found, found[-1]
+        return runs
+
+    def _read_runs(self, runs: dict[int, list[int]]) -> DataFrame:
+        return reduce(DataFrame.union, (self._level(n).read_with_batch(ids) for n, ids in (runs or {0: []}).items()))
+
+    def _write_run(self, level: int, batch_id: int, rows: DataFrame) -> None:
+        slotted = rows.withColumn("slot", F.lit(0) if self.slot is None else self.slot.cast("int"))
+        # The hash lets the rows of one large slot go to several tasks.
+        dealt = slotted.repartitionByRange("slot", F.xxhash64(*rows.columns)) if level else slotted.hint("rebalance")
+        sizes = {"parquet.block.size": limits.ROW_GROUP_BYTES.of(self.spark)}
+        self._level(level).write(batch_id, dealt.sortWithinPartitions("slot"), **sizes)
+
+    def _level(self, level: int) -> BatchTable:
+        return BatchTable(self.spark, f"{self.path}/level={level}", f"{self.schema}, slot int")
+
+
+class KeyedTable:
+    """A table with one row per key that takes batches of upserts and deletes.
+
+    A batch writes only its changes, and a reader keeps the newest of each key. A batch may change a key several
+    times if a `version` column orders those changes. The `slot` must follow from the keys.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], version: str | None = None, **layout
+    ):
+        """`layout` holds the options of `SlottedTable`."""
+        self.keys, self._version = keys, version
+        self.changes = SlottedTable(spark, path, f"{schema}, deleted boolean", **layout)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch."""
+        return self._standing(self.changes.rows(before))
+
+    def read_for(self, wanted: DataFrame, wanted_rows: int, before: int | None = None) -> DataFrame:
+        """The rows that agree with one of at most `wanted_rows` rows in the keys that give the slot, and maybe more."""
+        changes = self.changes.rows(before, slots_of(wanted, self.changes.slot))
+        return self._standing(thin_out(changes, wanted, wanted_rows))
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Insert or update rows, at most one per key."""
+        """Insert or update rows."""
         self.apply(batch_id, rows.withColumn("deleted", F.lit(False)))
 
-    def apply(self, batch_id: int, changes: DataFrame) -> None:
-        """Apply at most one change per key: a delete where `deleted` is true, else an upsert.
+    def apply(self, batch_id: int, changes: DataFrame, settled: int | None = None) -> None:
+        """Apply changes: a delete where `deleted` is true, else an upsert. A batch that was applied has no effect.
 
-        New batches must come with rising ids. A batch that was applied before has no further effect.
+        Merging forgets a change that a newer one hides, but only among the versions up to `settled`, if it is given.
         """
-        generation = self._generation(batch_id)
-        generation.write(batch_id, changes)
-        following = batch_id + 1
-        if len(generation.batch_ids(following)) > self.batches_per_generation:
-            self._generation_from(following).write(batch_id, self.read(following).withColumn("deleted", F.lit(False)))
-
-    def _generation(self, batch_id: int | None) -> BatchTable:
-        for first in reversed(files.numbered_children(self.spark, self.path, "generation")):
-            generation = self._generation_from(first)
-            if (batch_id is None or first <= batch_id) and generation.has(first - 1):
-                return generation
-        return self._generation_from(0)
-
-    def _generation_from(self, first: int) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/generation={first}", f"{self.schema}, deleted boolean")
+
+        def shrink(merged: DataFrame, is_whole: bool) -> DataFrame:
+            is_settled = F.lit(True) if settled is None else F.col(self._version) <= settled
+            newest = self._newest(merged.where(is_settled)).where(~(F.col("deleted") & is_whole))
+            return newest.unionByName(merged.where(~is_settled).drop("batch"))
+
+        self.changes.append(batch_id, changes, shrink)
+
+    def _standing(self, changes: DataFrame) -> DataFrame:
+        return self._newest(changes).where(~F.col("deleted")).drop("deleted")
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        order = F.struct("batch", self._version) if self._version else F.col("batch")
+        values = [name for name in changes.columns if name not in (*self.keys, "batch")]
+        return changes.groupBy(*self.keys).agg(*(F.max_by(name, order).alias(name) for name in values))

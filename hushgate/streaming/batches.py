@@ -7,9 +7,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hushgate import limits
 from hushgate.formats import MESSAGE, RecordFormat
-from hushgate.functions.lines import is_malformed, is_well_formed
+from hushgate.functions.lines import is_malformed, is_well_formed, split_fields
+from hushgate.operators.blocking import PAIR
 from hushgate.operators.ingest import parse, rejects, stack
+from hushgate.sources.tables import hash_slot
 
 # Masking fewer messages than this in one task is quicker than shuffling them to other cores.
 _MESSAGES_WORTH_SPREADING = 5000
@@ -33,6 +36,10 @@ class Batch:
     counts: dict[RecordFormat, int]
     malformed: int
     most_messages_in_a_task: int
+    # The least seq of a record of the message topic, if there is one.
+    first_message_seq: int | None
+    # The slots of the messages' pairs in the stored block list, unless there are too many.
+    pair_slots: list[int] | None
 
     def parsed(self, record: RecordFormat) -> DataFrame:
         """The batch's messages or rule events."""
@@ -65,13 +72,23 @@ def open_batch(records: DataFrame, batch_id: int, formats: Sequence[RecordFormat
     line = F.col("record_value")
     tallies = {record.source: _is_from(record) & is_well_formed(line, record) for record in formats}
     tallies["malformed"] = F.coalesce(*(F.when(_is_from(record), is_malformed(line, record)) for record in formats))
+    fields, most_slots = split_fields(line, MESSAGE), limits.SLOTS_PER_SCAN.of(records.sparkSession)
+    slot = F.when(_is_from(MESSAGE), hash_slot(*(fields[name] for name in PAIR)))
     cached = records.persist()
     try:
         per_task = cached.groupBy(F.spark_partition_id()).agg(
             F.count_if(_is_from(MESSAGE)).alias("load"),
+            F.min(F.when(_is_from(MESSAGE), F.col("seq"))).alias("seq"),
+            F.slice(F.collect_set(slot), 1, most_slots + 1).alias("slots"),
             *(F.count_if(kind).alias(name) for name, kind in tallies.items()),
         )
-        *counts, malformed, most = per_task.agg(*map(F.sum, tallies), F.max("load")).fillna(0).first()
-        yield Batch(batch_id, cached, dict(zip(formats, counts)), malformed, most)
+        slots = F.array_distinct(F.flatten(F.collect_list("slots")))
+        figures = *map(F.sum, tallies), F.max("load")
+        *counts, malformed, most, first_seq, pair_slots = (
+            per_task.coalesce(1)
+            .agg(*map(F.zeroifnull, figures), F.min("seq"), F.when(F.size(slots) <= most_slots, slots))
+            .first()
+        )
+        yield Batch(batch_id, cached, dict(zip(formats, counts)), malformed, most, first_seq, pair_slots)
     finally:
         cached.unpersist()

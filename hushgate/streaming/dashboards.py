@@ -1,15 +1,12 @@
 """Live tables that sum up moderated traffic: by the hour, and by conversation."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hushgate.functions.times import MICROS_PER_SECOND, micros_between, period_number, utc_hour
-from hushgate.operators.joins import thin_out
 from hushgate.operators.verdicts import BLOCKED, CENSORED, verdict_counts
 from hushgate.sources.datasets import Data
-from hushgate.sources.tables import KeyedTable
+from hushgate.sources.tables import KeyedTable, hash_slot
 from hushgate.sources.workspace import materialize
 from hushgate.streaming.batches import Batch
 from hushgate.streaming.jobs import RuleFollowingJob
@@ -52,12 +49,12 @@ class ConversationSessions(RuleFollowingJob):
             "user_a string, user_b string, started_at timestamp, ended_at timestamp, "
             "messages bigint, blocked bigint, censored bigint"
         )
-        return KeyedTable(self.spark, self.output.table("sessions"), schema, (*_USERS, "started_at"))
+        path = self.output.table("sessions")
+        return KeyedTable(self.spark, path, schema, (*_USERS, "started_at"), slot=hash_slot(*_USERS))
 
     def emit(self, batch: Batch) -> None:
         fresh = materialize(_half_hours(self.judge(batch)))
-        touched = partial(thin_out, wanted=fresh.select(*_USERS), wanted_rows=batch.message_count)
-        stored = self.sessions.read(batch.id, touched)
+        stored = self.sessions.read_for(fresh.select(*_USERS), batch.message_count, batch.id)
         stretches = fresh.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
         self.sessions.apply(batch.id, _session_changes(stretches))
 

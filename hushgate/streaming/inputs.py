@@ -17,10 +17,10 @@ from hushgate.operators.ordering import with_shared_seq
 from hushgate.sources import files
 from hushgate.sources.datasets import Data
 from hushgate.sources.topics import Broker, FolderTopic, from_broker_rows
-from hushgate.sources.workspace import materialize
+from hushgate.sources.workspace import IterationTable, materialize
 
-# Records from a broker get `batch id * _SEQS_PER_BATCH + rank` as their seq.
-_SEQS_PER_BATCH = 2**35
+# Records from a broker get `batch id * SEQS_PER_BATCH + rank` as their seq.
+SEQS_PER_BATCH = 2**35
 
 
 class Start(StrEnum):
@@ -68,7 +68,11 @@ class StartPosition:
 
 @dataclass(frozen=True)
 class FolderInput:
-    """Topic folders whose records carry a shared `seq` and arrive in that order."""
+    """Topic folders whose records carry a shared `seq` and are written in that order.
+
+    Spark lists the messages' folder first. So a batch may hold rule events from after its last message, but it
+    misses none from before.
+    """
 
     topics: Mapping[RecordFormat, FolderTopic]
     start: Start = Start.EARLIEST
@@ -125,12 +129,16 @@ class BrokerInput:
 
     def sequence(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Replace the offsets of a batch by a `seq` that merges its partitions by time, after all earlier batches."""
-        return with_shared_seq(materialize(records), batch_id * _SEQS_PER_BATCH)
+        stored = IterationTable(records, count=F.count("*"))
+        if stored.totals["count"] > SEQS_PER_BATCH:
+            raise ValueError(f"A batch may have {SEQS_PER_BATCH} records at most. Set maxOffsetsPerTrigger.")
+        return with_shared_seq(stored.rows, batch_id * SEQS_PER_BATCH)
 
     def logs(self, spark: SparkSession) -> Data:
         """What the topics hold now, merged by time, as input for batch jobs."""
         sources = self._sources(ALL_FORMATS)
-        return split_by_source(self.sequence(_with_sources(self.broker.fetch(spark, list(sources)), sources), 0))
+        records = materialize(_with_sources(self.broker.fetch(spark, list(sources)), sources))
+        return split_by_source(with_shared_seq(records))
 
     def _sources(self, formats: Sequence[RecordFormat]) -> dict[str, str]:
         return {self.names.get(record, record.topic): record.source for record in formats}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hushgate.concurrency import run_together
-from hushgate.formats import ALL_FORMATS, BLOCK, RULE_FORMATS, RecordFormat, RuleFormat
+from hushgate.formats import AFTER_ALL_SEQ, ALL_FORMATS, BEFORE_ALL_SEQ, MESSAGE, RULE_FORMATS, RecordFormat, RuleFormat
 from hushgate.operators.verdicts import judge
 from hushgate.session import stream_state_settings
 from hushgate.sources.datasets import OutputFolder
@@ -99,28 +99,17 @@ def _last_batch_id(query: StreamingQuery) -> int | None:
     return progress.batchId if progress else None
 
 
-class RuleFollowingJob(LiveJob):
-    """A live job that keeps the rule lists up to date and sets malformed records aside.
+class BatchwiseJob(LiveJob):
+    """A live job that takes each batch with the operators for stored logs, and sets malformed records aside.
 
-    A batch is judged by the lists that the batches before it left and by its own rule events, in seq order, with
-    the operators that also serve stored logs. Every write is filed under the batch id, so a batch that is repeated
-    after a crash changes nothing. There is no watermark: a late record is never dropped.
+    Every write is filed under the batch id, so a batch that is repeated after a crash changes nothing. There is no
+    watermark: a late record is never dropped.
     """
 
-    stored_lists: Sequence[RuleFormat] = RULE_FORMATS
-
-    def __init__(
-        self, spark: SparkSession, output: str | None = None, progress: str | None = None, unicode_case: bool = False
-    ):
+    def __init__(self, spark: SparkSession, output: str | None = None, progress: str | None = None):
         super().__init__(spark, output, progress)
-        self.unicode_case = unicode_case
-        self.rules = RuleStore(spark, self.output.table("lists"))
         self.rejects = BatchTable(spark, self.output.table("rejects"), REJECT_SCHEMA)
 
-    @abstractmethod
-    def emit(self, batch: Batch) -> None:
-        """Write what the messages of a batch give. Must be safe to repeat."""
-
     def writer(self, records: DataFrame, source: Input) -> DataStreamWriter:
         def sequence_and_process(arrived: DataFrame, batch_id: int) -> None:
             with scratch_scope():
@@ -136,24 +125,46 @@ class RuleFollowingJob(LiveJob):
         logger.info("Batch %d took %s and set %d malformed records aside.", batch_id, taken, batch.malformed)
 
     def handle(self, batch: Batch) -> None:
-        """Do the writes that a batch calls for. None reads what another writes, so they run side by side."""
-        writes = [
-            partial(self.rules.apply, rules, batch.id, batch.parsed(rules))
-            for rules in self.stored_lists
-            if batch.counts.get(rules)
-        ]
-        if batch.malformed:
-            writes.append(lambda: self.rejects.write(batch.id, batch.rejects()))
-        if batch.message_count:
-            writes.append(lambda: self.emit(batch))
-        run_together(self.spark, *writes)
+        """Do a batch's writes side by side."""
+        run_together(self.spark, *self.writes(batch))
+
+    def writes(self, batch: Batch) -> list[Callable[[], None]]:
+        """The writes that a batch calls for. Each must be safe to repeat, and none may read what another writes."""
+        return [lambda: self.rejects.write(batch.id, batch.rejects())] if batch.malformed else []
+
+
+class RuleFollowingJob(BatchwiseJob):
+    """A live job that keeps the rule lists up to date.
+
+    Each message is judged by the rule events up to its own seq, whichever batch brought them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str | None = None, progress: str | None = None, unicode_case: bool = False
+    ):
+        super().__init__(spark, output, progress)
+        self.unicode_case = unicode_case
+        self.rules = RuleStore(spark, self.output.table("lists"))
+
+    @abstractmethod
+    def emit(self, batch: Batch) -> None:
+        """Write what the messages of a batch give. Must be safe to repeat."""
+
+    def writes(self, batch: Batch) -> list[Callable[[], None]]:
+        def store(rules: RuleFormat) -> None:
+            self.rules.apply(rules, batch.id, batch.parsed(rules), self._passed_seq(batch))
+
+        emitting = [partial(self.emit, batch)] if batch.message_count else []
+        storing = [partial(store, rules) for rules in RULE_FORMATS if batch.counts.get(rules)]
+        return emitting + storing + super().writes(batch)
 
     def judge(self, batch: Batch, messages: DataFrame | None = None) -> DataFrame:
         """The verdicts on a batch's messages, or on some of them."""
-        return judge(
-            batch.texts() if messages is None else messages,
-            batch.parsed(BLOCK),
-            self.rules.words_through(batch),
-            unicode_case=self.unicode_case,
-            earlier_blocks=self.rules.blocks_before(batch),
-        )
+        blocks, words = self.rules.blocks_through(batch), self.rules.words_through(batch)
+        return judge(batch.texts() if messages is None else messages, blocks, words, unicode_case=self.unicode_case)
+
+    def _passed_seq(self, batch: Batch) -> int:
+        """A seq that no message of a later batch lies below."""
+        if MESSAGE not in self.formats:
+            return AFTER_ALL_SEQ
+        return BEFORE_ALL_SEQ if batch.first_message_seq is None else batch.first_message_seq

@@ -65,12 +65,18 @@ class LiveModeration(RuleFollowingJob):
         raise self._halt
 
     def emit(self, batch: Batch) -> None:
-        records = to_filtered_records(delivered(self.judge(batch)))
         if self.topic:
-            self.topic.publish(records)
+            self.topic.publish(self.deliveries(batch))
         else:
-            was_cut_short = not self.strict and files.exists(self.spark, self._halt_note(batch))
-            self.filtered.write(batch.id, records, replace=was_cut_short)
+            self.filtered.write(batch.id, self.deliveries(batch), replace=self.was_cut_short(batch))
+
+    def deliveries(self, batch: Batch) -> DataFrame:
+        """The filtered records of a batch."""
+        return to_filtered_records(delivered(self.judge(batch)))
+
+    def was_cut_short(self, batch: Batch) -> bool:
+        """Whether a strict job wrote only a part of this batch, which this one takes in full."""
+        return not self.strict and files.exists(self.spark, self._halt_note(batch))
 
     def wait_for(self, query: StreamingQuery, seconds: float | None = None) -> None:
         try:

@@ -1,16 +1,13 @@
 """Live alerts on senders whose messages are stopped several times in a row."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushgate.concurrency import run_together
-from hushgate.operators.joins import thin_out
 from hushgate.operators.running import top_rows, with_running
 from hushgate.operators.verdicts import is_flagged
 from hushgate.sources.datasets import Data
-from hushgate.sources.tables import BatchTable, KeyedTable
+from hushgate.sources.tables import BatchTable, KeyedTable, hash_slot
 from hushgate.sources.workspace import materialize
 from hushgate.streaming.batches import Batch
 from hushgate.streaming.jobs import RuleFollowingJob
@@ -33,13 +30,13 @@ class RepeatOffenders(RuleFollowingJob):
     @property
     def open_runs(self) -> KeyedTable:
         """The senders whose last message was blocked or censored."""
-        return KeyedTable(self.spark, f"{self.progress}/open_runs", "sender string, seqs array<bigint>", ("sender",))
+        schema = "sender string, seqs array<bigint>"
+        return KeyedTable(self.spark, f"{self.progress}/open_runs", schema, ("sender",), slot=hash_slot("sender"))
 
     def emit(self, batch: Batch) -> None:
         verdicts = self.judge(batch).select("sender", "seq", is_flagged().alias("flagged"), F.lit(True).alias("is_new"))
         fresh = materialize(verdicts)
-        touched = partial(thin_out, wanted=fresh.select("sender"), wanted_rows=batch.message_count)
-        carried = self.open_runs.read(batch.id, touched).select(
+        carried = self.open_runs.read_for(fresh.select("sender"), batch.message_count, batch.id).select(
             "sender", F.explode("seqs").alias("seq"), F.lit(True).alias("flagged"), F.lit(False).alias("is_new")
         )
         runs = materialize(_run_heads(fresh.unionByName(carried)))

@@ -5,11 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushgate.formats import BEFORE_ALL_SEQ, BLOCK, MESSAGE, WORD, RuleFormat
+from hushgate.formats import AFTER_ALL_SEQ, BLOCK, MESSAGE, WORD, RuleFormat
 from hushgate.operators.blocking import PAIR
 from hushgate.operators.joins import thin_out
-from hushgate.operators.rules import latest_events
-from hushgate.sources.tables import INITIAL_BATCH, KeyedTable
+from hushgate.sources.tables import INITIAL_BATCH, KeyedTable, hash_slot
 from hushgate.streaming.batches import Batch
 
 
@@ -18,7 +17,8 @@ class RuleStore:
     """A folder with the tables `block_list` and `word_list`. Rules never expire.
 
     Unlike keyed stream state, tables can give every task the whole word list, can be filled by a backfill, and can
-    be queried by others.
+    be queried by others. Events keep their own seq, and none is forgotten before the messages have passed it. So a
+    rule that arrives ahead of earlier messages does not act on them.
     """
 
     spark: SparkSession
@@ -27,28 +27,30 @@ class RuleStore:
     def table(self, rules: RuleFormat) -> KeyedTable:
         """One of the lists: each rule with the `last_seq` that added it."""
         schema = ", ".join([*(f"{key} string" for key in rules.keys), "last_seq bigint"])
-        return KeyedTable(self.spark, f"{self.path}/{rules.source}_list", schema, rules.keys)
+        path = f"{self.path}/{rules.source}_list"
+        return KeyedTable(self.spark, path, schema, rules.keys, "last_seq", slot=hash_slot(*rules.keys))
 
     def start_from(self, rules: RuleFormat, listed: DataFrame) -> None:
         """Set the list that the first batch finds, unless that was done before."""
         self.table(rules).upsert(INITIAL_BATCH, listed)
 
-    def apply(self, rules: RuleFormat, batch_id: int, events: DataFrame) -> None:
-        """Let the last event of each rule in a batch insert, renew or delete it."""
-        self.table(rules).apply(batch_id, latest_events(events, rules).withColumn("deleted", ~F.col(rules.flag)))
+    def apply(self, rules: RuleFormat, batch_id: int, events: DataFrame, passed_seq: int = AFTER_ALL_SEQ) -> None:
+        """Let a batch's events insert, renew or delete their rules. No message below `passed_seq` is still to come."""
+        deleted = (~F.col(rules.flag)).alias("deleted")
+        changes = events.dropna(subset=rules.keys).select(*rules.keys, F.col("seq").alias("last_seq"), deleted)
+        self.table(rules).apply(batch_id, changes, passed_seq)
 
-    def blocks_before(self, batch: Batch) -> DataFrame:
-        """The stored blocks that may concern a batch's messages, as block events."""
+    def blocks_through(self, batch: Batch) -> DataFrame:
+        """The stored block events that may concern a batch's messages, and the batch's own."""
         pairs = batch.parsed(MESSAGE).select(*PAIR).toDF(*BLOCK.keys)
-        return thin_out(self._as_events(BLOCK, batch), pairs, batch.message_count)
+        stored = thin_out(self._stored_events(BLOCK, batch.id, batch.pair_slots), pairs, batch.message_count)
+        return stored.unionByName(batch.parsed(BLOCK).select(*stored.columns))
 
     def words_through(self, batch: Batch) -> DataFrame:
-        """The stored word list as word events, followed by the batch's own."""
-        stored = self._as_events(WORD, batch)
+        """The stored word events, and the batch's own."""
+        stored = self._stored_events(WORD, batch.id)
         return stored.unionByName(batch.parsed(WORD).select(*stored.columns))
 
-    def _as_events(self, rules: RuleFormat, batch: Batch) -> DataFrame:
-        """The table's changes in their order, but dated before any record: a late message meets the current list."""
-        seq = F.col("batch") - INITIAL_BATCH + BEFORE_ALL_SEQ
-        changes = self.table(rules).changes(batch.id)
-        return changes.select(*rules.keys, seq.alias("seq"), (~F.col("deleted")).alias(rules.flag))
+    def _stored_events(self, rules: RuleFormat, before: int, slots: list[int] | None = None) -> DataFrame:
+        changes = self.table(rules).changes.rows(before, slots)
+        return changes.select(*rules.keys, F.col("last_seq").alias("seq"), (~F.col("deleted")).alias(rules.flag))

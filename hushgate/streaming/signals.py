@@ -1,4 +1,4 @@
-"""Live signs of abuse that follow from the time of sending alone, kept in Spark's own stream state."""
+"""Spotting floods of messages as they happen, from the time of sending and Spark's own stream state."""
 
 from datetime import UTC, datetime
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hushgate.formats import BLOCK, MESSAGE
-from hushgate.functions.times import HOUR_SECONDS, period_number
+from hushgate.formats import MESSAGE
+from hushgate.functions.times import period_number
 from hushgate.sources.datasets import Data
 from hushgate.sources.tables import KeyedTable
 from hushgate.streaming.batches import parse_source
@@ -20,17 +20,19 @@ BURST_WINDOW_SECONDS = 10 * 60
 BURST_STEP_SECONDS = 5 * 60
 BURST_RECEIVERS = 10
 
-# How many tasks share the messages that one pair exchanges within an hour.
-REACTION_SALTS = 4
 
+class SenderBursts(LiveJob):
+    """Keeps `bursts`: the senders who wrote to ten or more receivers within a sliding window of ten minutes.
 
-class EventTimeJob(LiveJob):
-    """A live job whose state is filed by time of sending.
+    Receivers are counted exactly without a set per sender: each contact is a state row of its own, and only the
+    first sighting of one adds to the count.
 
-    By default it counts every record, however late, and so keeps its state for good. With `max_lateness`, such as
-    "7 days", it ignores later records and frees the state that they would have needed.
+    By default every record counts, however late, and so the state is kept for good. With `max_lateness`, such as
+    "7 days", the job ignores later records and frees the state that they would have needed.
     """
 
+    formats = (MESSAGE,)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -41,24 +43,6 @@ class EventTimeJob(LiveJob):
         super().__init__(spark, output, progress)
         self.max_lateness = max_lateness
 
-    def watermarked(self, stream: DataFrame, time: str) -> DataFrame:
-        """The stream with the job's lateness limit on a column, if it has one."""
-        if not self.max_lateness:
-            return stream
-        # Spark infers for some batches, but not for all, that the time is never null, and then rejects its own state.
-        never_null = F.coalesce(time, F.lit(datetime.fromtimestamp(0, UTC)))
-        return stream.withColumn(time, never_null).withWatermark(time, self.max_lateness)
-
-
-class SenderBursts(EventTimeJob):
-    """Keeps `bursts`: the senders who wrote to ten or more receivers within a sliding window of ten minutes.
-
-    Receivers are counted exactly without a set per sender: each contact is a state row of its own, and only the
-    first sighting of one adds to the count.
-    """
-
-    formats = (MESSAGE,)
-
     @property
     def bursts(self) -> KeyedTable:
         """The job's output."""
@@ -83,53 +67,13 @@ class SenderBursts(EventTimeJob):
 
     def _in_windows(self, contacts: DataFrame) -> DataFrame:
         window = F.window("step", f"{BURST_WINDOW_SECONDS} seconds", f"{BURST_STEP_SECONDS} seconds")
-        return self.watermarked(contacts, "step").select("sender", "receiver", window)
-
-
-class BlockReactions(EventTimeJob):
-    """Appends to `reactions` each block with every message that the blocker got from that user in the hour before.
-
-    Either may arrive first. Both streams are joined on the pair and the clock hour, so a block is compared with two
-    hours of the pair's messages rather than with its whole past.
-    """
-
-    formats = (MESSAGE, BLOCK)
-    needs_shared_seq = True
-    _schema = "block_seq bigint, message_seq bigint, blocker string, blocked_user string, text string"
-
-    def writer(self, records: DataFrame, source: Input) -> DataStreamWriter:
-        hour = period_number(F.col("sent_at"), HOUR_SECONDS)
-        messages = parse_source(records, MESSAGE).select(
-            F.col("receiver").alias("blocker"),
-            F.col("sender").alias("blocked_user"),
-            (hour * REACTION_SALTS + F.pmod(F.xxhash64("seq"), F.lit(REACTION_SALTS))).alias("cell"),
-            F.col("seq").alias("message_seq"),
-            F.col("sent_at").alias("message_at"),
-            "text",
-        )
-        cells = F.sequence((hour - 1) * REACTION_SALTS, (hour + 1) * REACTION_SALTS - 1)
-        adding_events = parse_source(records, BLOCK).where("blocked")
-        blocks = adding_events.select(
-            *BLOCK.keys,
-            F.explode(cells).alias("cell"),
-            F.col("seq").alias("block_seq"),
-            F.col("sent_at").alias("block_at"),
-        )
-        blocks, messages = self.watermarked(blocks, "block_at"), self.watermarked(messages, "message_at")
-        in_hour_before = F.col("message_at").between(F.col("block_at") - F.expr("INTERVAL 1 HOUR"), F.col("block_at"))
-        joined = blocks.join(messages, [*BLOCK.keys, "cell"]).where(in_hour_before)
-        reactions = joined.select("block_seq", "message_seq", *BLOCK.keys, "text")
-        return reactions.writeStream.format("parquet").option("path", self.output.table("reactions"))
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(self.output.table("reactions"))
+        if self.max_lateness:
+            # Spark infers for only some batches that the time is never null, and then rejects its own state.
+            never_null = F.coalesce("step", F.lit(datetime.fromtimestamp(0, UTC)))
+            contacts = contacts.withColumn("step", never_null).withWatermark("step", self.max_lateness)
+        return contacts.select("sender", "receiver", window)
 
 
 def stream_sender_bursts(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Replay the message log through live flood detection."""
     return replay(SenderBursts(spark, output), data)
-
-
-def stream_block_reactions(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Replay the message and block logs, linking each block to the messages that may have provoked it."""
-    return replay(BlockReactions(spark, output), data)

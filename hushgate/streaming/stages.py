@@ -31,12 +31,12 @@ class MessageStage(RuleFollowingJob):
 
 
 class LiveBlockFilter(MessageStage):
-    """Drops blocked messages. The list may be of any size: a batch scans it, but shuffles only its own pairs."""
+    """Drops blocked messages. The list may be of any size: a batch reads only the parts with its own pairs."""
 
     formats = (MESSAGE, BLOCK)
 
     def emit(self, batch: Batch) -> None:
-        blocks = BlockHistory(batch.parsed(BLOCK), earlier=self.rules.blocks_before(batch))
+        blocks = BlockHistory(self.rules.blocks_through(batch))
         self.messages.write(batch.id, blocks.passing(batch.parsed(MESSAGE)))
 
 

@@ -1,19 +1,32 @@
 """Properties of the physical plans that matter only on large data."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from hushgate import limits
 from hushgate.formats import BLOCK
 from hushgate.logs import ChatLogs
-from hushgate.operators.blocking import BlockHistory, without_blocked
+from hushgate.operators.blocking import PAIR, BlockHistory, without_blocked
+from hushgate.operators.censoring import with_masked
+from hushgate.operators.joins import thin_out
 from hushgate.operators.rules import current_list
-from hushgate.operators.running import top_rows
-from hushgate.operators.verdicts import is_flagged
+from hushgate.operators.running import top_rows, with_running
+from hushgate.operators.verdicts import is_flagged, judge, judge_by_lists
+from hushgate.sources.schemas import LOG_SCHEMA
+from hushgate.streaming.batches import open_batch
+from hushgate.streaming.dashboards import ConversationSessions
+from hushgate.streaming.reactions import BlockReactions
+from hushgate.streaming.stages import LiveBlockFilter
+from tests.support.comparing import tuples
+from tests.support.metrics import rows_scanned, rows_shuffled
 from tests.support.sessions import LARGE_SCALE_PLANS, session_with
+from tests.support.tables import EPOCH, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_ROW_GROUPS = {limits.ROW_GROUP_BYTES.setting: "16384"}
 SMALL_SKEW_THRESHOLD = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
@@ -67,3 +80,69 @@ def test_a_pair_with_a_third_of_the_messages_is_split_over_tasks(spark, capsys,
 def test_top_rows_are_cut_before_the_shuffle(spark, capsys):
     top = top_rows(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3, "place")
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(top, capsys))
+
+
+@pytest.mark.parametrize("as_of", [False, True])
+def test_messages_of_pairs_without_events_bypass_the_shuffle(spark, as_of):
+    session = session_with(spark, NO_BROADCAST | {limits.BYPASS_FROM_PAIRS.setting: "10"})
+    messages = session.range(10_000).selectExpr("id", "string(id)", "'ann'", "'hi'").toDF("seq", *PAIR, "text")
+    events = session.range(100).selectExpr("id", "string(id)", "'ann'", "true").toDF("seq", *BLOCK.keys, "blocked")
+    words = frame(session, "seq bigint, entry string, active boolean", [(0, "hi", True)])
+    judged = (judge if as_of else judge_by_lists)(messages, events, words)
+    assert rows_shuffled(judged) < 1000
+    assert dict(tuples(judged.groupBy("verdict").count())) == {"blocked": 100, "censored": 9900}
+
+
+def test_one_long_entry_leaves_the_others_inline_and_shuffles_no_text(spark, capsys):
+    long_entry = "long " * 200 + "end"
+    words = frame(spark, "entry string", [("ordinary",), (long_entry,)])
+    masked = with_masked(frame(spark, "text string", [(f"ordinary {long_entry}!",)]), words).select("masked")
+    plan = plan_of(masked, capsys, "formatted")
+    assert "ordinary" in plan and "long long" not in plan and "hashpartitioning" not in plan
+    assert tuples(masked) == [(f"******** {'*' * len(long_entry)}!",)]
+
+
+def test_only_busy_keys_are_sliced(spark, capsys):
+    rows = session_with(spark, {limits.ROWS_PER_SLICE.setting: "100"}).range(10_000)
+    quiet, one_busy = (rows.withColumn("key", key) for key in (F.col("id") % 200, F.greatest("id", F.lit(500))))
+    quiet, one_busy = (with_running(table, ["key"], ["id"], before=(F.sum, F.lit(1))) for table in (quiet, one_busy))
+    assert plan_of(quiet, capsys).count("Exchange") == 1
+    assert 10_000 < rows_shuffled(one_busy) < 10_100
+
+
+def test_a_large_batch_with_few_keys_still_thins_a_table(spark):
+    session = session_with(spark, {limits.BROADCAST_KEYS.setting: "10"})
+    assert thin_out(session.range(100), session.range(1000).selectExpr("id % 3 AS id"), 1000).count() == 3
+
+
+def batch_of_one(job, source, line, sent_at=EPOCH):
+    records = frame(job.spark, f"source string, {LOG_SCHEMA}", [(source, 10**6, None, line, 0, sent_at)])
+    return open_batch(records, 1, job.formats)
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_block_list(spark):
+    job = LiveBlockFilter(session_with(spark, SMALL_ROW_GROUPS))
+    listed = job.spark.range(100_000).selectExpr("string(id)", "'ann'", "id").toDF(*BLOCK.keys, "last_seq")
+    job.rules.start_from(BLOCK, listed)
+    with batch_of_one(job, "message", "m|ann|77|hi") as batch:
+        assert 0 < rows_scanned(job.rules.blocks_through(batch), "block_list") < 3000
+        assert tuples(job.rules.blocks_through(batch)) == [("77", "ann", 77, True)]
+
+
+def test_a_small_batch_reads_a_small_part_of_the_sessions(spark):
+    job = ConversationSessions(session_with(spark, SMALL_ROW_GROUPS))
+    stored = job.spark.range(100_000).selectExpr("string(id)", "'ann'", "now()", "now()", "id", "0L", "0L")
+    stored = stored.toDF(*job.result().columns)
+    job.sessions.upsert(0, stored)
+    touched = job.sessions.read_for(stored.where("messages = 77").select("user_a", "user_b"), 1)
+    assert 0 < rows_scanned(touched, "sessions") < 3000 and tuples(touched.select("messages")) == [(77,)]
+
+
+def test_reactions_read_only_the_hours_that_a_batch_touches(spark):
+    job = BlockReactions(session_with(spark, SMALL_ROW_GROUPS))
+    every_minute = f"timestamp_seconds({int(EPOCH.timestamp())} + 60 * id)"
+    stored = job.spark.range(100_000).selectExpr("id", "'bo'", "'ann'", every_minute, "'hi'")
+    job.messages.append(0, stored.toDF("message_seq", *BLOCK.keys, "message_at", "text"))
+    with batch_of_one(job, "block", "bo|ann|BLOCK", EPOCH + timedelta(days=9)) as batch:
+        assert 0 < rows_scanned(job.new_reactions(batch), "messages") < 3000
+        assert job.new_reactions(batch).count() == 61

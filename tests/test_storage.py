@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hushgate.sources import files
-from hushgate.sources.tables import BatchTable, KeyedTable
+from hushgate.sources.datasets import OutputFolder
+from hushgate.sources.tables import INITIAL_BATCH, BatchTable, KeyedTable
 from hushgate.sources.workspace import IterationTable, materialize, scratch_scope, shared_folder
 from tests.support.comparing import tuples
 from tests.support.tables import frame
@@ -22,34 +23,69 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     table.write(0, spark.range(1))
     table.write(0, spark.range(5))
     table.write(1, spark.range(10, 15))
-    Path(tmp_path, "batch=1/_SUCCESS").unlink()
+    Path(table.folder(1), "_SUCCESS").unlink()
     assert tuples(table.read()) == [(0,)]
     table.write(1, spark.range(10, 11))
     assert sorted(tuples(table.read())) == [(0,), (10,)]
 
 
-def test_a_keyed_table_keeps_every_version_across_generations(spark, tmp_path):
+def test_reading_thousands_of_batches_takes_only_a_few_calls_from_python(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.write(0, spark.range(1))
+    for batch_id in range(1, 2100):
+        Path(table.folder(batch_id)).mkdir(parents=True)
+        Path(table.folder(batch_id), "_SUCCESS").touch()
+    table.write(2100, spark.range(1, 2))
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, **how: calls.append(command) or send(command, **how))
+    rows = table.read_with_batch()
+    assert sum(command.startswith("c") for command in calls) < 200
+    assert sorted(tuples(rows)) == [(0, 0), (1, 2100)]
+
+
+def test_a_keyed_table_keeps_every_version_across_merges(spark, tmp_path):
     pick = random.Random(1)
-    table = KeyedTable(spark, str(tmp_path), "key string, amount bigint", ["key"], batches_per_generation=2)
+    table = KeyedTable(spark, str(tmp_path), "key string, amount bigint", ["key"], runs_per_level=2)
     versions, state = {}, {}
-    for batch_id in (0, 1, 3, 4, 7, 8):
-        changes = [(key, batch_id, pick.random() < 0.4) for key in pick.sample("abcdef", 4)]
+    for batch_id in sorted(pick.sample(range(990, 1020), 19)):
+        changes = [(key, batch_id, pick.random() < 0.4) for key in pick.sample("abcdefgh", 3)]
         table.apply(batch_id, frame(spark, CHANGES, changes))
         changed = state | {key: None if deleted else amount for key, amount, deleted in changes}
         versions[batch_id] = state = {key: amount for key, amount in changed.items() if amount is not None}
-    table.apply(1, frame(spark, CHANGES, [("repeated", 0, False)]))
-    assert files.numbered_children(spark, str(tmp_path), "generation") == [0, 4, 8]
+    table.apply(list(versions)[1], frame(spark, CHANGES, [("repeated", 0, False)]))
+    assert files.numbered_children(spark, str(tmp_path), "level") == [0, 1, 2, 3, 4]
     assert {batch_id: dict(tuples(table.read(batch_id + 1))) for batch_id in versions} == versions
     assert dict(tuples(table.read())) == state
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
 
+def test_merging_keeps_unsettled_versions_and_leaves_the_initial_rows_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, amount bigint", ["key"], "amount", runs_per_level=2)
+    table.apply(INITIAL_BATCH, frame(spark, CHANGES, [("old", 0, False)]))
+    initial = set(table.read().inputFiles())
+    table.apply(0, frame(spark, CHANGES, [("a", 1, False), ("a", 2, True)]))
+    table.apply(1, frame(spark, CHANGES, [("a", 3, False), ("a", 4, True)]), settled=2)
+    assert sorted(row.amount for row in table.changes.rows().collect()) == [0, 2, 3, 4]
+    assert tuples(table.read()) == [("old", 0)] and initial < set(table.read().inputFiles())
 
-def test_an_unfinished_snapshot_is_not_read(spark, tmp_path):
+
+def test_an_unfinished_merge_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, amount bigint", ["key"])
     table.apply(0, frame(spark, CHANGES, [("a", 1, False)]))
-    Path(tmp_path, "generation=1/batch=0").mkdir(parents=True)
+    Path(tmp_path, "level=1/group=0/batch=0").mkdir(parents=True)
     assert tuples(table.read()) == [("a", 1)]
 
 
+def test_a_failed_rerun_leaves_the_last_table_in_place(spark, tmp_path):
+    folder = OutputFolder(spark, str(tmp_path))
+    first = folder.write("numbers", spark.range(1))
+    with pytest.raises(Exception, match="crashed"):
+        folder.write("numbers", spark.range(5).where("raise_error('crashed') IS NULL"))
+    assert tuples(spark.read.parquet(folder.table("numbers"))) == [(0,)]
+    assert tuples(folder.write("numbers", first.withColumn("id", F.col("id") + 1))) == [(1,)]
+
+
 def test_a_note_is_never_overwritten(spark, tmp_path):
     files.write_note(spark, f"{tmp_path}/note.json", {"seq": 1})
     with pytest.raises(FileExistsError):
