@@ -2,11 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hushgate.concurrency import run_together
-from hushgate.formats import BLOCK, MESSAGE, WORD, RecordFormat, RuleFormat
+from hushgate.formats import BEFORE_ALL_SEQ, BLOCK, MESSAGE, RULE_FORMATS, WORD, RecordFormat, RuleFormat
 from hushgate.operators.outbox import accepted_rows, rejected_rows, to_records
+from hushgate.operators.running import with_row_number
 from hushgate.sources.datasets import Data, OutputFolder, read_table
 from hushgate.sources.schemas import RECORD_COLUMNS
 from hushgate.sources.topics import Broker, BrokerTopic, Topic
@@ -14,16 +16,19 @@ from hushgate.streaming.inputs import FolderInput
 from hushgate.streaming.live import LiveModeration
 
 
-def publish(rows: DataFrame, record: RecordFormat, topic: Topic, folder: OutputFolder) -> None:
-    """Publish typed rows as keyed lines. Rows that would not parse back go to `<source>_rejected` with a reason."""
-    records = to_records(accepted_rows(rows, record), record)
-    if isinstance(record, RuleFormat):
-        # The last event of a rule decides, so even a reader that ignores seq must find them in order.
-        records = records.orderBy("seq")
+def publish(
+    rows: DataFrame, record: RecordFormat, topic: Topic, folder: OutputFolder, seq: Column | None = None
+) -> None:
+    """Publish typed rows as keyed lines. Rows that would not parse back go to `<source>_rejected` with a reason.
+
+    The records keep the seq of their rows, unless another is given.
+    """
+    records = to_records(accepted_rows(rows if seq is None else rows.withColumn("seq", seq), record), record)
     run_together(
         rows.sparkSession,
         lambda: folder.write(f"{record.source}_rejected", rejected_rows(rows, record)),
-        lambda: topic.publish(records),
+        # The last event of a rule decides, so even a reader that ignores seq must find them in order.
+        lambda: topic.publish(records, in_order=isinstance(record, RuleFormat)),
     )
 
 
@@ -64,11 +69,18 @@ def publish_word_events(
 def publish_and_moderate(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Publish all three outboxes to topic folders, moderate them live, and return the filtered records.
 
-    Each outbox counts its seq by itself, so the live job takes up all rules before any message is published.
+    Each outbox counts its seq by itself, so the rules are numbered anew to come before every message.
     """
     folder = OutputFolder(spark, output)
+    topics = _topic_folders(folder)
+
+    def publish_first(rules: RuleFormat) -> None:
+        numbered = with_row_number(read_table(spark, data, rules.outbox), "place", "seq")
+        last_seq = BEFORE_ALL_SEQ + topics.topics[rules].read(spark).count()
+        publish(numbered, rules, topics.topics[rules], folder, seq=F.col("place") + last_seq)
+
+    publish_last = partial(_publish_outbox, spark, data, MESSAGE, folder.path)
+    run_together(spark, *(partial(publish_first, rules) for rules in RULE_FORMATS), publish_last)
     job = LiveModeration(spark, folder.path)
-    for stage in ((WORD, BLOCK), (MESSAGE,)):
-        run_together(spark, *(partial(_publish_outbox, spark, data, record, folder.path) for record in stage))
-        job.catch_up(_topic_folders(folder))
+    job.catch_up(topics)
     return job.result()

@@ -27,10 +27,10 @@ class FolderTopic:
         """Add rows of a log as they are."""
         log.write.option("parquet.block.size", _ROW_GROUP_BYTES).save(self.path, self.file_format, "append")
 
-    def publish(self, records: DataFrame) -> None:
-        """Add keyed records, stamped with the time of sending."""
+    def publish(self, records: DataFrame, in_order: bool = False) -> None:
+        """Add keyed records, stamped with the time of sending. `in_order` also sorts the files by seq."""
         stamps = {"topic_partition": F.lit(0), "sent_at": F.current_timestamp()}
-        self.append(records.select(*RECORD_COLUMNS).withColumns(stamps))
+        self.append((records.orderBy("seq") if in_order else records).select(*RECORD_COLUMNS).withColumns(stamps))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """What the topic holds now."""
@@ -93,14 +93,14 @@ class BrokerTopic:
     broker: Broker
     name: str
 
-    def publish(self, records: DataFrame) -> None:
-        """Send keyed records in seq order per key.
+    def publish(self, records: DataFrame, in_order: bool = False) -> None:
+        """Send keyed records. Each task sends those that it holds, by seq, so a busy key leaves through many.
 
-        The broker orders a key's records only if one producer sends them all, so each key goes through one task,
-        as it goes into one topic partition. Records without a key have no order to keep and are spread out.
+        The broker orders a key's records only if one producer sends them all. `in_order` sees to that, at the price
+        of one task for each key. Records without a key have no order to keep and are spread out.
         """
         keyless = F.when(F.col("record_key").isNull(), F.col("seq"))
-        ordered = records.repartition("record_key", keyless).sortWithinPartitions("seq")
+        ordered = (records.repartition("record_key", keyless) if in_order else records).sortWithinPartitions("seq")
         self.broker.send(self.name, ordered.select("record_key", "record_value").toDF("key", "value"))
 
     def read(self, spark: SparkSession) -> DataFrame:

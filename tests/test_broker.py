@@ -19,8 +19,9 @@ from pyspark.sql.datasource import (
 
 from hushgate.formats import BLOCK, FILTERED_TOPIC, MESSAGE, WORD
 from hushgate.plans.moderation import write_filtered
-from hushgate.plans.publishing import publish_block_events
+from hushgate.plans.publishing import publish_block_events, publish_messages
 from hushgate.sources.topics import Broker, BrokerTopic
+from hushgate.streaming import inputs
 from hushgate.streaming.archive import TopicArchive
 from hushgate.streaming.inputs import BrokerInput, Start
 from hushgate.streaming.live import LiveModeration
@@ -54,8 +55,9 @@ def connector(folder: Path, arriving: list[tuple]):
             if "unreachable" in self.options["kafka.bootstrap.servers"]:
                 raise ConnectionError("the broker is unreachable")
             lines = [json.dumps([self.options["topic"], row.key, row.value]) + "\n" for row in rows]
-            with open(folder / "sent", "a") as sent:
+            with open(folder / "sent", "a") as sent, open(folder / "tasks", "a") as tasks:
                 sent.write("".join(lines))
+                tasks.write(f"{len(lines)}\n")
             return WriterCommitMessage()
 
     class Contents(DataSourceReader):
@@ -137,7 +139,7 @@ def test_a_job_that_needs_a_shared_seq_refuses_a_broker(spark):
 def test_topics_without_a_shared_order_are_merged_by_time(spark, tmp_path):
     job = LiveModeration(connected(spark, tmp_path, ARRIVING), topic=BrokerTopic(BROKER, FILTERED_TOPIC))
     job.catch_up(BrokerInput(BROKER, Start.LATEST, {MESSAGE: "chat"}))
-    assert keys_and_values(job.result()) == DELIVERED
+    assert sorted(keys_and_values(job.result())) == DELIVERED
     consumer = json.loads((tmp_path / "consumer").read_text())
     assert (consumer["subscribe"], consumer["startingoffsets"]) == ("chat,blocked_users,banned_words", "latest")
 
@@ -151,6 +153,21 @@ def test_sends_are_durable_and_keep_the_order_of_each_key(spark, tmp_path):
     assert (producer["topic"], producer["kafka.acks"], producer["kafka.retries"]) == ("blocked_users", "all", "3")
 
 
+def test_the_messages_of_one_receiver_leave_through_several_tasks(spark, tmp_path):
+    session = connected(spark, tmp_path)
+    fields = "id AS seq", "string(id) AS message_id", "'ann' AS sender", "'bo' AS receiver", "'hi' AS text"
+    outbox = {"message_outbox": session.range(40, numPartitions=4).selectExpr(*fields)}
+    topic = publish_messages(session, outbox, broker=BROKER)
+    assert sorted(keys_and_values(topic)) == sorted(("bo", f"{seq}|ann|bo|hi") for seq in range(40))
+    assert (tmp_path / "tasks").read_text().split() == ["10"] * 4
+
+
+def test_a_batch_too_large_for_its_range_of_seq_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(inputs, "SEQS_PER_BATCH", 2)
+    with pytest.raises(ValueError, match="maxOffsetsPerTrigger"):
+        BrokerInput(BROKER).sequence(spark.range(3), 0)
+
+
 def test_a_failed_send_fails_the_job(spark, tmp_path):
     data = write_tables(tmp_path, block_outbox=[(1, "bo", "ann", True)])
     unreachable = Broker("unreachable.invalid", connector=CONNECTOR)
