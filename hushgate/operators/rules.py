@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hushgate.formats import WORD, RuleFormat
 from hushgate.functions.lines import join_fields
 from hushgate.functions.text import lower_case
+from hushgate.operators.ingest import with_source
 from hushgate.operators.running import with_running
 
 
@@ -19,6 +20,12 @@ def event_rule_key(rules: RuleFormat) -> Column:
     return lower_case(F.col("word")).alias("rule_key") if rules == WORD else rule_key(rules)
 
 
+def rule_updates(events: DataFrame, rules: RuleFormat) -> DataFrame:
+    """Each event as a line of the audit: its source, seq and time, its rule, and whether it is `added` or `removed`."""
+    operation = F.when(F.col(rules.flag), "added").otherwise("removed").alias("operation")
+    return with_source(events.select("seq", "sent_at", event_rule_key(rules), operation), rules)
+
+
 def latest_events(events: DataFrame, rules: RuleFormat, *carried: str) -> DataFrame:
     """Each rule with the flag, the `last_seq` and the `carried` columns of its last event."""
     latest = (F.max_by(name, "seq").alias(name) for name in (rules.flag, *carried))

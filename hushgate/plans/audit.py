@@ -1,12 +1,11 @@
 """Audit tables: a record of every decision and every rule update."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hushgate.formats import RULE_FORMATS, RuleFormat
+from hushgate.formats import RULE_FORMATS
 from hushgate.logs import ChatLogs
-from hushgate.operators.ingest import stack, with_source
-from hushgate.operators.rules import event_rule_key
+from hushgate.operators.ingest import stack
+from hushgate.operators.rules import rule_updates
 from hushgate.operators.verdicts import VERDICTS, verdict_counts
 from hushgate.sources.datasets import Data, OutputFolder
 
@@ -24,9 +23,5 @@ def message_audit(spark: SparkSession, data: Data, output: str | None = None) ->
 def rule_audit(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write every block and word event to `rule_audit`, also those that change nothing."""
     logs = ChatLogs(spark, data)
-
-    def updates(rules: RuleFormat) -> DataFrame:
-        operation = F.when(F.col(rules.flag), "added").otherwise("removed").alias("operation")
-        return with_source(logs.parsed(rules).select("seq", "sent_at", event_rule_key(rules), operation), rules)
-
-    return OutputFolder(spark, output).write("rule_audit", stack(map(updates, RULE_FORMATS)))
+    updates = stack(rule_updates(logs.parsed(rules), rules) for rules in RULE_FORMATS)
+    return OutputFolder(spark, output).write("rule_audit", updates)

@@ -1,29 +1,32 @@
 """How live jobs start, stop, crash and resume. All chat text and broken lines are made up for the tests."""
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hushgate.formats import ALL_FORMATS, RULE_FORMATS
+from hushgate.formats import ALL_FORMATS, BLOCK, MESSAGE, RULE_FORMATS
 from hushgate.plans.handover import backfill
 from hushgate.plans.incremental import IncrementalModeration
-from hushgate.plans.moderation import drop_suppressed, write_filtered
+from hushgate.plans.moderation import write_filtered
 from hushgate.sources.schemas import LOG_SCHEMA
+from hushgate.sources.tables import BatchTable
+from hushgate.streaming.accounting import AccountedModeration, LiveRuleAudit
 from hushgate.streaming.archive import TopicArchive
 from hushgate.streaming.dashboards import ConversationSessions, VerdictWindows
 from hushgate.streaming.inputs import FolderInput, Start
-from hushgate.streaming.keyed_blocks import KeyedBlockFilter
 from hushgate.streaming.live import LiveModeration, MalformedRecordError
 from hushgate.streaming.offenders import RepeatOffenders
-from hushgate.streaming.replay import replay
+from hushgate.streaming.reactions import BlockReactions
 from hushgate.streaming.resends import DeliverOnce
 from hushgate.streaming.rule_store import RuleStore
-from hushgate.streaming.signals import BlockReactions, SenderBursts
+from hushgate.streaming.signals import SenderBursts
 from tests.support.comparing import bag, tuples
-from tests.support.tables import EPOCH, frame, write_logs
+from tests.support.tables import EPOCH, arrow_table, frame, write_logs
 from tests.support.walkthrough import FILTERED, RECORDS
 
 MINUTE, DAY = 60, 86_400
@@ -78,15 +81,82 @@ def seqs(job):
     return sorted(row["seq"] for row in job.result().collect())
 
 
-def test_rules_survive_a_restart_and_meet_late_messages(chat):
+def test_rules_survive_a_restart_and_meet_messages_that_were_sent_long_before(chat):
     chat.run(LiveModeration, (10, "block", None, "bo|ann|BLOCK"), (11, "word", None, "spam|ADD"))
     for finished in Path(chat.output).parent.glob("topics/*/*.parquet"):
         finished.write_text("made unreadable by the test, as finished input must not be read again")
-    job = chat.run(LiveModeration, message(1), message(2, "spam", sender="cy"))
-    assert tuples(job.result()) == [(2, "bo", "m2|cy|bo|****")]
+    job = chat.run(LiveModeration, message(12, second=-DAY), message(13, "spam", sender="cy", second=-DAY))
+    assert tuples(job.result()) == [(13, "bo", "m13|cy|bo|****")]
 
 
-@pytest.mark.parametrize("kind", [LiveModeration, DeliverOnce, VerdictWindows, RepeatOffenders])
+def test_rules_that_arrive_batches_ahead_do_not_act_on_earlier_messages(chat, tmp_path):
+    rules = [
+        (2, "block", None, "bo|ann|BLOCK"),
+        (4, "block", None, "bo|ann|UNBLOCK"),
+        (6, "word", None, "spam|ADD"),
+        (8, "word", None, "spam|REMOVE"),
+    ]
+    messages = [message(seq, "spam")[:4] for seq in (1, 3, 5, 7, 9)]
+    for arriving in (rules, messages[:2], messages[2:]):
+        job = chat.run(LiveModeration, *arriving)
+    assert {seq: line[-4:] for seq, _, line in tuples(job.result())} == {1: "spam", 5: "spam", 7: "****", 9: "spam"}
+    assert bag(job.result()) == bag(write_filtered(chat.spark, write_logs(tmp_path / "data", rules + messages)))
+
+
+def test_no_message_is_lost_to_a_producer_that_writes_while_the_job_runs(chat):
+    stop, sent = threading.Event(), []
+
+    class StopsAfterFourBatches(LiveModeration):
+        def handle(self, batch):
+            super().handle(batch)
+            if batch.id == 3:
+                stop.set()
+
+    def write(record, seq, line):
+        draft = Path(chat.input.topics[record].path, f"_{seq}")
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(LOG_SCHEMA, [(seq, None, line, 0, EPOCH)]), draft)
+        draft.rename(draft.with_name(f"{seq}.parquet"))
+
+    def produce():
+        while not stop.wait(0.1) and len(sent) < 200:
+            sent.append(seq := 2 * len(sent))
+            write(MESSAGE, seq, f"m|user{seq}|bo|hi")
+            write(BLOCK, seq + 1, f"bo|user{seq}|BLOCK")
+        stop.set()
+
+    job = StopsAfterFourBatches(chat.spark, chat.output)
+    with ThreadPoolExecutor() as pool:
+        producer = pool.submit(produce)
+        job.run_until(chat.input, stop, "0 seconds")
+    producer.result()
+    job.catch_up(chat.input)
+    assert seqs(job) == sent
+
+
+@pytest.mark.parametrize("unwritten", ["filtered", "rule_audit"])
+def test_a_crash_between_the_accounts_is_made_good_by_a_restart(chat, monkeypatch, unwritten):
+    def write_others(table, *arguments, write=BatchTable.write, **options):
+        return crash() if table.path.endswith(unwritten) else write(table, *arguments, **options)
+
+    rules = [(2, "block", None, "bo|ann|BLOCK"), (3, "word", None, "Hi|ADD"), (6, "word", None, " |drop")]
+    bad = [(7, "block", None, "broken"), (8, "word", None, "")]
+    chat.send(message(1), message(4), message(5, sender="cy"), *rules, *bad)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(BatchTable, "write", write_others)
+        chat.run(AccountedModeration)
+    assert sorted(tuples(chat.run(AccountedModeration).accounts()), key=lambda row: row[1]) == [
+        ("message", 1, "clean", "m1|ann|bo|hi", "bo", "m1|ann|bo|hi"),
+        ("block", 2, "added", "bo|ann", None, None),
+        ("word", 3, "added", "hi", None, None),
+        ("message", 4, "blocked", "m4|ann|bo|hi", None, None),
+        ("message", 5, "censored", "m5|cy|bo|hi", "bo", "m5|cy|bo|**"),
+        ("word", 6, "removed", " ", None, None),
+        ("block", 7, "rejected", "broken", None, None),
+    ]
+
+
+@pytest.mark.parametrize("kind", [LiveModeration, DeliverOnce, VerdictWindows, RepeatOffenders, LiveRuleAudit])
 def test_a_repeated_batch_changes_nothing(chat, kind):
     def stored(job):
         lists = (job.rules.table(rules).read() for rules in RULE_FORMATS)
@@ -100,18 +170,6 @@ def test_a_repeated_batch_changes_nothing(chat, kind):
     assert Path(chat.output, "progress/query/commits/1").exists()
 
 
-def test_keyed_state_drops_the_same_messages_as_a_batch_job(spark, awkward_data):
-    assert bag(replay(KeyedBlockFilter(spark), awkward_data, batches=4)) == bag(drop_suppressed(spark, awkward_data))
-
-
-def test_keyed_state_is_rolled_back_for_a_repeated_batch(chat):
-    chat.run(KeyedBlockFilter, (1, "block", None, "bo|ann|BLOCK"))
-    chat.run(KeyedBlockFilter, message(2), (3, "block", None, "bo|ann|UNBLOCK"), message(4))
-    chat.forget_commit(1)
-    Path(chat.output, "messages/batch=1/_SUCCESS").unlink()
-    assert seqs(chat.run(KeyedBlockFilter, message(5))) == [4, 5]
-
-
 def test_a_crash_after_the_lists_changed_does_not_backdate_them(chat, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
         patch.setattr(LiveModeration, "emit", crash)
@@ -200,8 +258,12 @@ def test_bursts_with_a_lateness_limit_ignore_later_messages(chat):
     assert tuples(job.result().select("messages", "receivers")) == [(10, 10), (10, 10)]
 
 
-def test_reactions_with_a_lateness_limit_ignore_later_messages(chat):
-    blocks = [(2, "block", None, "bo|ann|BLOCK", 10), (4, "block", None, "bo|cy|BLOCK", 3 * DAY)]
-    chat.run(BlockReactions, message(1), message(3, second=3 * DAY), *blocks, max_lateness="1 day")
-    job = chat.run(BlockReactions, message(5, second=5), message(6, sender="cy", second=3 * DAY), max_lateness="1 day")
-    assert sorted(tuples(job.result().select("block_seq", "message_seq"))) == [(2, 1), (4, 6)]
+def test_reactions_link_records_that_are_days_late_once(chat):
+    blocks = [(2, "block", None, "bo|ann|BLOCK", 3600), (4, "block", None, "bo|cy|BLOCK", 3 * DAY)]
+    chat.run(BlockReactions, message(1), message(3, second=3 * DAY), *blocks)
+    late = [message(5, second=0), message(6, second=-1), (8, "block", None, "bo|ann|BLOCK", 1)]
+    chat.run(BlockReactions, *late, message(7, sender="cy", second=3 * DAY))
+    chat.forget_commit(1)
+    links = chat.run(BlockReactions).result().select("block_seq", "message_seq")
+    assert sorted(tuples(links)) == [(2, 1), (2, 5), (4, 7), (8, 1), (8, 5), (8, 6)]
+    assert not Path(chat.output, "progress/query/state").exists()
