@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from hushgate.learning import abuse, recommendations, risk, segments, word_meanings
-from hushgate.plans import audit, handover, incremental, ingestion, moderation, publishing, rule_tables
-from hushgate.reports import campaigns, network, rule_history, topics, traffic, users, what_if, words
-from hushgate.streaming import archive, dashboards, keyed_blocks, live, offenders, resends, signals, stages
+from hushgate.plans import audit, handover, incremental, ingestion, moderation, publishing, retention, rule_tables
+from hushgate.reports import accuracy, campaigns, network, rule_history, topics, traffic, users, what_if, words
+from hushgate.streaming import accounting, archive, dashboards, live, offenders, reactions, resends, signals, stages
 from hushgate.streaming.jobs import LiveJob
 
 # Jobs on stored tables. Each takes a session and the input data, and returns a DataFrame.
@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         rule_tables.approx_block_prefilter,
         audit.message_audit,
         audit.rule_audit,
+        retention.expire_history,
         incremental.moderate_next_range,
         incremental.moderate_incremental,
         handover.backfill,
@@ -66,7 +67,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         dashboards.stream_conversation_sessions,
         offenders.stream_repeat_offenders,
         signals.stream_sender_bursts,
-        signals.stream_block_reactions,
+        reactions.stream_block_reactions,
+        accounting.moderate_accounted,
+        accounting.stream_rule_audit,
         traffic.daily_verdicts,
         traffic.approx_affected_users,
         what_if.rejudge_changes,
@@ -84,6 +87,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         rule_history.approx_rule_lifetimes,
         words.mask_hits,
         words.word_effectiveness,
+        accuracy.rule_accuracy,
         words.disguised_words,
         words.near_miss_words,
         words.approx_frequent_tokens,
@@ -109,16 +113,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 LIVE_JOBS: dict[str, type[LiveJob]] = {
     "moderate": live.LiveModeration,
+    "moderate_accounted": accounting.AccountedModeration,
     "deliver_once": resends.DeliverOnce,
     "filter_blocked": stages.LiveBlockFilter,
-    "filter_blocked_keyed": keyed_blocks.KeyedBlockFilter,
     "censor": stages.LiveCensor,
     "audit": stages.LiveAudit,
     "rule_tables": stages.LiveRuleTables,
+    "rule_audit": accounting.LiveRuleAudit,
     "archive": archive.TopicArchive,
     "verdict_windows": dashboards.VerdictWindows,
     "conversation_sessions": dashboards.ConversationSessions,
     "repeat_offenders": offenders.RepeatOffenders,
     "sender_bursts": signals.SenderBursts,
-    "block_reactions": signals.BlockReactions,
+    "block_reactions": reactions.BlockReactions,
 }

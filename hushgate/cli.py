@@ -6,6 +6,7 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,7 @@ OPTIONS = {
     "progress": {"metavar": "FOLDER", "help": "where the job saves its progress (default: within the output)"},
     "cut": {"type": int, "metavar": "SEQ", "help": "the last seq of the past (default: the middle of the message log)"},
     "up_to_seq": {"type": int, "metavar": "SEQ", "help": "the last seq to take (default: the end of the logs)"},
+    "first_day": {"type": date.fromisoformat, "metavar": "DATE", "help": "the first UTC day whose messages are kept"},
     "runs": {"type": int, "help": "how many runs share the logs"},
     "count": {"type": int, "help": "how many to list"},
     "max_lateness": {"metavar": "INTERVAL", "help": "ignore records later than this, such as '7 days', to free state"},
