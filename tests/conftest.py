@@ -38,6 +38,8 @@ def either_spark(request, spark):
 @pytest.fixture(scope="session")
 def sample_data():
     """A function from a scale such as "sf0.01" to the folder of the sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
