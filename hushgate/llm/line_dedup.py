@@ -19,7 +19,6 @@ from hushgate.sources.workspace import IterationTable, ScratchFolder, materializ
 # A token is a word's hash under a byte that grows with the word's frequency, so sorting puts rare words first.
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
-_SLOTS_PER_PAGE = 256
 
 # A set with more words than this would fill a bitmap of 64 bits, and gets one of 128.
 _WORDS_PER_NARROW_BITMAP = 56
@@ -29,7 +28,7 @@ _FIRST_PARTNERS, _MORE_PARTNERS = 16, 64
 
 
 def remove_similar_lines(
-    documents: DataFrame, threshold: float = 0.8, frequency_bits: int = 20, hot_token_lines: int = 2_000
+    documents: DataFrame, threshold: float = 0.8, frequency_bits: int = 16, hot_token_lines: int = 2_000
 ) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of at least `threshold` with an earlier line's.
 
@@ -37,8 +36,8 @@ def remove_similar_lines(
     `doc_id`, then by their place in the text, and an earlier line counts even if it is removed itself. `text` is
     rewritten, and `n_lines` and `n_removed` are added in place of any columns with those names.
 
-    Word frequencies are counted over the whole corpus, in a table of 2 ** `frequency_bits` one-byte slots that goes
-    to every task. A token in the prefixes of over `hot_token_lines` lines is never joined with itself in one task.
+    Word frequencies are counted over the whole corpus, in a table of 2 ** `frequency_bits` slots that goes to every
+    task. A token in the prefixes of over `hot_token_lines` lines is never joined with itself in one task.
     Both settings change only the cost.
 
     Lines without words always stay, and a null text stays null and has no lines. Null ids come first. Different
@@ -55,35 +54,27 @@ def remove_similar_lines(
     return _keep_lines(documents, kept)
 
 
-def _words(line: Column, separators: str = "\t\v\f\r") -> Column:
-    # Splitting at one plain character needs no regular expression.
-    for separator in separators:
-        line = F.replace(line, F.lit(separator), F.lit(" "))
-    return F.array_remove(F.split(line, " "), "")
+def _words(text: Column | str) -> Column:
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
-def _frequency_levels(texts: DataFrame, bits: int) -> bytes:
+def _frequency_levels(texts: DataFrame, bits: int) -> list[int]:
     """For each slot, the logarithm of how often the words that hash to it occur."""
-    words = texts.select(F.explode(_words(F.col("text"), "\n\t\v\f\r")).alias("word"))
+    words = texts.select(F.explode(_words("text")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND((1 << bits) - 1).alias("slot")).count()
-    entry = F.shiftleft("slot", 8) + F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    pages = counts.groupBy(F.floor(F.col("slot") / _SLOTS_PER_PAGE)).agg(F.collect_list(entry).alias("entries"))
-    levels = bytearray(1 << bits)
-    for page in pages.collect():
-        for packed in page.entries:
-            levels[packed >> 8] = packed & 0xFF
-    return bytes(levels)
+    levels = dict(counts.select("slot", F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)).collect())
+    return [levels.get(slot, 0) for slot in range(1 << bits)]
 
 
-def _distinct_sets(texts: DataFrame, levels: bytes, share: Fraction) -> DataFrame:
+def _distinct_sets(texts: DataFrame, levels: list[int], share: Fraction) -> DataFrame:
     """One row for each set of words: where it first occurs, its size, its rarest tokens and its bitmap.
 
     Each word flips one bit of the `bitmap`. Large sets also have the bitmap of a fixed `half` of all words.
     """
+    table = F.from_json(F.lit(str(levels)), "array<bigint>")
 
     def token(word_hash: Column) -> Column:
-        slot = word_hash.bitwiseAND(len(levels) - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(levels), slot + 1, 1).cast("string")).cast("long")
+        level = F.zeroifnull(F.get(table, word_hash.bitwiseAND(len(levels) - 1).cast("int")))
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
     def bitmap(bit_of: Callable[[Column], Column]) -> Column:
@@ -94,7 +85,7 @@ def _distinct_sets(texts: DataFrame, levels: bytes, share: Fraction) -> DataFram
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
     tokenized = lines.select(
         F.struct("document", "line_number").alias("origin"), F.sort_array(F.transform(hashes, token)).alias("tokens")
     )
@@ -122,20 +113,23 @@ def _enough(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
 
 def _filtered_join(own: DataFrame, other: DataFrame, share: Fraction, condition: Column, how: str) -> DataFrame:
     """Join postings on their token, with the filters that two similar sets pass at the rarest one that they share."""
-    size, other_size = _both("size")
-    by_length = F.least(size, other_size) * share.denominator >= F.greatest(size, other_size) * share.numerator
-    by_position = _enough(F.least(*_both("remaining")), size + other_size, share)
+    (size, other_size), (largest, other_largest) = _both("size"), _both("largest_partner")
+    by_length_and_position = (other_size <= largest) & (size <= other_largest)
     whole, half = (F.zeroifnull(Column.bitwiseXOR(*_both(bitmap))) for bitmap in ("bitmap", "half"))
     differing = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
     by_bitmap = _enough(F.shiftright(size + other_size - differing, 1), size + other_size, share)
-    same_token = F.col("own.token") == F.col("other.token")
-    return own.alias("own").join(other.alias("other"), [same_token, by_length, by_position, by_bitmap, condition], how)
+    filters = [F.col("own.token") == F.col("other.token"), by_length_and_position, by_bitmap, condition]
+    return own.alias("own").join(other.alias("other"), filters, how)
 
 
 def _screened_postings(sets: DataFrame, share: Fraction, hot_token_lines: int) -> DataFrame:
     """The prefix tokens at which a set may match another. Hot tokens are passed on without that test."""
+    # If this is the rarest token that two sets share, they share at most those from it on, and so the other cannot be
+    # larger than this. At position 0 that is the length filter.
+    most_shared = (F.col("size") - F.col("position")) * (share.numerator + share.denominator)
+    largest_partner = F.call_function("div", most_shared, F.lit(share.numerator)) - F.col("size")
     postings = sets.select("*", F.posexplode("prefix").alias("position", "token")).select(
-        "token", "set_id", "size", "bitmap", "half", (F.col("size") - F.col("position")).alias("remaining")
+        "token", "set_id", "size", "bitmap", "half", largest_partner.alias("largest_partner")
     )
     hot_level = int(math.log2(hot_token_lines) * _LEVELS_PER_DOUBLING)
     frequent = postings.where(F.col("token") >= hot_level << _HASH_BITS)
@@ -153,7 +147,7 @@ def _matched_sets(texts: DataFrame, sets: DataFrame, postings: DataFrame, share:
     shares of the others until it has a match or has met them all. A flood of near copies thus takes linear work.
     """
     postings = materialize(postings.join(sets.select("set_id", "origin"), "set_id"))
-    words = materialize(_words_of_sets(texts, postings))
+    lines = materialize(_lines_of_sets(texts, postings))
     per_token = postings.groupBy("token").agg(F.count("*").alias("sets"), F.min("origin").alias("earliest"))
     turn = F.when(F.col("origin") == F.col("earliest"), 0).otherwise(F.pmod(F.xxhash64("origin"), F.col("sets")) + 1)
     queued = lookup(postings, per_token, ["token"], "inner").select(*postings.columns, turn.alias("turn"))
@@ -165,27 +159,28 @@ def _matched_sets(texts: DataFrame, sets: DataFrame, postings: DataFrame, share:
         unsettled = postings.join(matched, "set_id", "left_anti")
         due = partners.rows.where(F.col("turn").between(first, last))
         candidates = _filtered_join(unsettled, due, share, F.col("other.origin") < F.col("own.origin"), "inner")
-        matched = matched.unionByName(materialize(_verified(candidates, words, share)))
+        matched = matched.unionByName(materialize(_verified(candidates, lines, share)))
         first, last = last + 1, max(last * _MORE_PARTNERS, _FIRST_PARTNERS)
     return matched
 
 
-def _words_of_sets(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The words of the sets that have postings, read again from the texts."""
+def _lines_of_sets(texts: DataFrame, postings: DataFrame) -> DataFrame:
+    """The first line of each set that has postings, read again from the texts."""
     lines = F.collect_set(F.struct("origin.line_number", "set_id")).alias("wanted")
     wanted = IterationTable(postings.groupBy("origin.document").agg(lines), count=F.count("*"))
     holders = thin_out(texts, wanted.rows.select("document"), wanted.totals["count"]).dropDuplicates(["document"])
     split = holders.join(wanted.rows, "document").select(F.split("text", "\n").alias("lines"), "wanted")
-    words = F.array_distinct(_words(F.get("lines", "line_number")))
-    return split.select("lines", F.inline("wanted")).select("set_id", words.alias("words"))
+    return split.select("lines", F.inline("wanted")).select("set_id", F.get("lines", "line_number").alias("line"))
 
 
-def _verified(candidates: DataFrame, words: DataFrame, share: Fraction) -> DataFrame:
+def _verified(candidates: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
     pairs = candidates.select(*_both("set_id")).toDF("set_id", "other_id").distinct()
-    with_own = lookup(pairs, words, ["set_id"], "inner")
-    compared = lookup(with_own, words.toDF("other_id", "other_words"), ["other_id"], "inner")
-    overlap = F.size(F.array_intersect("words", "other_words")).cast("long")
-    similar = _enough(overlap, F.size("words").cast("long") + F.size("other_words"), share)
+    both = lookup(lookup(pairs, lines, ["set_id"], "inner"), lines.toDF("other_id", "other"), ["other_id"], "inner")
+    # A generator splits each line once, where a filter would do so for every use.
+    words = F.struct(*(F.array_distinct(_words(name)).alias(name) for name in ("line", "other")))
+    compared = both.select("set_id", F.inline(F.array(words)))
+    overlap = F.size(F.array_intersect("line", "other")).cast("long")
+    similar = _enough(overlap, F.size("line").cast("long") + F.size("other"), share)
     return compared.where(similar).select("set_id").distinct()
 
 
