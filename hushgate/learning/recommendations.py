@@ -1,7 +1,8 @@
 """Whom a user may want to block next, judging by users who block the same accounts.
 
-The blockers of an account form its cohort, and a cohort recommends what its members block besides. A user is
-described by their latest blocks, so the work is linear in the block list even if someone blocks everyone.
+Users are hashed into cohorts by MinHash of their whole block lists, so two of them meet as often as their lists are
+alike. Every block of every member is a vote of the cohort. The work is linear in the block list, even if someone
+blocks everyone. See Das et al., "Google News Personalization: Scalable Online Collaborative Filtering" (2007).
 """
 
 from dataclasses import replace
@@ -16,55 +17,67 @@ from hushgate.sources.datasets import Data
 from hushgate.sources.workspace import materialize
 
 SUGGESTIONS = 5
-COHORTS_PER_USER = 8
-FAVOURITES_PER_COHORT = 20
+HASHES = 32
 
 # A cohort's votes are divided by its size plus this, so that tiny cohorts count for less.
 COHORT_SMOOTHING = 3
-POPULARITY_WEIGHT = 2
-
-
-def suggest_blocks(block_list: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
-    """For each blocker, the best `count` accounts that others block and they do not, with `place` from 1."""
-    blocks = materialize(block_list.select("blocker", F.col("blocked_user").alias("account"), "last_seq"))
-    accounts = blocks.groupBy("account").agg(F.count("*").alias("blockers"))
-    accounts = materialize(with_row_number(accounts, "popularity", F.desc("blockers"), "account"))
-    themselves = blocks.select("blocker", F.col("blocker").alias("account"))
-    ruled_out = blocks.select("blocker", "account").unionByName(themselves).distinct()
-
-    proposals = _cohort_proposals(blocks, accounts).unionByName(_popular_proposals(ruled_out, accounts, count))
-    summed = proposals.groupBy("blocker", "account").agg(F.sum("support").alias("support"))
-    open_proposals = lookup(summed.join(ruled_out, ruled_out.columns, "left_anti"), accounts, ["account"], "inner")
-    score = F.col("support") + POPULARITY_WEIGHT * F.col("blockers") / max(blocks.count(), 1)
-    best = top_rows(open_proposals, ["blocker"], [F.round(score, 12).desc(), "popularity"], count, "place")
+
+# All users also form one cohort, whose votes are the accounts' popularity.
+_EVERYONE = 0
+POPULARITY_WEIGHT = 2.0
+
+
+def suggest_blocks(block_list: DataFrame, count: int = SUGGESTIONS, hashes: int = HASHES) -> DataFrame:
+    """For each blocker, the best `count` accounts that others block and they do not, with `place` from 1.
+
+    Each of a user's cohorts proposes its best open accounts, and all of them vote on each proposal. More `hashes`
+    measure more finely how alike two users are.
+    """
+    blocks = materialize(block_list.select("blocker", F.col("blocked_user").alias("account")))
+    memberships = materialize(_memberships(blocks, hashes))
+    tallies = materialize(_tallies(blocks, memberships))
+    ruled_out = blocks.union(blocks.select("blocker", "blocker")).distinct()
+
+    proposals = _proposals(ruled_out, memberships, tallies, count).join(ruled_out, ruled_out.columns, "left_anti")
+    votes = lookup(lookup(proposals, memberships, ["blocker"], "inner"), tallies, ["cohort", "account"], "inner")
+    scores = votes.groupBy("blocker", "account").agg(F.sum(F.col("share") * F.col("support")).alias("score"))
+    best = top_rows(scores, ["blocker"], [F.round("score", 12).desc(), "account"], count, "place")
     return best.select("blocker", "place", F.col("account").alias("suggested_user"))
 
 
-def _cohort_proposals(blocks: DataFrame, accounts: DataFrame) -> DataFrame:
-    latest = top_rows(blocks, ["blocker"], [F.desc("last_seq")], COHORTS_PER_USER, "place")
-    memberships = latest.select("blocker", F.col("account").alias("cohort"))
+def _memberships(blocks: DataFrame, hashes: int) -> DataFrame:
+    """Each blocker's cohorts, with the `share` of the hashes that lead there, and the blocker's number of `blocks`."""
+    hashed = blocks.withColumn("account", F.xxhash64("account"))
+    least = F.array(*(F.min_by("account", F.xxhash64("account", F.lit(number))) for number in range(hashes)))
+    blockers = hashed.groupBy("blocker").agg(F.count("*").alias("blocks"), least.alias("least"))
+    drawn = blockers.select("blocker", "blocks", F.explode("least").alias("cohort"))
+    alike = drawn.groupBy(*drawn.columns).agg((F.count("*") / hashes).alias("share"))
+    return alike.union(blockers.select("blocker", "blocks", F.lit(_EVERYONE), F.lit(POPULARITY_WEIGHT)))
+
+
+def _tallies(blocks: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each cohort's `support` for every account that a member blocks, and the account's `rank` there, from 1."""
     # Each member has one vote to split, so a user who blocks everyone says little about anyone.
-    voters = memberships.join(blocks.groupBy("blocker").agg((1 / F.count("*")).alias("vote")), "blocker")
-    votes = lookup(blocks, voters, ["blocker"], "inner", F.col("account") != F.col("cohort"))
-    tallies = votes.groupBy("cohort", "account").agg(F.round(F.sum("vote"), 12).alias("votes"))
-    favourites = top_rows(tallies, ["cohort"], [F.desc("votes"), "account"], FAVOURITES_PER_COHORT, "place")
-    sized = favourites.join(accounts.select(F.col("account").alias("cohort"), "blockers"), "cohort")
-    support = F.col("votes") / (F.col("blockers") + COHORT_SMOOTHING)
-    return lookup(memberships, sized, ["cohort"], "inner").select("blocker", "account", support.alias("support"))
+    votes = lookup(blocks, memberships, ["blocker"], "inner").groupBy("cohort", "account")
+    sums = votes.agg(F.sum(F.col("share") / F.col("blocks")).alias("votes"))
+    sized = lookup(sums, memberships.groupBy("cohort").agg(F.sum("share").alias("size")), ["cohort"], "inner")
+    support = F.round(F.col("votes") / (F.col("size") + COHORT_SMOOTHING), 12).alias("support")
+    supported = sized.select("cohort", "account", support)
+    numbered = with_row_number(supported, "row", "cohort", F.desc("support"), "account")
+    started = lookup(numbered, numbered.groupBy("cohort").agg(F.min("row").alias("first_row")), ["cohort"], "inner")
+    return started.select("cohort", "account", "support", (F.col("row") - F.col("first_row") + 1).alias("rank"))
 
 
-def _popular_proposals(ruled_out: DataFrame, accounts: DataFrame, count: int) -> DataFrame:
-    """Proposals that include each blocker's `count` most popular open accounts, however many are ruled out.
+def _proposals(ruled_out: DataFrame, memberships: DataFrame, tallies: DataFrame, count: int) -> DataFrame:
+    """Accounts that include the `count` best open ones of each of a blocker's cohorts, however many are ruled out.
 
-    Such an account is among the first in the popularity order, or comes shortly after one that is ruled out.
+    Such an account is among the first of its cohort, or comes shortly after one that is ruled out.
     """
-    blockers = ruled_out.groupBy("blocker").agg(F.count("*").alias("ruled_out"))
-    ranked = lookup(lookup(ruled_out, accounts, ["account"], "inner"), blockers, ["blocker"], "inner")
-    in_the_way = ranked.where(F.col("popularity") < F.col("ruled_out") + count).select("blocker", "popularity")
-    starts = in_the_way.unionByName(blockers.select("blocker", F.lit(0).alias("popularity")))
-    following = F.explode(F.sequence(F.col("popularity") + 1, F.col("popularity") + count)).alias("popularity")
-    proposed = lookup(starts.select("blocker", following), accounts, ["popularity"], "inner")
-    return proposed.select("blocker", "account", F.lit(0.0).alias("support"))
+    ranked = lookup(lookup(ruled_out, memberships, ["blocker"], "inner"), tallies, ["cohort", "account"], "inner")
+    in_the_way = ranked.where(F.col("rank") <= F.col("blocks") + count).select("blocker", "cohort", "rank")
+    starts = in_the_way.union(memberships.select("blocker", "cohort", F.lit(0)))
+    following = starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)))
+    return lookup(following, tallies, ["cohort", "rank"], "inner").select("blocker", "account").distinct()
 
 
 def recommend_blocks(spark: SparkSession, data: Data, cut: int | None = None) -> DataFrame:
