@@ -11,8 +11,15 @@ from hushgate.formats import BLOCK
 from hushgate.learning.abuse import abuse_classifier
 from hushgate.learning.recommendations import recommend_blocks, suggest_blocks
 from hushgate.learning.risk import block_risk, first_contacts
+from hushgate.learning.scoring import MOST_ITERATIONS, log_convergence
 from hushgate.learning.segments import sender_segments
-from hushgate.learning.word_meanings import MIN_USES, nearest_unlisted, related_words, word_vectors
+from hushgate.learning.word_meanings import (
+    candidate_couples,
+    entry_and_word_vectors,
+    nearest_unlisted,
+    related_words,
+    word_vectors,
+)
 from hushgate.logs import ChatLogs
 from hushgate.sources.datasets import read_table
 from hushgate.sources.workspace import materialize
@@ -126,6 +133,21 @@ def test_every_blocker_gets_as_many_suggestions_as_there_can_be(spark):
         assert sorted(suggested[blocker].values()) == list(range(1, min(5, len(candidates)) + 1))
 
 
+def test_the_oldest_of_many_blocks_and_the_last_of_many_votes_still_count(spark):
+    blocks = [("ann", "oldest"), *(("ann", f"later{number}") for number in range(8))]
+    blocks += [(blocker, f"known{number}") for blocker in ("bo", "cy") for number in range(22)] + [("cy", "last")]
+    blocks += [(f"user{number}", account) for number in range(3) for account in ("oldest", "twin")]
+    blocks += [(f"other{number}", f"popular{number // 4}") for number in range(40_000)]
+    dated = [(*block, seq) for seq, block in enumerate(blocks)]
+    best = suggest_blocks(frame(spark, "blocker string, blocked_user string, last_seq bigint", dated), count=1)
+    assert sorted(tuples(best.where("blocker IN ('ann', 'bo')"))) == [("ann", 1, "twin"), ("bo", 1, "last")]
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(caplog):
+    log_convergence("The fit", MOST_ITERATIONS)
+    assert "had not converged" in caplog.text
+
+
 def test_a_word_used_like_a_banned_one_comes_first(spark, tmp_path):
     pick = random.Random(1)
     topics = {
@@ -138,8 +160,10 @@ def test_a_word_used_like_a_banned_one_comes_first(spark, tmp_path):
         words, company = pick.choice(list(topics.items()))
         text = " ".join([*pick.sample(company, 2), pick.choice(words), *pick.sample(company, 2)])
         records.append((seq, "message", None, f"m{seq}|ann|bo|{text}"))
-    nearest = related_words(spark, write_logs(tmp_path, records), count=1)
-    assert dict(tuples(nearest.select("entry", "token"))) == {"dimwit": "numpty", "pills": "tablets"}
+    used_once = [(400, "message", None, "m400|cy|bo|Twerp!"), (401, "message", None, "m401|cy|bo|Wazzock!")]
+    nearest = related_words(spark, write_logs(tmp_path, [*records, *used_once, (402, "word", None, "twerp|ADD")]), 1)
+    expected = {"dimwit": "numpty", "pills": "tablets", "twerp": "wazzock"}
+    assert dict(tuples(nearest.select("entry", "token"))) == expected
 
 
 def test_related_words_recover_banned_words_that_were_held_out(spark, sample_data):
@@ -147,10 +171,13 @@ def test_related_words_recover_banned_words_that_were_held_out(spark, sample_dat
     shown, held_out = (logs.word_list().where(F.pmod(F.hash("entry"), F.lit(2)) == half) for half in (0, 1))
     hidden = {row["entry"] for row in held_out.collect()}
     vectors = materialize(word_vectors(logs.texts()))
-    vocabulary = {word for (word,) in tuples(vectors.where(F.col("uses") >= MIN_USES).select("word"))}
+    vocabulary = {word for (word,) in tuples(vectors.where(F.col("uses") >= 10).select("word"))}
     suggested = [row["token"] for row in nearest_unlisted(vectors, shown, 5).collect()]
     by_chance = len(suggested) * len(vocabulary & hidden) / len(vocabulary)
     assert sum(token in hidden for token in suggested) > 2 * by_chance
+    entries, words = entry_and_word_vectors(vectors, shown)
+    possible = entries.select("entry").distinct().count() * words.select("word").distinct().count()
+    assert candidate_couples(entries, words).count() < 0.05 * possible
 
 
 @pytest.mark.parametrize("job", [abuse_classifier, block_risk, sender_segments, recommend_blocks, related_words])
