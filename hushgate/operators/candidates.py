@@ -35,21 +35,22 @@ class WordIndex:
     """
 
     def __init__(self, words: DataFrame, asof: AsOf | None = None, unicode_case: bool = False):
-        self.unicode_case, self._asof = unicode_case, asof
+        self.unicode_case = unicode_case
         self._normalize = fold_case if unicode_case else lower_case
         anchored = words.where(~is_blank(F.col("entry"))).select(
             "entry",
             _anchor(self._normalize(F.col("entry"))).alias("_anchor"),
             *([*asof.columns, "active"] if asof else []),
         )
-        inline, self._joined = _inline_and_joined(anchored)
+        inline, joined = _inline_and_joined(anchored)
         self._inline = _inline_candidates(inline, dict(anchored.dtypes), asof)
+        self._joined = None if joined is None else _JoinedEntries(joined, asof)
 
     def with_candidates(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add a sorted array of banned entries that includes all those that can match the row's text."""
         normalized, found, known = self._normalize(F.col(text)), self._inline, rows
         if self._joined is not None:
-            known = _join_candidates(rows, F.col(text), normalized, self._joined, self._asof)
+            known = self._joined.with_candidates(rows, F.col(text), normalized)
             found = F.concat(found, F.coalesce(CANDIDATES, F.array()))
 
         def may_be_there(entry: Column) -> Column:
@@ -136,16 +137,21 @@ def _is_in_force(events: Column, asof: AsOf) -> Column:
     return F.array_max(F.filter(events, is_visible))["active"]
 
 
-def _join_candidates(
-    rows: DataFrame, text: Column, normalized: Column, anchored: DataFrame, asof: AsOf | None
-) -> DataFrame:
-    """Both sides that are looked up are stored first, so that Spark broadcasts them where they turn out small."""
-    # Rows that collide in the hash share their candidates, which does no harm: spare entries match nothing.
-    keys = ["_text_hash", *(asof.columns if asof else [])]
-    keyed = rows.withColumn("_text_hash", F.xxhash64(text))
-    anchors = F.array_distinct(F.regexp_extract_all(normalized, F.lit(_ANY_ANCHOR), 0))
-    probes = keyed.select(*keys, F.explode(anchors).alias("_anchor"))
-    found = lookup(probes, materialize(anchored.select("_anchor", "entry").distinct()), ["_anchor"], "inner")
-    if asof:
-        found = Timeline(anchored.drop("_anchor"), ["entry"], asof).join(found).where("active")
-    return lookup(keyed, materialize(found.groupBy(*keys).agg(F.collect_set("entry").alias(CANDIDATES))), keys)
+class _JoinedEntries:
+    """Entries that are found by joins. What is looked up is stored first, so that Spark can broadcast it if small."""
+
+    def __init__(self, anchored: DataFrame, asof: AsOf | None):
+        self._entries = materialize(anchored.select("_anchor", "entry").distinct())
+        self._timeline = Timeline(anchored.drop("_anchor"), ["entry"], asof) if asof else None
+        self._keys = ["_text_hash", *(asof.columns if asof else [])]
+
+    def with_candidates(self, rows: DataFrame, text: Column, normalized: Column) -> DataFrame:
+        """Rows that collide in the hash share their candidates, which does no harm: spare entries match nothing."""
+        keyed = rows.withColumn("_text_hash", F.xxhash64(text))
+        anchors = F.array_distinct(F.regexp_extract_all(normalized, F.lit(_ANY_ANCHOR), 0))
+        probes = keyed.select(*self._keys, F.explode(anchors).alias("_anchor"))
+        found = lookup(probes, self._entries, ["_anchor"], "inner")
+        if self._timeline:
+            found = self._timeline.join(found).where("active")
+        candidates = found.groupBy(*self._keys).agg(F.collect_set("entry").alias(CANDIDATES))
+        return lookup(keyed, materialize(candidates), self._keys)
