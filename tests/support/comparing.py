@@ -47,4 +47,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert got == wanted, f"unexpected {list(got - wanted)[:3]}, missing {list(wanted - got)[:3]}"
     order = [(name, "ascending") for name in actual.column_names if name not in inexact]
     for name in inexact:
-        assert actual.sort_by(order)[name].to_pylist() == pytest.approx(expected.sort_by(order)[name].to_pylist(), 1e-9)
+        got, wanted = (table.sort_by(order)[name].to_pylist() for table in (actual, expected))
+        assert got == [None if value is None else pytest.approx(value, 1e-9) for value in wanted]
