@@ -4,7 +4,7 @@ Each stage is a function of a session, the documents that the stage before it ke
 holds the quality labels and the benchmark. All stages but the last return the columns that they were given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushgate.llm.decontamination import decontaminate
@@ -79,5 +79,6 @@ def _shielded(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.struct("*").alias("row"))
 
 
-def _column(name: str):
+def _column(name: str) -> Column:
+    """The column of just that name, even if it holds a dot."""
     return F.col("`" + name.replace("`", "``") + "`")
