@@ -1,6 +1,8 @@
 """Masking the text of a table by a fixed word list, a changing one, or a list in each row."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushgate.functions.evaluation import computed_once
@@ -25,8 +27,12 @@ def with_masked(
 
 def masked_by_index(rows: DataFrame, words: WordIndex, *, text: str = "text", into: str = "masked") -> DataFrame:
     """The same as `with_masked`, for a list that serves several tables."""
-    masked = computed_once(mask(F.col(text), F.col(CANDIDATES), words.unicode_case))
-    return words.with_candidates(rows, text).withColumn(into, masked).drop(CANDIDATES)
+    return words.with_candidates(rows, text).withColumn(into, _masked(text, words.unicode_case)).drop(CANDIDATES)
+
+
+@cache
+def _masked(text: str, unicode_case: bool) -> Column:
+    return computed_once(mask(F.col(text), F.col(CANDIDATES), unicode_case))
 
 
 def with_masked_by_own_list(

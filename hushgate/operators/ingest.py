@@ -1,7 +1,7 @@
 """Raw records to typed rows and rejects. Everything here works on tables and streams alike."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +46,20 @@ def parse(records: DataFrame, record: RecordFormat) -> DataFrame:
 
     A rule event also gets its flag. Any action but the adding one removes the rule, a misspelt one too.
     """
-    line = F.col("record_value")
-    rows = records.where(is_well_formed(line, record)).withColumns(split_fields(line, record))
+    well_formed, fields = _parts_of_line(record)
+    rows = records.where(well_formed).withColumns(fields)
     if isinstance(record, RuleFormat):
         rows = rows.withColumn(record.flag, has_action(record.add_action))
     return with_entry(rows) if record == WORD else rows
 
 
+@cache
+def _parts_of_line(record: RecordFormat) -> tuple[Column, dict[str, Column]]:
+    """Built once, since a live job parses many times a batch and each step of an expression is a call to the JVM."""
+    line = F.col("record_value")
+    return is_well_formed(line, record), split_fields(line, record)
+
+
 def rejects(records: DataFrame, record: RecordFormat) -> DataFrame:
     """The records that are not blank and have too few fields, each with the reason."""
     line = F.col("record_value")

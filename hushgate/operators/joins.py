@@ -25,6 +25,12 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows by itself. This asks the planner, and reads nothing."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def thin_out(table: DataFrame, wanted: DataFrame, wanted_rows: int) -> DataFrame:
     """Shed rows of a large table that agree with no `wanted` row, without shuffling it. Spare rows may remain.
 

@@ -15,6 +15,7 @@ from hushgate.concurrency import run_together
 from hushgate.operators.blocking import BlockHistory, split_by_concern, with_blocked
 from hushgate.operators.candidates import WordIndex
 from hushgate.operators.censoring import masked_by_index
+from hushgate.operators.joins import is_small
 from hushgate.operators.timeline import ON_ARRIVAL, AsOf
 
 BLOCKED, CENSORED, CLEAN = VERDICTS = ("blocked", "censored", "clean")
@@ -40,9 +41,8 @@ def judge_by_lists(
     messages: DataFrame, block_list: DataFrame, word_list: DataFrame, unicode_case: bool = False
 ) -> DataFrame:
     """Add `verdict` and `text_after` by two fixed lists."""
-    spark, mark_blocked = messages.sparkSession, partial(with_blocked, block_list=block_list)
-    words, pair_count = run_together(spark, lambda: WordIndex(word_list, None, unicode_case), block_list.count)
-    return _judge_parts(*split_by_concern(messages, block_list, pair_count), words, mark_blocked)
+    parts = (messages, None) if is_small(block_list) else split_by_concern(messages, block_list, block_list.count())
+    return _judge_parts(*parts, WordIndex(word_list, None, unicode_case), partial(with_blocked, block_list=block_list))
 
 
 def _judge_parts(

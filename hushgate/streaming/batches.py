@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,27 +69,29 @@ class Batch:
 
 @contextmanager
 def open_batch(records: DataFrame, batch_id: int, formats: Sequence[RecordFormat]) -> Iterator[Batch]:
-    """Read a batch from its sources once, count it, and keep it cached for the length of the block."""
-    line = F.col("record_value")
-    tallies = {record.source: _is_from(record) & is_well_formed(line, record) for record in formats}
-    tallies["malformed"] = F.coalesce(*(F.when(_is_from(record), is_malformed(line, record)) for record in formats))
-    fields, most_slots = split_fields(line, MESSAGE), limits.SLOTS_PER_SCAN.of(records.sparkSession)
-    slot = F.when(_is_from(MESSAGE), hash_slot(*(fields[name] for name in PAIR)))
+    """Read a batch from its sources once, measure it, and keep it cached for the length of the block."""
+    per_task, overall = _measures(tuple(formats), limits.SLOTS_PER_SCAN.of(records.sparkSession))
     cached = records.persist()
     try:
-        per_task = cached.groupBy(F.spark_partition_id()).agg(
-            F.count_if(_is_from(MESSAGE)).alias("load"),
-            F.min(F.when(_is_from(MESSAGE), F.col("seq"))).alias("seq"),
-            F.slice(F.collect_set(slot), 1, most_slots + 1).alias("slots"),
-            *(F.count_if(kind).alias(name) for name, kind in tallies.items()),
-        )
-        slots = F.array_distinct(F.flatten(F.collect_list("slots")))
-        figures = *map(F.sum, tallies), F.max("load")
-        *counts, malformed, most, first_seq, pair_slots = (
-            per_task.coalesce(1)
-            .agg(*map(F.zeroifnull, figures), F.min("seq"), F.when(F.size(slots) <= most_slots, slots))
-            .first()
-        )
-        yield Batch(batch_id, cached, dict(zip(formats, counts)), malformed, most, first_seq, pair_slots)
+        measured = cached.groupBy(F.spark_partition_id()).agg(*per_task).coalesce(1).agg(*overall).first()
+        yield Batch(batch_id, cached, dict(zip(formats, measured)), *measured[len(formats) :])
     finally:
         cached.unpersist()
+
+
+@cache
+def _measures(formats: tuple[RecordFormat], most_slots: int) -> tuple[list[Column], list[Column]]:
+    """Aggregates for each task, and those over them that give the counts and the further fields of a `Batch`."""
+    line, is_message = F.col("record_value"), _is_from(MESSAGE)
+    tallies = {record.source: _is_from(record) & is_well_formed(line, record) for record in formats}
+    tallies["malformed"] = F.coalesce(*(F.when(_is_from(record), is_malformed(line, record)) for record in formats))
+    slot = F.when(is_message, hash_slot(*map(split_fields(line, MESSAGE).get, PAIR)))
+    per_task = [
+        *(F.count_if(kind).alias(name) for name, kind in tallies.items()),
+        F.count_if(is_message).alias("load"),
+        F.min(F.when(is_message, F.col("seq"))).alias("seq"),
+        F.slice(F.collect_set(slot), 1, most_slots + 1).alias("slots"),
+    ]
+    slots = F.array_distinct(F.flatten(F.collect_list("slots")))
+    counts = map(F.zeroifnull, [*map(F.sum, tallies), F.max("load")])
+    return per_task, [*counts, F.min("seq"), F.when(F.size(slots) <= most_slots, slots)]

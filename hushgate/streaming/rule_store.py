@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hushgate.formats import AFTER_ALL_SEQ, BLOCK, MESSAGE, WORD, RuleFormat
 from hushgate.operators.blocking import PAIR
-from hushgate.operators.joins import thin_out
+from hushgate.operators.joins import is_small, thin_out
 from hushgate.sources.tables import INITIAL_BATCH, KeyedTable, hash_slot
 from hushgate.streaming.batches import Batch
 
@@ -42,8 +42,9 @@ class RuleStore:
 
     def blocks_through(self, batch: Batch) -> DataFrame:
         """The stored block events that may concern a batch's messages, and the batch's own."""
-        pairs = batch.parsed(MESSAGE).select(*PAIR).toDF(*BLOCK.keys)
-        stored = thin_out(self._stored_events(BLOCK, batch.id, batch.pair_slots), pairs, batch.message_count)
+        stored = self._stored_events(BLOCK, batch.id, batch.pair_slots)
+        if not is_small(stored):
+            stored = thin_out(stored, batch.parsed(MESSAGE).select(*PAIR).toDF(*BLOCK.keys), batch.message_count)
         return stored.unionByName(batch.parsed(BLOCK).select(*stored.columns))
 
     def words_through(self, batch: Batch) -> DataFrame:
