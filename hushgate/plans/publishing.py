@@ -69,15 +69,18 @@ def publish_word_events(
 def publish_and_moderate(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Publish all three outboxes to topic folders, moderate them live, and return the filtered records.
 
-    Each outbox counts its seq by itself, so the rules are numbered anew to come before every message.
+    Each outbox counts its seq by itself, so rules are numbered anew where they would not come before every message.
     """
     folder = OutputFolder(spark, output)
     topics = _topic_folders(folder)
+    (first_message_seq,) = read_table(spark, data, MESSAGE.outbox).agg(F.min("seq")).first()
 
     def publish_first(rules: RuleFormat) -> None:
-        numbered = with_row_number(read_table(spark, data, rules.outbox), "place", "seq")
-        last_seq = BEFORE_ALL_SEQ + topics.topics[rules].read(spark).count()
-        publish(numbered, rules, topics.topics[rules], folder, seq=F.col("place") + last_seq)
+        rows, topic, seq = read_table(spark, data, rules.outbox), topics.topics[rules], None
+        if not rows.where(F.col("seq") > F.lit(first_message_seq)).isEmpty():
+            rows = with_row_number(rows, "place", "seq")
+            seq = F.col("place") + (BEFORE_ALL_SEQ + topic.read(spark).count())
+        publish(rows, rules, topic, folder, seq)
 
     publish_last = partial(_publish_outbox, spark, data, MESSAGE, folder.path)
     run_together(spark, *(partial(publish_first, rules) for rules in RULE_FORMATS), publish_last)
