@@ -13,7 +13,7 @@ from hushgate.sources.datasets import Data, OutputFolder
 from hushgate.sources.workspace import materialize
 
 # Tokens are hashed into this many features, however few or many examples there are.
-FEATURES = 2**18
+FEATURES = 2**16
 
 
 def _with_tokens(messages: DataFrame) -> DataFrame:
