@@ -5,7 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from hushgate.learning import abuse, recommendations, risk, segments, word_meanings
-from hushgate.plans import audit, handover, incremental, ingestion, moderation, publishing, retention, rule_tables
+from hushgate.plans import (
+    audit,
+    broker_backfill,
+    handover,
+    incremental,
+    ingestion,
+    moderation,
+    publishing,
+    retention,
+    rule_tables,
+)
 from hushgate.reports import accuracy, campaigns, network, rule_history, topics, traffic, users, what_if, words
 from hushgate.streaming import accounting, archive, dashboards, live, offenders, reactions, resends, signals, stages
 from hushgate.streaming.jobs import LiveJob
@@ -30,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         publishing.publish_word_events,
         publishing.publish_and_moderate,
         moderation.write_filtered,
+        broker_backfill.moderate_broker_records,
         moderation.moderate_history,
         moderation.moderate,
         moderation.filter_blocked,

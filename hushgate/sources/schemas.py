@@ -15,4 +15,8 @@ TABLE_SCHEMAS = {
     BLOCK.outbox: "seq bigint, blocker string, blocked_user string, blocked boolean",
     WORD.outbox: "seq bigint, word string, active boolean",
     "message_reviews": "message_seq bigint, reviewer string, reviewed_at timestamp, abusive boolean",
+    "broker_records": (
+        "record_offset bigint, topic string, topic_partition int, record_key binary, record_value binary, "
+        "sent_at timestamp"
+    ),
 }

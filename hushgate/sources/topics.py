@@ -86,6 +86,11 @@ def from_broker_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_sources(rows: DataFrame, source_by_topic: dict[str, str]) -> DataFrame:
+    """The connector's rows with the columns of a log, and the `source` that their topic stands for."""
+    return from_broker_rows(rows).replace(source_by_topic, subset="topic").withColumnRenamed("topic", "source")
+
+
 @dataclass(frozen=True)
 class BrokerTopic:
     """One topic on a broker. Delivery is at least once: a retried task sends its records again."""

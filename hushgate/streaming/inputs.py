@@ -16,7 +16,7 @@ from hushgate.operators.ingest import split_by_source, stack, with_source
 from hushgate.operators.ordering import with_shared_seq
 from hushgate.sources import files
 from hushgate.sources.datasets import Data
-from hushgate.sources.topics import Broker, FolderTopic, from_broker_rows
+from hushgate.sources.topics import Broker, FolderTopic, with_sources
 from hushgate.sources.workspace import IterationTable, materialize
 
 # Records from a broker get `batch id * SEQS_PER_BATCH + rank` as their seq.
@@ -125,7 +125,7 @@ class BrokerInput:
         if StartPosition(spark, progress).saved():
             raise ValueError("After a backfill a job must read topic folders: a broker's records have no seq.")
         sources = self._sources(formats)
-        return _with_sources(self.broker.subscribe(spark, list(sources), Start(self.start).value), sources)
+        return with_sources(self.broker.subscribe(spark, list(sources), Start(self.start).value), sources)
 
     def sequence(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Replace the offsets of a batch by a `seq` that merges its partitions by time, after all earlier batches."""
@@ -137,15 +137,11 @@ class BrokerInput:
     def logs(self, spark: SparkSession) -> Data:
         """What the topics hold now, merged by time, as input for batch jobs."""
         sources = self._sources(ALL_FORMATS)
-        records = materialize(_with_sources(self.broker.fetch(spark, list(sources)), sources))
+        records = materialize(with_sources(self.broker.fetch(spark, list(sources)), sources))
         return split_by_source(with_shared_seq(records))
 
     def _sources(self, formats: Sequence[RecordFormat]) -> dict[str, str]:
         return {self.names.get(record, record.topic): record.source for record in formats}
 
 
-def _with_sources(broker_rows: DataFrame, source_by_topic: dict[str, str]) -> DataFrame:
-    return from_broker_rows(broker_rows).replace(source_by_topic, subset="topic").withColumnRenamed("topic", "source")
-
-
 Input = FolderInput | BrokerInput

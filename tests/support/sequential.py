@@ -1,6 +1,7 @@
 """Masking done character by character, without regular expressions, to check the real thing against."""
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable
 
 
@@ -45,3 +46,23 @@ def mask(text: str, entries: Iterable[str], unicode_case: bool = False) -> str:
     for entry in sorted({entry for entry in entries if entry.strip(" \n")}):
         text, _ = take_turn(text, entry, unicode_case)
     return text
+
+
+def moderate(records: Iterable[tuple]) -> Counter:
+    """The key and line of each delivery, taking records of (source, key, line) one at a time."""
+    blocks, words, delivered = {}, {}, Counter()
+    for source, key, line in records:
+        count = {"message": 4, "block": 3, "word": 2}[source]
+        fields = (line or "").split("|", count - 1)
+        if len(fields) < count:
+            continue
+        if source == "block":
+            blocks[fields[0], fields[1]] = fields[2].lower() == "block"
+        elif source == "word":
+            is_blank = not fields[0].replace("\N{NO-BREAK SPACE}", "_").strip()
+            words[fields[0].lower()] = fields[1].lower() == "add" and not is_blank
+        elif not blocks.get((fields[2], fields[1])):
+            text = fields[3].lower()
+            entries = [word for word, active in words.items() if active and (word in text or "*" in word)]
+            delivered[key, "|".join([*fields[:3], mask(fields[3], entries)])] += 1
+    return delivered

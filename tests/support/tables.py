@@ -15,6 +15,7 @@ _TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
 }

@@ -1,4 +1,4 @@
-"""A short chat in which a block and a ban are made and lifted. These are the scenarios G1 to G3 of FIXTURES.md."""
+"""A short chat in which a block and a ban are made and lifted. These are the golden scenarios of FIXTURES.md."""
 
 RECORDS = [
     (1, "word", "spam", "spam|ADD"),

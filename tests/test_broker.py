@@ -17,7 +17,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from hushgate.formats import BLOCK, FILTERED_TOPIC, MESSAGE, WORD
+from hushgate.formats import ALL_FORMATS, BLOCK, FILTERED_TOPIC, MESSAGE, WORD
+from hushgate.plans.broker_backfill import moderate_broker_records
 from hushgate.plans.moderation import write_filtered
 from hushgate.plans.publishing import publish_block_events, publish_messages
 from hushgate.sources.topics import Broker, BrokerTopic
@@ -26,7 +27,8 @@ from hushgate.streaming.archive import TopicArchive
 from hushgate.streaming.inputs import BrokerInput, Start
 from hushgate.streaming.live import LiveModeration
 from hushgate.streaming.resends import DeliverOnce
-from tests.support.comparing import tuples
+from tests.support import sequential
+from tests.support.comparing import bag, run_sql, tuples
 from tests.support.sessions import session_with
 from tests.support.tables import EPOCH, write_tables
 
@@ -131,6 +133,21 @@ def test_batch_jobs_read_the_topics_directly_or_from_their_archive(spark, tmp_pa
         assert keys_and_values(write_filtered(session, logs)) == DELIVERED
 
 
+def test_stored_broker_records_are_moderated_as_if_one_at_a_time(spark, sample_data):
+    def decoded(content):
+        return None if content is None else content.decode(errors="replace")
+
+    merged = run_sql(
+        """SELECT topic, record_key, record_value FROM broker_records
+           ORDER BY max(sent_at) OVER (PARTITION BY topic, topic_partition ORDER BY record_offset),
+                    topic = 'messages', topic = 'banned_words', topic_partition, record_offset""",
+        sample_data("sf0.01"),
+    )
+    sources = {record.topic: record.source for record in ALL_FORMATS}
+    records = [(sources[topic], *map(decoded, record)) for topic, *record in tuples(merged) if topic in sources]
+    assert bag(moderate_broker_records(spark, sample_data("sf0.01")).drop("seq")) == sequential.moderate(records)
+
+
 def test_a_job_that_needs_a_shared_seq_refuses_a_broker(spark):
     with pytest.raises(ValueError, match="shared seq"):
         DeliverOnce(spark).catch_up(BrokerInput(BROKER))
