@@ -6,12 +6,15 @@ Similarity Joins with Bitwise Operations" (2020). None of them loses a match.
 """
 
 import math
+import operator
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hushgate.functions.evaluation import computed_once
 from hushgate.llm.frames import document_key, exact_share, intermediate_tables, unused_name
 from hushgate.operators.joins import lookup, thin_out
 from hushgate.sources.workspace import IterationTable, ScratchFolder, materialize
@@ -20,8 +23,8 @@ from hushgate.sources.workspace import IterationTable, ScratchFolder, materializ
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
 
-# A set with more words than this would fill a bitmap of 64 bits, and gets one of 128.
-_WORDS_PER_NARROW_BITMAP = 56
+# Most lines have no more different words than this. More would fill a bitmap of 64 bits, and so get one of 128.
+_USUAL_WORDS = 64
 
 # Partners per token that a line is first compared with, and the factor by which that grows while it has no match.
 _FIRST_PARTNERS, _MORE_PARTNERS = 16, 64
@@ -48,24 +51,47 @@ def remove_similar_lines(
     result = ScratchFolder(documents.sparkSession)
     with intermediate_tables(documents.sparkSession):
         sets = materialize(_distinct_sets(texts, _frequency_levels(texts, frequency_bits), share))
-        matched = _matched_sets(texts, sets, _screened_postings(sets, share, hot_token_lines), share)
+        matched = _matched_sets(texts, materialize(_screened_postings(sets, share, hot_token_lines)), share)
         survivors = sets.join(matched, "set_id", "left_anti").select("origin.*")
         kept = result.write(survivors.groupBy("document").agg(F.collect_list("line_number").alias("line_numbers")))
     return _keep_lines(documents, kept)
 
 
-def _words(text: Column | str) -> Column:
-    return F.array_remove(F.split(text, r"\s"), "")
+def _pieces(line: str) -> Column:
+    """What lies between white space, empty strings included. Splitting at a space alone is twice as fast."""
+    has_other_space = reduce(operator.or_, map(F.col(line).contains, "\t\v\f\r"))
+    return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+
+
+def _words(line: str) -> Column:
+    return F.array_remove(_pieces(line), "")
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
 
 
 def _frequency_levels(texts: DataFrame, bits: int) -> list[int]:
     """For each slot, the logarithm of how often the words that hash to it occur."""
-    words = texts.select(F.explode(_words("text")).alias("word"))
+    words = _lines(texts).select(F.explode(_pieces("line")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND((1 << bits) - 1).alias("slot")).count()
     levels = dict(counts.select("slot", F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)).collect())
     return [levels.get(slot, 0) for slot in range(1 << bits)]
 
 
+def _bitmap(counts: Callable[[Column], Column]) -> Column:
+    """64 bits, of which each of the `tokens` flips one if it `counts` 1 rather than 0."""
+
+    def bit(token: Column) -> Column:
+        return F.call_function("shiftleft", counts(token).cast("long"), token.bitwiseAND(63).cast("int"))
+
+    # Spark interprets a fold, but compiles these.
+    leading = [F.zeroifnull(bit(F.get("tokens", place))) for place in range(_USUAL_WORDS)]
+    rest = F.slice("tokens", _USUAL_WORDS + 1, F.size("tokens"))
+    folded = F.aggregate(rest, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(bit(token)))
+    return reduce(lambda bits, more: bits.bitwiseXOR(more), leading, folded)
+
+
 def _distinct_sets(texts: DataFrame, levels: list[int], share: Fraction) -> DataFrame:
     """One row for each set of words: where it first occurs, its size, its rarest tokens and its bitmap.
 
@@ -77,25 +103,16 @@ def _distinct_sets(texts: DataFrame, levels: list[int], share: Fraction) -> Data
         level = F.zeroifnull(F.get(table, word_hash.bitwiseAND(len(levels) - 1).cast("int")))
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
-    def bitmap(bit_of: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            place = token.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token).cast("long"), place))
-
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
-
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    tokenized = lines.select(
-        F.struct("document", "line_number").alias("origin"), F.sort_array(F.transform(hashes, token)).alias("tokens")
-    )
+    hashes = computed_once(F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word))))
+    hashed = _lines(texts).select(F.struct("document", "line_number").alias("origin"), hashes.alias("hashes"))
+    tokenized = hashed.select("origin", F.sort_array(F.transform("hashes", token)).alias("tokens"))
     size = F.size("tokens").cast("long")
     may_miss = F.call_function("div", size * (share.denominator - share.numerator), F.lit(share.denominator))
     sets = tokenized.groupBy(
         F.xxhash64("tokens").alias("digest"),
         size.alias("size"),
-        bitmap(lambda _: F.lit(1)).alias("bitmap"),
-        F.when(size > _WORDS_PER_NARROW_BITMAP, bitmap(lambda token: F.getbit(token, F.lit(6)))).alias("half"),
+        _bitmap(lambda _: F.lit(1)).alias("bitmap"),
+        F.when(size > _USUAL_WORDS, _bitmap(lambda token: F.getbit(token, F.lit(6)))).alias("half"),
         F.slice("tokens", 1, (may_miss + 1).cast("int")).alias("prefix"),
     ).agg(F.min("origin").alias("origin"))
     return sets.drop("digest").withColumn("set_id", F.monotonically_increasing_id())
@@ -122,41 +139,58 @@ def _filtered_join(own: DataFrame, other: DataFrame, share: Fraction, condition:
     return own.alias("own").join(other.alias("other"), filters, how)
 
 
-def _screened_postings(sets: DataFrame, share: Fraction, hot_token_lines: int) -> DataFrame:
-    """The prefix tokens at which a set may match another. Hot tokens are passed on without that test."""
-    # If this is the rarest token that two sets share, they share at most those from it on, and so the other cannot be
-    # larger than this. At position 0 that is the length filter.
-    most_shared = (F.col("size") - F.col("position")) * (share.numerator + share.denominator)
-    largest_partner = F.call_function("div", most_shared, F.lit(share.numerator)) - F.col("size")
-    postings = sets.select("*", F.posexplode("prefix").alias("position", "token")).select(
-        "token", "set_id", "size", "bitmap", "half", largest_partner.alias("largest_partner")
+def _postings(sets: DataFrame, share: Fraction) -> DataFrame:
+    """A row for each token of each prefix, with the size of the `largest_partner` that could first meet the set there.
+
+    If a token is the rarest that two sets share, they share at most the tokens from it on. That is the positional
+    filter, and at position 0 the length filter. Tokens are also kept apart by the bit length of the set's size, so
+    that very unequal sets never meet. A set that could match a longer one is posted under that length too.
+    """
+    size = F.col("size")
+    most_shared = (size - F.col("position")) * (share.numerator + share.denominator)
+    largest = F.call_function("div", most_shared, F.lit(share.numerator)) - size
+    placed = sets.withColumn("band", F.floor(F.log2(size + 0.5)).cast("int")).select(
+        "*", F.posexplode("prefix").alias("position", "token")
     )
+    banded = placed.withColumn("step", F.explode(F.lit(list(range(math.ceil(math.log2(1 / share)) + 1)))))
+    band = F.col("band") + F.col("step")
+    reaches = F.greatest(size, largest) >= F.call_function("shiftleft", F.lit(1).cast("long"), band)
+    return banded.where(reaches).select(
+        (F.col("token") + band).alias("token"), "set_id", size, "bitmap", "half", largest.alias("largest_partner")
+    )
+
+
+def _screened_postings(sets: DataFrame, share: Fraction, hot_token_lines: int) -> DataFrame:
+    """The postings at which a set may match another, with its `origin`. Those of hot tokens skip that test."""
+    postings = _postings(sets, share)
     hot_level = int(math.log2(hot_token_lines) * _LEVELS_PER_DOUBLING)
     frequent = postings.where(F.col("token") >= hot_level << _HASH_BITS)
     hot = materialize(frequent.groupBy("token").count().where(F.col("count") > hot_token_lines).select("token"))
+    # Spark shuffles the postings only once if both sides stay the same, so it must find no null check to add to one.
     usual = lookup(postings, hot, ["token"], "left_anti")
-    # Both sides are the same, so Spark shuffles the postings only once.
+    usual = usual.where(reduce(operator.and_, map(F.isnotnull, usual.drop("half").columns)))
     screened = _filtered_join(usual, usual, share, F.col("own.set_id") != F.col("other.set_id"), "left_semi")
-    return screened.unionByName(lookup(frequent, hot, ["token"], "left_semi"))
+    passed = screened.unionByName(lookup(frequent, hot, ["token"], "left_semi"))
+    return passed.join(sets.select("set_id", "origin"), "set_id")
 
 
-def _matched_sets(texts: DataFrame, sets: DataFrame, postings: DataFrame, share: Fraction) -> DataFrame:
+def _matched_sets(texts: DataFrame, postings: DataFrame, share: Fraction) -> DataFrame:
     """The `set_id` of every set that is similar to one that occurs earlier.
 
     One match settles a set. So it first meets only the earliest set of each of its tokens, and then ever larger
     shares of the others until it has a match or has met them all. A flood of near copies thus takes linear work.
     """
-    postings = materialize(postings.join(sets.select("set_id", "origin"), "set_id"))
     lines = materialize(_lines_of_sets(texts, postings))
     per_token = postings.groupBy("token").agg(F.count("*").alias("sets"), F.min("origin").alias("earliest"))
     turn = F.when(F.col("origin") == F.col("earliest"), 0).otherwise(F.pmod(F.xxhash64("origin"), F.col("sets")) + 1)
-    queued = lookup(postings, per_token, ["token"], "inner").select(*postings.columns, turn.alias("turn"))
+    queued = lookup(postings, per_token, ["token"], "inner").withColumn("turn", turn).drop("earliest")
     partners = IterationTable(queued, last_turn=F.coalesce(F.max("turn"), F.lit(0)))
 
-    matched = sets.select("set_id").limit(0)
+    matched = postings.select("set_id").limit(0)
     first, last = 0, 0
     while first <= partners.totals["last_turn"]:
-        unsettled = postings.join(matched, "set_id", "left_anti")
+        waiting = partners.rows.where((F.col("turn") > 0) & (F.col("sets") >= first))
+        unsettled = waiting.join(matched, "set_id", "left_anti")
         due = partners.rows.where(F.col("turn").between(first, last))
         candidates = _filtered_join(unsettled, due, share, F.col("other.origin") < F.col("own.origin"), "inner")
         matched = matched.unionByName(materialize(_verified(candidates, lines, share)))
@@ -190,10 +224,10 @@ def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
     joined = documents.join(kept.select(F.struct("*").alias(listed)), document_key() == F.col(listed).document, "left")
     blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(r"\S"), number)))
     staying = F.sort_array(F.array_union(blank, F.coalesce(F.col(listed).line_numbers, F.array())))
-    numbered = joined.withColumn(lines, F.split("text", "\n")).withColumn(numbers, staying)
+    numbered = joined.withColumn(lines, computed_once(F.split("text", "\n"))).withColumn(numbers, staying)
     return numbered.withColumns(
         {
-            "text": F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n"),
+            "text": computed_once(F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")),
             "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
             "n_removed": F.coalesce(F.array_size(lines) - F.array_size(numbers), F.lit(0)).cast("long"),
         }

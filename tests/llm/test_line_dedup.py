@@ -1,14 +1,16 @@
 """Removing similar lines, against comparing each line with all before it."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
 from hushgate.llm.frames import document_key
-from hushgate.llm.line_dedup import remove_similar_lines
+from hushgate.llm.line_dedup import _distinct_sets, _keep_lines, _screened_postings, remove_similar_lines
 from hushgate.llm.queries import deduplicated_lines
+from hushgate.sources.workspace import materialize
 from tests.llm.support import documents, edited, odd_rows, prose, sample_rows, spaced_words
 from tests.support.comparing import bag, tuples
 from tests.support.sessions import LARGE_SCALE_PLANS, session_with
@@ -68,3 +70,21 @@ def test_no_documents_give_no_rows(spark):
 def test_the_job_matches_brute_force_on_the_sample(spark, sample_data):
     expected = compare_with_all_earlier(sorted(sample_rows(sample_data("sf0.001"), "documents", "doc_id", "text")))
     assert bag(deduplicated_lines(spark, sample_data("sf0.001"))) == expected
+
+
+def test_a_filter_on_the_result_does_not_split_the_text_again_for_every_line(spark, capsys):
+    kept = spark.createDataFrame([], "document struct<doc_id: bigint, text_hash: bigint>, line_numbers array<int>")
+    _keep_lines(documents(spark, [(1, "a")]), kept).where("text != '' OR n_removed = 0").explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
+def test_screening_shuffles_the_postings_once_and_stays_in_the_jvm(spark, capsys):
+    session, share = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}), Fraction(4, 5)
+    pick = random.Random(1)
+    near_copies = [f"{line}\n{line} more" for line in (prose(pick, 30) for _ in range(150))]
+    texts = documents(session, enumerate(near_copies)).withColumn("document", document_key())
+    screened = _screened_postings(materialize(_distinct_sets(texts, [0], share)), share, hot_token_lines=2000)
+    screened.collect()
+    screened.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"ReusedExchange.*hashpartitioning\(token", plan) and not re.search("Python|Pandas|Arrow", plan)
