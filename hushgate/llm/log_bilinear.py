@@ -83,6 +83,8 @@ class Trainer:
 
     def __init__(self, model: LogBilinear, rate: float, random: np.random.Generator):
         self._model, self._rate, self._random = model, rate, random
+        # An unpickled array has a dtype object of its own, with which `np.add.at` is many times slower.
+        model.weights = model.weights.astype(np.float32)
         self._squares = np.full_like(model.weights, 1.0)
         self._noise_edges = np.cumsum(model.shares)[:-1]
 
