@@ -30,8 +30,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in filter(len, batches):
-            tokenizer = tokenizer or WordwiseTokenizer(definition)
-            yield _pieces(batch["doc_id"], tokenizer.encode(list(text_chunks(batch["text"]))), end_id, capacity)
+            tokenizer, doc_ids = tokenizer or WordwiseTokenizer(definition), batch["doc_id"]
+            for encoded in tokenizer.encode(text_chunks(batch["text"])):
+                yield _pieces(doc_ids, encoded, end_id, capacity)
+                doc_ids = doc_ids[len(encoded) :]
 
     id_type = documents.select("doc_id").dtypes[0][1]
     return documents.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, {_PIECE_COLUMNS}")

@@ -1,6 +1,7 @@
 """Token ids of whole texts under a byte-level BPE tokenizer, computed once for each distinct word of a batch."""
 
 import json
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,21 +40,21 @@ class WordwiseTokenizer:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def encode(self, chunks: list[list[bytes]]) -> list[np.ndarray]:
-        """The ids of each text of the chunks. The spelling of a special token is ordinary text."""
-        cut = [_cut_before_words(texts) for texts in chunks]
-        numbered = pa.chunked_array([words for words, _ in cut], pa.large_binary()).dictionary_encode()
-        ids, offsets = self._encode_words(numbered.chunks[-1].dictionary)
-        counts, encoded = np.diff(offsets), []
-        for words, (_, text_starts) in zip(numbered.chunks, cut, strict=True):
-            numbers = words.indices.to_numpy()
+    def encode(self, chunks: Iterable[list[bytes]]) -> Iterator[list[np.ndarray]]:
+        """For one chunk after another, the ids of each text. The spelling of a special token is ordinary text."""
+        words, text_starts = zip(*map(_cut_before_words, chunks))
+        words = pa.chunked_array(words).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        ids, offsets = self._encode_words(words.chunks[-1].dictionary)
+        counts = np.diff(offsets)
+        for chunk, starts in zip(words.chunks, text_starts, strict=True):
+            numbers = chunk.indices.to_numpy()
             _, places = ranges(offsets[numbers], counts[numbers])
-            encoded += np.split(ids[places], offsets_of(counts[numbers])[text_starts[1:]])
-        return encoded
+            yield np.split(ids[places], offsets_of(counts[numbers])[starts[1:]])
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, end to end, and where those of each word start."""
-        parts, spelled = [], words.cast(pa.large_string())
+        parts, spelled = [], words.cast(pa.string())
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = to_list(spelled[start : start + _WORDS_PER_CALL])
             (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
@@ -74,6 +75,6 @@ def _cut_before_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     opens[stops[_ENDS_WORD[content[stops - 1]]]] = True
     opens[text_starts] = True
     # An empty last part keeps the list from being empty.
-    cuts = np.append(np.flatnonzero(opens), len(content))
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
+    cuts = np.append(np.flatnonzero(opens), len(content)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
     return words, np.searchsorted(cuts, text_starts[:-1])

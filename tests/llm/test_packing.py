@@ -54,7 +54,8 @@ def sequence_lengths(placed):
 @given(st.lists(st.lists(FRAGMENTS | st.text(max_size=2), max_size=20).map("".join), min_size=1, max_size=4))
 def test_tokenizing_by_word_gives_the_ids_of_the_whole_text(encode, wordwise, texts):
     chunks = [[text.encode() for text in texts], [b"a <|endoftext|>"]]
-    assert [ids.tolist() for ids in wordwise.encode(chunks)] == list(map(encode, [*texts, "a <|endoftext|>"]))
+    encoded = [ids.tolist() for chunk in wordwise.encode(chunks) for ids in chunk]
+    assert encoded == list(map(encode, [*texts, "a <|endoftext|>"]))
 
 
 @given(st.lists(st.integers(1, 20), max_size=60))
