@@ -5,9 +5,9 @@ Detection" (2008). The bitmap filter is from Sandes, Teodoro and Melo, "Bitmap F
 Similarity Joins with Bitwise Operations" (2020). None of them loses a match.
 """
 
-import math
 import operator
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
@@ -19,13 +19,18 @@ from hushgate.llm.frames import document_key, exact_share, intermediate_tables,
 from hushgate.operators.joins import lookup, thin_out
 from hushgate.sources.workspace import IterationTable, ScratchFolder, materialize
 
-# A token is a word's hash under a byte that grows with the word's frequency, so sorting puts rare words first.
-_HASH_BITS = 56
-_LEVELS_PER_DOUBLING = 2
-
 # Most lines have no more different words than this. More would fill a bitmap of 64 bits, and so get one of 128.
 _USUAL_WORDS = 64
 
+# The words of a line whose bits are set by compiled code, and how many of them it takes at a time.
+_COMPILED_WORDS, _WORDS_PER_BLOCK = 128, 32
+
+# Sets meet only within a band of sizes. Narrower bands mean fewer comparisons, but more sets that reach into two.
+_BANDS_PER_DOUBLING = 3
+
+# The trailing bits of a token that its postings leave out. Tokens that then agree only make spare candidates.
+_SPARED_BITS = 24
+
 # Partners per token that a line is first compared with, and the factor by which that grows while it has no match.
 _FIRST_PARTNERS, _MORE_PARTNERS = 16, 64
 
@@ -46,12 +51,15 @@ def remove_similar_lines(
     Lines without words always stay, and a null text stays null and has no lines. Null ids come first. Different
     texts with one id are ordered by their hash, and rows that agree in id and text all get the same result.
     """
+    if not 1 <= frequency_bits <= 20:
+        raise ValueError(f"frequency_bits must be from 1 to 20, not {frequency_bits}.")
     share = exact_share(threshold)
     texts = documents.select(document_key().alias("document"), "text")
     result = ScratchFolder(documents.sparkSession)
     with intermediate_tables(documents.sparkSession):
-        sets = materialize(_distinct_sets(texts, _frequency_levels(texts, frequency_bits), share))
-        matched = _matched_sets(texts, materialize(_screened_postings(sets, share, hot_token_lines)), share)
+        rarity = _count_words(texts, frequency_bits)
+        sets = materialize(_distinct_sets(texts, rarity, share))
+        matched = _matched_sets(texts, materialize(_screened_postings(sets, rarity, share, hot_token_lines)), share)
         survivors = sets.join(matched, "set_id", "left_anti").select("origin.*")
         kept = result.write(survivors.groupBy("document").agg(F.collect_list("line_number").alias("line_numbers")))
     return _keep_lines(documents, kept)
@@ -59,7 +67,8 @@ def remove_similar_lines(
 
 def _pieces(line: str) -> Column:
     """What lies between white space, empty strings included. Splitting at a space alone is twice as fast."""
-    has_other_space = reduce(operator.or_, map(F.col(line).contains, "\t\v\f\r"))
+    as_bytes = F.col(line).cast("binary")
+    has_other_space = reduce(operator.or_, (F.contains(as_bytes, F.lit(space.encode())) for space in "\t\v\f\r"))
     return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
 
 
@@ -71,12 +80,40 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
 
 
-def _frequency_levels(texts: DataFrame, bits: int) -> list[int]:
-    """For each slot, the logarithm of how often the words that hash to it occur."""
+@dataclass(frozen=True)
+class _Rarity:
+    """How often the words of each slot occur. A word's slot is the leading bits of its hash.
+
+    A token is that hash with the rank of its slot in place of the slot. So sorting puts rare words first, and
+    different hashes stay different.
+    """
+
+    counts: list[int]
+
+    def token(self, word_hash: Column) -> Column:
+        """The token of a word. Spark interprets this for every word, so all that can be is worked out beforehand."""
+        slots = len(self.counts)
+        ranks = {slot: rank for rank, slot in enumerate(sorted(range(slots), key=self.counts.__getitem__))}
+        flips = F.from_json(F.lit(str([self._first_of(slot ^ ranks[slot]) for slot in range(slots)])), "array<bigint>")
+        return F.zeroifnull(word_hash.bitwiseXOR(F.get(flips, _slot(word_hash, slots.bit_length() - 1))))
+
+    def may_exceed(self, token: Column, occurrences: int) -> Column:
+        """Whether the token's slot has more than so many occurrences."""
+        rarer = sum(count <= occurrences for count in self.counts)
+        return token >= self._first_of(rarer) if rarer < len(self.counts) else F.lit(False)
+
+    def _first_of(self, rank: int) -> int:
+        return (rank << 64) // len(self.counts) - (1 << 63)
+
+
+def _slot(word_hash: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - bits).cast("int")
+
+
+def _count_words(texts: DataFrame, bits: int) -> _Rarity:
     words = _lines(texts).select(F.explode(_pieces("line")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND((1 << bits) - 1).alias("slot")).count()
-    levels = dict(counts.select("slot", F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)).collect())
-    return [levels.get(slot, 0) for slot in range(1 << bits)]
+    counts = dict(words.groupBy(_slot(F.xxhash64("word"), bits)).count().collect())
+    return _Rarity([counts.get(slot, 0) for slot in range(1 << bits)])
 
 
 def _bitmap(counts: Callable[[Column], Column]) -> Column:
@@ -85,27 +122,25 @@ def _bitmap(counts: Callable[[Column], Column]) -> Column:
     def bit(token: Column) -> Column:
         return F.call_function("shiftleft", counts(token).cast("long"), token.bitwiseAND(63).cast("int"))
 
-    # Spark interprets a fold, but compiles these.
-    leading = [F.zeroifnull(bit(F.get("tokens", place))) for place in range(_USUAL_WORDS)]
-    rest = F.slice("tokens", _USUAL_WORDS + 1, F.size("tokens"))
-    folded = F.aggregate(rest, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(bit(token)))
-    return reduce(lambda bits, more: bits.bitwiseXOR(more), leading, folded)
+    size, no_bits = F.size("tokens"), F.lit(0).cast("long")
+    rest = F.slice("tokens", _COMPILED_WORDS + 1, size)
+    bits = F.aggregate(rest, no_bits, lambda so_far, token: so_far.bitwiseXOR(bit(token)))
+    # Spark interprets a fold, but compiles these blocks, and a line runs only those that it reaches.
+    for end in range(_COMPILED_WORDS, 0, -_WORDS_PER_BLOCK):
+        block = (F.zeroifnull(bit(F.get("tokens", place))) for place in range(end - _WORDS_PER_BLOCK, end))
+        bits = reduce(lambda some, more: some.bitwiseXOR(more), block, F.when(size > end, bits).otherwise(no_bits))
+    return bits
 
 
-def _distinct_sets(texts: DataFrame, levels: list[int], share: Fraction) -> DataFrame:
+def _distinct_sets(texts: DataFrame, rarity: _Rarity, share: Fraction) -> DataFrame:
     """One row for each set of words: where it first occurs, its size, its rarest tokens and its bitmap.
 
     Each word flips one bit of the `bitmap`. Large sets also have the bitmap of a fixed `half` of all words.
     """
-    table = F.from_json(F.lit(str(levels)), "array<bigint>")
-
-    def token(word_hash: Column) -> Column:
-        level = F.zeroifnull(F.get(table, word_hash.bitwiseAND(len(levels) - 1).cast("int")))
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
-
-    hashes = computed_once(F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word))))
+    of_pieces = F.array_distinct(F.transform(_pieces("line"), lambda piece: F.xxhash64(piece)))
+    hashes = computed_once(F.array_remove(of_pieces, F.xxhash64(F.lit(""))))
     hashed = _lines(texts).select(F.struct("document", "line_number").alias("origin"), hashes.alias("hashes"))
-    tokenized = hashed.select("origin", F.sort_array(F.transform("hashes", token)).alias("tokens"))
+    tokenized = hashed.select("origin", F.sort_array(F.transform("hashes", rarity.token)).alias("tokens"))
     size = F.size("tokens").cast("long")
     may_miss = F.call_function("div", size * (share.denominator - share.numerator), F.lit(share.denominator))
     sets = tokenized.groupBy(
@@ -128,14 +163,22 @@ def _enough(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
     return overlap * (share.numerator + share.denominator) >= both_sizes * share.numerator
 
 
+def _close(differing: Column, both_sizes: Column, share: Fraction) -> Column:
+    """Whether two sets are similar if so many words are in only one of them."""
+    allowed = both_sizes * (share.denominator - share.numerator)
+    return differing.cast("long") * (share.denominator + share.numerator) <= allowed
+
+
 def _filtered_join(own: DataFrame, other: DataFrame, share: Fraction, condition: Column, how: str) -> DataFrame:
     """Join postings on their token, with the filters that two similar sets pass at the rarest one that they share."""
     (size, other_size), (largest, other_largest) = _both("size"), _both("largest_partner")
     by_length_and_position = (other_size <= largest) & (size <= other_largest)
     whole, half = (F.zeroifnull(Column.bitwiseXOR(*_both(bitmap))) for bitmap in ("bitmap", "half"))
     differing = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
-    by_bitmap = _enough(F.shiftright(size + other_size - differing, 1), size + other_size, share)
-    filters = [F.col("own.token") == F.col("other.token"), by_length_and_position, by_bitmap, condition]
+    by_bitmap = _close(differing, size + other_size, share)
+    # This follows from the other filters. It goes first because it is cheap and turns away nearly all pairs.
+    at_a_glance = _close(F.bit_count(whole), size + largest, share)
+    filters = [F.col("own.token") == F.col("other.token"), at_a_glance, by_length_and_position, by_bitmap, condition]
     return own.alias("own").join(other.alias("other"), filters, how)
 
 
@@ -143,28 +186,27 @@ def _postings(sets: DataFrame, share: Fraction) -> DataFrame:
     """A row for each token of each prefix, with the size of the `largest_partner` that could first meet the set there.
 
     If a token is the rarest that two sets share, they share at most the tokens from it on. That is the positional
-    filter, and at position 0 the length filter. Tokens are also kept apart by the bit length of the set's size, so
-    that very unequal sets never meet. A set that could match a longer one is posted under that length too.
+    filter, and at position 0 the length filter. Tokens are also kept apart by the band of the set's size, so that
+    very unequal sets never meet. A set that could match a longer one is posted under the band of that one too.
     """
     size = F.col("size")
     most_shared = (size - F.col("position")) * (share.numerator + share.denominator)
     largest = F.call_function("div", most_shared, F.lit(share.numerator)) - size
-    placed = sets.withColumn("band", F.floor(F.log2(size + 0.5)).cast("int")).select(
-        "*", F.posexplode("prefix").alias("position", "token")
-    )
-    banded = placed.withColumn("step", F.explode(F.lit(list(range(math.ceil(math.log2(1 / share)) + 1)))))
-    band = F.col("band") + F.col("step")
-    reaches = F.greatest(size, largest) >= F.call_function("shiftleft", F.lit(1).cast("long"), band)
-    return banded.where(reaches).select(
-        (F.col("token") + band).alias("token"), "set_id", size, "bitmap", "half", largest.alias("largest_partner")
-    )
-
-
-def _screened_postings(sets: DataFrame, share: Fraction, hot_token_lines: int) -> DataFrame:
+    placed = sets.withColumn("own_band", _band(size)).select("*", F.posexplode("prefix").alias("position", "token"))
+    last_band = F.when(largest > size, _band(largest)).otherwise(F.col("own_band"))
+    banded = placed.withColumn("band", F.explode(F.sequence("own_band", last_band)))
+    token = F.shiftleft(F.shiftright("token", _SPARED_BITS).bitwiseXOR(F.col("band")), _SPARED_BITS)
+    return banded.select(token.alias("token"), "set_id", size, "bitmap", "half", largest.alias("largest_partner"))
+
+
+def _band(size: Column) -> Column:
+    return F.floor(F.log2(size + 0.5) * _BANDS_PER_DOUBLING)
+
+
+def _screened_postings(sets: DataFrame, rarity: _Rarity, share: Fraction, hot_token_lines: int) -> DataFrame:
     """The postings at which a set may match another, with its `origin`. Those of hot tokens skip that test."""
     postings = _postings(sets, share)
-    hot_level = int(math.log2(hot_token_lines) * _LEVELS_PER_DOUBLING)
-    frequent = postings.where(F.col("token") >= hot_level << _HASH_BITS)
+    frequent = postings.where(rarity.may_exceed(F.col("token"), hot_token_lines))
     hot = materialize(frequent.groupBy("token").count().where(F.col("count") > hot_token_lines).select("token"))
     # Spark shuffles the postings only once if both sides stay the same, so it must find no null check to add to one.
     usual = lookup(postings, hot, ["token"], "left_anti")

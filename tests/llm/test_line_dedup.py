@@ -6,9 +6,10 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from hushgate.llm.frames import document_key
-from hushgate.llm.line_dedup import _distinct_sets, _keep_lines, _screened_postings, remove_similar_lines
+from hushgate.llm.line_dedup import _count_words, _distinct_sets, _keep_lines, _screened_postings, remove_similar_lines
 from hushgate.llm.queries import deduplicated_lines
 from hushgate.sources.workspace import materialize
 from tests.llm.support import documents, edited, odd_rows, prose, sample_rows, spaced_words
@@ -63,6 +64,29 @@ def test_removals_match_brute_force(spark, share, hot_token_lines):
     assert bag(cleaned.where("_lines = 'mine' AND document = 'mine'").select(*RESULT)) == expected
 
 
+def test_lines_on_the_threshold_match_at_every_size_and_those_just_below_do_not(spark):
+    def text(name, size, fewer):
+        words = [f"{name}{size}-{place}" for place in range(size)]
+        lines = [" ".join(words), " ".join(words[fewer:])]
+        return "\n".join(lines if size % 2 else reversed(lines))
+
+    sizes = range(2, 300)
+    similar = [(size, text("on", size, size // 5)) for size in sizes]
+    apart = [(-size, text("below", size, size // 5 + 1)) for size in sizes]
+    cleaned = remove_similar_lines(documents(spark, similar + apart))
+    removed = dict(tuples(cleaned.select("doc_id", "n_removed")))
+    assert removed == {doc_id: int(doc_id > 0) for doc_id, _ in similar + apart}
+
+
+def test_tokens_sort_by_rarity_and_tell_which_words_are_frequent(spark):
+    counts = {f"word{count}": count for count in range(1, 12)}
+    text = "\t".join(word for word, count in counts.items() for _ in range(count))
+    rarity = _count_words(documents(spark, [(1, text)]).withColumn("document", document_key()), bits=12)
+    token = rarity.token(F.xxhash64("text"))
+    ranked = documents(spark, enumerate(counts)).orderBy(token).select("text", rarity.may_exceed(token, 7))
+    assert tuples(ranked) == [(word, count > 7) for word, count in counts.items()]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_similar_lines(documents(spark, []), frequency_bits=8).isEmpty()
 
@@ -83,7 +107,8 @@ def test_screening_shuffles_the_postings_once_and_stays_in_the_jvm(spark, capsys
     pick = random.Random(1)
     near_copies = [f"{line}\n{line} more" for line in (prose(pick, 30) for _ in range(150))]
     texts = documents(session, enumerate(near_copies)).withColumn("document", document_key())
-    screened = _screened_postings(materialize(_distinct_sets(texts, [0], share)), share, hot_token_lines=2000)
+    rarity = _count_words(texts, bits=4)
+    screened = _screened_postings(materialize(_distinct_sets(texts, rarity, share)), rarity, share, 2000)
     screened.collect()
     screened.explain()
     plan = capsys.readouterr().out
