@@ -180,6 +180,20 @@ def test_related_words_recover_banned_words_that_were_held_out(spark, sample_dat
     assert candidate_couples(entries, words).count() < 0.05 * possible
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_related_words_are_the_best_of_all_couples(spark, sample_data, scale):
+    logs = ChatLogs(spark, sample_data(scale))
+    vectors = materialize(word_vectors(logs.texts()))
+    entries, words = entry_and_word_vectors(vectors, logs.word_list())
+    couples = words.join(entries.withColumnRenamed("weight", "other"), "context").groupBy("entry", "word", "uses")
+    cosines = couples.agg(F.expr("round(sum(weight * other), 9) AS cosine"))
+    place = "row_number() OVER (PARTITION BY entry ORDER BY cosine * uses / (uses + 10) DESC, word) AS place"
+    best = cosines.selectExpr("entry", place, "word", "cosine").where("place <= 5")
+    nearest = nearest_unlisted(vectors, logs.word_list(), 5)
+    found, expected = ({row[:3]: row[3] for row in tuples(rows)} for rows in (nearest, best))
+    assert expected and found == pytest.approx(expected, abs=1e-8)
+
+
 @pytest.mark.parametrize("job", [abuse_classifier, block_risk, sender_segments, recommend_blocks, related_words])
 def test_empty_logs_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).isEmpty()
