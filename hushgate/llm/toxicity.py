@@ -131,7 +131,6 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_terms: int = 4_000,
     max_harmless_words: int = 100_000,
     max_edits: int = 1,
     window: int = 4,
@@ -139,18 +138,20 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of a random sample of at most `max_examples` `labels` (`doc_id`, `toxic`: 0 or 1).
 
-    The lexicon is the seed terms and at most `max_terms` words that occur mostly in toxic texts, weighted by how
-    much so. The `max_harmless_words` most common words of clean texts never count as misspellings. The weights of
-    the features are fitted on a third of the sample, with a lexicon from the other two, so that they reflect how
-    well terms carry over to new texts.
+    The lexicon is the seed terms and every word that occurs mostly in toxic texts, weighted by how much so. Only the
+    sample bounds its size. The `max_harmless_words` most common words of clean texts never count as misspellings. The
+    weights of the features are fitted on a third of the sample, with a lexicon from the other two, so that they
+    reflect how well terms carry over to new texts.
 
-    Null labels and ids are ignored, and each repeated row counts. With no labels, the seed terms alone decide.
+    Null labels and ids are ignored, and copies of a text with the same label count once. With no labels, the seed
+    terms alone decide.
     """
     labels = labels.select("doc_id", (F.col("toxic") == 1).alias("label")).dropna()
-    examples = labelled_sample(documents, labels, max_examples, seed).withColumn("held", F.col("draw") % 3 == 0)
+    copies = labelled_sample(documents, labels, max_examples, seed).groupBy("text", "label")
+    examples = copies.agg(F.min("draw").alias("draw")).withColumn("held", F.col("draw") % 3 == 0)
 
     def lexicon_from(counts: DataFrame) -> Lexicon:
-        return Lexicon(*_terms_and_harmless_words(counts, max_terms, max_harmless_words), max_edits, window)
+        return Lexicon(*_terms_and_harmless_words(counts, max_harmless_words), max_edits, window)
 
     with scratch_scope():
         counted = examples.select("text", "label", "held").mapInArrow(_count_texts, _WORD_COUNTS)
@@ -184,13 +185,12 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = columns[len(texts) :]
 
 
-def _terms_and_harmless_words(counts: DataFrame, max_terms: int, max_harmless: int) -> tuple[dict, list[str]]:
+def _terms_and_harmless_words(counts: DataFrame, max_harmless: int) -> tuple[dict, list[str]]:
     """A term's weight is the smoothed share of toxic texts among those with it. A seed starts with four of them."""
     is_seed = F.col("word").isin(SEED_TERMS)
     toxic = F.col("toxic") + F.when(is_seed, 4).otherwise(0)
     weighted = counts.withColumn("weight", toxic / (toxic + F.col("clean") + 1))
-    telling = weighted.where(is_seed | (F.col("weight") >= _LEAST_PRECISION))
-    terms = telling.orderBy(~is_seed, F.desc("weight"), "word").limit(len(SEED_TERMS) + max_terms)
+    terms = weighted.where(is_seed | (F.col("weight") >= _LEAST_PRECISION))
     harmless = counts.where("clean > toxic").orderBy(F.desc("clean"), "word").limit(max_harmless).select("word")
     weights = dict.fromkeys(SEED_TERMS, 4 / 5) | dict(terms.select("word", "weight").collect())
     return weights, to_list(harmless.toArrow()["word"])

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from hushgate.llm.lexicon_trie import LexiconTrie
 from hushgate.llm.queries import TOXIC_FROM, toxicity_scores
-from hushgate.llm.toxicity import fit_toxicity_model, score_toxicity
+from hushgate.llm.toxicity import SEED_TERMS, fit_toxicity_model, score_toxicity
 from tests.llm.support import documents, odd_rows, prose, sample_rows
 from tests.support.tables import frame
 
@@ -60,6 +60,21 @@ def test_labels_teach_new_terms_and_harmless_look_alikes(spark):
     assert exact >= TOXIC_FROM and misspelled > look_alike == empty
 
 
+def test_every_telling_word_becomes_a_term(spark):
+    many = [f"rant{number}" for number in range(4100)]
+    texts = [" ".join([*many, ending]) for ending in "abc"] + ["ein grünzler", "so grünzler"]
+    labels = frame(spark, LABELS, [(doc_id, 1) for doc_id in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    assert set(model.lexicon.terms) == {*SEED_TERMS, *many, "grünzler"}
+
+
+def test_copies_of_a_labelled_text_count_once(spark):
+    texts = ["grünzler with a teapot"] * 50 + ["ein grünzler"]
+    labels = frame(spark, LABELS, [(doc_id, 1) for doc_id in range(len(texts))] * 2)
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    assert set(model.lexicon.terms) == {*SEED_TERMS, "grünzler"}
+
+
 def test_the_job_ranks_held_out_labels(spark, sample_data):
     labels = dict(sample_rows(sample_data("sf0.1"), "labels", "doc_id", "toxic"))
     scored = toxicity_scores(spark, sample_data("sf0.1")).collect()
