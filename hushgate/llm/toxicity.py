@@ -1,5 +1,6 @@
 """Scoring texts for abuse: by the lexicon terms in them, misspelled or not, and by the words around each."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushgate.llm.arrays import lists_by_owner, starts_run, structs, to_list
+from hushgate.llm.arrays import lists_by_owner, ranges, starts_run, structs, to_list
 from hushgate.llm.frames import labelled_sample, map_texts, text_chunks, with_fields
 from hushgate.llm.lexicon_trie import LexiconTrie
 from hushgate.llm.words import ALPHANUMERIC, Words
@@ -29,7 +30,10 @@ QUOTATION_MARKS = '"“”„«»'
 
 # What a hit counts for each edit, inside quotation marks, after a reporting word, and near an addressing word.
 _PER_EDIT, _QUOTED, _REPORTED, _ADDRESSED = 0.8, 0.2, 0.3, 1.5
-_SHORTEST_MISSPELLABLE = 5
+# A term allows one edit from five letters on, two from nine, and so on. Shorter ones lie too close to other words.
+_LETTERS_PER_EDIT = 4
+_REPEATED = re.compile(r"(.)(?=\1)")
+_IS_SYMBOL = np.array([0x20 < byte < 0x7F and not ALPHANUMERIC[byte] for byte in range(256)])
 _LEAST_PRECISION = 0.6
 _WORDS_PER_WALK = 8192
 _CHUNK_BYTES = 8 << 20
@@ -49,20 +53,23 @@ class Lexicon:
 
     def __init__(self, weights: Mapping[str, float], harmless: Sequence[str], max_edits: int, window: int):
         self.terms = sorted(weights)
-        self._trie = LexiconTrie(self.terms)
+        allowed = np.array([min((len(term) - 1) // _LETTERS_PER_EDIT, max_edits) for term in self.terms], np.int64)
+        groups = {edits: np.flatnonzero(allowed == edits) for edits in set(allowed.tolist())}
+        self._tries = [(edits, group, LexiconTrie([self.terms[at] for at in group])) for edits, group in groups.items()]
+        self._by_outline = {}
+        for number, outline in enumerate(_outlines(self.terms)):
+            self._by_outline.setdefault(outline, []).append(number)
         self._weights = np.array([weights[term] for term in self.terms])
         self._learned = np.array([term not in SEED_TERMS for term in self.terms], bool)
-        self._misspellable = np.array([len(term) >= _SHORTEST_MISSPELLABLE for term in self.terms], bool)
-        self._harmless, self._max_edits, self._window = frozenset(harmless), max_edits, window
+        self._harmless, self._window = frozenset(harmless), window
 
     def examine(self, texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
         """A row of features for each text, and its list of hits."""
         words = _words(texts)
         numbers, vocabulary = words.numbered()
         spellings = _spellings(vocabulary)
-        terms, edits = self._best_terms(to_list(spellings))
-        hits = np.flatnonzero((terms >= 0)[numbers])
-        terms, edits, owners = terms[numbers[hits]], edits[numbers[hits]], words.owners[hits]
+        hits, terms, edits = self._hits(words, numbers, spellings)
+        owners = words.owners[hits]
         context = self._context(words, numbers, spellings, hits)
 
         strengths = self._weights[terms] * _PER_EDIT**edits * context
@@ -76,15 +83,45 @@ class Lexicon:
         listed = structs(word=hits - words.offsets[owners], term=named, edits=edits, context=context)
         return features, lists_by_owner(owners, listed, len(texts))
 
+    def _hits(self, words: Words, numbers: np.ndarray, spellings: pa.Array) -> np.ndarray:
+        """The word, the term and the edits of each hit, in order. One that symbols break up is at its first part."""
+        terms, edits = self._best_terms(to_list(spellings))
+        hits = np.flatnonzero((terms >= 0)[numbers])
+        plain = np.stack((hits, terms[numbers[hits]], edits[numbers[hits]]))
+
+        firsts, lengths, joined = _joined_by_symbols(words)
+        whole = np.stack(self._best_terms(to_list(joined.dictionary)))[:, joined.indices.to_numpy()]
+        runs, parts = ranges(firsts, lengths)
+        is_new = whole[0] >= 0
+        is_new[runs[terms[numbers[parts]] == whole[0, runs]]] = False
+        both = np.hstack((plain, np.vstack((firsts, whole))[:, is_new]))
+        return both[:, np.argsort(both[0], kind="stable")]
+
+    def _matches(self, spellings: list[str]) -> np.ndarray:
+        """The word, the term and the edits of each match. Drawing out letters is one edit, which any term allows."""
+        drawn_out = [
+            (word, term, 1)
+            for word, outline in enumerate(_outlines(spellings))
+            for term in self._by_outline.get(outline, ())
+            if _holds_in_order(spellings[word], self.terms[term])
+        ]
+        matches = [np.array(drawn_out, np.int64).reshape(-1, 3).T]
+        lengths = np.fromiter(map(len, spellings), np.int64, len(spellings))
+        for allowed, group, trie in self._tries:
+            long_enough = np.flatnonzero(lengths + allowed > allowed * _LETTERS_PER_EDIT)
+            found, terms, edits = trie.matches([spellings[word] for word in long_enough.tolist()], allowed)
+            matches.append(np.stack((long_enough[found], group[terms], edits)))
+        return np.hstack(matches)
+
     def _best_terms(self, spellings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word the nearest term, the weightiest of several, or -1; and the edits between them."""
         best, distances = np.full(len(spellings), -1), np.zeros(len(spellings), np.int64)
         for start in range(0, len(spellings), _WORDS_PER_WALK):
             some = spellings[start : start + _WORDS_PER_WALK]
-            found, terms, edits = self._trie.matches(some, self._max_edits)
+            found, terms, edits = self._matches(some)
             suspect = np.array([some[word] not in self._harmless for word in found.tolist()], bool)
             order = np.lexsort((-self._weights[terms], edits, found))
-            order = order[((edits == 0) | suspect & self._misspellable[terms])[order]]
+            order = order[((edits == 0) | suspect)[order]]
             nearest = order[starts_run(found[order])]
             best[start + found[nearest]], distances[start + found[nearest]] = terms[nearest], edits[nearest]
         return best, distances
@@ -119,6 +156,26 @@ def _spellings(vocabulary: pa.Array) -> pa.Array:
     return pa.array(joined.decode(errors="replace").lower().split(" ")[1:], pa.string())
 
 
+def _joined_by_symbols(words: Words) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """The first word, the number of words and the whole spelling of each run with nothing but symbols in between."""
+    links = np.flatnonzero(_IS_SYMBOL[words.bytes[words.ends[:-1]]] & _IS_SYMBOL[words.bytes[words.starts[1:] - 1]])
+    gaps, places = ranges(words.ends[links], words.starts[links + 1] - words.ends[links])
+    links = np.delete(links, gaps[~_IS_SYMBOL[words.bytes[places]]])
+    firsts, lasts = np.setdiff1d(links, links + 1), np.setdiff1d(links + 1, links)
+    spelled = [words.bytes[start:end].tobytes() for start, end in zip(words.starts[firsts], words.ends[lasts])]
+    return firsts, lasts - firsts + 1, _spellings(pa.array(spelled, pa.large_binary())).dictionary_encode()
+
+
+def _outlines(spellings: Sequence[str]) -> list[str]:
+    """The words with each run of one character written once."""
+    return _REPEATED.sub("", "\n".join(["", *spellings])).split("\n")[1:]
+
+
+def _holds_in_order(spelling: str, term: str) -> bool:
+    remaining = iter(spelling)
+    return all(character in remaining for character in term)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon, and the weights of a logistic function of its features."""
@@ -132,7 +189,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_examples: int = 30_000,
     max_harmless_words: int = 100_000,
-    max_edits: int = 1,
+    max_edits: int = 3,
     window: int = 4,
     seed: int = 0,
 ) -> ToxicityModel:
@@ -143,6 +200,9 @@ def fit_toxicity_model(
     weights of the features are fitted on a third of the sample, with a lexicon from the other two, so that they
     reflect how well terms carry over to new texts.
 
+    A term allows an edit for every four letters after its first, up to `max_edits`, and may always have letters drawn
+    out. Words with only symbols between them are also read as one.
+
     Null labels and ids are ignored, and copies of a text with the same label count once. With no labels, the seed
     terms alone decide.
     """
@@ -177,8 +237,11 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_chunks(batch["text"], _CHUNK_BYTES):
             words = _words(texts)
             numbers, vocabulary = words.numbered()
-            spelled = _spellings(vocabulary).dictionary_encode()
-            pairs = np.sort(spelled.indices.to_numpy()[numbers].astype(np.int64) * len(texts) + words.owners)
+            firsts, _, joined = _joined_by_symbols(words)
+            spelled = pa.concat_arrays([_spellings(vocabulary), joined.dictionary]).dictionary_encode()
+            numbers = np.append(numbers, len(vocabulary) + joined.indices.to_numpy())
+            owners = np.append(words.owners, words.owners[firsts])
+            pairs = np.sort(spelled.indices.to_numpy()[numbers].astype(np.int64) * len(texts) + owners)
             word, text = np.divmod(pairs[starts_run(pairs)], len(texts))
             counts = np.bincount(word * len(names) + columns[text], minlength=len(spelled.dictionary) * len(names))
             yield pa.record_batch([spelled.dictionary, *counts.reshape(-1, len(names)).T], ["word", *names])

@@ -75,6 +75,22 @@ def test_copies_of_a_labelled_text_count_once(spark):
     assert set(model.lexicon.terms) == {*SEED_TERMS, "grünzler"}
 
 
+def test_long_drawn_out_and_broken_up_spellings_match(spark):
+    expected = {
+        "so stuuupid": [(1, "stupid", 1)],
+        "wurthles": [(0, "worthless", 2)],
+        "scuum": [(0, "scum", 1)],
+        "an ID!OT, a moron!": [(1, "idiot", 1), (4, "moron", 0)],
+        "worthless-y": [(0, "worthless", 0)],
+        "id! !ot": [],
+        "a scam, a stipend, a melon": [],
+        "mor'n": [],
+    }
+    table = documents(spark, enumerate(expected))
+    model = fit_toxicity_model(table, frame(spark, LABELS, [(len(expected) - 1, 0)]))
+    assert {row.text: [hit[:3] for hit in row.hits] for row in score_toxicity(table, model).collect()} == expected
+
+
 def test_the_job_ranks_held_out_labels(spark, sample_data):
     labels = dict(sample_rows(sample_data("sf0.1"), "labels", "doc_id", "toxic"))
     scored = toxicity_scores(spark, sample_data("sf0.1")).collect()
