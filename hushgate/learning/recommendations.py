@@ -1,13 +1,17 @@
 """Whom a user may want to block next, judging by users who block the same accounts.
 
 Users are hashed into cohorts by MinHash of their whole block lists, so two of them meet as often as their lists are
-alike. Every block of every member is a vote of the cohort. The work is linear in the block list, even if someone
+alike. Every block of every member is a vote of the cohort. Tallying is linear in the block list, even if someone
 blocks everyone. See Das et al., "Google News Personalization: Scalable Online Collaborative Filtering" (2007).
+
+The cohorts' rankings are read only as deep as an unread account could still be among a user's best. See Fagin, Lotem
+and Naor, "Optimal Aggregation Algorithms for Middleware" (2003).
 """
 
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushgate.logs import ChatLogs
@@ -26,23 +30,29 @@ COHORT_SMOOTHING = 3
 _EVERYONE = 0
 POPULARITY_WEIGHT = 2.0
 
+# Each pass reads this many times as deep as the one before.
+_DEEPENING = 8
+
 
 def suggest_blocks(block_list: DataFrame, count: int = SUGGESTIONS, hashes: int = HASHES) -> DataFrame:
     """For each blocker, the best `count` accounts that others block and they do not, with `place` from 1.
 
-    Each of a user's cohorts proposes its best open accounts, and all of them vote on each proposal. More `hashes`
-    measure more finely how alike two users are.
+    Each of a user's cohorts proposes its best accounts, and all of them vote on each proposal. They propose more until
+    no other account can do better. More `hashes` measure more finely how alike two users are.
     """
     blocks = materialize(block_list.select("blocker", F.col("blocked_user").alias("account")))
     memberships = materialize(_memberships(blocks, hashes))
     tallies = materialize(_tallies(blocks, memberships))
-    ruled_out = blocks.union(blocks.select("blocker", "blocker")).distinct()
+    ruled_out = blocks.union(blocks.select("blocker", "blocker"))
 
-    proposals = _proposals(ruled_out, memberships, tallies, count).join(ruled_out, ruled_out.columns, "left_anti")
-    votes = lookup(lookup(proposals, memberships, ["blocker"], "inner"), tallies, ["cohort", "account"], "inner")
-    scores = votes.groupBy("blocker", "account").agg(F.sum(F.col("share") * F.col("support")).alias("score"))
-    best = top_rows(scores, ["blocker"], [F.round("score", 12).desc(), "account"], count, "place")
-    return best.select("blocker", "place", F.col("account").alias("suggested_user"))
+    settled, depth = [], count
+    while not (settled and memberships.isEmpty()):
+        depth *= _DEEPENING
+        best = materialize(_best_within(depth, ruled_out, memberships, tallies, count))
+        in_doubt = _in_doubt(best.where(F.col("place") == count), depth, memberships, tallies)
+        memberships = materialize(memberships.join(in_doubt, "blocker", "left_semi"))
+        settled.append(best.join(memberships, "blocker", "left_anti"))
+    return reduce(DataFrame.union, settled).select("blocker", "place", F.col("account").alias("suggested_user"))
 
 
 def _memberships(blocks: DataFrame, hashes: int) -> DataFrame:
@@ -68,16 +78,28 @@ def _tallies(blocks: DataFrame, memberships: DataFrame) -> DataFrame:
     return started.select("cohort", "account", "support", (F.col("row") - F.col("first_row") + 1).alias("rank"))
 
 
-def _proposals(ruled_out: DataFrame, memberships: DataFrame, tallies: DataFrame, count: int) -> DataFrame:
-    """Accounts that include the `count` best open ones of each of a blocker's cohorts, however many are ruled out.
+def _score() -> Column:
+    return F.round(F.sum(F.col("share") * F.col("support")), 12)
+
+
+def _best_within(depth: int, ruled_out: DataFrame, memberships: DataFrame, tallies: DataFrame, count: int) -> DataFrame:
+    """Each blocker's `count` best open accounts, of those among the first `depth` of any of their cohorts."""
+    proposed = lookup(memberships, tallies.where(F.col("rank") <= depth), ["cohort"], "inner")
+    proposals = proposed.select("blocker", "account").distinct().join(ruled_out, ruled_out.columns, "left_anti")
+    votes = lookup(lookup(proposals, memberships, ["blocker"], "inner"), tallies, ["cohort", "account"], "inner")
+    scores = votes.groupBy("blocker", "account").agg(_score().alias("score"))
+    return top_rows(scores, ["blocker"], [F.desc("score"), "account"], count, "place")
+
+
+def _in_doubt(last_places: DataFrame, depth: int, memberships: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The blockers whose last place is vacant, or could be lost, to an account beyond `depth` in all their cohorts.
 
-    Such an account is among the first of its cohort, or comes shortly after one that is ruled out.
+    Such an account has at most the support of the next one in each cohort. If it has just that, it sorts no earlier.
     """
-    ranked = lookup(lookup(ruled_out, memberships, ["blocker"], "inner"), tallies, ["cohort", "account"], "inner")
-    in_the_way = ranked.where(F.col("rank") <= F.col("blocks") + count).select("blocker", "cohort", "rank")
-    starts = in_the_way.union(memberships.select("blocker", "cohort", F.lit(0)))
-    following = starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)))
-    return lookup(following, tallies, ["cohort", "rank"], "inner").select("blocker", "account").distinct()
+    following = lookup(memberships, tallies.where(F.col("rank") == depth + 1), ["cohort"], "inner")
+    bounds = following.groupBy("blocker").agg(_score().alias("bound"), F.max("account").alias("earliest"))
+    beatable = "score IS NULL OR score < bound OR (score = bound AND account > earliest)"
+    return bounds.join(last_places, "blocker", "left").where(beatable).select("blocker")
 
 
 def recommend_blocks(spark: SparkSession, data: Data, cut: int | None = None) -> DataFrame:

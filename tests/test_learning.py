@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hushgate.formats import BLOCK
 from hushgate.learning.abuse import abuse_classifier
-from hushgate.learning.recommendations import recommend_blocks, suggest_blocks
+from hushgate.learning.recommendations import HASHES, _memberships, _tallies, recommend_blocks, suggest_blocks
 from hushgate.learning.risk import block_risk, first_contacts
 from hushgate.learning.scoring import MOST_ITERATIONS, log_convergence
 from hushgate.learning.segments import sender_segments
@@ -143,6 +143,22 @@ def test_the_oldest_of_many_blocks_and_the_last_of_many_votes_still_count(spark)
     assert sorted(tuples(best.where("blocker IN ('ann', 'bo')"))) == [("ann", 1, "twin"), ("bo", 1, "last")]
 
 
+@pytest.mark.parametrize("count", [1, 5])
+def test_suggestions_have_the_best_sums_over_all_cohorts(spark, count):
+    pick = random.Random(1)
+    pairs = {(f"user{user}", f"account{account}") for user in range(200) for account in pick.sample(range(90), 15)}
+    blocks = frame(spark, "blocker string, account string", sorted(pairs))
+    memberships, scores = materialize(_memberships(blocks, HASHES)), defaultdict(Counter)
+    votes = memberships.join(_tallies(blocks, memberships), "cohort").groupBy("blocker", "account")
+    for blocker, account, score in tuples(votes.agg(F.expr("sum(share * support)"))):
+        if (blocker, account) not in pairs:
+            scores[blocker][account] = score
+    suggested = tuples(suggest_blocks(blocks.toDF("blocker", "blocked_user"), count))
+    assert len(suggested) == count * len(scores)
+    for blocker, place, account in suggested:
+        assert scores[blocker][account] == pytest.approx(scores[blocker].most_common(place)[-1][1], abs=1e-11)
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(caplog):
     log_convergence("The fit", MOST_ITERATIONS)
     assert "had not converged" in caplog.text
