@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushgate.functions.evaluation import computed_once
-from hushgate.llm.frames import document_key, exact_share, intermediate_tables, unused_name
+from hushgate.llm.frames import document_key, exact_share, unused_name
 from hushgate.operators.joins import lookup, thin_out
-from hushgate.sources.workspace import IterationTable, ScratchFolder, materialize
+from hushgate.sources.workspace import IterationTable, ScratchFolder, intermediate_tables, materialize
 
 # Most lines have no more different words than this. More would fill a bitmap of 64 bits, and so get one of 128.
 _USUAL_WORDS = 64
