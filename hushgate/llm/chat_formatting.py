@@ -3,17 +3,21 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hushgate.operators.joins import lookup
 from hushgate.sources.workspace import IterationTable, materialize
 
 # The ChatML markers around a turn.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 
+# Appending copies an array, so the spans of a long dialogue are gathered for so many turns at a time.
+_TURNS_PER_BLOCK = 256
+
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "speaker", narrator: str = "system", turns_per_part: int = 256
+    turns: DataFrame, speaker: str = "speaker", narrator: str = "system", turns_per_part: int | None = None
 ) -> DataFrame:
-    """Render each dialogue (`conv_id`, `turn`, the `speaker` column, `text`) once for every participant.
+    """Render each whole dialogue (`conv_id`, `turn`, the `speaker` column, `text`) once for every participant.
 
     That participant's turns get the role `assistant`, and the others the role `user` with their speaker's name.
     Turns of the `narrator` keep the role `system`, and the narrator is no participant. A row of the result has:
@@ -23,18 +27,16 @@ def rotate_perspectives(
     - `loss_mask`: the characters to train on, as spans from `start` up to `end`, counted from 0. They are the
       participant's texts with their end markers.
 
-    A dialogue of over `turns_per_part` turns is cut into parts of that many, numbered from 0, and each part is
-    rendered for those who speak in it. No task ever holds more than a part.
+    A dialogue is one part, number 0, however long it is. For dialogues too long for one row, `turns_per_part` cuts
+    each rendering into parts of that many turns. Every participant gets every part, also those in which they are
+    silent, so their parts joined by line feeds are the whole text.
 
     Turns are ordered by number, then by speaker and text, nulls first. Rows that agree in all four columns are one
-    turn. A null text is empty. A null speaker is a user named `unknown` and no participant, and a part without
+    turn. A null text is empty. A null speaker is a user named `unknown` and no participant, and a dialogue without
     participants gives no row. Null is an id like any other. Other columns are ignored.
     """
     spoken = F.struct("turn", F.col(speaker).cast("string").alias("speaker"), F.ifnull("text", F.lit("")).alias("text"))
-    parted = _with_part(turns.select("conv_id", spoken.alias("spoken")), turns_per_part)
-    parts = parted.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("spoken")).alias("turns"))
-    participants = F.array_remove(F.array_compact(F.array_distinct(F.col("turns").speaker)), narrator)
-    views = parts.withColumn("perspective", F.explode(participants))
+    views = _views(turns.select("conv_id", spoken.alias("spoken")), narrator, turns_per_part)
     rendered = views.withColumn("turns", F.transform("turns", lambda turn: _rendered(turn, narrator)))
     return rendered.select(
         "conv_id",
@@ -46,6 +48,19 @@ def rotate_perspectives(
     )
 
 
+def _views(turns: DataFrame, narrator: str, turns_per_part: int | None) -> DataFrame:
+    """The ordered `turns` of each `part`, once for every participant of its dialogue as the `perspective`."""
+    in_order = F.sort_array(F.collect_set("spoken")).alias("turns")
+    if turns_per_part is None:
+        dialogues = turns.groupBy("conv_id").agg(in_order).withColumn("part", F.lit(0).cast("long"))
+        participants = F.array_remove(F.array_compact(F.array_distinct(F.col("turns").speaker)), narrator)
+        return dialogues.withColumn("perspective", F.explode(participants))
+    parts = _with_part(turns, turns_per_part).groupBy("conv_id", "part").agg(in_order)
+    speakers = turns.select(F.struct("conv_id").alias("dialogue"), F.col("spoken.speaker").alias("perspective"))
+    participants = speakers.where(F.col("perspective") != narrator).distinct()
+    return lookup(parts.withColumn("dialogue", F.struct("conv_id")), participants, ["dialogue"], "inner")
+
+
 def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Each turn with the number of its part. Only the turns of long dialogues have to be ranked for that."""
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
@@ -90,6 +105,15 @@ def _loss_mask(turns: Column) -> Column:
         extended = F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end")))
         return F.struct((end + 1).alias("position"), F.when(turn.own, extended).otherwise(state.spans).alias("spans"))
 
-    no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    outset = F.struct(F.lit(0).cast("long").alias("position"), no_spans.alias("spans"))
-    return F.aggregate(turns, outset, advance, lambda state: state.spans)
+    def outset(position: Column) -> Column:
+        no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
+        return F.struct(position.alias("position"), no_spans.alias("spans"))
+
+    def advance_block(state: Column, first: Column) -> Column:
+        def appended(block: Column) -> Column:
+            return F.struct(block.position.alias("position"), F.concat(state.spans, block.spans).alias("spans"))
+
+        return F.aggregate(F.slice(turns, first, _TURNS_PER_BLOCK), outset(state.position), advance, appended)
+
+    firsts = F.sequence(F.lit(1), F.size(turns), F.lit(_TURNS_PER_BLOCK))
+    return F.aggregate(firsts, outset(F.lit(0).cast("long")), advance_block, lambda state: state.spans)

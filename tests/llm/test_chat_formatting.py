@@ -23,7 +23,7 @@ def render_one_by_one(rows, turns_per_part=256):
         ordered = sorted(turns, key=lambda turn: [(value is not None, value) for value in turn])
         for start in range(0, len(ordered), turns_per_part):
             part = ordered[start : start + turns_per_part]
-            for viewer in {speaker for _, speaker, _ in part} - {None, "system"}:
+            for viewer in {speaker for _, speaker, _ in ordered} - {None, "system"}:
                 whole, mask = "", []
                 for _, speaker, text in part:
                     name = "unknown" if speaker is None else speaker.replace("\n", " ")
@@ -71,6 +71,16 @@ def test_odd_turns_and_a_dialogue_with_a_third_of_them(spark, turns_per_part):
     assert rows_of(rotate_perspectives(turns, turns_per_part=turns_per_part)) == render_one_by_one(rows, turns_per_part)
 
 
+def test_a_long_dialogue_is_whole_also_for_one_who_speaks_only_once(spark):
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "cy", "Hi"), (1, 700, "di", "Bye")]
+    rows += [(1, turn, ["ann", "bo"][turn % 2], f"text {turn}") for turn in range(2, 700)]
+    whole = rotate_perspectives(frame(spark, TURNS, rows))
+    assert rows_of(whole) == render_one_by_one(rows, len(rows))
+    parts = rotate_perspectives(frame(spark, TURNS, rows), turns_per_part=256).orderBy("part").collect()
+    for view in whole.collect():
+        assert "\n".join(part.text for part in parts if part.perspective == view.perspective) == view.text
+
+
 def test_no_turns_give_no_rows(spark):
     assert rotate_perspectives(frame(spark, TURNS, [])).isEmpty()
 
