@@ -1,8 +1,8 @@
 """What Spark measured while it ran a plan."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_scanned(rows: DataFrame, folder: str) -> int:
@@ -17,6 +17,18 @@ def rows_shuffled(rows: DataFrame) -> int:
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in _executed(rows, "ShuffleExchangeExec"))
 
 
+def bytes_stored(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action in a local session, and return how many bytes it wrote to files, scratch tables included."""
+
+    def so_far() -> int:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesWritten() for counter in counters)
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def _executed(rows: DataFrame, kind: str) -> Iterator:
     def below(node) -> Iterator:
         name = node.getClass().getSimpleName()

@@ -1,5 +1,6 @@
 """How live jobs start, stop, crash and resume. All chat text and broken lines are made up for the tests."""
 
+import random
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -26,6 +27,7 @@ from hushgate.streaming.resends import DeliverOnce
 from hushgate.streaming.rule_store import RuleStore
 from hushgate.streaming.signals import SenderBursts
 from tests.support.comparing import bag, tuples
+from tests.support.metrics import bytes_stored
 from tests.support.tables import EPOCH, arrow_table, frame, write_logs
 from tests.support.walkthrough import FILTERED, RECORDS
 
@@ -170,6 +172,15 @@ def test_a_repeated_batch_changes_nothing(chat, kind):
     assert Path(chat.output, "progress/query/commits/1").exists()
 
 
+def test_discarding_resends_stores_no_text_but_what_is_delivered(either_spark, tmp_path):
+    chat, pick = Chat(either_spark, tmp_path), random.Random(1)
+    lines = [f"m{number}|ann|bo|{pick.randbytes(5000).hex()}" for number in range(200)] + ["|ann|bo|no id"]
+    chat.send(*((seq, "message", None, line) for seq, line in enumerate(lines + lines[-3:])))
+    assert bytes_stored(either_spark, lambda: chat.run(DeliverOnce)) < 1.5 * sum(map(len, lines))
+    job = chat.run(DeliverOnce, (300, "message", None, lines[0]), (301, "message", None, "m0|ann|bo|new"))
+    assert seqs(job) == [*range(201), 203, 301]
+
+
 def test_a_crash_after_the_lists_changed_does_not_backdate_them(chat, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
         patch.setattr(LiveModeration, "emit", crash)
