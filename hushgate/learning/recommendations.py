@@ -8,17 +8,19 @@ The cohorts' rankings are read only as deep as an unread account could still be
 and Naor, "Optimal Aggregation Algorithms for Middleware" (2003).
 """
 
+import math
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hushgate import limits
 from hushgate.logs import ChatLogs
 from hushgate.operators.joins import lookup
 from hushgate.operators.running import top_rows, with_row_number
 from hushgate.sources.datasets import Data
-from hushgate.sources.workspace import materialize
+from hushgate.sources.workspace import IterationTable, materialize
 
 SUGGESTIONS = 5
 HASHES = 32
@@ -33,6 +35,9 @@ POPULARITY_WEIGHT = 2.0
 # Each pass reads this many times as deep as the one before.
 _DEEPENING = 8
 
+# Slices go to tasks by their hash, which evens out only if a task takes several.
+_SLICES_PER_TASK = 8
+
 
 def suggest_blocks(block_list: DataFrame, count: int = SUGGESTIONS, hashes: int = HASHES) -> DataFrame:
     """For each blocker, the best `count` accounts that others block and they do not, with `place` from 1.
@@ -82,10 +87,35 @@ def _score() -> Column:
     return F.round(F.sum(F.col("share") * F.col("support")), 12)
 
 
+def _proposals(depth: int, memberships: DataFrame, tallies: DataFrame) -> tuple[DataFrame, int]:
+    """Each `blocker` with the first `depth` of every one of their cohorts, and the number of tasks that hold them.
+
+    There are far more proposals than rows that they are made of, so Spark cannot size these tasks itself. The members
+    of a large cohort, such as that of everyone, are dealt into slices, and each slice gets a copy of the ranking.
+    """
+    spark = memberships.sparkSession
+    heads, per_task = tallies.where(F.col("rank") <= depth), limits.ROWS_PER_SLICE.of(spark)
+    members = memberships.groupBy("cohort").agg(F.count("*").alias("members"))
+    load = F.col("members") * F.col("count")
+    loads = IterationTable(members.join(heads.groupBy("cohort").count(), "cohort"), load=F.zeroifnull(F.sum(load)))
+    tasks = max(math.ceil(loads.totals["load"] / per_task), spark.sparkContext.defaultParallelism)
+
+    needed = F.least("members", F.ceil(load * _SLICES_PER_TASK / per_task)).alias("slices")
+    large, slices = F.broadcast(loads.rows.select("cohort", needed).where("slices > 1")), F.ifnull("slices", F.lit(1))
+
+    def dealt(rows: DataFrame, number: Column) -> DataFrame:
+        return rows.join(large, "cohort", "left").withColumn("slice", number).repartition(tasks, "cohort", "slice")
+
+    seated = dealt(memberships, F.pmod(F.xxhash64("blocker"), slices))
+    offered = dealt(heads, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return seated.join(offered.hint("merge"), ["cohort", "slice"]).select("blocker", "account"), tasks
+
+
 def _best_within(depth: int, ruled_out: DataFrame, memberships: DataFrame, tallies: DataFrame, count: int) -> DataFrame:
     """Each blocker's `count` best open accounts, of those among the first `depth` of any of their cohorts."""
-    proposed = lookup(memberships, tallies.where(F.col("rank") <= depth), ["cohort"], "inner")
-    proposals = proposed.select("blocker", "account").distinct().join(ruled_out, ruled_out.columns, "left_anti")
+    proposed, tasks = _proposals(depth, memberships, tallies)
+    proposed, ruled_out = (pairs.repartition(tasks, "blocker", "account") for pairs in (proposed, ruled_out))
+    proposals = proposed.distinct().join(ruled_out.hint("merge"), ruled_out.columns, "left_anti")
     votes = lookup(lookup(proposals, memberships, ["blocker"], "inner"), tallies, ["cohort", "account"], "inner")
     scores = votes.groupBy("blocker", "account").agg(_score().alias("score"))
     return top_rows(scores, ["blocker"], [F.desc("score"), "account"], count, "place")

@@ -7,9 +7,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hushgate import limits
 from hushgate.formats import BLOCK
 from hushgate.learning.abuse import abuse_classifier
-from hushgate.learning.recommendations import HASHES, _memberships, _tallies, recommend_blocks, suggest_blocks
+from hushgate.learning.recommendations import (
+    HASHES,
+    _memberships,
+    _proposals,
+    _tallies,
+    recommend_blocks,
+    suggest_blocks,
+)
 from hushgate.learning.risk import block_risk, first_contacts
 from hushgate.learning.scoring import MOST_ITERATIONS, log_convergence
 from hushgate.learning.segments import sender_segments
@@ -24,6 +32,7 @@ from hushgate.logs import ChatLogs
 from hushgate.sources.datasets import read_table
 from hushgate.sources.workspace import materialize
 from tests.support.comparing import ask, bag, tuples
+from tests.support.sessions import session_with
 from tests.support.tables import frame, write_logs, write_tables
 
 
@@ -159,6 +168,15 @@ def test_suggestions_have_the_best_sums_over_all_cohorts(spark, count):
         assert scores[blocker][account] == pytest.approx(scores[blocker].most_common(place)[-1][1], abs=1e-11)
 
 
+def test_the_proposals_of_one_large_cohort_are_spread_over_tasks(spark):
+    session = session_with(spark, {limits.ROWS_PER_SLICE.setting: "5000"})
+    memberships = session.range(2000).selectExpr("string(id) AS blocker", "0L AS cohort")
+    tallies = session.range(50).selectExpr("0L AS cohort", "string(id) AS account", "id + 1 AS rank")
+    proposed, _ = _proposals(40, materialize(memberships), materialize(tallies))
+    assert bag(proposed) == Counter((str(blocker), str(account)) for blocker in range(2000) for account in range(40))
+    assert max(bag(proposed.select(F.spark_partition_id())).values()) < 3 * 5000
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(caplog):
     log_convergence("The fit", MOST_ITERATIONS)
     assert "had not converged" in caplog.text
