@@ -11,9 +11,10 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hushgate import limits
 from hushgate.formats import ALL_FORMATS, RecordFormat
 from hushgate.operators.ingest import split_by_source, stack, with_source
-from hushgate.operators.ordering import with_shared_seq
+from hushgate.operators.ordering import PARTITION, with_replay_rank, with_shared_seq
 from hushgate.sources import files
 from hushgate.sources.datasets import Data
 from hushgate.sources.topics import Broker, FolderTopic, with_sources
@@ -128,11 +129,20 @@ class BrokerInput:
         return with_sources(self.broker.subscribe(spark, list(sources), Start(self.start).value), sources)
 
     def sequence(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Replace the offsets of a batch by a `seq` that merges its partitions by time, after all earlier batches."""
-        stored = IterationTable(records, count=F.count("*"))
-        if stored.totals["count"] > SEQS_PER_BATCH:
+        """Replace the offsets of a batch by a `seq` that merges its partitions by time, after all earlier batches.
+
+        The batch is read twice: the order is worked out from offsets and times alone, and then joined to the records.
+        So their text is never stored. That of a large batch is shuffled once, which also deals it out evenly.
+        """
+        place = F.struct(*PARTITION, "seq").alias("_place")
+        stamps = IterationTable(records.drop("record_key", "record_value"), count=F.count("*"))
+        if stamps.totals["count"] > SEQS_PER_BATCH:
             raise ValueError(f"A batch may have {SEQS_PER_BATCH} records at most. Set maxOffsetsPerTrigger.")
-        return with_shared_seq(stored.rows, batch_id * SEQS_PER_BATCH)
+        ranks = with_replay_rank(stamps.rows).select(place, "replay_rank")
+        is_large = stamps.totals["count"] > limits.ROWS_PER_SLICE.of(records.sparkSession)
+        placed = records.select(place, *records.drop(*PARTITION, "seq").columns)
+        ranked = placed.join(ranks.hint("merge" if is_large else "broadcast"), "_place").select("_place.*", "*")
+        return ranked.withColumn("seq", F.col("replay_rank") + batch_id * SEQS_PER_BATCH).select(*records.columns)
 
     def logs(self, spark: SparkSession) -> Data:
         """What the topics hold now, merged by time, as input for batch jobs."""

@@ -18,6 +18,7 @@ from pyspark.sql.datasource import (
 )
 
 from hushgate.formats import ALL_FORMATS, BLOCK, FILTERED_TOPIC, MESSAGE, WORD
+from hushgate.operators.ordering import with_shared_seq
 from hushgate.plans.broker_backfill import moderate_broker_records
 from hushgate.plans.moderation import write_filtered
 from hushgate.plans.publishing import publish_block_events, publish_messages
@@ -29,6 +30,7 @@ from hushgate.streaming.live import LiveModeration
 from hushgate.streaming.resends import DeliverOnce
 from tests.support import sequential
 from tests.support.comparing import bag, run_sql, tuples
+from tests.support.metrics import bytes_stored
 from tests.support.sessions import session_with
 from tests.support.tables import EPOCH, write_tables
 
@@ -190,3 +192,18 @@ def test_a_failed_send_fails_the_job(spark, tmp_path):
     unreachable = Broker("unreachable.invalid", connector=CONNECTOR)
     with pytest.raises(PySparkException, match="unreachable"):
         publish_block_events(connected(spark, tmp_path), data, broker=unreachable)
+
+
+def test_a_batch_is_put_in_order_without_storing_its_text(either_spark):
+    records = either_spark.range(200).selectExpr(
+        "if(id % 5 = 0, 'block', 'message') AS source",
+        "id div 3 AS seq",
+        "'bo' AS record_key",
+        "array_join(transform(sequence(1, 300), place -> md5(concat(id, ' ', place))), '') AS record_value",
+        "nullif(int(id % 3), 2) AS topic_partition",
+        "timestamp_seconds(id + id * 37 % 20) AS sent_at",
+    )
+    ordered = []
+    stored = bytes_stored(either_spark, lambda: ordered.extend(tuples(BrokerInput(BROKER).sequence(records, 0))))
+    assert sorted(ordered) == sorted(tuples(with_shared_seq(records)))
+    assert stored < 0.1 * sum(len(row[3]) for row in ordered)
