@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushgate.functions.evaluation import computed_once
@@ -88,14 +89,23 @@ class _Rarity:
     different hashes stay different.
     """
 
+    spark: SparkSession
     counts: list[int]
 
-    def token(self, word_hash: Column) -> Column:
-        """The token of a word. Spark interprets this for every word, so all that can be is worked out beforehand."""
+    def flips(self) -> Column:
+        """For each slot, the bits in which its hashes differ from their tokens.
+
+        As a constant, this would put over a megabyte into every description of the plan, so it is a subquery.
+        """
         slots = len(self.counts)
         ranks = {slot: rank for rank, slot in enumerate(sorted(range(slots), key=self.counts.__getitem__))}
-        flips = F.from_json(F.lit(str([self._first_of(slot ^ ranks[slot]) for slot in range(slots)])), "array<bigint>")
-        return F.zeroifnull(word_hash.bitwiseXOR(F.get(flips, _slot(word_hash, slots.bit_length() - 1))))
+        flips = [self._first_of(slot ^ ranks[slot]) for slot in range(slots)]
+        return self.spark.createDataFrame(pa.table({"flips": [flips]})).scalar()
+
+    def token(self, word_hash: Column, flips: str | None = None) -> Column:
+        """The token of a word. A lambda may hold no subquery, so there it needs the name of a column of `flips`."""
+        slot = _slot(word_hash, len(self.counts).bit_length() - 1)
+        return F.zeroifnull(word_hash.bitwiseXOR(F.get(flips or self.flips(), slot)))
 
     def may_exceed(self, token: Column, occurrences: int) -> Column:
         """Whether the token's slot has more than so many occurrences."""
@@ -113,7 +123,7 @@ def _slot(word_hash: Column, bits: int) -> Column:
 def _count_words(texts: DataFrame, bits: int) -> _Rarity:
     words = _lines(texts).select(F.explode(_pieces("line")).alias("word"))
     counts = dict(words.groupBy(_slot(F.xxhash64("word"), bits)).count().collect())
-    return _Rarity([counts.get(slot, 0) for slot in range(1 << bits)])
+    return _Rarity(texts.sparkSession, [counts.get(slot, 0) for slot in range(1 << bits)])
 
 
 def _bitmap(counts: Callable[[Column], Column]) -> Column:
@@ -140,7 +150,8 @@ def _distinct_sets(texts: DataFrame, rarity: _Rarity, share: Fraction) -> DataFr
     of_pieces = F.array_distinct(F.transform(_pieces("line"), lambda piece: F.xxhash64(piece)))
     hashes = computed_once(F.array_remove(of_pieces, F.xxhash64(F.lit(""))))
     hashed = _lines(texts).select(F.struct("document", "line_number").alias("origin"), hashes.alias("hashes"))
-    tokenized = hashed.select("origin", F.sort_array(F.transform("hashes", rarity.token)).alias("tokens"))
+    tokens = F.sort_array(F.transform("hashes", lambda word_hash: rarity.token(word_hash, "flips")))
+    tokenized = hashed.withColumn("flips", rarity.flips()).select("origin", tokens.alias("tokens"))
     size = F.size("tokens").cast("long")
     may_miss = F.call_function("div", size * (share.denominator - share.numerator), F.lit(share.denominator))
     sets = tokenized.groupBy(

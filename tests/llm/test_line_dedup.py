@@ -87,6 +87,12 @@ def test_tokens_sort_by_rarity_and_tell_which_words_are_frequent(spark):
     assert tuples(ranked) == [(word, count > 7) for word, count in counts.items()]
 
 
+def test_the_table_of_rarities_stays_out_of_the_plan(spark, capsys):
+    texts = documents(spark, [(1, "a b")]).withColumn("document", document_key())
+    _distinct_sets(texts, _count_words(texts, bits=16), Fraction(4, 5)).explain()
+    assert len(capsys.readouterr().out) < 200_000
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_similar_lines(documents(spark, []), frequency_bits=8).isEmpty()
 
