@@ -20,6 +20,9 @@ from hushgate.llm.frames import document_key, exact_share, unused_name
 from hushgate.operators.joins import lookup, thin_out
 from hushgate.sources.workspace import IterationTable, ScratchFolder, intermediate_tables, materialize
 
+# What separates the words of a line, besides the space.
+_OTHER_SPACES = "\t\v\f\r"
+
 # Most lines have no more different words than this. More would fill a bitmap of 64 bits, and so get one of 128.
 _USUAL_WORDS = 64
 
@@ -62,14 +65,14 @@ def remove_similar_lines(
         sets = materialize(_distinct_sets(texts, rarity, share))
         matched = _matched_sets(texts, materialize(_screened_postings(sets, rarity, share, hot_token_lines)), share)
         survivors = sets.join(matched, "set_id", "left_anti").select("origin.*")
-        kept = result.write(survivors.groupBy("document").agg(F.collect_list("line_number").alias("line_numbers")))
+        kept = result.write(_per_document(survivors, F.collect_list("line_number").alias("line_numbers")))
     return _keep_lines(documents, kept)
 
 
 def _pieces(line: str) -> Column:
     """What lies between white space, empty strings included. Splitting at a space alone is twice as fast."""
     as_bytes = F.col(line).cast("binary")
-    has_other_space = reduce(operator.or_, (F.contains(as_bytes, F.lit(space.encode())) for space in "\t\v\f\r"))
+    has_other_space = reduce(operator.or_, (F.contains(as_bytes, F.lit(space.encode())) for space in _OTHER_SPACES))
     return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
 
 
@@ -81,6 +84,11 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
 
 
+def _per_document(rows: DataFrame, collected: Column) -> DataFrame:
+    """Collect the rows of each `document`. Spark sorts them for that, much faster by a number than by a struct."""
+    return rows.groupBy(F.col("document.text_hash").alias("text_hash"), "document").agg(collected).drop("text_hash")
+
+
 @dataclass(frozen=True)
 class _Rarity:
     """How often the words of each slot occur. A word's slot is the leading bits of its hash.
@@ -105,7 +113,7 @@ class _Rarity:
     def token(self, word_hash: Column, flips: str | None = None) -> Column:
         """The token of a word. A lambda may hold no subquery, so there it needs the name of a column of `flips`."""
         slot = _slot(word_hash, len(self.counts).bit_length() - 1)
-        return F.zeroifnull(word_hash.bitwiseXOR(F.get(flips or self.flips(), slot)))
+        return F.zeroifnull(word_hash.bitwiseXOR((F.col(flips) if flips else self.flips())[slot]))
 
     def may_exceed(self, token: Column, occurrences: int) -> Column:
         """Whether the token's slot has more than so many occurrences."""
@@ -117,7 +125,7 @@ class _Rarity:
 
 
 def _slot(word_hash: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - bits).cast("int")
+    return F.shiftrightunsigned(word_hash, 64 - bits)
 
 
 def _count_words(texts: DataFrame, bits: int) -> _Rarity:
@@ -230,14 +238,14 @@ def _screened_postings(sets: DataFrame, rarity: _Rarity, share: Fraction, hot_to
 def _matched_sets(texts: DataFrame, postings: DataFrame, share: Fraction) -> DataFrame:
     """The `set_id` of every set that is similar to one that occurs earlier.
 
-    One match settles a set. So it first meets only the earliest set of each of its tokens, and then ever larger
-    shares of the others until it has a match or has met them all. A flood of near copies thus takes linear work.
+    The few sets of an ordinary token all meet at once. One match settles a set. So at a crowded token it first meets
+    only the earliest set, and then ever larger shares of the others until it has a match or has met them all.
+    A flood of near copies thus takes linear work.
     """
     lines = materialize(_lines_of_sets(texts, postings))
-    per_token = postings.groupBy("token").agg(F.count("*").alias("sets"), F.min("origin").alias("earliest"))
-    turn = F.when(F.col("origin") == F.col("earliest"), 0).otherwise(F.pmod(F.xxhash64("origin"), F.col("sets")) + 1)
-    queued = lookup(postings, per_token, ["token"], "inner").withColumn("turn", turn).drop("earliest")
+    ordinary, queued = _ordinary_and_queued(postings)
     partners = IterationTable(queued, last_turn=F.coalesce(F.max("turn"), F.lit(0)))
+    is_earlier = F.col("other.origin") < F.col("own.origin")
 
     matched = postings.select("set_id").limit(0)
     first, last = 0, 0
@@ -245,37 +253,54 @@ def _matched_sets(texts: DataFrame, postings: DataFrame, share: Fraction) -> Dat
         waiting = partners.rows.where((F.col("turn") > 0) & (F.col("sets") >= first))
         unsettled = waiting.join(matched, "set_id", "left_anti")
         due = partners.rows.where(F.col("turn").between(first, last))
-        candidates = _filtered_join(unsettled, due, share, F.col("other.origin") < F.col("own.origin"), "inner")
-        matched = matched.unionByName(materialize(_verified(candidates, lines, share)))
+        pairs = _pairs(_filtered_join(unsettled, due, share, is_earlier, "inner"))
+        if first == 0:
+            pairs = pairs.unionByName(_pairs(_filtered_join(ordinary, ordinary, share, is_earlier, "inner")))
+        matched = matched.unionByName(materialize(_verified(pairs.distinct(), lines, share)))
         first, last = last + 1, max(last * _MORE_PARTNERS, _FIRST_PARTNERS)
     return matched
 
 
+def _ordinary_and_queued(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The postings of tokens that few sets have, and the others with their token's number of `sets` and a `turn`."""
+    per_token = postings.groupBy("token").agg(F.count("*").alias("sets"))
+    crowded = materialize(per_token.where(F.col("sets") > _FIRST_PARTNERS))
+    crowds = lookup(postings, crowded, ["token"], "inner")
+    earliest = crowds.groupBy("token").agg(F.min("origin").alias("earliest"))
+    turn = F.when(F.col("origin") == F.col("earliest"), 0).otherwise(F.pmod(F.xxhash64("origin"), F.col("sets")) + 1)
+    queued = lookup(crowds, earliest, ["token"], "inner").withColumn("turn", turn).drop("earliest")
+    return lookup(postings, crowded, ["token"], "left_anti"), queued
+
+
 def _lines_of_sets(texts: DataFrame, postings: DataFrame) -> DataFrame:
     """The first line of each set that has postings, read again from the texts."""
-    lines = F.collect_set(F.struct("origin.line_number", "set_id")).alias("wanted")
-    wanted = IterationTable(postings.groupBy("origin.document").agg(lines), count=F.count("*"))
+    origins = postings.select("set_id", "origin.*").distinct()
+    lines = F.collect_list(F.struct("line_number", "set_id")).alias("wanted")
+    wanted = IterationTable(_per_document(origins, lines), count=F.count("*"))
     holders = thin_out(texts, wanted.rows.select("document"), wanted.totals["count"]).dropDuplicates(["document"])
     split = holders.join(wanted.rows, "document").select(F.split("text", "\n").alias("lines"), "wanted")
     return split.select("lines", F.inline("wanted")).select("set_id", F.get("lines", "line_number").alias("line"))
 
 
-def _verified(candidates: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
-    pairs = candidates.select(*_both("set_id")).toDF("set_id", "other_id").distinct()
+def _pairs(candidates: DataFrame) -> DataFrame:
+    return candidates.select(*_both("set_id"), operator.add(*_both("size"))).toDF("set_id", "other_id", "both_sizes")
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
     both = lookup(lookup(pairs, lines, ["set_id"], "inner"), lines.toDF("other_id", "other"), ["other_id"], "inner")
-    # A generator splits each line once, where a filter would do so for every use.
-    words = F.struct(*(F.array_distinct(_words(name)).alias(name) for name in ("line", "other")))
-    compared = both.select("set_id", F.inline(F.array(words)))
-    overlap = F.size(F.array_intersect("line", "other")).cast("long")
-    similar = _enough(overlap, F.size("line").cast("long") + F.size("other"), share)
-    return compared.where(similar).select("set_id").distinct()
+    # With the sizes known, the union tells the overlap, so each word goes through a hash table only once.
+    overlap = F.col("both_sizes") - F.size(F.array_union(_words("line"), _words("other")))
+    return both.where(_enough(overlap, F.col("both_sizes"), share)).select("set_id").distinct()
 
 
 def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """Rewrite each text from its listed lines and those without words."""
-    listed, lines, numbers = (unused_name(documents, name) for name in ("_listed", "_lines", "_numbers"))
-    joined = documents.join(kept.select(F.struct("*").alias(listed)), document_key() == F.col(listed).document, "left")
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(r"\S"), number)))
+    key, listed, lines, numbers = (unused_name(documents, name) for name in ("_key", "_listed", "_lines", "_numbers"))
+    # As an expression in the join, the key would hash both texts anew at every comparison of the sort.
+    keyed = documents.withColumn(key, document_key())
+    joined = keyed.join(kept.select(F.struct("*").alias(listed)), F.col(key) == F.col(listed).document, "left")
+    spaces = F.lit(" " + _OTHER_SPACES)
+    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(F.ltrim(line, spaces) == "", number)))
     staying = F.sort_array(F.array_union(blank, F.coalesce(F.col(listed).line_numbers, F.array())))
     numbered = joined.withColumn(lines, computed_once(F.split("text", "\n"))).withColumn(numbers, staying)
     return numbered.withColumns(
@@ -284,4 +309,4 @@ def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
             "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
             "n_removed": F.coalesce(F.array_size(lines) - F.array_size(numbers), F.lit(0)).cast("long"),
         }
-    ).drop(listed, lines, numbers)
+    ).drop(key, listed, lines, numbers)

@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hushgate.llm.frames import document_key
-from hushgate.llm.line_dedup import _count_words, _distinct_sets, _keep_lines, _screened_postings, remove_similar_lines
+from hushgate.llm.line_dedup import (
+    _count_words,
+    _distinct_sets,
+    _keep_lines,
+    _ordinary_and_queued,
+    _screened_postings,
+    remove_similar_lines,
+)
 from hushgate.llm.queries import deduplicated_lines
 from hushgate.sources.workspace import materialize
 from tests.llm.support import documents, edited, odd_rows, prose, sample_rows, spaced_words
@@ -119,3 +126,28 @@ def test_screening_shuffles_the_postings_once_and_stays_in_the_jvm(spark, capsys
     screened.explain()
     plan = capsys.readouterr().out
     assert re.search(r"ReusedExchange.*hashpartitioning\(token", plan) and not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_sorting_the_texts_for_the_rewrite_does_not_hash_them_at_every_comparison(spark, capsys):
+    session = session_with(spark, LARGE_SCALE_PLANS)
+    kept = session.createDataFrame([], "document struct<doc_id: bigint, text_hash: bigint>, line_numbers array<int>")
+    _keep_lines(documents(session, [(1, "a")]), kept).explain()
+    sorts = re.findall(r"- Sort \[.*", capsys.readouterr().out)
+    assert sorts and not any("xxhash64" in sort for sort in sorts)
+
+
+def test_only_the_sets_of_crowded_tokens_wait_for_their_turn(spark):
+    rows = [(sets, origin) for sets in (2, 16, 17, 40) for origin in range(sets)]
+    ordinary, queued = _ordinary_and_queued(spark.createDataFrame(rows, "token bigint, origin bigint"))
+    assert bag(ordinary.select("token")) == {(2,): 2, (16,): 16}
+    assert bag(queued.select("token", "sets")) == {(17, 17): 17, (40, 40): 40}
+    assert bag(queued.where("turn = 0").select("token", "origin")) == {(17, 0): 1, (40, 0): 1}
+
+
+def test_only_ascii_white_space_makes_a_line_blank(spark):
+    text = "\n".join(["", " ", "\t", "\v", "\f", "\r", " \t\v\f\r ", "\u00a0", "\u2003", "\x1f", "\x00", "\t x"])
+    cleaned = remove_similar_lines(documents(spark, [(1, text), (2, text)], "_key"), frequency_bits=8)
+    assert sorted(tuples(cleaned.where("_key = 'mine'").select(*RESULT))) == [
+        (1, 12, 0, text),
+        (2, 12, 5, "\n \n\t\n\v\n\f\n\r\n \t\v\f\r "),
+    ]
